@@ -15,6 +15,8 @@ from cargomirror.sources import Source, open_source
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
 
+_QUANTILES = {"p50_amt": 0.5, "p90_amt": 0.9, "p99_amt": 0.99}
+
 # The position of an estimated quantile is off by at most one in this many rows.
 _QUANTILE_ACCURACY = 1_000
 
@@ -37,15 +39,27 @@ def _business_key(group: Group) -> Column:
 
 
 def approx_cost_quantiles(spark: SparkSession, source: Source | str) -> DataFrame:
-    """The median, 90th and 99th percentile of the cost amounts of each charge item."""
+    """The median, 90th and 99th percentile of each charge item's cost amounts, each an actual amount."""
+    lines = not_null(open_source(spark, source).read("job_cost_lines"), "cost_amt").select(
+        blank_to_null("item_code").alias("item_code"), "cost_amt", F.expr("CAST(cost_amt AS DOUBLE) AS as_double")
+    )
+    sketched = lines.groupBy("item_code").agg(
+        F.count("*").alias("line_count"),
+        F.percentile_approx("as_double", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("at"),
+    )
+    # The sketch holds doubles, which give back 15 digits exactly. The rare longer amounts are looked
+    # up again; file statistics let that scan skip all row groups without one.
+    long_amounts = lines.where(f"cost_amt NOT BETWEEN -{10**11} AND {10**11}").distinct()
+    is_estimate = F.expr("item_code <=> long_item AND array_contains(at, as_double)")
+    exact = [
+        F.expr(f"coalesce(min(cost_amt) FILTER (WHERE as_double = at[{i}]), try_cast(at[{i}] AS DECIMAL(19,4)))")
+        for i in range(len(_QUANTILES))
+    ]
     return (
-        not_null(open_source(spark, source).read("job_cost_lines"), "cost_amt")
-        .groupBy(blank_to_null("item_code").alias("item_code"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.percentile_approx("cost_amt", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("at"),
-        )
-        .selectExpr("item_code", "line_count", "at[0] AS p50_amt", "at[1] AS p90_amt", "at[2] AS p99_amt")
+        sketched.join(long_amounts.withColumnRenamed("item_code", "long_item"), is_estimate, "left")
+        .groupBy("item_code", "line_count", "at")
+        .agg(*[amount.alias(name) for amount, name in zip(exact, _QUANTILES, strict=True)])
+        .drop("at")
     )
 
 

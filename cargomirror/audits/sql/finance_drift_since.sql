@@ -1,0 +1,23 @@
+-- The invoices and payments that were current at the start of 2024 against those that are now.
+-- Source rows are never edited between the two, so none counts as changed.
+WITH stored AS (
+    SELECT doc_kind, max(trx_no) AS trx_no, true AS is_stored
+    FROM finance_docs WHERE posted_at < TIMESTAMP '2024-01-01' GROUP BY doc_kind, ref_no
+),
+current_docs AS (
+    SELECT doc_kind, max(trx_no) AS trx_no, true AS is_current FROM finance_docs GROUP BY doc_kind, ref_no
+),
+compared AS (
+    SELECT *, coalesce(trx_no <= max(trx_no) FILTER (is_stored) OVER (PARTITION BY doc_kind), false) AS behind_mark
+    FROM stored FULL JOIN current_docs USING (doc_kind, trx_no)
+)
+SELECT
+    doc_kind AS target_table,
+    count(*) FILTER (is_stored AND is_current) AS matching_rows,
+    0::BIGINT AS changed_rows,
+    count(*) FILTER (is_stored AND is_current IS NULL) AS outdated_rows,
+    count(*) FILTER (is_current AND is_stored IS NULL AND behind_mark) AS missed_rows,
+    count(*) FILTER (is_current AND is_stored IS NULL AND NOT behind_mark) AS pending_rows
+FROM (VALUES ('vendor_invoice'), ('credit_invoice'), ('customer_receipt')) kinds (doc_kind)
+LEFT JOIN compared USING (doc_kind)
+GROUP BY doc_kind

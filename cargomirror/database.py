@@ -2,45 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import IntegralType, StructField, StructType, TimestampNTZType, TimestampType
 
-_DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
+_CONNECTOR_OPTIONS = {
+    # Rows per network message; most databases default to far fewer.
+    "fetchsize": "10000",
+    "batchsize": "10000",
+    # Only the filters in the query text run in the database. Others would follow its collation.
+    "pushDownPredicate": "false",
+}
 
 
+@dataclass(frozen=True)
 class Database:
     """A JDBC URL with its options, such as ``user`` and ``password``.
 
-    ``connections`` is the most connections that one read or write opens at the same time.
-    A failed connection raises the database's own error.
+    One read or write opens at most ``connections`` at a time, and a read opens one more only for
+    every ``rows_per_connection``. A failed connection raises the database's own error.
     """
 
-    def __init__(
-        self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 8
-    ):
-        self.spark = spark
-        self.url = url
-        self.options = _DEFAULT_OPTIONS | dict(options or {})
-        self.connections = connections
+    spark: SparkSession
+    url: str = field(repr=False)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 8
+    rows_per_connection: int = 10_000
 
     def schema(self, sql: str) -> StructType:
         """The columns of a query, without running it."""
-        return self._scan(sql, self.options).schema
+        return self._scan(sql).schema
 
     def query(self, sql: str, split_on: str | None = None) -> DataFrame:
         """Have the database evaluate ``sql``.
 
-        With ``split_on``, a quoted column of the result, executors fetch ranges of that column in
+        With ``split_on``, a number or text column of the result, executors fetch ranges of it in
         parallel. Timestamps travel as text, because the connector otherwise shifts them by the
         JVM's time zone.
         """
-        times = [f.name for f in self.schema(sql) if isinstance(f.dataType, TimestampType | TimestampNTZType)]
-        as_text = {"customSchema": ", ".join(f"`{name}` STRING" for name in times)}
-        rows = self._scan(sql, self.options | as_text, self._ranges(sql, split_on) if split_on else None)
+        schema = self.schema(sql)
+        times = [c.name for c in schema if isinstance(c.dataType, TimestampType | TimestampNTZType)]
+        ranges = self._ranges(sql, schema[split_on]) if split_on else None
+        rows = self._scan(sql, ranges, customSchema=", ".join(f"`{name}` STRING" for name in times))
         return rows.withColumns({name: F.expr(f"CAST(`{name}` AS TIMESTAMP_NTZ)") for name in times})
 
     def create_table(self, name: str, rows: DataFrame, column_types: str | None = None) -> None:
@@ -48,14 +55,14 @@ class Database:
         zone = self.spark._jvm.java.time.ZoneId.systemDefault().getId()
         # The connector sends an instant as the JVM's local time, so this keeps the clock reading.
         local_times = {
-            field.name: F.expr(f"CAST(concat(CAST(`{field.name}` AS STRING), ' {zone}') AS TIMESTAMP_LTZ)")
-            for field in rows.schema
-            if isinstance(field.dataType, TimestampNTZType)
+            column.name: F.expr(f"CAST(concat(CAST(`{column.name}` AS STRING), ' {zone}') AS TIMESTAMP_LTZ)")
+            for column in rows.schema
+            if isinstance(column.dataType, TimestampNTZType)
         }
         writer = rows.withColumns(local_times).write.option("numPartitions", self.connections)
         if column_types:
             writer = writer.option("createTableColumnTypes", column_types)
-        writer.jdbc(self.url, name, properties=self.options)
+        writer.jdbc(self.url, name, properties={**_CONNECTOR_OPTIONS, **self.options})
 
     def quote(self, column: str) -> str:
         """A column name as an identifier in this database's dialect."""
@@ -80,28 +87,37 @@ class Database:
                 connection.rollback()
                 raise
 
-    def _scan(self, sql: str, options: dict[str, str], ranges: Sequence[str] | None = None) -> DataFrame:
-        return self.spark.read.jdbc(self.url, f"({sql}) q", predicates=ranges, properties=options)
+    def _scan(self, sql: str, ranges: list[str] | None = None, **options: str) -> DataFrame:
+        properties = {**_CONNECTOR_OPTIONS, **self.options, **options}
+        return self.spark.read.jdbc(self.url, f"({sql}) q", predicates=ranges, properties=properties)
 
-    def _ranges(self, sql: str, column: str) -> list[str] | None:
-        """Conditions that cut the result into parts of similar size, for numbers and text alike.
+    def _ranges(self, sql: str, column: StructField) -> list[str] | None:
+        """Conditions that divide a result among connections, or None if one is enough.
 
-        Each condition excludes all before it, so every row meets exactly one even if the table
-        changes while the cuts are being looked up.
+        Each condition excludes all before it, so a row meets exactly one under any collation, and
+        even if the table changes while the cuts are being looked up.
         """
+        name = self.quote(column.name)
+        ranges, beyond = [], []
+        for cut in dict.fromkeys(self._cuts(sql, name, isinstance(column.dataType, IntegralType))):
+            ranges.append(" AND ".join([*beyond, f"{name} < {cut}"]))
+            beyond.append(f"{name} >= {cut}")
+        return [*ranges, f"({' AND '.join(beyond)}) OR {name} IS NULL"] if ranges else None
+
+    def _cuts(self, sql: str, column: str, is_integer: bool) -> list[str]:
+        """Literals that divide the column's values: evenly spaced for integers, by rank otherwise."""
         filled = f"FROM ({sql}) q WHERE {column} IS NOT NULL"
         with self.statements() as statements:
-            rows = statements.value(f"SELECT COUNT(*) {filled}")
-            offsets = sorted({rows * part // self.connections for part in range(self.connections)} - {0})
-            cuts = [
-                statements.value(f"SELECT {column} {filled} ORDER BY 1 OFFSET {offset} ROWS FETCH NEXT 1 ROWS ONLY")
-                for offset in offsets
-            ]
-        ranges, beyond = [], []
-        for cut in dict.fromkeys(_literal(cut) for cut in cuts if cut is not None):
-            ranges.append(" AND ".join([*beyond, f"{column} < {cut}"]))
-            beyond.append(f"{column} >= {cut}")
-        return [*ranges, f"({' AND '.join(beyond)}) OR {column} IS NULL"] if ranges else None
+            rows = int(statements.value(f"SELECT COUNT(*) {filled}"))
+            parts = min(self.connections, rows // self.rows_per_connection)
+            if parts < 2:
+                return []
+            if is_integer:
+                low, high = (statements.value(f"SELECT {end}({column}) {filled}") for end in ("MIN", "MAX"))
+                return [str(low + (high - low) * part // parts) for part in range(1, parts)]
+            nth = f"SELECT {column} {filled} ORDER BY 1 OFFSET "
+            cuts = [statements.value(f"{nth}{rows * part // parts} ROWS FETCH NEXT 1 ROWS ONLY") for part in range(1, parts)]
+        return [_literal(cut) for cut in cuts if cut is not None]
 
 
 class Statements:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cargomirror.frames import small_frame, union_all
 from cargomirror.operators.joins import children_of
-from cargomirror.operators.ordering import sort_evenly
 from cargomirror.plans.documents import next_batch
 from cargomirror.plans.groups import ALL_GROUPS, JOBS
 from cargomirror.plans.jobs import JOB_OFFSET, next_job_batch, skipped_jobs
@@ -123,13 +122,13 @@ def lines_of(source: Source, group: Group, staged: Staged) -> DataFrame:
 
     Joining against the headers as written, not as planned, keeps the two tables consistent even if
     the source changes during the run. Lines that are linked by cursor are read for the batch's
-    range only, and stored in cursor order.
+    range only, and every file holds them in ascending cursor order, which a merge join gives for free.
     """
     table, parent = group.lines.table, group.lines.parent
     if parent == CURSOR:
         in_range = source.read(table, group.kind, after=staged.lowest - 1, upto=staged.highest)
         lines = group.detail.cleanse(children_of(in_range, staged.rows, parent, unique_parents=True))
-        return sort_evenly(lines, [CURSOR, "line_item_no"])
+        return lines.sortWithinPartitions(CURSOR)
     unique = parent in group.version_keys
     return group.detail.cleanse(children_of(source.read(table, group.kind), staged.rows, parent, unique))
 

@@ -69,7 +69,10 @@ def children_of(lines: DataFrame, parents: DataFrame, key: str, unique_parents:
 
 def unseen(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The rows that have a key and whose key is not in ``known``."""
-    return join_on(not_null(rows, key), known.select(key).distinct(), key, "left_anti")
+    keyed = not_null(rows, key).withColumn("_key", match_key(rows, key))
+    known_keys = known.select(match_key(known, key).alias("_key")).distinct()
+    # Unlike join_on, this leaves no partitioning that a later join on the key would tie itself to.
+    return attach_summary(keyed, known_keys, ["_key"], "left_anti").drop("_key")
 
 
 def not_in(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:

@@ -44,7 +44,7 @@ def first_rows(rows: DataFrame, order: Sequence[Key], count: int) -> DataFrame:
     return number_rows(rows, order, "_place").where(f"_place <= {count:d}").drop("_place")
 
 
-def first_rows_per_key(rows: DataFrame, key: str, order: Sequence[str], count: int, name: str) -> DataFrame:
+def first_rows_per_key(rows: DataFrame, key: str, order: Sequence[Key], count: int, name: str) -> DataFrame:
     """The ``count`` lowest rows of each key, with their rank from 1 as ``name``."""
     if count <= LARGEST_MERGED_TOP:
         ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
@@ -53,7 +53,7 @@ def first_rows_per_key(rows: DataFrame, key: str, order: Sequence[str], count: i
     return ranked.where(f"{name} <= {count:d}")
 
 
-def running_total(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+def running_total(rows: DataFrame, key: str, order: Sequence[Key], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the key's rows up to and including this one."""
     sliced = _sorted_slices(rows, [key, *order])
     earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cargomirror.operators.filters import not_deleted, not_null
 from cargomirror.operators.joins import children_of, not_in, unseen
 from cargomirror.operators.ordering import first_rows, number_rows
-from cargomirror.plans.documents import with_every_lookup
+from cargomirror.plans.documents import with_every_lookup, with_joined_row_count
 from cargomirror.plans.groups import JOBS
 from cargomirror.plans.spec import GENERATED_ID
 from cargomirror.sources import Source
@@ -42,24 +42,21 @@ def next_job_batch(source: Source, excluded: DataFrame, last_id: int | None, siz
     if size is not None:
         numbers = jobs.groupBy(F.rtrim("job_no")).agg(F.min("job_no").alias("job_no"))
         jobs = children_of(jobs, first_rows(numbers, ["job_no"], size), "job_no", unique_parents=True)
-    return _with_ids(_master_rows(jobs, source), last_id)
+    rows = JOBS.header.cleanse(with_every_lookup(jobs, source, JOBS))
+    return number_rows(rows, rows.columns, GENERATED_ID, first=(last_id or 0) + 1)
 
 
 def job_page(source: Source, last_id: int, size: int, offset: int = JOB_OFFSET) -> DataFrame:
-    """``size`` job master rows found by position: past the first ``last_id + offset`` source rows.
+    """Number and id of the ``size`` job master rows that follow the first ``last_id + offset`` source rows.
 
     Paging by position takes every stored row for one source row. Deleted jobs and repeated totals
     break that, so successive pages overlap or leave holes; loads use ``next_job_batch`` instead.
     """
     jobs = source.read(JOBS.table)
     passed = first_rows(jobs.select("job_no"), [F.asc_nulls_last("job_no")], last_id + offset)
-    rows = _master_rows(not_deleted(not_in(not_null(jobs, "job_no"), passed, "job_no")), source)
-    return _with_ids(first_rows(rows, rows.columns, size), last_id)
-
-
-def _master_rows(jobs: DataFrame, source: Source) -> DataFrame:
-    return JOBS.header.cleanse(with_every_lookup(jobs, source, JOBS))
-
-
-def _with_ids(rows: DataFrame, last_id: int | None) -> DataFrame:
-    return number_rows(rows, rows.columns, GENERATED_ID, first=(last_id or 0) + 1)
+    remaining = not_deleted(not_in(not_null(jobs, "job_no"), passed, "job_no")).select("job_no")
+    # Totals only ever repeat a job, so the page comes from its first `size` jobs.
+    repeated = with_joined_row_count(first_rows(remaining, ["job_no"], size), source, JOBS).selectExpr(
+        f"explode(array_repeat(job_no, CAST(least(joined_rows, {size:d}) AS INT))) AS job_no"
+    )
+    return number_rows(first_rows(repeated, ["job_no"], size), ["job_no"], GENERATED_ID, first=last_id + 1)

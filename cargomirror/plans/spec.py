@@ -121,6 +121,13 @@ class Group:
         """Whether source rows carry a rising number to resume from."""
         return CURSOR in SCHEMAS[self.table].names
 
+    @property
+    def source_columns(self) -> list[str]:
+        """The columns of the header's source table that a load uses."""
+        looked_up = self.lookup.columns if self.lookup else ()
+        used = {KIND, "status_code", *self.layout.columns} - set(looked_up)
+        return [name for name in SCHEMAS[self.table].names if name in used]
+
     @cached_property
     def header(self) -> Target:
         """The replica table of the headers."""

@@ -9,7 +9,7 @@ from cargomirror.functions.amounts import as_total, in_cents, ratio, total
 from cargomirror.functions.cleansing import blank_to_null
 from cargomirror.functions.dates import known_month
 from cargomirror.functions.keys import trimmed_or_null
-from cargomirror.operators.filters import not_blank
+from cargomirror.operators.filters import not_blank, not_null
 from cargomirror.operators.graphs import find_roots
 from cargomirror.operators.joins import attach_summary
 from cargomirror.operators.ordering import first_rows_per_key, running_total
@@ -37,14 +37,16 @@ def top_customers(spark: SparkSession, source: Source | str, top: int = 10) -> D
         .groupBy(F.year(POSTED_AT).alias("invoice_year"), F.rtrim("customer_name").alias("customer_name"))
         .agg(F.count("*").alias("invoice_count"), total("invoice_and_vat_local_amt").alias("invoiced_amt"))
     )
-    # Summing the counts too keeps both uses of the aggregate identical, so Spark computes it once.
-    per_year = per_customer.where("invoice_count > 0").groupBy("invoice_year").agg(F.sum("invoiced_amt").alias("year_amt"))
-    largest_first = [F.desc("invoiced_amt"), "customer_name"]
-    return (
-        first_rows_per_key(per_customer, "invoice_year", largest_first, top, "customer_rank")
-        .join(per_year, "invoice_year")
-        .withColumns({"customer_rank": F.expr("CAST(customer_rank AS INT)"), "year_share": ratio("invoiced_amt", "year_amt")})
-        .select("invoice_year", "customer_rank", "customer_name", "invoice_count", "invoiced_amt", "year_share")
+    per_year = per_customer.groupBy("invoice_year").agg(F.sum("invoiced_amt").alias("year_amt"))
+    largest = first_rows_per_key(per_customer, "invoice_year", [F.desc("invoiced_amt"), "customer_name"], top, "rank")
+    # One row per calendar year.
+    return largest.join(F.broadcast(per_year), "invoice_year").select(
+        "invoice_year",
+        F.expr("CAST(rank AS INT) AS customer_rank"),
+        "customer_name",
+        "invoice_count",
+        "invoiced_amt",
+        ratio("invoiced_amt", "year_amt").alias("year_share"),
     )
 
 
@@ -114,16 +116,13 @@ def invoice_adjustment_chains(spark: SparkSession, source: Source | str) -> Data
     )
     invoices = cut_lineage(keep_last(numbered, ["node"], [CURSOR]))
     notes = not_blank(invoices, "parent").join(invoices.selectExpr("node AS parent"), "parent", "left_semi")
-    paths = find_roots(notes.select("node", "parent"))
-    adjustments = invoices.join(paths, "node").groupBy("root").agg(total("amount").alias("adjustment"))
-    chains = adjustments.join(invoices.withColumnRenamed("node", "root"), "root").select(
-        "root", (F.col("adjustment") + in_cents("amount")).alias("chain_amt")
-    )
-    rooted = invoices.join(paths.withColumn("is_note", F.lit(True)), "node", "left").withColumns(
-        {"root": F.expr("IF(is_note, root, node)"), "hops": F.expr("CAST(IF(is_note, hops, 0) AS INT)")}
-    )
-    # Most invoices are never adjusted; their chain is just themselves.
-    chain_amt = F.when(F.isnotnull("root"), F.coalesce("chain_amt", in_cents("amount")))
-    return attach_summary(rooted, chains, ["root"], "left").select(
-        F.expr("node AS invoice_no"), CURSOR, F.expr("root AS root_invoice_no"), "hops", chain_amt.alias("chain_amt")
+    paths = find_roots(notes.select("node", "parent")).withColumn("is_note", F.lit(True))
+    rooted = invoices.join(paths, "node", "left").selectExpr(
+        "node AS invoice_no",
+        CURSOR,
+        "IF(is_note, root, node) AS root_invoice_no",
+        "CAST(IF(is_note, hops, 0) AS INT) AS hops",
+        "amount",
     )
+    chains = not_null(rooted, "root_invoice_no").groupBy("root_invoice_no").agg(total("amount").alias("chain_amt"))
+    return attach_summary(rooted, chains, ["root_invoice_no"], "left").drop("amount")

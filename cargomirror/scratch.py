@@ -43,5 +43,6 @@ def write_and_measure(frame: DataFrame, target: Location, **metrics: Column) ->
     """Write ``frame`` as Parquet; returns the written table and aggregates taken during the write."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    frame.observe(observation, *named).write.parquet(target.uri)
-    return frame.sparkSession.read.schema(frame.schema).parquet(target.uri), observation.get
+    writer = frame.observe(observation, *named).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(target.uri)
+    return frame.sparkSession.read.schema(frame.schema).parquet(target.pattern), observation.get

@@ -15,7 +15,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark removes a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the call site of every column triples the time it takes to build a wide plan.
+    # A replication compiles several hundred classes, and later runs and stream batches need the same
+    # ones. They are only found again if the cache is large enough and sessions share a class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every column slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

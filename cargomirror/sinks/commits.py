@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from cargomirror.frames import empty_frame
 from cargomirror.scratch import write_and_measure
 from cargomirror.sinks.base import ConcurrentWriteError, Staged, batch_metrics
-from cargomirror.storage import Location, TemporaryFolder, escape_glob
+from cargomirror.storage import Location, TemporaryFolder
 
 COMMIT_NO = "commit_no"
 
@@ -62,7 +62,7 @@ class CommitFolder:
 
     def path(self, number: int, table: str) -> str:
         """Where one commit keeps ``table``, in the form that Spark's readers take."""
-        return escape_glob(f"{self.location.uri}/{COMMIT_NO}={number}/{table}")
+        return (self.location / f"{COMMIT_NO}={number}" / table).pattern
 
     def read(self, table: str, schema: StructType, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of ``table`` with their ``commit_no``. Later commits do not change the frame."""

@@ -70,18 +70,18 @@ class DatabaseReplica(Replica):
         return self.tables.get(table.name, table.name)
 
     def stored_columns(self, table: Table) -> list[str]:
-        """The table's quoted columns; raises if it is missing or has another number of them."""
+        """The table's column names; raises if it is missing or has another number of them."""
         name = self.stored_name(table)
         columns = self.database.schema(f"SELECT * FROM {name}").names
         if len(columns) != len(table.schema):
             raise ValueError(f"{name} has {len(columns)} columns instead of {len(table.schema)}")
-        return [self.database.quote(column) for column in columns]
+        return columns
 
     def _highest_sql(self, table: Table) -> str | None:
         if table.cursor is None:
             return None
         cursor = self.stored_columns(table)[table.schema.names.index(table.cursor)]
-        return f"SELECT MAX({cursor}) FROM {self.stored_name(table)}"
+        return f"SELECT MAX({self.database.quote(cursor)}) FROM {self.stored_name(table)}"
 
 
 class _DatabaseTransaction(Transaction):

@@ -42,8 +42,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        snapshot, changes = self._since_snapshot("rows", self.schema)
-        return self.overlay(snapshot, keep_last(changes, self.keys, [COMMIT_NO])).drop(COMMIT_NO)
+        snapshot, later = self._commits_in_use()
+        changes = self.folder.read("changed_rows", self.schema, later)
+        if len(later) > 1:
+            changes = keep_last(changes, self.keys, [COMMIT_NO])
+        return self.overlay(self.folder.read("all_rows", self.schema, snapshot), changes).drop(COMMIT_NO)
 
     def read_lines(self) -> DataFrame:
         """The lines of the current rows."""
@@ -61,13 +64,14 @@ class KeyedTable:
 
     def stored_lines(self) -> DataFrame:
         """All lines since the newest snapshot, including those of rows replaced since."""
-        snapshot, changes = self._since_snapshot("lines", self.line_schema)
-        return snapshot.unionByName(changes).drop(COMMIT_NO)
-
-    def _since_snapshot(self, what: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
-        newest = self.folder.numbers("all_rows")[-1:]
-        later = [number for number in self.folder.numbers(f"changed_{what}") if [number] > newest]
-        return self.folder.read(f"all_{what}", schema, newest), self.folder.read(f"changed_{what}", schema, later)
+        snapshot, later = self._commits_in_use()
+        added = self.folder.read("changed_lines", self.line_schema, later)
+        return self.folder.read("all_lines", self.line_schema, snapshot).unionByName(added).drop(COMMIT_NO)
+
+    def _commits_in_use(self) -> tuple[list[int], list[int]]:
+        """The commit of the newest snapshot, unless the table is empty, and those after it."""
+        snapshot = self.folder.numbers("all_rows")[-1:]
+        return snapshot, [number for number in self.folder.numbers() if snapshot and number > snapshot[0]]
 
 
 class Upsert:

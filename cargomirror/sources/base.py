@@ -43,7 +43,7 @@ class Source(ABC):
         return _Replaced(self, table, rows)
 
 
-def restrict(rows: DataFrame, kind: str | None, after: int | None, upto: int | None) -> DataFrame:
+def restrict(rows: DataFrame, kind: str | None, after: int | None = None, upto: int | None = None) -> DataFrame:
     """Apply the filters of ``Source.read``."""
     return cursor_range(rows.where(f"{KIND} = '{kind}'") if kind else rows, CURSOR, after, upto)
 

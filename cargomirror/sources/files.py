@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargomirror.sources.base import Source, require_columns, restrict, with_declared_types
 from cargomirror.sources.schemas import SCHEMAS
-from cargomirror.storage import Location, escape_glob
+from cargomirror.storage import Location
 
 # By default a stream skips files that are a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
@@ -20,7 +20,7 @@ class ParquetSource(Source):
         self.root = Location(spark, root)
 
     def read(self, table, kind=None, after=None, upto=None):
-        rows = self.spark.read.schema(SCHEMAS[table]).parquet(escape_glob(self._checked(table).uri))
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self._checked(table).pattern)
         return restrict(rows, kind, after, upto)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ class ParquetSource(Source):
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A pattern matches a single file as well as a folder; a plain path must be a folder.
-        return reader.parquet(f"{escape_glob(self.root.uri)}/{{{table}.parquet}}")
+        return reader.parquet(f"{self.root.pattern}/{{{table}.parquet}}")
 
     def _checked(self, table: str) -> Location:
         location = self.root / f"{table}.parquet"

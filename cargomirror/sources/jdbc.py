@@ -41,21 +41,22 @@ class DatabaseSource(Source):
         spelled = {_plain(name): name for name in self.database.schema(f"SELECT * FROM {stored_as}").names}
         present = {name: spelled[_plain(name)] for name in SCHEMAS[table].names if _plain(name) in spelled}
 
-        def quoted(name: str) -> str:
-            if name not in present:
-                raise MissingColumnsError(f"source table {stored_as} lacks the column {name}")
-            return self.database.quote(present[name])
+        def stored_name(column: str) -> str:
+            if column not in present:
+                raise MissingColumnsError(f"source table {stored_as} lacks the column {column}")
+            return present[column]
 
-        conditions = []
+        tests = []
         if kind and not own_table:
-            conditions.append(f"{quoted(KIND)} = '{kind}'")
+            tests.append((KIND, f"= '{kind}'"))
         if after is not None:
-            conditions.append(f"{quoted(CURSOR)} > {after:d}")
+            tests.append((CURSOR, f"> {after:d}"))
         if upto is not None:
-            conditions.append(f"{quoted(CURSOR)} <= {upto:d}")
-        where = f" WHERE {' AND '.join(conditions)}" if conditions else ""
+            tests.append((CURSOR, f"<= {upto:d}"))
+        conditions = " AND ".join(f"{self.database.quote(stored_name(column))} {test}" for column, test in tests)
+        sql = f"SELECT * FROM {stored_as} WHERE {conditions}" if conditions else f"SELECT * FROM {stored_as}"
         split_key = _SPLIT_KEYS.get(f"{table}.{kind}") or _SPLIT_KEYS.get(table, CURSOR)
-        rows = self.database.query(f"SELECT * FROM {stored_as}{where}", split_on=quoted(split_key))
+        rows = self.database.query(sql, split_on=stored_name(split_key))
         renamed = rows.selectExpr(*[f"`{stored}` AS {name}" for name, stored in present.items()])
         return with_declared_types(renamed, table)
 

@@ -13,11 +13,6 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 
-def escape_glob(text: str) -> str:
-    """Make ``text`` match only itself in a Hadoop glob pattern."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", text)
-
-
 class Location:
     """A file or folder on storage that every executor can reach."""
 
@@ -28,12 +23,17 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
+    @property
+    def pattern(self) -> str:
+        """The location for Spark's readers, which take every path for a glob pattern."""
+        return re.sub(r"([*?\[\]{}\\])", r"\\\1", self.uri)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
     def glob(self, pattern: str) -> list[str]:
         """The paths, relative to this folder, that match ``pattern``. They must not contain commas."""
-        matches = self._fs.globStatus(Location(self.spark, f"{escape_glob(self.uri)}/{pattern}")._path)
+        matches = self._fs.globStatus(Location(self.spark, f"{self.pattern}/{pattern}")._path)
         if not matches:
             return []
         # Fetched as one text, because a call per element is slow for long listings.
@@ -62,18 +62,24 @@ class Location:
 
         Reads one footer, so it needs neither a Spark job nor a full listing of a large table.
         """
-        files = self._fs.listFiles(self._path, True)
-        while files.hasNext():
-            status = files.next()
-            below_root = status.getPath().toString().removeprefix(self._qualified)
-            if re.search(r"/[_.]", below_root):
-                continue
-            file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus(status, self._conf)
-            with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
-                columns = reader.getFileMetaData().getSchema().getColumns().toString()
-            stored = re.findall(r"\[([^\[\]]+)\]", columns)
-            partitioned_by = re.findall(r"/([^/=]+)=", below_root)
-            return {name.lower() for name in stored + partitioned_by}
+        status = self._first_data_file(self._path)
+        if status is None:
+            return None
+        file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus(status, self._conf)
+        options = self._java("org.apache.parquet.HadoopReadOptions").builder(self._conf).build()
+        with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file, options)) as reader:
+            stored = re.findall(r"\[([^\[\]]+)\]", reader.getFileMetaData().getSchema().getColumns().toString())
+        partitioned_by = re.findall(r"/([^/=]+)=", status.getPath().toString().removeprefix(self._qualified))
+        return {name.lower() for name in stored + partitioned_by}
+
+    def _first_data_file(self, path):
+        entries = self._fs.listStatusIterator(path)
+        while entries.hasNext():
+            entry = entries.next()
+            if not entry.getPath().getName().startswith(("_", ".")):
+                found = entry if entry.isFile() else self._first_data_file(entry.getPath())
+                if found is not None:
+                    return found
         return None
 
     def _java(self, class_name: str):

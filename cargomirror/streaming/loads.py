@@ -17,6 +17,7 @@ from cargomirror.plans.spec import Group
 from cargomirror.scratch import new_location
 from cargomirror.sinks import ParquetReplica, Replica
 from cargomirror.sources import ParquetSource, Source
+from cargomirror.sources.base import restrict
 from cargomirror.sources.schemas import CURSOR
 from cargomirror.streaming.runner import start
 
@@ -31,7 +32,9 @@ def stream_group(
     job_offset: int = JOB_OFFSET,
 ) -> StreamingQuery:
     """Start loading ``arrivals``, a stream of the group's header table, into the replica."""
-    return start(arrivals, lambda batch, _: load_batch(batch, source, replica, group, job_offset), progress, every)
+    # Only what is asked of the stream itself reaches its files; a batch is opaque to the optimizer.
+    needed = restrict(arrivals, group.kind).selectExpr(*group.source_columns)
+    return start(needed, lambda batch, _: load_batch(batch, source, replica, group, job_offset), progress, every)
 
 
 def load_batch(

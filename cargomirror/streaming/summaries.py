@@ -91,11 +91,11 @@ def stream_summary(
     def handle(batch: DataFrame, batch_id: int) -> None:
         add_batch(batch, summary, table, stream_id(batch), batch_id)
 
-    return start(arrivals, handle, progress, every)
+    return start(summary.of_each_row(arrivals), handle, progress, every)
 
 
-def add_batch(batch: DataFrame, summary: Summary, table: KeyedTable, stream: str, batch_id: int) -> None:
-    """Add one batch of source rows to the stored summary, unless it is in there already."""
+def add_batch(rows: DataFrame, summary: Summary, table: KeyedTable, stream: str, batch_id: int) -> None:
+    """Add one batch of single-row summaries to the stored summary, unless it is in there already."""
     with table.upsert() as upsert:
         last_stream, _, last_batch = (table.folder.last_tag() or f"{stream}_-1").rpartition("_")
         if last_stream != stream:
@@ -105,7 +105,6 @@ def add_batch(batch: DataFrame, summary: Summary, table: KeyedTable, stream: str
             )
         if batch_id <= int(last_batch):
             return
-        rows = summary.of_each_row(batch)
         stored = attach_summary(table.read(), rows.select(*summary.keys).distinct(), summary.keys, "left_semi")
         upsert.put(summary.combine(stored.unionByName(rows)))
         upsert.commit.tag(f"{stream}_{batch_id}")
