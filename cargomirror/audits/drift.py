@@ -1,25 +1,22 @@
 """How far a stored replica has moved away from its source.
 
 Loads only ever append above a mark, so later saves, late postings and edits leave differences that
-no further run repairs. This audit counts them, to show when a replica should be rebuilt.
+no regular run repairs. This audit counts them, to show when to recover missed rows or to rebuild.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargomirror.frames import union_all
-from cargomirror.loads.incremental import replicate
 from cargomirror.plans.documents import next_batch
-from cargomirror.plans.groups import CURSOR_GROUPS, INVOICES_AND_RECEIPTS
-from cargomirror.plans.periods import YEAR_START
+from cargomirror.plans.groups import CURSOR_GROUPS
 from cargomirror.plans.spec import Group
-from cargomirror.sinks import Replica, open_replica
-from cargomirror.sources import Source, open_source
+from cargomirror.sinks import Replica
+from cargomirror.sources import Source
 from cargomirror.sources.schemas import CURSOR
 
 # The findings, from a header's fingerprint as `stored` and as a full load would have it `now`.
@@ -41,13 +38,6 @@ def replica_drift(source: Source, replica: Replica, groups: Sequence[Group] = CU
     return union_all(_drift(source, replica, group) for group in groups)
 
 
-def finance_drift_since(spark: SparkSession, source: Source | str, loaded_on: date = YEAR_START) -> DataFrame:
-    """The drift of a replica of invoices and payments that was last loaded on a given date."""
-    source, replica = open_source(spark, source), open_replica(spark)
-    replicate(spark, source.posted(before=loaded_on), replica, groups=[g.without_lines() for g in INVOICES_AND_RECEIPTS])
-    return replica_drift(source, replica, INVOICES_AND_RECEIPTS)
-
-
 def _drift(source: Source, replica: Replica, group: Group) -> DataFrame:
     mark = replica.highest(group.header)
     return (

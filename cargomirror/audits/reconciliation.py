@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargomirror.frames import union_all
-from cargomirror.functions.amounts import as_total, in_cents, total
+from cargomirror.functions.amounts import TOTAL, as_total, in_cents, total
 from cargomirror.functions.dates import month_of
 from cargomirror.operators.filters import not_null
 from cargomirror.plans.documents import choose, of_kinds
@@ -87,17 +87,21 @@ def job_cost_reconciliation(spark: SparkSession, source: Source | str) -> DataFr
     """Each live job's recorded cost, the highest if there are several, against the sum of its cost lines."""
     source = open_source(spark, source)
     job = F.rtrim("job_no").alias("job_no")
-    recorded = not_null(source.read("job_totals"), "job_no").groupBy(job).agg(
-        F.max(in_cents("total_cost_amt")).cast("decimal(38,2)").alias("recorded_cost")
+    recorded = (
+        not_null(source.read("job_totals"), "job_no")
+        .groupBy(job)
+        .agg(F.max(in_cents("total_cost_amt")).cast(TOTAL).alias("recorded_cost"))
     )
-    lines = not_null(source.read("job_cost_lines"), "job_no").groupBy(job).agg(
-        F.count("*").alias("lines"), total("cost_amt").alias("summed")
+    lines = (
+        not_null(source.read("job_cost_lines"), "job_no")
+        .groupBy(job)
+        .agg(F.count("*").alias("line_count"), total("cost_amt").alias("line_cost"))
     )
     # All three sides have one row per job and are already partitioned by it.
     return (
         live_jobs(source)
         .join(recorded, "job_no", "left")
         .join(lines, "job_no", "left")
-        .select("job_no", "recorded_cost", F.zeroifnull("lines").alias("line_count"), as_total("summed").alias("line_cost"))
+        .withColumns({"line_count": F.zeroifnull("line_count"), "line_cost": as_total("line_cost")})
         .withColumn("difference", F.expr("recorded_cost - line_cost"))
     )

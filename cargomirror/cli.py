@@ -19,6 +19,7 @@ from cargomirror.database import Database
 from cargomirror.loads.catch_up import backfill_nightly, catch_up
 from cargomirror.loads.incremental import replicate
 from cargomirror.loads.merge import current_invoice_table, merge_invoices
+from cargomirror.loads.recovery import recover_missed
 from cargomirror.plans.groups import ALL_GROUPS, CURSOR_GROUPS, GROUP_BY_NAME
 from cargomirror.plans.jobs import JOB_OFFSET
 from cargomirror.plans.spec import Group
@@ -78,6 +79,13 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
         backfill_nightly(source, replica, group)
 
 
+def _recover(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """append the current documents that were posted below the mark"""
+    source, replica = _source(spark, arguments), _replica(spark, arguments)
+    for group in _groups(arguments):
+        recover_missed(source, replica, group)
+
+
 def _merge_invoices(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """merge a period's customer invoices into the table of current ones"""
     source = _source(spark, arguments)
@@ -117,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cargomirror", description="Replicate and analyse freight documents.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, options: str, groups: Sequence[Group] = (), **more) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, options: str, groups: Sequence[Group] = (), **more):
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **more)
         added.set_defaults(run=run)
         for option in options.split():
@@ -138,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     catching_up = command("catch-up", _catch_up, "source replica", CURSOR_GROUPS)
     catching_up.add_argument("--batch-size", type=int, help="rows per run; default: each group's standard")
     command("backfill", _backfill, "source replica", CURSOR_GROUPS)
+    command("recover", _recover, "source replica", CURSOR_GROUPS)
     command("merge-invoices", _merge_invoices, "source table since before")
     streaming = command("stream", _stream, "inbox source replica progress every job-offset")
     streaming.add_argument("group", choices=GROUP_BY_NAME)

@@ -115,8 +115,9 @@ class Database:
             if is_integer:
                 low, high = (statements.value(f"SELECT {end}({column}) {filled}") for end in ("MIN", "MAX"))
                 return [str(low + (high - low) * part // parts) for part in range(1, parts)]
-            nth = f"SELECT {column} {filled} ORDER BY 1 OFFSET "
-            cuts = [statements.value(f"{nth}{rows * part // parts} ROWS FETCH NEXT 1 ROWS ONLY") for part in range(1, parts)]
+            in_order = f"SELECT {column} {filled} ORDER BY 1"
+            offsets = [rows * part // parts for part in range(1, parts)]
+            cuts = [statements.value(f"{in_order} OFFSET {offset} ROWS FETCH NEXT 1 ROWS ONLY") for offset in offsets]
         return [_literal(cut) for cut in cuts if cut is not None]
 
 

@@ -10,15 +10,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cargomirror.operators.filters import not_null
 from cargomirror.operators.joins import attach_summary
 
 # An effect seen on n rows counts n / (n + this), which makes rare values stay closer to the median.
 _PRIOR_ROWS = 0.5
 
-_MEDIAN_ACCURACY = 1_000
+# Spark computes a median from a count per distinct value. Taking values in steps of this size keeps
+# those counts few, however many rows there are, and unlike a sketch gives the same model every time.
+_STEP = 0.25
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,7 @@ class MedianEffects:
         """
         columns = [column for factor in factors for column in factor]
         rows = _normalised(training.select(target, *columns), columns)
-        median = rows.agg(F.percentile_approx(target, 0.5, _MEDIAN_ACCURACY)).first()[0]
+        median = rows.agg(_median(target)).first()[0]
         rows, effects = _started_at(rows, median), []
         for factor in factors:
             effects.append({column: _effect_of(column, rows, target) for column in factor})
@@ -60,10 +63,13 @@ def _started_at(rows: DataFrame, median: float | None) -> DataFrame:
     return rows.withColumn("_estimate", F.lit(median).cast("double"))
 
 
+def _median(value: str) -> Column:
+    return F.expr(f"median(rint(({value}) / {_STEP}D)) * {_STEP}D")
+
+
 def _effect_of(column: str, rows: DataFrame, target: str) -> DataFrame:
-    residual = f"percentile_approx({target} - _estimate, 0.5, {_MEDIAN_ACCURACY})"
-    effect = F.expr(f"{residual} * count(*) / (count(*) + {_PRIOR_ROWS}D)").alias(f"_effect_{column}")
-    return rows.where(f"{column} IS NOT NULL").groupBy(column).agg(effect)
+    effect = _median(f"{target} - _estimate") * F.expr(f"count(*) / (count(*) + {_PRIOR_ROWS}D)")
+    return not_null(rows, column).groupBy(column).agg(effect.alias(f"_effect_{column}"))
 
 
 def _adjusted(rows: DataFrame, factor: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargomirror.loads.incremental import RowsWritten, check_batch_size, reported, stage
+from cargomirror.loads.incremental import RowsWritten, check_batch_size, reported, require_cursor, stage
 from cargomirror.loads.tables import headers_only_if_new
 from cargomirror.operators.joins import join_on
 from cargomirror.plans.documents import headers, with_best_lookup
@@ -41,7 +41,7 @@ class Replay:
 
 def catch_up(source: Source, replica: Replica, group: Group, batch_size: int | None = None) -> Replay:
     """Drain the backlog as repeated runs of ``batch_size`` rows would, by default the group's standard."""
-    _require_cursor(group)
+    require_cursor(group)
     check_batch_size(batch_size)
     size = batch_size or group.standard_batch
     with replica.transaction(group.header) as transaction:
@@ -55,7 +55,7 @@ def catch_up(source: Source, replica: Replica, group: Group, batch_size: int | N
 
 def backfill_nightly(source: Source, replica: Replica, group: Group) -> Replay:
     """Append what a run at the end of every day would have, including its loss of late headers."""
-    _require_cursor(group)
+    require_cursor(group)
     with replica.transaction(group.header) as transaction:
         survivors = cut_lineage(survivors_of_nightly_runs(source, group, transaction.resume_point))
         rows = with_best_lookup(_full_rows(source, group, transaction.resume_point, survivors), source, group)
@@ -97,14 +97,9 @@ def backfill_import_waybills(
     return backfill_nightly(open_source(spark, source), replica, AIR_IMPORT).label(replica.read(AIR_IMPORT.header))
 
 
-def _require_cursor(group: Group) -> None:
-    if not group.has_cursor:
-        raise ValueError(f"{group.name} has no cursor; one unlimited load gives the same rows as many runs")
-
-
 def _full_rows(source: Source, group: Group, after: int | None, survivors: DataFrame) -> DataFrame:
-    backlog = headers(source, group, after)
-    return backlog.join(survivors.drop(*(set(survivors.columns) & set(backlog.columns) - {CURSOR})), CURSOR)
+    keys = [name for name in survivors.columns if name in group.source_columns and name != CURSOR]
+    return headers(source, group, after).join(survivors.drop(*keys), CURSOR)
 
 
 def _stage_runs(

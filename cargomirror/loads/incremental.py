@@ -139,6 +139,12 @@ def check_batch_size(size: int | None) -> None:
         raise ValueError(f"a batch size must be at least 1, not {size}")
 
 
+def require_cursor(group: Group) -> None:
+    """Refuse the job group where a high-water mark is needed."""
+    if not group.has_cursor:
+        raise ValueError(f"group {group.name} has no cursor; a plain load already takes all that the replica lacks")
+
+
 def reported(written: RowsWritten) -> RowsWritten:
     """Log the new rows of a published batch, and pass the figures on."""
     for table, rows in written.items():

@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from cargomirror.loads.incremental import lines_of
 from cargomirror.operators.joins import attach_summary
-from cargomirror.plans.documents import current_headers
+from cargomirror.plans.documents import current_headers, headers
 from cargomirror.plans.groups import CREDIT_INVOICE
 from cargomirror.plans.periods import YEAR_START
 from cargomirror.scratch import new_location
@@ -39,7 +39,7 @@ def merge_invoices(delivery: Source, line_source: Source, table: KeyedTable) ->
     The highest ``trx_no`` wins, so late older versions and repeated deliveries change nothing.
     """
     with table.upsert() as upsert:
-        stored = table.read().selectExpr("ref_no", f"{CURSOR} AS stored_trx_no")
+        stored = table.read(near=headers(delivery, CREDIT_INVOICE)).selectExpr("ref_no", f"{CURSOR} AS stored_trx_no")
         winners = attach_summary(current_headers(delivery, CREDIT_INVOICE), stored, ["ref_no"], "left").where(
             f"stored_trx_no IS NULL OR {CURSOR} > stored_trx_no"
         )

@@ -125,7 +125,9 @@ def sales_ledger(spark: SparkSession, source: Source | str, **options) -> DataFr
     return load_table(spark, source, "sales_ledger", **options)
 
 
-def rerun_approvals_load(spark: SparkSession, source: Source | str, root: str | None = None, runs: int = 2) -> DataFrame:
+def rerun_approvals_load(
+    spark: SparkSession, source: Source | str, root: str | None = None, runs: int = 2
+) -> DataFrame:
     """Load customs approvals ``runs`` times, showing that a run without new rows adds no commit."""
     source, replica = open_source(spark, source), open_replica(spark, root)
     report = [

@@ -20,6 +20,9 @@ from cargomirror.frames import union_all
 from cargomirror.operators.filters import not_null
 from cargomirror.operators.versions import Key, keep_last
 
+# The largest batch whose keys are broadcast, as hashes of 8 bytes each.
+LARGEST_BROADCAST_BATCH = 1_000_000
+
 
 def match_key(rows: DataFrame, key: str) -> Column:
     """The form in which ``key`` is compared."""
@@ -32,6 +35,17 @@ def join_on(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") ->
     return rows.join(other, match_key(rows, key) == match_key(other, "_other"), how).drop("_other")
 
 
+def prefilter(table: DataFrame, batch: DataFrame, batch_rows: int, keys: Sequence[Key]) -> DataFrame:
+    """Drop rows of ``table`` that cannot match ``batch``, so that a small batch does not shuffle it all.
+
+    Some may remain, and all do if the batch has too many rows to broadcast; an exact join must follow.
+    """
+    if batch_rows > LARGEST_BROADCAST_BATCH:
+        return table
+    digest = F.xxhash64(*keys)
+    return table.join(F.broadcast(batch.select(digest.alias("_wanted"))), digest == F.col("_wanted"), "left_semi")
+
+
 def attach_all(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left join that repeats a row once per matching lookup row.
 

@@ -14,7 +14,7 @@ from cargomirror.frames import union_all
 from cargomirror.functions.amounts import in_cents
 from cargomirror.functions.cleansing import to_money
 from cargomirror.operators.filters import not_null
-from cargomirror.operators.joins import attach_all, attach_greatest, join_on
+from cargomirror.operators.joins import attach_all, attach_greatest, join_on, prefilter
 from cargomirror.operators.ordering import first_rows
 from cargomirror.operators.versions import keep_last_in_turn
 from cargomirror.plans.spec import Group
@@ -80,23 +80,37 @@ def next_batch(source: Source, group: Group, after: int | None, size: int | None
     ``size`` limits the rows read after the lookup join and before deduplication. A header with
     several lookup rows uses several places, and a batch can come out smaller than ``size``.
     """
+    if size is not None:
+        return _limited_batch(source, group, after, size)
     backlog = headers(source, group, after)
-    if size is None:
-        if after is not None and backlog.isEmpty():
+    if after is not None:
+        waiting = backlog.count()
+        if not waiting:
             return None
-        return group.header.cleanse(with_best_lookup(newest_versions(backlog, group), source, group))
+        source = with_lookup_for(backlog, waiting, source, group)
+    return group.header.cleanse(with_best_lookup(newest_versions(backlog, group), source, group))
 
-    # Find the end of the batch from the cursor alone, so that wide rows are read for this range only.
-    upto = first_rows(backlog.select(CURSOR), [CURSOR], size).agg(F.max(CURSOR)).first()[0]
+
+def _limited_batch(source: Source, group: Group, after: int | None, size: int) -> DataFrame | None:
+    # The cursor alone tells where the batch ends, so wide rows are read for that range only.
+    upto = first_rows(headers(source, group, after).select(CURSOR), [CURSOR], size).agg(F.max(CURSOR)).first()[0]
     if upto is None:
         return None
     rows, order = headers(source, group, after, upto), [CURSOR]
     if group.lookup:
         order += group.lookup.columns
-        rows = first_rows(with_every_lookup(rows, source, group), order, size)
+        rows = first_rows(with_every_lookup(rows, with_lookup_for(rows, size, source, group), group), order, size)
     return group.header.cleanse(newest_versions(rows, group, order=order))
 
 
+def with_lookup_for(batch: DataFrame, batch_rows: int, source: Source, group: Group) -> Source:
+    """The source with the group's lookup table cut down towards what ``batch`` needs."""
+    if group.lookup is None:
+        return source
+    table, key = group.lookup.table, F.rtrim(group.lookup.key)
+    return source.replacing(table, prefilter(source.read(table), batch, batch_rows, [key]))
+
+
 def headers_of_groups(source: Source, groups: Sequence[Group], *shared: str, **per_group: ColumnOf) -> DataFrame:
     """Headers of several groups in one frame, with one scan of each source table.
 

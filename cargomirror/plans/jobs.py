@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargomirror.operators.filters import not_deleted, not_null
-from cargomirror.operators.joins import children_of, not_in, unseen
+from cargomirror.operators.joins import children_of, not_in, prefilter, unseen
 from cargomirror.operators.ordering import first_rows, number_rows
-from cargomirror.plans.documents import with_every_lookup, with_joined_row_count
+from cargomirror.plans.documents import with_every_lookup, with_joined_row_count, with_lookup_for
 from cargomirror.plans.groups import JOBS
 from cargomirror.plans.spec import GENERATED_ID
 from cargomirror.sources import Source
@@ -38,7 +38,12 @@ def next_job_batch(source: Source, excluded: DataFrame, last_id: int | None, siz
     ``size`` counts job numbers, not rows: a job that was stored in part would count as known, and
     its other rows would never follow.
     """
-    jobs = unseen(not_deleted(source.read(JOBS.table)), excluded, "job_no")
+    offered = not_deleted(source.read(JOBS.table))
+    if last_id is not None:
+        offered_rows = offered.count()
+        excluded = prefilter(excluded, offered, offered_rows, [F.rtrim("job_no")])
+        source = with_lookup_for(offered, offered_rows, source, JOBS)
+    jobs = unseen(offered, excluded, "job_no")
     if size is not None:
         numbers = jobs.groupBy(F.rtrim("job_no")).agg(F.min("job_no").alias("job_no"))
         jobs = children_of(jobs, first_rows(numbers, ["job_no"], size), "job_no", unique_parents=True)

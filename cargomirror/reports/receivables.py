@@ -83,7 +83,10 @@ def receivables_aging(spark: SparkSession, source: Source | str) -> DataFrame:
 def ledger_running_balance(spark: SparkSession, source: Source | str) -> DataFrame:
     """Customer statements: every ledger entry with the account's balance after it, in ``trx_no`` order."""
     entries = headers(open_source(spark, source), SALES_LEDGER).select(
-        trimmed_or_null("customer_name").alias("customer_name"), CURSOR, "ref_no", in_cents("local_amt").alias("local_amt")
+        trimmed_or_null("customer_name").alias("customer_name"),
+        CURSOR,
+        "ref_no",
+        in_cents("local_amt").alias("local_amt"),
     )
     statements = running_total(entries, "customer_name", [CURSOR], "local_amt", "balance")
     return statements.withColumns({name: as_total(name) for name in ("local_amt", "balance")})

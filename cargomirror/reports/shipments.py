@@ -147,8 +147,8 @@ def consolidation_groups(spark: SparkSession, source: Source | str) -> DataFrame
         .agg(F.min("job_no").alias("lowest"), F.max("job_no").alias("highest"))
         .where("lowest < highest")
     )
-    edges = attach_summary(numbered, shared_numbers, ["number_column", "number"]).selectExpr("job_no AS a", "lowest AS b")
-    members = connected_components(edges)
+    links = attach_summary(numbered, shared_numbers, ["number_column", "number"])
+    members = connected_components(links.selectExpr("job_no AS a", "lowest AS b"))
     groups = members.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     linked = attach_summary(members, groups, ["component"]).withColumnRenamed("node", "job_no")
     return (

@@ -7,13 +7,14 @@ from pyspark.sql import SparkSession
 from cargomirror.database import Database
 from cargomirror.scratch import new_location
 from cargomirror.sinks.base import ConcurrentWriteError, Replica, Table
-from cargomirror.sinks.jdbc import DatabaseReplica
+from cargomirror.sinks.jdbc import DatabaseReplica, DatabaseTable
 from cargomirror.sinks.keyed import KeyedTable
 from cargomirror.sinks.parquet import ParquetReplica, ParquetTable
 
 __all__ = [
     "ConcurrentWriteError",
     "DatabaseReplica",
+    "DatabaseTable",
     "KeyedTable",
     "ParquetReplica",
     "ParquetTable",

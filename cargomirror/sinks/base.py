@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cargomirror.functions.cleansing import strict_cast
 
+log = logging.getLogger(__name__)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published first. Nothing of this batch was stored, and a rerun is safe."""
@@ -64,6 +69,36 @@ class Replica(ABC):
         """Publish all that the ``with`` block appends to the group of ``header``, or nothing if it raises."""
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """What became of a batch: 'committed', 'skipped' (it was empty) or 'rolled_back' with its error."""
+
+    status: str
+    rows_written: int = 0
+    error: Exception | None = None
+
+
+class ExistingTable(ABC):
+    """A table outside the replica, whose stored schema decides the names and types of all batches."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The stored rows."""
+
+    @abstractmethod
+    def append(self, rows: DataFrame) -> int:
+        """Store all of ``rows`` by column position and return their number, or raise and store none."""
+
+    def offer(self, rows: DataFrame) -> Outcome:
+        """Like ``append``, but a batch that cannot be written is logged and reported, not raised."""
+        try:
+            written = self.append(rows)
+        except (PySparkException, Py4JJavaError) as error:
+            log.error("batch rolled back: %s", error)
+            return Outcome("rolled_back", error=error)
+        return Outcome("committed" if written else "skipped", written)
+
+
 def by_position(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give ``rows`` the names and types of ``schema``, matching columns by position."""
     if len(rows.schema) != len(schema):

@@ -18,6 +18,7 @@ from cargomirror.database import Database, Statements
 from cargomirror.scratch import cut_lineage
 from cargomirror.sinks.base import (
     ConcurrentWriteError,
+    ExistingTable,
     Replica,
     Staged,
     Table,
@@ -84,6 +85,22 @@ class DatabaseReplica(Replica):
         return f"SELECT MAX({self.database.quote(cursor)}) FROM {self.stored_name(table)}"
 
 
+class DatabaseTable(ExistingTable):
+    """A stand-alone table of a database. Reads are split on the column ``split_on``, if one is given."""
+
+    def __init__(self, database: Database, name: str, split_on: str | None = None):
+        self._database = database
+        self._split_on = split_on
+        self._table = Table(name, database.query(f"SELECT * FROM {name}").schema, group=name)
+
+    def read(self) -> DataFrame:
+        return self._database.query(f"SELECT * FROM {self._table.name}", self._split_on)
+
+    def append(self, rows: DataFrame) -> int:
+        with DatabaseReplica(self._database).transaction(self._table) as transaction:
+            return transaction.append(self._table, rows).count
+
+
 class _DatabaseTransaction(Transaction):
     def __init__(self, replica: DatabaseReplica, resume_point: int | None, cleanup: ExitStack):
         self.resume_point = resume_point

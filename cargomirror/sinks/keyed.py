@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cargomirror.operators.joins import attach_summary, children_of
+from cargomirror.operators.joins import attach_summary, children_of, prefilter
 from cargomirror.operators.versions import keep_last
 from cargomirror.sinks.base import Staged, by_position
 from cargomirror.sinks.commits import COMMIT_NO, Commit, CommitFolder
@@ -40,13 +40,17 @@ class KeyedTable:
         self.line_schema = line_schema
         self.snapshot_every = snapshot_every
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current row of every key. With ``near``, rows of keys that it lacks may be left out."""
         snapshot, later = self._commits_in_use()
+        rows = self.folder.read("all_rows", self.schema, snapshot)
         changes = self.folder.read("changed_rows", self.schema, later)
+        if near is not None and snapshot:
+            size = near.count()
+            rows, changes = (prefilter(part, near, size, self.keys) for part in (rows, changes))
         if len(later) > 1:
             changes = keep_last(changes, self.keys, [COMMIT_NO])
-        return self.overlay(self.folder.read("all_rows", self.schema, snapshot), changes).drop(COMMIT_NO)
+        return (self.overlay(rows, changes) if later else rows).drop(COMMIT_NO)
 
     def read_lines(self) -> DataFrame:
         """The lines of the current rows."""

@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cargomirror.frames import empty_frame
 from cargomirror.operators.filters import cursor_range
-from cargomirror.sinks.base import Replica, Staged, Table, Transaction, by_position
+from cargomirror.sinks.base import ExistingTable, Replica, Staged, Table, Transaction, by_position
 from cargomirror.sinks.commits import COMMIT_NO, Commit, CommitFolder
 from cargomirror.storage import Location
 
-log = logging.getLogger(__name__)
-
 
 class ParquetReplica(Replica):
     """Keeps each table at ``<root>/<group>/commit_no=*/<table>``."""
@@ -72,17 +66,8 @@ class _ParquetTransaction(Transaction):
         return self._commit.write(table.name, by_position(rows, table.schema), table.cursor)
 
 
-@dataclass(frozen=True)
-class Outcome:
-    """What became of a batch: 'committed', 'skipped' (it was empty) or 'rolled_back' with its error."""
-
-    status: str
-    rows_written: int = 0
-    error: Exception | None = None
-
-
-class ParquetTable:
-    """An existing append-only table whose stored schema decides the names and types of all batches."""
+class ParquetTable(ExistingTable):
+    """A stand-alone table at ``<path>/commit_no=*/rows``."""
 
     _ROWS = "rows"
 
@@ -107,15 +92,5 @@ class ParquetTable:
         return self._folder.read(self._ROWS, self.schema).drop(COMMIT_NO)
 
     def append(self, rows: DataFrame) -> int:
-        """Store all of ``rows`` by column position and return their number, or raise and store none."""
         with self._folder.next_commit() as commit:
             return commit.write(self._ROWS, by_position(rows, self.schema)).count
-
-    def offer(self, rows: DataFrame) -> Outcome:
-        """Like ``append``, but a batch that Spark fails to write is logged and reported, not raised."""
-        try:
-            written = self.append(rows)
-        except (PySparkException, Py4JJavaError) as error:
-            log.error("batch for %s rolled back: %s", self._folder.location.uri, error)
-            return Outcome("rolled_back", error=error)
-        return Outcome("committed" if written else "skipped", written)

@@ -105,7 +105,8 @@ def add_batch(rows: DataFrame, summary: Summary, table: KeyedTable, stream: str,
             )
         if batch_id <= int(last_batch):
             return
-        stored = attach_summary(table.read(), rows.select(*summary.keys).distinct(), summary.keys, "left_semi")
+        keys = rows.select(*summary.keys)
+        stored = attach_summary(table.read(near=keys), keys.distinct(), summary.keys, "left_semi")
         upsert.put(summary.combine(stored.unionByName(rows)))
         upsert.commit.tag(f"{stream}_{batch_id}")
 

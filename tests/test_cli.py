@@ -15,10 +15,11 @@ from tests.samples import write_tables
 
 @pytest.fixture
 def folder(spark, tmp_path):
+    ledger = documents("sales_ledger", "trx_no", (1,), (2,), (3,))
     return write_tables(
         tmp_path / "source",
         customs_approvals=documents(None, "trx_no booking_no", *[(n, "B") for n in range(1, 26)]),
-        finance_docs=documents("sales_ledger", "trx_no", (1,), (2,), (3,)) + documents("credit_invoice", "trx_no", (4,)),
+        finance_docs=ledger + documents("credit_invoice", "trx_no", (4,)),
     )
 
 
@@ -32,7 +33,7 @@ def test_replicate_with_standard_and_own_batch_sizes(spark, folder, replica, tmp
 
 @pytest.mark.parametrize(("command", "stored"), [("catch-up", [10, 20, 25]), ("backfill", [25])])
 def test_replay_and_drift(folder, replica, capsys, command, stored):
-    for name in (command, "drift"):
+    for name in (command, "recover", "drift"):
         main(f"{name} --source {folder} --replica {replica.root.uri} --groups customs".split())
     assert values(replica.read(CUSTOMS.header), "trx_no") == stored
     assert f"|customs_privilege|1|0|{len(stored) - 1}|0|0|" in capsys.readouterr().out.replace(" ", "")

@@ -13,7 +13,7 @@ from cargomirror import load_group
 from cargomirror.database import Database
 from cargomirror.frames import empty_frame, small_frame
 from cargomirror.plans.groups import AIR_EXPORT, CUSTOMER_RECEIPT, CUSTOMS, JOBS
-from cargomirror.sinks import ConcurrentWriteError, DatabaseReplica
+from cargomirror.sinks import ConcurrentWriteError, DatabaseReplica, DatabaseTable
 from cargomirror.sources import DatabaseSource
 from tests.helpers import bag, documents, plan_of, values
 from tests.samples import PLACEHOLDER
@@ -114,6 +114,20 @@ def test_rejected_line_rolls_the_headers_back(source_of, database):
     assert staging_tables(database) == 0
 
 
+def test_stand_alone_table_takes_whole_batches_by_position(spark, database):
+    with database.statements() as statements:
+        statements.execute("CREATE TABLE book (entry BIGINT PRIMARY KEY, payer VARCHAR(9), received TIMESTAMP)")
+    book = DatabaseTable(database, "book", split_on="ENTRY")
+    rows = spark.range(40, numPartitions=4).selectExpr("id", "IF(id = 0, 'a ', NULL)", "CAST(NULL AS TIMESTAMP_NTZ)")
+    outcomes = [book.offer(rows.where(which)).status for which in ("id = 0", "true", "false")]
+    assert outcomes == ["committed", "rolled_back", "skipped"]
+    assert bag(book.read()) == bag([(0, "a ", None)])
+    with pytest.raises(ValueError, match="1 columns"):
+        book.append(rows.select("id"))
+    with pytest.raises(Py4JJavaError, match="'NOWHERE' does not exist"):
+        DatabaseTable(database, "nowhere")
+
+
 def test_rows_repeated_by_a_retried_task_are_not_published(awkward, database, monkeypatch):
     replica, create_table, attempts = replica_in(database, CUSTOMS), Database.create_table, []
 

@@ -1,20 +1,20 @@
-"""Every job with an exact result returns what its SQL definition says."""
+"""Every job with an exact result returns what its SQL definition says, without cross joins or Python."""
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import cargomirror
-from cargomirror.audits.drift import finance_drift_since
 from cargomirror.catalog import AUDITS, PREVIEWS, REPORTS
 from cargomirror.definitions import definition
 from cargomirror.loads import catch_up, exports, incremental, merge, staged, tables
 from cargomirror.plans.groups import ALL_GROUPS
 from cargomirror.streaming import loads, summaries
-from tests.helpers import spark_result, sql_result
+from tests.helpers import plan_of, spark_result, sql_result
 
 JOBS = (
     incremental.replicate_repeatedly,
@@ -33,7 +33,6 @@ JOBS = (
     loads.stream_sales_ledger,
     summaries.stream_latest_approvals,
     summaries.stream_monthly_balances,
-    finance_drift_since,
     *AUDITS,
     *REPORTS,
     *PREVIEWS,
@@ -51,7 +50,8 @@ def running(request, spark, folders):
     selected = [item.callspec.params for item in request.session.items if "running" in item.fixturenames]
 
     def run(job, data):
-        return spark_result(job(spark, folders[data]))
+        frame = job(spark, folders[data])
+        return spark_result(frame), plan_of(frame)
 
     with ThreadPoolExecutor(6) as pool:
         yield {(case["job"], case["data"]): pool.submit(run, **case) for case in selected}
@@ -62,7 +62,9 @@ def running(request, spark, folders):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_definition(running, folders, job, data):
     sql = definition(job.__module__.rpartition(".")[0], job.__name__)
-    assert running[job, data].result() == sql_result(sql, folders[data])
+    result, plan = running[job, data].result()
+    assert result == sql_result(sql, folders[data])
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", plan)
 
 
 def test_no_definition_goes_untested():

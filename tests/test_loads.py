@@ -14,6 +14,7 @@ from cargomirror import load_group, replicate
 from cargomirror.audits.drift import replica_drift
 from cargomirror.loads.catch_up import backfill_nightly, catch_up
 from cargomirror.loads.merge import current_invoice_table, merge_invoices
+from cargomirror.loads.recovery import recover_missed
 from cargomirror.loads.tables import credit_invoice
 from cargomirror.plans.groups import (
     AIR_EXPORT,
@@ -179,6 +180,19 @@ def test_backfill_equals_nightly_runs(spark, source_of, replica):
     assert not any(backfill_nightly(source, replica, AIR_EXPORT).written.values())
 
 
+def test_recovery_loads_late_current_documents_and_leaves_the_mark(source_of, replica):
+    lines = invoice_lines(*[(cursor, 1) for cursor in range(1, 8)])
+    source = source_of(
+        finance_docs=invoices((1, "A"), (2, "late"), (3, "A"), (4, "saved again"), (5, "A"), (6, "saved again")),
+        finance_lines=lines,
+    )
+    assert not any(recover_missed(source, replica, CREDIT_INVOICE).values())
+    load_group(source_of(finance_docs=invoices((1, "A"), (5, "A")), finance_lines=lines), replica, CREDIT_INVOICE)
+    assert [tuple(recover_missed(source, replica, CREDIT_INVOICE).values()) for _ in range(2)] == [(1, 1), (0, 0)]
+    load_group(source, replica, CREDIT_INVOICE)
+    assert [values(replica.read(target), "trx_no") for target in CREDIT_INVOICE.targets] == [[2, 5, 6]] * 2
+
+
 @pytest.mark.parametrize("snapshot_every", [2, 20])
 def test_merge_keeps_the_newest_invoice_with_its_lines(spark, source_of, tmp_path, snapshot_every):
     table = current_invoice_table(spark, str(tmp_path / "current"), snapshot_every=snapshot_every)

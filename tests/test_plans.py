@@ -7,7 +7,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cargomirror.catalog import READ_ONLY_JOBS
 from cargomirror.operators import joins, ordering
 from cargomirror.plans.documents import next_batch
 from cargomirror.plans.groups import AIR_EXPORT, CUSTOMER_RECEIPT
@@ -62,6 +61,19 @@ def test_hot_key_is_spread_over_tasks(lopsided, keys, case):
     assert max(tasks) < ROWS / 5
 
 
+@pytest.mark.parametrize(("batch_rows", "kept"), [(2, 2), (joins.LARGEST_BROADCAST_BATCH + 1, ROWS)])
+def test_batch_keys_are_broadcast_only_up_to_a_bound(lopsided, keys, batch_rows, kept):
+    narrowed = joins.prefilter(lopsided, keys.where("n IN (1, 2)"), batch_rows, ["key"])
+    assert narrowed.count() == kept
+    assert "Exchange hashpartitioning" not in plan_of(narrowed)
+    assert ("Broadcast" in plan_of(narrowed)) == (kept < ROWS)
+
+
+def test_small_backlog_cuts_the_lookup_down_before_its_shuffle(awkward):
+    plan = plan_of(next_batch(awkward, AIR_EXPORT, after=5))
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(?:.*Filter.*\n)?.*FileScan parquet \[awb_no#\d+,awb_code", plan)
+
+
 def test_versions_are_reduced_before_every_shuffle(awkward):
     plan = plan_of(next_batch(awkward, AIR_EXPORT, after=None))
     assert len(re.findall(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)) == 3
@@ -78,9 +90,3 @@ def test_kind_and_mark_reach_the_scan(awkward, set_conf):
 def test_report_over_two_kinds_scans_once_and_narrowly(spark, awkward):
     (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(vat_by_month(spark, awkward)))
     assert len(scanned.split(",")) == 9
-
-
-@pytest.mark.parametrize("name", READ_ONLY_JOBS)
-def test_no_pairs_of_all_rows_and_no_python_in_tasks(spark, awkward, name):
-    plan = plan_of(READ_ONLY_JOBS[name](spark, awkward))
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", plan)
