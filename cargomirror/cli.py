@@ -17,6 +17,7 @@ from cargomirror.audits.drift import replica_drift
 from cargomirror.catalog import READ_ONLY_JOBS
 from cargomirror.database import Database
 from cargomirror.loads.catch_up import backfill_nightly, catch_up
+from cargomirror.loads.copying import copy_group
 from cargomirror.loads.incremental import replicate
 from cargomirror.loads.merge import current_invoice_table, merge_invoices
 from cargomirror.loads.recovery import recover_missed
@@ -38,6 +39,7 @@ _ROWS_SHOWN = 40
 _SHARED_OPTIONS = {
     "source": {"required": True, "help": "Parquet folder, catalog:<namespace>, JDBC URL or database .toml file"},
     "replica": {"required": True, "help": "folder, JDBC URL or database .toml file"},
+    "to": {"required": True, "help": "where the copy goes: folder, JDBC URL or database .toml file"},
     "table": {"required": True, "help": "folder of the table to keep current"},
     "inbox": {"required": True, "help": "folder in which files arrive under <table>.parquet/"},
     "progress": {"required": True, "help": "folder in which the stream keeps its position"},
@@ -60,35 +62,43 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _replicate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """load what is new in every group"""
     sizes = {name: size for limits in arguments.batch_size for name, size in limits.items()}
-    source, replica = _source(spark, arguments).posted(before=arguments.before), _replica(spark, arguments)
+    source = _source(spark, arguments.source).posted(before=arguments.before)
+    replica = _replica(spark, arguments.replica)
     report = replicate(spark, source, replica, sizes, arguments.job_offset, _groups(arguments), arguments.concurrency)
     _deliver(report, arguments.out)
 
 
 def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """append in one job what repeated size-limited runs would"""
-    source, replica = _source(spark, arguments), _replica(spark, arguments)
+    source, replica = _source(spark, arguments.source), _replica(spark, arguments.replica)
     for group in _groups(arguments):
         catch_up(source, replica, group, arguments.batch_size)
 
 
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """append in one job what a run at the end of every day would"""
-    source, replica = _source(spark, arguments), _replica(spark, arguments)
+    source, replica = _source(spark, arguments.source), _replica(spark, arguments.replica)
     for group in _groups(arguments):
         backfill_nightly(source, replica, group)
 
 
 def _recover(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """append the current documents that were posted below the mark"""
-    source, replica = _source(spark, arguments), _replica(spark, arguments)
+    source, replica = _source(spark, arguments.source), _replica(spark, arguments.replica)
     for group in _groups(arguments):
         recover_missed(source, replica, group)
 
 
+def _copy(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """copy a replica into an empty one, as one commit per group"""
+    origin, copy = _replica(spark, arguments.replica), _replica(spark, arguments.to)
+    for group in _groups(arguments):
+        copy_group(origin, copy, group)
+
+
 def _merge_invoices(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """merge a period's customer invoices into the table of current ones"""
-    source = _source(spark, arguments)
+    source = _source(spark, arguments.source)
     delivery = source.posted(arguments.since, arguments.before)
     merge_no = merge_invoices(delivery, source, current_invoice_table(spark, arguments.table))
     log.info("nothing changed" if merge_no is None else f"published merge {merge_no}")
@@ -98,7 +108,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """load one group's header files as they arrive"""
     group = GROUP_BY_NAME[arguments.group]
     arrivals = ParquetSource(spark, arguments.inbox).stream(group.table)
-    source, replica = _source(spark, arguments), _replica(spark, arguments)
+    source, replica = _source(spark, arguments.source), _replica(spark, arguments.replica)
     stream = stream_group(arrivals, source, replica, group, arguments.progress, arguments.every, arguments.job_offset)
     stream.awaitTermination()
 
@@ -113,12 +123,13 @@ def _summarize(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _drift(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """count the differences between a replica and its source"""
-    _deliver(replica_drift(_source(spark, arguments), _replica(spark, arguments), _groups(arguments)), arguments.out)
+    source, replica = _source(spark, arguments.source), _replica(spark, arguments.replica)
+    _deliver(replica_drift(source, replica, _groups(arguments)), arguments.out)
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """run an audit, report, forecast or preview"""
-    _deliver(READ_ONLY_JOBS[arguments.name](spark, _source(spark, arguments)), arguments.out)
+    _deliver(READ_ONLY_JOBS[arguments.name](spark, _source(spark, arguments.source)), arguments.out)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -147,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     catching_up.add_argument("--batch-size", type=int, help="rows per run; default: each group's standard")
     command("backfill", _backfill, "source replica", CURSOR_GROUPS)
     command("recover", _recover, "source replica", CURSOR_GROUPS)
+    command("copy", _copy, "replica to", ALL_GROUPS)
     command("merge-invoices", _merge_invoices, "source table since before")
     streaming = command("stream", _stream, "inbox source replica progress every job-offset")
     streaming.add_argument("group", choices=GROUP_BY_NAME)
@@ -169,16 +181,16 @@ def _groups(arguments: argparse.Namespace) -> list[Group]:
     return [GROUP_BY_NAME[name] for name in dict.fromkeys(arguments.groups)]
 
 
-def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
-    if arguments.source.endswith(".toml"):
-        return DatabaseSource(*_described_database(spark, arguments.source))
-    return open_source(spark, arguments.source)
+def _source(spark: SparkSession, location: str) -> Source:
+    if location.endswith(".toml"):
+        return DatabaseSource(*_described_database(spark, location))
+    return open_source(spark, location)
 
 
-def _replica(spark: SparkSession, arguments: argparse.Namespace) -> Replica:
-    if arguments.replica.endswith(".toml"):
-        return DatabaseReplica(*_described_database(spark, arguments.replica))
-    return open_replica(spark, arguments.replica)
+def _replica(spark: SparkSession, location: str) -> Replica:
+    if location.endswith(".toml"):
+        return DatabaseReplica(*_described_database(spark, location))
+    return open_replica(spark, location)
 
 
 def _described_database(spark: SparkSession, path: str) -> tuple[Database, dict[str, str]]:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# The status of a job that was deleted in the operational system.
+# The operational system deletes a row by setting this column to this value.
+STATUS = "status_code"
 DELETED = "DEL"
 
 
@@ -20,7 +21,7 @@ def cursor_range(rows: DataFrame, cursor: str, after: int | None = None, upto: i
     return rows
 
 
-def not_deleted(rows: DataFrame, status: str = "status_code") -> DataFrame:
+def not_deleted(rows: DataFrame, status: str = STATUS) -> DataFrame:
     """Rows that are known not to be deleted. A null status is unknown, so its row goes too."""
     return rows.where(f"rtrim({status}) != '{DELETED}'")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cargomirror.operators.filters import not_deleted, not_null
 from cargomirror.operators.joins import children_of, not_in, prefilter, unseen
 from cargomirror.operators.ordering import first_rows, number_rows
-from cargomirror.plans.documents import with_every_lookup, with_joined_row_count, with_lookup_for
+from cargomirror.plans.documents import held_still, with_every_lookup, with_joined_row_count, with_lookup_for
 from cargomirror.plans.groups import JOBS
 from cargomirror.plans.spec import GENERATED_ID
 from cargomirror.sources import Source
@@ -38,6 +38,7 @@ def next_job_batch(source: Source, excluded: DataFrame, last_id: int | None, siz
     ``size`` counts job numbers, not rows: a job that was stored in part would count as known, and
     its other rows would never follow.
     """
+    source = held_still(source, JOBS)
     offered = not_deleted(source.read(JOBS.table))
     if last_id is not None:
         offered_rows = offered.count()

@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 )
 
 from cargomirror.functions.cleansing import MONEY, blank_to_null, placeholder_to_null, to_money
+from cargomirror.operators.filters import STATUS
 from cargomirror.sinks.base import Table
 from cargomirror.sources.schemas import CURSOR, KIND, SCHEMAS
 
@@ -125,7 +126,7 @@ class Group:
     def source_columns(self) -> list[str]:
         """The columns of the header's source table that a load uses."""
         looked_up = self.lookup.columns if self.lookup else ()
-        used = {KIND, "status_code", *self.layout.columns} - set(looked_up)
+        used = {KIND, STATUS, *self.layout.columns} - set(looked_up)
         return [name for name in SCHEMAS[self.table].names if name in used]
 
     @cached_property

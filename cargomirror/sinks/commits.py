@@ -21,6 +21,8 @@ from cargomirror.storage import Location, TemporaryFolder
 
 COMMIT_NO = "commit_no"
 
+_TAG = "_tag-"
+
 
 class Commit:
     """The tables of one batch, before they are published."""
@@ -41,7 +43,7 @@ class Commit:
 
     def tag(self, label: str) -> None:
         """Attach a label that is published together with the tables."""
-        (self._staging / f"_tag-{label}").touch()
+        (self._staging / f"{_TAG}{label}").touch()
 
 
 class CommitFolder:
@@ -55,10 +57,10 @@ class CommitFolder:
         paths = self.location.glob(f"{COMMIT_NO}=*/{table}" if table else f"{COMMIT_NO}=*")
         return sorted(int(re.match(rf"{COMMIT_NO}=(\d+)", path)[1]) for path in paths)
 
-    def last_tag(self) -> str | None:
-        """The label of the newest commit, if it has one."""
-        tags = self.location.glob(f"{COMMIT_NO}={max(self.numbers(), default=0)}/_tag-*")
-        return tags[0].rpartition("/_tag-")[2] if tags else None
+    def tag_of(self, number: int) -> str | None:
+        """The label of a commit, if it exists and has one."""
+        tags = self.location.glob(f"{COMMIT_NO}={number}/{_TAG}*")
+        return tags[0].partition(_TAG)[2] if tags else None
 
     def path(self, number: int, table: str) -> str:
         """Where one commit keeps ``table``, in the form that Spark's readers take."""

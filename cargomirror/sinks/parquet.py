@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cargomirror.frames import empty_frame
-from cargomirror.operators.filters import cursor_range
 from cargomirror.sinks.base import ExistingTable, Replica, Staged, Table, Transaction, by_position
 from cargomirror.sinks.commits import COMMIT_NO, Commit, CommitFolder
 from cargomirror.storage import Location
 
+# Labels a commit that holds only rows from below the high-water mark.
+_MARK_UNCHANGED = "mark-unchanged"
+
 
 class ParquetReplica(Replica):
     """Keeps each table at ``<root>/<group>/commit_no=*/<table>``."""
@@ -34,24 +36,20 @@ class ParquetReplica(Replica):
         return max(self._folder(table).numbers(), default=0)
 
     def highest(self, table: Table) -> int | None:
-        """Scans the cursor of the newest commit, and older ones only for what exceeds it.
-
-        Parquet statistics answer the second step without reading data, unless the newest commit
-        holds nothing but late rows.
-        """
+        """Reads only the newest commit that raised the mark, however long the history is."""
         folder = self._folder(table)
-        numbers = folder.numbers(table.name)
-        mark = None
-        for commits in filter(None, (numbers[-1:], numbers[:-1])):
-            above = cursor_range(folder.read(table.name, table.schema, commits), table.cursor, after=mark)
-            found = above.agg(F.max(table.cursor)).first()[0]
-            mark = mark if found is None else found
-        return mark
+        for number in reversed(folder.numbers()):
+            if folder.tag_of(number) != _MARK_UNCHANGED:
+                return folder.read(table.name, table.schema, [number]).agg(F.max(table.cursor)).first()[0]
+        return None
 
     @contextmanager
     def transaction(self, header: Table) -> Iterator[Transaction]:
         with self._folder(header).next_commit() as commit:
-            yield _ParquetTransaction(commit, self.highest(header))
+            transaction = _ParquetTransaction(commit, self.highest(header))
+            yield transaction
+            if commit.has_tables and not transaction.raises_mark:
+                commit.tag(_MARK_UNCHANGED)
 
     def _folder(self, table: Table) -> CommitFolder:
         return CommitFolder(self.root / table.group)
@@ -61,9 +59,13 @@ class _ParquetTransaction(Transaction):
     def __init__(self, commit: Commit, resume_point: int | None):
         self._commit = commit
         self.resume_point = resume_point
+        self.raises_mark = False
 
     def append(self, table: Table, rows: DataFrame) -> Staged:
-        return self._commit.write(table.name, by_position(rows, table.schema), table.cursor)
+        staged = self._commit.write(table.name, by_position(rows, table.schema), table.cursor)
+        if staged.highest is not None and (self.resume_point is None or staged.highest > self.resume_point):
+            self.raises_mark = True
+        return staged
 
 
 class ParquetTable(ExistingTable):

@@ -22,6 +22,9 @@ class MissingColumnsError(ValueError):
 class Source(ABC):
     """The operational tables under their declared names, column names and types."""
 
+    repeatable = True
+    """Whether a frame from ``read`` gives the same rows each time it is evaluated."""
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
@@ -65,6 +68,7 @@ def with_declared_types(rows: DataFrame, table: str) -> DataFrame:
 class _Period(Source):
     def __init__(self, whole: Source, since: date | None, before: date | None):
         super().__init__(whole.spark)
+        self.repeatable = whole.repeatable
         self._whole, self._since, self._before = whole, since, before
 
     def read(self, table, kind=None, after=None, upto=None):
@@ -80,6 +84,7 @@ class _Period(Source):
 class _Replaced(Source):
     def __init__(self, rest: Source, table: str, rows: DataFrame):
         super().__init__(rest.spark)
+        self.repeatable = rest.repeatable
         self._rest, self._table, self._rows = rest, table, rows
 
     def read(self, table, kind=None, after=None, upto=None):

@@ -4,61 +4,58 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from cargomirror.database import Database
+from cargomirror.frames import union_all
 from cargomirror.sources.base import MissingColumnsError, Source, with_declared_types
 from cargomirror.sources.schemas import CURSOR, KIND, SCHEMAS
 
-# The key that a read is split on, where it is not the cursor.
-_SPLIT_KEYS = {
-    "freight_jobs": "job_no",
-    "job_totals": "job_no",
-    "job_cost_lines": "job_no",
-    "air_cost_sheets": "awb_no",
-    "sea_bookings": "booking_no",
-    "vendor_vat_records": "ref_no",
-    "cargo_lines.air_export": "awb_no",
-    "cargo_lines.sea_export": "bl_no",
-}
+# A read is split on the table's first column, except for the kinds that leave that column empty.
+_SPLIT_KEYS = {("cargo_lines", "air_export"): "awb_no", ("cargo_lines", "sea_export"): "bl_no"}
 
 
 class DatabaseSource(Source):
     """Reads each table in parallel ranges, with the kind and cursor filters run by the database.
 
     ``tables`` gives the database's own names where they differ. Its keys are table names, or
-    ``"<table>.<kind>"`` for a database that keeps a document kind in a table of its own. Columns are
+    ``"<table>.<kind>"`` for a database that keeps each document kind in a table of its own. Columns are
     recognised regardless of case and underscores. A table needs only the columns that the job uses;
     one that is missing fails the job before anything is published.
     """
 
+    repeatable = False
+
     def __init__(self, database: Database, tables: Mapping[str, str] | None = None):
         super().__init__(database.spark)
         self.database = database
         self.tables = dict(tables or {})
 
     def read(self, table, kind=None, after=None, upto=None):
-        own_table = self.tables.get(f"{table}.{kind}")
-        stored_as = own_table or self.tables.get(table, table)
-        spelled = {_plain(name): name for name in self.database.schema(f"SELECT * FROM {stored_as}").names}
-        present = {name: spelled[_plain(name)] for name in SCHEMAS[table].names if _plain(name) in spelled}
-
-        def stored_name(column: str) -> str:
-            if column not in present:
-                raise MissingColumnsError(f"source table {stored_as} lacks the column {column}")
-            return present[column]
-
-        tests = []
-        if kind and not own_table:
+        own_kinds = [name.partition(".")[2] for name in self.tables if name.startswith(f"{table}.")]
+        if own_kinds and kind is None:
+            return union_all(self.read(table, own_kind, after, upto) for own_kind in own_kinds)
+
+        tests = [(CURSOR, f"{sign} {bound:d}") for sign, bound in ((">", after), ("<=", upto)) if bound is not None]
+        split_key = _SPLIT_KEYS.get((table, kind), SCHEMAS[table].names[0])
+        if kind in own_kinds:
+            return self._select(table, self.tables[f"{table}.{kind}"], tests, split_key).withColumn(KIND, F.lit(kind))
+        if kind:
             tests.append((KIND, f"= '{kind}'"))
-        if after is not None:
-            tests.append((CURSOR, f"> {after:d}"))
-        if upto is not None:
-            tests.append((CURSOR, f"<= {upto:d}"))
-        conditions = " AND ".join(f"{self.database.quote(stored_name(column))} {test}" for column, test in tests)
-        sql = f"SELECT * FROM {stored_as} WHERE {conditions}" if conditions else f"SELECT * FROM {stored_as}"
-        split_key = _SPLIT_KEYS.get(f"{table}.{kind}") or _SPLIT_KEYS.get(table, CURSOR)
-        rows = self.database.query(sql, split_on=stored_name(split_key))
-        renamed = rows.selectExpr(*[f"`{stored}` AS {name}" for name, stored in present.items()])
-        return with_declared_types(renamed, table)
+        return self._select(table, self.tables.get(table, table), tests, split_key)
+
+    def _select(self, table: str, stored_as: str, tests: list[tuple[str, str]], split_key: str) -> DataFrame:
+        """The rows that pass each ``(column, test)``, under the declared column names and types."""
+        everything = f"SELECT * FROM {stored_as}"
+        found = {_plain(name): name for name in self.database.schema(everything).names}
+        spelled = {name: found[_plain(name)] for name in SCHEMAS[table].names if _plain(name) in found}
+        if missing := {split_key, *dict(tests)} - spelled.keys():
+            raise MissingColumnsError(f"source table {stored_as} lacks the columns {', '.join(sorted(missing))}")
+
+        conditions = " AND ".join(f"{self.database.quote(spelled[column])} {test}" for column, test in tests)
+        rows = self.database.query(f"{everything} WHERE {conditions}" if tests else everything, spelled[split_key])
+        return with_declared_types(rows.selectExpr(*[f"`{own}` AS {name}" for name, own in spelled.items()]), table)
 
 
 def _plain(name: str) -> str:

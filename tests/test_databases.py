@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from cargomirror import load_group
 from cargomirror.database import Database
 from cargomirror.frames import empty_frame, small_frame
+from cargomirror.loads.copying import copy_group
+from cargomirror.plans.documents import next_batch
 from cargomirror.plans.groups import AIR_EXPORT, CUSTOMER_RECEIPT, CUSTOMS, JOBS
 from cargomirror.sinks import ConcurrentWriteError, DatabaseReplica, DatabaseTable
 from cargomirror.sources import DatabaseSource
@@ -78,6 +80,7 @@ def test_source_with_a_table_per_kind_and_its_own_spelling(awkward, database, re
         respelled = rows.toDF(*[column.title().replace("_", "") for column in rows.columns])
         store(database, own_name, respelled)
     source, in_database = DatabaseSource(database, stored_as), replica_in(database, AIR_EXPORT)
+    assert set(values(source.read("air_waybills"), "doc_kind")) == {"air_export"}
     assert '"TrxNo" > 7' in plan_of(source.read("air_waybills", "air_export", after=7))
 
     for size in (30, None, None):
@@ -87,11 +90,31 @@ def test_source_with_a_table_per_kind_and_its_own_spelling(awkward, database, re
     assert staging_tables(database) == 0
 
 
-def test_job_ids_resume_from_a_database(awkward, database):
-    replica = replica_in(database, JOBS)
-    written = [load_group(awkward, replica, JOBS, size)["job_master"] for size in (25, None)]
-    assert all(written)
-    assert values(replica.read(JOBS.header), "id") == list(range(1, sum(written) + 1))
+def test_a_planned_batch_does_not_follow_the_live_database(source_of, database):
+    files = source_of(
+        air_waybills=documents("air_export", "trx_no job_no awb_no", (5, "J5", "A")),
+        air_cost_sheets=documents(None, "awb_no flight_no", ("A", "F1"), ("B", "F2")),
+    )
+    for table in ("air_waybills", "air_cost_sheets"):
+        store(database, table, files.read(table))
+    batch = next_batch(DatabaseSource(database), AIR_EXPORT, after=1)
+    with database.statements() as statements:
+        statements.execute("""UPDATE air_waybills SET "awb_no" = 'B'""")
+    assert bag(batch.select("awb_no", "flight_no")) == bag([("A", "F1")])
+
+
+def test_job_ids_resume_in_a_database_and_in_its_parquet_copy(awkward, database, replica):
+    origin = replica_in(database, JOBS)
+    first = load_group(awkward, origin, JOBS, batch_size=25)
+    assert copy_group(origin, replica, JOBS) == first
+    with pytest.raises(ValueError, match="already holds"):
+        copy_group(origin, replica, JOBS)
+
+    second = load_group(awkward, origin, JOBS)
+    assert load_group(awkward, replica, JOBS) == second and all(second.values())
+    assert values(origin.read(JOBS.header), "id") == list(range(1, first["job_master"] + second["job_master"] + 1))
+    for target in JOBS.targets:
+        assert bag(replica.read(target)) == bag(origin.read(target))
 
 
 def test_missing_source_column_fails_the_load(awkward, database, replica):
