@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from cargomirror.frames import union_all
 from cargomirror.functions.dates import moment
 from cargomirror.operators.ordering import first_rows_per_key
-from cargomirror.plans.documents import LOAD_GROUP, headers_of_groups
 from cargomirror.plans.groups import CURSOR_GROUPS, JOBS
 from cargomirror.plans.jobs import JOB_OFFSET, job_page
 from cargomirror.plans.periods import YEAR_START
 from cargomirror.plans.spec import Group
+from cargomirror.plans.stacked import LOAD_GROUP, headers_of_groups
 from cargomirror.sources import Source, open_source
 from cargomirror.sources.schemas import CURSOR, POSTED_AT
 

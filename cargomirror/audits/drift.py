@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargomirror.frames import union_all
-from cargomirror.plans.documents import next_batch
+from cargomirror.plans.batches import next_batch
 from cargomirror.plans.groups import CURSOR_GROUPS
 from cargomirror.plans.spec import Group
 from cargomirror.sinks import Replica

@@ -9,11 +9,12 @@ from cargomirror.frames import union_all
 from cargomirror.functions.amounts import total
 from cargomirror.functions.keys import folded, trimmed_or_null
 from cargomirror.operators.filters import not_blank
-from cargomirror.operators.joins import attach_summary
+from cargomirror.operators.joins import join_exact
 from cargomirror.operators.versions import keep_last
-from cargomirror.plans.documents import LOAD_GROUP, choose, headers, headers_of_groups, of_kinds
+from cargomirror.plans.documents import headers
 from cargomirror.plans.groups import CURSOR_GROUPS, INVOICES_AND_RECEIPTS, VENDOR_INVOICE
 from cargomirror.plans.spec import Group
+from cargomirror.plans.stacked import LOAD_GROUP, choose, headers_of_groups, of_kinds
 from cargomirror.sources import Source, open_source
 from cargomirror.sources.schemas import CURSOR, KIND
 
@@ -45,7 +46,7 @@ def _dropped_in_turn(source: Source, turn: int) -> DataFrame:
     )
     dropped_on = choose(LOAD_GROUP, {group.name: F.lit(group.version_keys[turn]) for group in groups})
     return (
-        attach_summary(rows, winners, [LOAD_GROUP, "key"])
+        join_exact(rows, winners, [LOAD_GROUP, "key"])
         .where(f"{CURSOR} < superseded_by")
         .select(LOAD_GROUP, CURSOR, dropped_on.alias("dropped_on"), "superseded_by")
     )
@@ -81,7 +82,7 @@ def duplicate_vendor_invoices(spark: SparkSession, source: Source | str) -> Data
         .distinct()
     )
     return (
-        attach_summary(vendors, invoices, ["ref_no"])
+        join_exact(vendors, invoices, ["ref_no"])
         .groupBy("vendor_name", "invoice_no")
         .agg(
             F.count("*").alias("invoice_count"),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cargomirror.functions.cleansing import blank_to_null
 from cargomirror.operators.filters import not_null
-from cargomirror.plans.documents import LOAD_GROUP, headers_of_groups
 from cargomirror.plans.groups import CURSOR_GROUPS
 from cargomirror.plans.spec import Group
+from cargomirror.plans.stacked import LOAD_GROUP, headers_of_groups
 from cargomirror.sources import Source, open_source
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.

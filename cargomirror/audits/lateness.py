@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargomirror.functions.amounts import total
-from cargomirror.plans.documents import LOAD_GROUP, headers_of_groups, of_kinds
 from cargomirror.plans.finance import line_amounts
 from cargomirror.plans.groups import CURSOR_GROUPS, INVOICES_AND_RECEIPTS
 from cargomirror.plans.replays import with_nightly_mark
+from cargomirror.plans.stacked import LOAD_GROUP, headers_of_groups, of_kinds
 from cargomirror.sources import Source, open_source
 from cargomirror.sources.schemas import CURSOR, KIND, POSTED_AT
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from cargomirror.frames import union_all
 from cargomirror.operators.joins import not_in
-from cargomirror.plans.documents import LOAD_GROUP, headers, headers_of_groups, lines_of_groups
+from cargomirror.plans.documents import headers
 from cargomirror.plans.groups import ALL_GROUPS
 from cargomirror.plans.spec import Group
+from cargomirror.plans.stacked import LOAD_GROUP, headers_of_groups, lines_of_groups
 from cargomirror.sources import Source, open_source
 from cargomirror.sources.schemas import CURSOR
 

@@ -9,10 +9,10 @@ from cargomirror.frames import union_all
 from cargomirror.functions.amounts import TOTAL, as_total, in_cents, total
 from cargomirror.functions.dates import month_of
 from cargomirror.operators.filters import not_null
-from cargomirror.plans.documents import choose, of_kinds
 from cargomirror.plans.finance import current_finance_docs, line_amounts
 from cargomirror.plans.groups import INVOICES_AND_RECEIPTS, SALES_LEDGER
 from cargomirror.plans.jobs import live_jobs
+from cargomirror.plans.stacked import choose, of_kinds
 from cargomirror.sources import Source, open_source
 from cargomirror.sources.schemas import CURSOR, KIND, POSTED_AT
 

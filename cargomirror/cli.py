@@ -13,6 +13,7 @@ from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargomirror.audits.contents import table_sizes
 from cargomirror.audits.drift import replica_drift
 from cargomirror.catalog import READ_ONLY_JOBS
 from cargomirror.database import Database
@@ -121,6 +122,11 @@ def _summarize(spark: SparkSession, arguments: argparse.Namespace) -> None:
     stream_summary(arrivals, summary, table, arguments.progress, arguments.every).awaitTermination()
 
 
+def _status(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """count the rows of each replica table"""
+    _deliver(table_sizes(_replica(spark, arguments.replica), _groups(arguments)), arguments.out)
+
+
 def _drift(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """count the differences between a replica and its source"""
     source, replica = _source(spark, arguments.source), _replica(spark, arguments.replica)
@@ -163,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming = command("stream", _stream, "inbox source replica progress every job-offset")
     streaming.add_argument("group", choices=GROUP_BY_NAME)
     command("summarize", _summarize, "inbox table progress every").add_argument("summary", choices=_SUMMARIES)
+    command("status", _status, "replica out", ALL_GROUPS)
     command("drift", _drift, "source replica out", CURSOR_GROUPS)
     listing = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in READ_ONLY_JOBS.items())
     reporting = command("report", _report, "source out", epilog=listing, formatter_class=argparse.RawTextHelpFormatter)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargomirror.operators.filters import not_null
-from cargomirror.operators.joins import attach_summary
+from cargomirror.operators.joins import join_exact
 
 # An effect seen on n rows counts n / (n + this), which makes rare values stay closer to the median.
 _PRIOR_ROWS = 0.5
@@ -74,6 +74,6 @@ def _effect_of(column: str, rows: DataFrame, target: str) -> DataFrame:
 
 def _adjusted(rows: DataFrame, factor: Mapping[str, DataFrame]) -> DataFrame:
     for column, effects in factor.items():
-        rows = attach_summary(rows, effects, [column], "left")
+        rows = join_exact(rows, effects, [column], "left")
     found = [f"_effect_{column}" for column in factor]
     return rows.withColumn("_estimate", F.expr(f"_estimate + coalesce({', '.join(found)}, 0)")).drop(*found)

@@ -2,22 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cargomirror.frames import small_frame
+from cargomirror.functions.amounts import TOTAL, total
 from cargomirror.plans.documents import headers
 from cargomirror.plans.groups import CUSTOMER_RECEIPT
 from cargomirror.plans.periods import YEAR_START
 from cargomirror.scratch import new_location
 from cargomirror.sinks import ParquetTable
+from cargomirror.sinks.base import ExistingTable
 from cargomirror.sources import Source, open_source
 
 CASH_BOOK_COLUMNS = "entry_no BIGINT, entry_ref STRING, payer STRING, received_at TIMESTAMP_NTZ, amount DECIMAL(19,4)"
 
 
+def offer_batches(table: ExistingTable, batches: Iterable[DataFrame], amount: str) -> DataFrame:
+    """Append each batch whole or not at all, carrying on after one that fails.
+
+    Returns one row per ``attempt``: the rows offered, their ``status``, and the table's row count and
+    sum of ``amount`` afterwards.
+    """
+    report = []
+    for attempt, batch in enumerate(batches, 1):
+        outcome = table.offer(batch)
+        offered = batch.count() if outcome.error else outcome.rows_written
+        report.append((attempt, offered, outcome.status, *table.read().agg(F.count("*"), total(amount)).first()))
+    columns = f"attempt INT, rows_offered BIGINT, status STRING, rows_stored BIGINT, amt_stored {TOTAL}"
+    return small_frame(table.read().sparkSession, report, columns)
+
+
 def export_cash_book(
     spark: SparkSession, source: Source | str, path: str | None = None, closings: Sequence[date] = (YEAR_START,)
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cargomirror.frames import small_frame, union_all
 from cargomirror.operators.joins import children_of
-from cargomirror.plans.documents import next_batch
+from cargomirror.plans.batches import next_batch
 from cargomirror.plans.groups import ALL_GROUPS, JOBS
 from cargomirror.plans.jobs import JOB_OFFSET, next_job_batch, skipped_jobs
 from cargomirror.plans.spec import Group

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from cargomirror.loads.incremental import lines_of
-from cargomirror.operators.joins import attach_summary
+from cargomirror.operators.joins import join_exact
 from cargomirror.plans.documents import current_headers, headers
 from cargomirror.plans.groups import CREDIT_INVOICE
 from cargomirror.plans.periods import YEAR_START
@@ -40,7 +40,7 @@ def merge_invoices(delivery: Source, line_source: Source, table: KeyedTable) ->
     """
     with table.upsert() as upsert:
         stored = table.read(near=headers(delivery, CREDIT_INVOICE)).selectExpr("ref_no", f"{CURSOR} AS stored_trx_no")
-        winners = attach_summary(current_headers(delivery, CREDIT_INVOICE), stored, ["ref_no"], "left").where(
+        winners = join_exact(current_headers(delivery, CREDIT_INVOICE), stored, ["ref_no"], "left").where(
             f"stored_trx_no IS NULL OR {CURSOR} > stored_trx_no"
         )
         change = "IF(stored_trx_no IS NULL, 'inserted', 'updated') AS change"

@@ -15,9 +15,9 @@ def cursor_range(rows: DataFrame, cursor: str, after: int | None = None, upto: i
     The bounds are literals, so they reach Parquet row groups and database indexes.
     """
     if after is not None:
-        rows = rows.where(f"{cursor} > {after:d}L")
+        rows = rows.where(f"{cursor} > {after:d}")
     if upto is not None:
-        rows = rows.where(f"{cursor} <= {upto:d}L")
+        rows = rows.where(f"{cursor} <= {upto:d}")
     return rows
 
 

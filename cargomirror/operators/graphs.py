@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargomirror.operators.joins import attach_summary
+from cargomirror.operators.joins import join_exact
 from cargomirror.scratch import cut_lineage, shared_folder, write_and_measure
 from cargomirror.storage import TemporaryFolder
 
@@ -76,12 +76,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 break
             merges.append(_best_neighbours(edges, step))
             for end in ("a", "b"):
-                moved = attach_summary(edges, merges[-1].withColumnRenamed("node", end), [end])
+                moved = join_exact(edges, merges[-1].withColumnRenamed("node", end), [end])
                 edges = moved.drop(end).withColumnRenamed("leader", end)
 
         components = edges.toDF("node", "component").where("false")
         for merge in reversed(merges):
-            resolved = attach_summary(merge, components.withColumnRenamed("node", "leader"), ["leader"], "left")
+            resolved = join_exact(merge, components.withColumnRenamed("node", "leader"), ["leader"], "left")
             components = resolved.selectExpr("node", "coalesce(component, leader) AS component")
         return cut_lineage(components)
 

@@ -1,7 +1,7 @@
 """Joins with the operational database's matching rules.
 
-Text keys match if they are equal without trailing spaces. Case matters, blanks match each other,
-and null matches nothing.
+Except in ``join_exact``, text keys match if they are equal without trailing spaces. Case matters,
+blanks match each other, and null matches nothing.
 
 Adaptive execution splits the partition of a hot key only if both sides come straight from a
 shuffle, and only on a side whose rows are not null-extended. Each join here is shaped to allow
@@ -35,6 +35,17 @@ def join_on(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") ->
     return rows.join(other, match_key(rows, key) == match_key(other, "_other"), how).drop("_other")
 
 
+def join_exact(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys as grouping compares them: exactly, and with null equal to null.
+
+    Joining rows to their group's aggregate this way replaces a window, which would put a hot group
+    into one task. The null-safe comparison gives the aggregate the fresh shuffle that splitting needs.
+    """
+    renamed = {key: f"_other_{key}" for key in keys}
+    same_group = F.expr(" AND ".join(f"{key} <=> {other_key}" for key, other_key in renamed.items()))
+    return rows.join(other.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+
+
 def prefilter(table: DataFrame, batch: DataFrame, batch_rows: int, keys: Sequence[Key]) -> DataFrame:
     """Drop rows of ``table`` that cannot match ``batch``, so that a small batch does not shuffle it all.
 
@@ -61,17 +72,6 @@ def attach_greatest(rows: DataFrame, lookup: DataFrame, key: str, order: Sequenc
     return join_on(rows, best, key, "left")
 
 
-def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Give each row the figures of its group. Here keys compare exactly, and null is a group too.
-
-    This replaces a window over the group, which would put a hot group into one task. The null-safe
-    comparison also gives the summary the shuffle of its own that splitting needs.
-    """
-    renamed = {key: f"_group_{key}" for key in keys}
-    same_group = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
-
-
 def children_of(lines: DataFrame, parents: DataFrame, key: str, unique_parents: bool = False) -> DataFrame:
     """The lines that have a parent, each once however many parents match.
 
@@ -86,7 +86,7 @@ def unseen(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     keyed = not_null(rows, key).withColumn("_key", match_key(rows, key))
     known_keys = known.select(match_key(known, key).alias("_key")).distinct()
     # Unlike join_on, this leaves no partitioning that a later join on the key would tie itself to.
-    return attach_summary(keyed, known_keys, ["_key"], "left_anti").drop("_key")
+    return join_exact(keyed, known_keys, ["_key"], "left_anti").drop("_key")
 
 
 def not_in(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargomirror.operators.joins import attach_summary
+from cargomirror.operators.joins import join_exact
 from cargomirror.operators.versions import Key
 from cargomirror.scratch import cut_lineage
 
@@ -31,6 +31,7 @@ def sort_evenly(rows: DataFrame, order: Sequence[Key]) -> DataFrame:
 def number_rows(rows: DataFrame, order: Sequence[Key], name: str, first: int = 1) -> DataFrame:
     """Add ``name`` as last column, counting from ``first`` in ``order`` without gaps."""
     sliced = _sorted_slices(rows, order)
+    # One count per shuffle partition, however many rows there are.
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
     start_of_slice = f"array({', '.join(f'{start}L' for start in starts)})[_slice]"
@@ -66,7 +67,7 @@ def running_total(rows: DataFrame, key: str, order: Sequence[Key], value: str, n
     so_far = Window.partitionBy(key, "_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     # Only the first key of a slice can continue from an earlier one: at most one row per slice.
     return (
-        attach_summary(sliced, F.broadcast(carried), [key, "_slice"], "left")
+        join_exact(sliced, F.broadcast(carried), [key, "_slice"], "left")
         .withColumn(name, F.zeroifnull(F.sum(value).over(so_far)) + F.zeroifnull("_carried"))
         .drop("_slice", "_row", "_carried")
     )

@@ -1,30 +1,23 @@
-"""Frames of headers, their current versions, their lookups and their lines.
+"""Frames of headers, their current versions and their lookups.
 
 Loads, audits and reports all build on these, so they agree on what counts as a loaded document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargomirror.frames import union_all
 from cargomirror.functions.amounts import in_cents
 from cargomirror.functions.cleansing import to_money
 from cargomirror.operators.filters import not_null
-from cargomirror.operators.joins import attach_all, attach_greatest, join_on, prefilter
-from cargomirror.operators.ordering import first_rows
+from cargomirror.operators.joins import attach_all, attach_greatest, join_on
 from cargomirror.operators.versions import keep_last_in_turn
 from cargomirror.plans.spec import Group
-from cargomirror.scratch import cut_lineage
 from cargomirror.sources import Source
-from cargomirror.sources.schemas import CURSOR, KIND
-
-LOAD_GROUP = "load_group"
-
-ColumnOf = Callable[[Group], Column]
+from cargomirror.sources.schemas import CURSOR
 
 
 def headers(source: Source, group: Group, after: int | None = None, upto: int | None = None) -> DataFrame:
@@ -73,104 +66,3 @@ def with_joined_row_count(rows: DataFrame, source: Source, group: Group) -> Data
     key = group.lookup.key
     counts = source.read(group.lookup.table).groupBy(F.rtrim(key).alias(key)).agg(F.count("*").alias("joined_rows"))
     return join_on(rows, counts, key, "left").withColumn("joined_rows", F.expr("coalesce(joined_rows, 1)"))
-
-
-def next_batch(source: Source, group: Group, after: int | None, size: int | None = None) -> DataFrame | None:
-    """The header rows that a run starting at ``after`` appends, or None if it finds no backlog.
-
-    ``size`` limits the rows read after the lookup join and before deduplication. A header with
-    several lookup rows uses several places, and a batch can come out smaller than ``size``.
-    """
-    if size is not None:
-        return _limited_batch(source, group, after, size)
-    if after is None:
-        return _whole_batch(headers(source, group), source, group)
-    source = held_still(source, group, after)
-    backlog = headers(source, group, after)
-    waiting = backlog.count()
-    return _whole_batch(backlog, with_lookup_for(backlog, waiting, source, group), group) if waiting else None
-
-
-def _whole_batch(backlog: DataFrame, source: Source, group: Group) -> DataFrame:
-    return group.header.cleanse(with_best_lookup(newest_versions(backlog, group), source, group))
-
-
-def _limited_batch(source: Source, group: Group, after: int | None, size: int) -> DataFrame | None:
-    # The cursor alone tells where the batch ends, so wide rows are read for that range only.
-    upto = first_rows(headers(source, group, after).select(CURSOR), [CURSOR], size).agg(F.max(CURSOR)).first()[0]
-    if upto is None:
-        return None
-    source = held_still(source, group, after, upto)
-    rows, order = headers(source, group, after, upto), [CURSOR]
-    if group.lookup:
-        order += group.lookup.columns
-        rows = first_rows(with_every_lookup(rows, with_lookup_for(rows, size, source, group), group), order, size)
-    return group.header.cleanse(newest_versions(rows, group, order=order))
-
-
-def held_still(source: Source, group: Group, after: int | None = None, upto: int | None = None) -> Source:
-    """A source for plans that scan the group's headers or lookup twice and rely on both scans agreeing.
-
-    Files do agree. The rows of a live database are fetched once, into a checkpoint.
-    """
-    if source.repeatable:
-        return source
-    fetched = source.replacing(group.table, cut_lineage(source.read(group.table, group.kind, after, upto)))
-    if group.lookup:
-        return fetched.replacing(group.lookup.table, cut_lineage(source.read(group.lookup.table)))
-    return fetched
-
-
-def with_lookup_for(batch: DataFrame, batch_rows: int, source: Source, group: Group) -> Source:
-    """The source with the group's lookup table cut down towards what ``batch`` needs."""
-    if group.lookup is None:
-        return source
-    table, key = group.lookup.table, F.rtrim(group.lookup.key)
-    return source.replacing(table, prefilter(source.read(table), batch, batch_rows, [key]))
-
-
-def headers_of_groups(source: Source, groups: Sequence[Group], *shared: str, **per_group: ColumnOf) -> DataFrame:
-    """Headers of several groups in one frame, with one scan of each source table.
-
-    It has ``load_group``, the ``shared`` columns, and a column for each keyword, whose function
-    says how a group fills it.
-    """
-    frames = []
-    for table in dict.fromkeys(group.table for group in groups):
-        members = [group for group in groups if group.table == table]
-        rows = headers(source, members[0]) if len(members) == 1 else source.read(table)
-        frames.append(_labelled(rows, members, shared, per_group))
-    return union_all(frames)
-
-
-def lines_of_groups(source: Source, groups: Sequence[Group], **per_group: ColumnOf) -> DataFrame:
-    """Like ``headers_of_groups``, for the groups' lines."""
-    frames = []
-    for table in dict.fromkeys(group.lines.table for group in groups):
-        members = [group for group in groups if group.lines.table == table]
-        rows = source.read(table, members[0].kind if len(members) == 1 else None)
-        frames.append(_labelled(rows, members, (), per_group))
-    return union_all(frames)
-
-
-def _labelled(
-    rows: DataFrame, members: Sequence[Group], shared: Sequence[str], per_group: Mapping[str, ColumnOf]
-) -> DataFrame:
-    if len(members) == 1:
-        columns = {LOAD_GROUP: F.lit(members[0].name)} | {name: of(members[0]) for name, of in per_group.items()}
-    else:
-        rows = of_kinds(rows, members)
-        columns = {LOAD_GROUP: F.expr(KIND)} | {
-            name: choose(KIND, {group.kind: of(group) for group in members}) for name, of in per_group.items()
-        }
-    return rows.withColumns(columns).selectExpr(LOAD_GROUP, *shared, *per_group)
-
-
-def of_kinds(rows: DataFrame, groups: Sequence[Group]) -> DataFrame:
-    """The rows of a stacked table that belong to any of ``groups``."""
-    return rows.where(f"{KIND} IN ({', '.join(repr(group.kind) for group in groups)})")
-
-
-def choose(selector: str, options: Mapping[str, Column]) -> Column:
-    """The option that the ``selector`` column names, or null."""
-    return F.coalesce(*[F.when(F.expr(f"{selector} = '{name}'"), column) for name, column in options.items()])

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from cargomirror.functions.amounts import as_total, in_cents, total
 from cargomirror.operators.joins import children_of
 from cargomirror.operators.versions import keep_last
-from cargomirror.plans.documents import current_headers, headers, of_kinds
+from cargomirror.plans.documents import current_headers, headers
 from cargomirror.plans.groups import CREDIT_INVOICE, CUSTOMER_RECEIPT, INVOICES_AND_RECEIPTS
 from cargomirror.plans.spec import Group
+from cargomirror.plans.stacked import of_kinds
 from cargomirror.sources import Source
 from cargomirror.sources.schemas import CURSOR, KIND, POSTED_AT
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cargomirror.operators.filters import not_deleted, not_null
 from cargomirror.operators.joins import children_of, not_in, prefilter, unseen
 from cargomirror.operators.ordering import first_rows, number_rows
-from cargomirror.plans.documents import held_still, with_every_lookup, with_joined_row_count, with_lookup_for
+from cargomirror.plans.batches import held_still, with_lookup_for
+from cargomirror.plans.documents import with_every_lookup, with_joined_row_count
 from cargomirror.plans.groups import JOBS
 from cargomirror.plans.spec import GENERATED_ID
 from cargomirror.sources import Source

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from cargomirror.operators.batching import even_batches, weighted_batches
 from cargomirror.operators.filters import not_null
 from cargomirror.operators.ordering import first_rows_per_key
-from cargomirror.plans.documents import LOAD_GROUP, headers, lookup_rows, newest_versions, with_joined_row_count
+from cargomirror.plans.documents import headers, lookup_rows, newest_versions, with_joined_row_count
 from cargomirror.plans.spec import Group
+from cargomirror.plans.stacked import LOAD_GROUP
 from cargomirror.sources import Source
 from cargomirror.sources.schemas import CURSOR, POSTED_AT
 

@@ -11,7 +11,7 @@ from cargomirror.functions.dates import known_month
 from cargomirror.functions.keys import trimmed_or_null
 from cargomirror.operators.filters import not_blank, not_null
 from cargomirror.operators.graphs import find_roots
-from cargomirror.operators.joins import attach_summary
+from cargomirror.operators.joins import join_exact
 from cargomirror.operators.ordering import first_rows_per_key, running_total
 from cargomirror.operators.versions import keep_last
 from cargomirror.plans.documents import current_headers, headers
@@ -128,4 +128,4 @@ def invoice_adjustment_chains(spark: SparkSession, source: Source | str) -> Data
         "amount",
     )
     chains = not_null(rooted, "root_invoice_no").groupBy("root_invoice_no").agg(total("amount").alias("chain_amt"))
-    return attach_summary(rooted, chains, ["root_invoice_no"], "left").drop("amount")
+    return join_exact(rooted, chains, ["root_invoice_no"], "left").drop("amount")

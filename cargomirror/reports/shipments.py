@@ -12,7 +12,7 @@ from cargomirror.functions.dates import known_month, month_of
 from cargomirror.functions.keys import real_number_or_null
 from cargomirror.operators.filters import not_blank
 from cargomirror.operators.graphs import connected_components
-from cargomirror.operators.joins import attach_greatest, attach_summary, join_on
+from cargomirror.operators.joins import attach_greatest, join_exact, join_on
 from cargomirror.operators.versions import keep_last
 from cargomirror.plans.documents import current_headers, headers, with_best_lookup
 from cargomirror.plans.groups import AIR_EXPORT, CUSTOMS, SEA_EXPORT, SEA_IMPORT, SHIPMENT_GROUPS
@@ -147,10 +147,10 @@ def consolidation_groups(spark: SparkSession, source: Source | str) -> DataFrame
         .agg(F.min("job_no").alias("lowest"), F.max("job_no").alias("highest"))
         .where("lowest < highest")
     )
-    links = attach_summary(numbered, shared_numbers, ["number_column", "number"])
+    links = join_exact(numbered, shared_numbers, ["number_column", "number"])
     members = connected_components(links.selectExpr("job_no AS a", "lowest AS b"))
     groups = members.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
-    linked = attach_summary(members, groups, ["component"]).withColumnRenamed("node", "job_no")
+    linked = join_exact(members, groups, ["component"]).withColumnRenamed("node", "job_no")
     return (
         mentions.select("job_no")
         .distinct()

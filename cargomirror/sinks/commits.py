@@ -62,17 +62,18 @@ class CommitFolder:
         tags = self.location.glob(f"{COMMIT_NO}={number}/{_TAG}*")
         return tags[0].partition(_TAG)[2] if tags else None
 
-    def path(self, number: int, table: str) -> str:
-        """Where one commit keeps ``table``, in the form that Spark's readers take."""
-        return (self.location / f"{COMMIT_NO}={number}" / table).pattern
+    def table_in(self, number: int, table: str) -> Location:
+        """Where one commit keeps ``table``."""
+        return self.location / f"{COMMIT_NO}={number}" / table
 
     def read(self, table: str, schema: StructType, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of ``table`` with their ``commit_no``. Later commits do not change the frame."""
         spark = self.location.spark
         numbered = StructType([*schema, StructField(COMMIT_NO, IntegerType())])
-        paths = [self.path(number, table) for number in (self.numbers(table) if numbers is None else numbers)]
-        if not paths:
+        numbers = self.numbers(table) if numbers is None else numbers
+        if not numbers:
             return empty_frame(spark, numbered)
+        paths = [self.table_in(number, table).pattern for number in numbers]
         return spark.read.schema(numbered).option("basePath", self.location.uri).parquet(*paths)
 
     @contextmanager

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cargomirror.operators.joins import attach_summary, children_of, prefilter
+from cargomirror.operators.joins import children_of, join_exact, prefilter
 from cargomirror.operators.versions import keep_last
 from cargomirror.sinks.base import Staged, by_position
 from cargomirror.sinks.commits import COMMIT_NO, Commit, CommitFolder
@@ -64,7 +64,7 @@ class KeyedTable:
 
     def overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """``rows`` with those of the same keys replaced by ``changes``, and new keys added."""
-        return attach_summary(rows, changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
+        return join_exact(rows, changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
 
     def stored_lines(self) -> DataFrame:
         """All lines since the newest snapshot, including those of rows replaced since."""
@@ -74,8 +74,12 @@ class KeyedTable:
 
     def _commits_in_use(self) -> tuple[list[int], list[int]]:
         """The commit of the newest snapshot, unless the table is empty, and those after it."""
-        snapshot = self.folder.numbers("all_rows")[-1:]
-        return snapshot, [number for number in self.folder.numbers() if snapshot and number > snapshot[0]]
+        later = []
+        for number in reversed(self.folder.numbers()):
+            if self.folder.table_in(number, "all_rows").exists():
+                return [number], later
+            later.append(number)
+        return [], later
 
 
 class Upsert:

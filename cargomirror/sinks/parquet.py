@@ -78,7 +78,7 @@ class ParquetTable(ExistingTable):
         numbers = self._folder.numbers(self._ROWS)
         if not numbers:
             raise FileNotFoundError(f"there is no table at {path}")
-        self.schema = spark.read.parquet(self._folder.path(numbers[0], self._ROWS)).schema
+        self.schema = spark.read.parquet(self._folder.table_in(numbers[0], self._ROWS).pattern).schema
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, columns: str) -> ParquetTable:

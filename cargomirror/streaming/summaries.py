@@ -19,9 +19,9 @@ from cargomirror.functions.amounts import as_total, in_cents
 from cargomirror.functions.dates import month_of
 from cargomirror.functions.keys import trimmed_or_null
 from cargomirror.operators.filters import not_null
-from cargomirror.operators.joins import attach_summary
-from cargomirror.plans.documents import of_kinds
+from cargomirror.operators.joins import join_exact
 from cargomirror.plans.groups import CUSTOMS, SALES_LEDGER
+from cargomirror.plans.stacked import of_kinds
 from cargomirror.scratch import new_location
 from cargomirror.sinks import KeyedTable
 from cargomirror.sources import ParquetSource
@@ -107,7 +107,7 @@ def add_batch(rows: DataFrame, summary: Summary, table: KeyedTable, stream: str,
         if batch_id <= int(last_batch):
             return
         keys = rows.select(*summary.keys)
-        stored = attach_summary(table.read(near=keys), keys.distinct(), summary.keys, "left_semi")
+        stored = join_exact(table.read(near=keys), keys.distinct(), summary.keys, "left_semi")
         upsert.put(summary.combine(stored.unionByName(rows)))
         upsert.commit.tag(f"{stream}_{batch_id}")
 

@@ -39,6 +39,15 @@ def test_replay_and_drift(folder, replica, capsys, command, stored):
     assert f"|customs_privilege|1|0|{len(stored) - 1}|0|0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_copy_and_status(spark, folder, replica, tmp_path):
+    for _ in range(2):
+        main(f"replicate --source {folder} --replica {replica.root.uri} --groups sales_ledger --batch-size 1".split())
+    main(f"copy --replica {replica.root.uri} --to {tmp_path}/copy --groups sales_ledger customs".split())
+    main(f"status --replica {tmp_path}/copy --groups sales_ledger customs --out {tmp_path}/sizes".split())
+    assert bag(spark.read.parquet(f"{tmp_path}/sizes")) == bag([("sales_ledger", 2), ("customs_privilege", 0)])
+    assert [path.name for path in (tmp_path / "copy").glob("*/*")] == ["commit_no=1"]
+
+
 def test_streams_and_merge(spark, folder, replica, tmp_path):
     inbox = f"--inbox {folder} --progress {tmp_path}/progress"
     main(f"stream sales_ledger {inbox}/ledger --source {folder} --replica {replica.root.uri}".split())

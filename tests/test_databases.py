@@ -13,10 +13,11 @@ from cargomirror import load_group
 from cargomirror.database import Database
 from cargomirror.frames import empty_frame, small_frame
 from cargomirror.loads.copying import copy_group
-from cargomirror.plans.documents import next_batch
+from cargomirror.plans.batches import next_batch
 from cargomirror.plans.groups import AIR_EXPORT, CUSTOMER_RECEIPT, CUSTOMS, JOBS
 from cargomirror.sinks import ConcurrentWriteError, DatabaseReplica, DatabaseTable
 from cargomirror.sources import DatabaseSource
+from cargomirror.sources.extracts import approvals_since
 from tests.helpers import bag, documents, plan_of, values
 from tests.samples import PLACEHOLDER
 
@@ -65,6 +66,17 @@ def test_parallel_read_returns_every_row_once(awkward, database, column):
     assert bag(found) == bag(lines)
 
 
+def test_database_evaluates_an_extract(source_of, database):
+    old, new = datetime(2023, 12, 31, 23, 59), datetime(2024, 1, 1)
+    rows = [(1, new, "late"), (2, old, "B"), (3, new, ""), (4, old, None), (5, new, "B ")]
+    source = source_of(customs_approvals=documents(None, "trx_no posted_at booking_no", *rows))
+    database.create_table("customs_approvals", source.read("customs_approvals"))
+    extract = approvals_since(database, new.date())
+    assert bag(extract.select("trx_no", "booking_no")) == bag([(3, ""), (5, "B ")])
+    assert '"trx_no" > 2' in plan_of(extract)
+    assert values(approvals_since(database, old), "trx_no") == [1, 2, 3, 5]
+
+
 def test_failed_connection_raises_the_database_error(spark, awkward, replica):
     absent = Database(spark, "jdbc:derby:memory:absent")
     with pytest.raises(Py4JJavaError, match="Database 'memory:absent' not found"):

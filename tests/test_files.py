@@ -12,6 +12,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from cargomirror import load_group, open_source
+from cargomirror.loads.exports import offer_batches
 from cargomirror.plans.groups import CUSTOMS
 from cargomirror.scratch import shared_folder
 from cargomirror.sinks import ConcurrentWriteError, ParquetReplica, ParquetTable
@@ -104,6 +105,13 @@ def test_one_bad_row_rolls_back_all_tasks_and_an_empty_batch_is_skipped(spark, t
     assert table.offer(rows.where("id < 100")).rows_written == table.read().count() == 100
 
 
+def test_batches_after_a_failed_one_are_still_offered(spark, table):
+    batches = [spark.range(*span).selectExpr("id", "id") for span in ((1, 3), (99, 102), (5, 6), (0, 0))]
+    assert bag(offer_batches(table, batches, "amount")) == bag(
+        [(1, 2, "committed", 2, 3), (2, 3, "rolled_back", 2, 3), (3, 1, "committed", 3, 8), (4, 0, "skipped", 3, 8)]
+    )
+
+
 def test_leftovers_of_a_killed_run_are_ignored_and_kept(source_of, replica):
     load_group(source_of(customs_approvals=approvals(1)), replica, CUSTOMS)
     folder = Path(replica.root.uri) / "customs"

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from cargomirror import load_group, replicate
+from cargomirror.audits.contents import group_totals, headers_with_line_totals
 from cargomirror.audits.drift import replica_drift
 from cargomirror.loads.catch_up import backfill_nightly, catch_up
 from cargomirror.loads.merge import current_invoice_table, merge_invoices
@@ -55,6 +56,7 @@ def test_only_lines_of_the_newest_version_load(source_of, replica):
         finance_lines=invoice_lines((1, OVERSIZED), (2, 5), (2, 5), (3, OVERSIZED), (None, 7)),
     )
     assert load_group(source, replica, CREDIT_INVOICE) == {"credit_invoice": 1, "credit_invoice_detail": 2}
+    assert bag(group_totals(replica, CREDIT_INVOICE, "local_amt")) == bag([(1, 2, 2, 10)])
 
 
 def test_rerun_touches_no_file(awkward, replica):
@@ -78,6 +80,14 @@ def test_deduplication_is_local_to_a_batch(source_of, replica):
     assert values(replica.read(CREDIT_INVOICE.header), "trx_no") == [0, 1]
 
 
+def test_cursors_may_use_all_64_bits(source_of, replica):
+    ends = [-(2**63), 2**63 - 1]
+    source = source_of(finance_docs=invoices(*zip(ends, "AB")), finance_lines=invoice_lines(*zip(ends, (1, 2))))
+    for _ in range(3):
+        load_group(source, replica, CREDIT_INVOICE, batch_size=1)
+    assert values(replica.read(CREDIT_INVOICE.detail), "trx_no") == ends
+
+
 def test_lookup_rows_use_up_the_batch(source_of, replica):
     source = source_of(
         air_waybills=documents("air_export", "trx_no job_no awb_no", (1, "J1", "A"), (2, "J2", "B")),
@@ -94,7 +104,8 @@ def test_bills_without_a_number_collapse_and_get_no_cargo(source_of, replica):
         cargo_lines=documents("sea_export", "bl_no", ("",), (" ",), (None,), ("B ",)),
     )
     load_group(source, replica, SEA_EXPORT)
-    assert values(replica.read(SEA_EXPORT.header), "trx_no") == [2, 3]
+    stored = headers_with_line_totals(replica, SEA_EXPORT, "pcs")
+    assert bag(stored.select("trx_no", "line_count", "line_amt")) == bag([(2, 0, 0), (3, 1, 0)])
     assert values(replica.read(SEA_EXPORT.detail), "bl_no") == ["B "]
 
 

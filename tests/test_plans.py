@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargomirror.operators import joins, ordering
-from cargomirror.plans.documents import next_batch
+from cargomirror.plans.batches import next_batch
 from cargomirror.plans.groups import AIR_EXPORT, CUSTOMER_RECEIPT
 from cargomirror.reports.payables import vat_by_month
 from tests.helpers import plan_of
@@ -42,7 +42,7 @@ SKEW_CASES = {
     "attach_all": lambda rows, keys: joins.attach_all(rows, keys, "key"),
     "attach_all to a hot lookup": lambda rows, keys: joins.attach_all(keys, rows, "key"),
     "attach_greatest": lambda rows, keys: joins.attach_greatest(rows, keys, "key", ["n"]),
-    "attach_summary": lambda rows, keys: joins.attach_summary(rows, rows.groupBy("key").count(), ["key"]),
+    "join_exact": lambda rows, keys: joins.join_exact(rows, rows.groupBy("key").count(), ["key"]),
     "children_of": lambda rows, keys: joins.children_of(rows, keys, "key"),
     "unseen, then a lookup": lambda rows, keys: joins.attach_all(
         joins.unseen(rows, keys.where("n > 0"), "key"), keys, "key"
