@@ -81,6 +81,7 @@ def approx_heavy_keys(spark: SparkSession, source: Source | str, share: float =
         )
     )
     estimates = [f"'{c}', approx_top_k_estimate(approx_top_k_combine({c}, {tracked}), {reported})" for c in columns]
+    # Grouping by a constant yields no row for an empty table, which has no sketch to estimate from.
     return (
         partial.groupBy(F.lit(True))
         .agg(F.sum("lines").alias("total_lines"), F.expr(f"map({', '.join(estimates)}) AS estimates"))

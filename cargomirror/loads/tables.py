@@ -1,6 +1,8 @@
 """One function per replica table: run its load once and return the rows stored in it.
 
-All of them take the options of ``load_table``.
+All of them take the options of ``load_table``: the ``replica`` to resume and append to, a
+``batch_size`` that limits the run, and the ``job_offset``. The number of new rows is logged;
+``load_group`` and ``replicate`` return it.
 """
 
 from __future__ import annotations

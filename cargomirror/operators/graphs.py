@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargomirror.operators.joins import join_exact
-from cargomirror.scratch import cut_lineage, shared_folder, write_and_measure
+from cargomirror.scratch import cut_lineage, shared_folder, write_and_measure, write_table
 from cargomirror.storage import TemporaryFolder
 
 JUMPS_PER_PASS = 3
@@ -29,7 +29,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     paths = links.selectExpr("node", "parent AS target", "1L AS hops", "false AS ended")
     reach = 1
     with TemporaryFolder(shared_folder(links.sparkSession), "roots") as folder:
-        paths, _ = write_and_measure(paths, folder / "links", rows=F.count("*"))
+        paths = write_table(paths, folder / "links")
         while True:
             reach *= JUMPS_PER_PASS + 1
             paths, seen = write_and_measure(
@@ -63,9 +63,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected ``(a, b)`` edges as ``(node, component)``.
 
     The label is some member of the component; an edge from a node to itself is ignored. Each pass
-    merges every node into the best-ranked node around it and keeps only the edges between the merged
-    nodes. The first pass ranks by value, which collapses stars around a lowest node at once. Later
-    passes rank by a fresh hash, so that the graph shrinks by a constant factor whatever its shape.
+    ranks the nodes by a fresh hash, merges every node into the best one within two steps, and keeps
+    only the edges between merged nodes. That shrinks the graph by a constant factor whatever its
+    shape (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions").
     """
     merges = []
     with TemporaryFolder(shared_folder(edges.sparkSession), "components") as folder:
@@ -74,7 +74,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges, seen = write_and_measure(between, folder / f"edges-{step}", edges=F.count("*"))
             if seen["edges"] == 0:
                 break
-            merges.append(_best_neighbours(edges, step))
+            merges.append(write_table(_leaders(edges, step), folder / f"leaders-{step}"))
             for end in ("a", "b"):
                 moved = join_exact(edges, merges[-1].withColumnRenamed("node", end), [end])
                 edges = moved.drop(end).withColumnRenamed("leader", end)
@@ -86,12 +86,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return cut_lineage(components)
 
 
-def _best_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    """``(node, leader)``: the best-ranked among each node and its neighbours."""
-
-    def ranked(end: str) -> str:
-        rank = f"xxhash64({end}, {step})" if step else "0"
-        return f"named_struct('rank', {rank}, 'node', {end})"
-
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({ranked('a')}, {ranked('b')}) AS offer")
-    return offers.groupBy("node").agg(F.expr("min(offer).node").alias("leader"))
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """``(node, leader)``: the best-ranked node within two steps of each node."""
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    ranked = [f"named_struct('rank', xxhash64({end}, {step}), 'node', {end})" for end in ("node", "neighbour")]
+    best_around = both_ways.groupBy("neighbour").agg(F.expr(f"min(least({', '.join(ranked)})) AS best"))
+    return join_exact(both_ways, best_around, ["neighbour"]).groupBy("node").agg(F.expr("min(best).node AS leader"))

@@ -39,10 +39,14 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_table(frame: DataFrame, target: Location) -> DataFrame:
+    """Write ``frame`` to a new Parquet folder and return it as read from there."""
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(target.uri)
+    return frame.sparkSession.read.schema(frame.schema).parquet(target.pattern)
+
+
 def write_and_measure(frame: DataFrame, target: Location, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Write ``frame`` as Parquet; returns the written table and aggregates taken during the write."""
+    """Like ``write_table``, and also return aggregates that are taken during the write."""
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    writer = frame.observe(observation, *named).write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(target.uri)
-    return frame.sparkSession.read.schema(frame.schema).parquet(target.pattern), observation.get
+    observed = frame.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
+    return write_table(observed, target), observation.get

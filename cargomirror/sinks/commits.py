@@ -1,8 +1,10 @@
 """All-or-nothing writes to Parquet.
 
 A batch is written to a hidden folder and then renamed to ``commit_no=<n>``. Its tables are plain
-Parquet folders in there, so any tool can read ``commit_no=*/<table>``. This needs a file system
-that renames a folder atomically, such as HDFS or an object store with a hierarchical namespace.
+Parquet folders in there, so any tool can read ``commit_no=*/<table>``.
+
+Object stores rename by copying file after file. There a flag hides the commit until the copy is
+complete, and for good if it never is.
 """
 
 from __future__ import annotations
@@ -22,13 +24,15 @@ from cargomirror.storage import Location, TemporaryFolder
 COMMIT_NO = "commit_no"
 
 _TAG = "_tag-"
+_UNFINISHED = "_unfinished-"
 
 
 class Commit:
-    """The tables of one batch, before they are published."""
+    """The tables of one batch, before they are published after the commit ``previous``."""
 
-    def __init__(self, number: int, staging: TemporaryFolder):
+    def __init__(self, number: int, previous: int, staging: TemporaryFolder):
         self.number = number
+        self.previous = previous
         self.has_tables = False
         self._staging = staging
 
@@ -54,11 +58,15 @@ class CommitFolder:
 
     def numbers(self, table: str | None = None) -> list[int]:
         """The published commits in ascending order; with ``table``, only those that hold it."""
-        paths = self.location.glob(f"{COMMIT_NO}=*/{table}" if table else f"{COMMIT_NO}=*")
-        return sorted(int(re.match(rf"{COMMIT_NO}=(\d+)", path)[1]) for path in paths)
+        present = self._numbers_in(f"{COMMIT_NO}=*/{table}" if table else f"{COMMIT_NO}=*")
+        return sorted(present - self._unfinished())
+
+    def last(self) -> int:
+        """The newest published commit, or 0 before the first."""
+        return max(self.numbers(), default=0)
 
     def tag_of(self, number: int) -> str | None:
-        """The label of a commit, if it exists and has one."""
+        """The label of a commit, if it has one."""
         tags = self.location.glob(f"{COMMIT_NO}={number}/{_TAG}*")
         return tags[0].partition(_TAG)[2] if tags else None
 
@@ -83,11 +91,30 @@ class CommitFolder:
         The number is chosen before the block reads anything. If another writer publishes meanwhile,
         that number is taken and this commit fails instead of repeating the other's rows.
         """
+        previous = self.last()
         with TemporaryFolder(self.location, "_staging") as staging:
-            commit = Commit(max(self.numbers(), default=0) + 1, staging)
+            commit = Commit(max({previous, *self._unfinished()}) + 1, previous, staging)
             yield commit
             if commit.has_tables:
                 try:
-                    staging.rename_to(self.location / f"{COMMIT_NO}={commit.number}")
+                    self._publish(commit, staging)
                 except FileExistsError as error:
-                    raise ConcurrentWriteError(f"another writer has published {error}") from error
+                    raise ConcurrentWriteError(f"another writer has published to {self.location.uri}") from error
+
+    def _publish(self, commit: Commit, staging: TemporaryFolder) -> None:
+        target = self.location / f"{COMMIT_NO}={commit.number}"
+        if self.location.renames_atomically:
+            staging.rename_to(target)
+            return
+        if target.exists() or self.last() != commit.previous:
+            raise FileExistsError(target.uri)
+        flag = TemporaryFolder(self.location, f"{_UNFINISHED}{commit.number}")
+        (flag / "flag").touch()
+        staging.rename_to(target)
+        flag.remove()
+
+    def _unfinished(self) -> set[int]:
+        return set() if self.location.renames_atomically else self._numbers_in(f"{_UNFINISHED}*")
+
+    def _numbers_in(self, pattern: str) -> set[int]:
+        return {int(re.search(r"\d+", path)[0]) for path in self.location.glob(pattern)}

@@ -88,7 +88,7 @@ class Upsert:
     def __init__(self, table: KeyedTable, commit: Commit):
         self.commit = commit
         self._table = table
-        self._is_first = commit.number == 1
+        self._is_first = not commit.previous
         self._new_snapshot: DataFrame | None = None
 
     def put(self, rows: DataFrame) -> Staged:

@@ -33,7 +33,7 @@ class ParquetReplica(Replica):
 
     def last_commit(self, table: Table) -> int:
         """The number of the newest commit of the table's group; 0 before the first."""
-        return max(self._folder(table).numbers(), default=0)
+        return self._folder(table).last()
 
     def highest(self, table: Table) -> int | None:
         """Reads only the newest commit that raised the mark, however long the history is."""
@@ -84,7 +84,7 @@ class ParquetTable(ExistingTable):
     def create(cls, spark: SparkSession, path: str, columns: str) -> ParquetTable:
         """Create an empty table from a column list such as ``"id BIGINT, name STRING"``."""
         with CommitFolder(Location(spark, path)).next_commit() as commit:
-            if commit.number > 1:
+            if commit.previous:
                 raise FileExistsError(f"there already is a table at {path}")
             commit.write(cls._ROWS, empty_frame(spark, StructType.fromDDL(columns)), keep_empty=True)
         return cls(spark, path)

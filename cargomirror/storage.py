@@ -12,6 +12,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+_ATOMIC_RENAME_SCHEMES = ("file", "hdfs", "viewfs")
+
 
 class Location:
     """A file or folder on storage that every executor can reach."""
@@ -28,6 +30,11 @@ class Location:
         """The location for Spark's readers, which take every path for a glob pattern."""
         return re.sub(r"([*?\[\]{}\\])", r"\\\1", self.uri)
 
+    @cached_property
+    def renames_atomically(self) -> bool:
+        """Whether a folder is renamed in one step here, rather than copied."""
+        return self._fs.getUri().getScheme() in _ATOMIC_RENAME_SCHEMES
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -46,7 +53,7 @@ class Location:
         self._fs.create(self._path, False).close()
 
     def rename_to(self, target: Location) -> None:
-        """Rename in one step; raises ``FileExistsError`` instead of replacing or entering ``target``."""
+        """Rename; raises ``FileExistsError`` instead of replacing or entering ``target``."""
         context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(self._fs.getUri(), self._conf)
         rename_option = self._java("org.apache.hadoop.fs.Options$Rename")
         no_overwrite = self.spark.sparkContext._gateway.new_array(rename_option, 0)
@@ -103,7 +110,7 @@ class Location:
 
 
 class TemporaryFolder(Location):
-    """A uniquely named folder for one ``with`` block, removed afterwards unless it was renamed.
+    """A uniquely named folder of this run. A ``with`` block removes it afterwards unless it was renamed.
 
     It comes into being with the first write to it. Nothing else in the library deletes files.
     """
@@ -115,6 +122,10 @@ class TemporaryFolder(Location):
         return self
 
     def __exit__(self, *exception) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
         self._fs.delete(self._path, True)
 
     def discard(self, name: str) -> None:

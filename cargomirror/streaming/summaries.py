@@ -97,7 +97,7 @@ def stream_summary(
 def add_batch(rows: DataFrame, summary: Summary, table: KeyedTable, stream: str, batch_id: int) -> None:
     """Add one batch of single-row summaries to the stored summary, unless it is in there already."""
     with table.upsert() as upsert:
-        last_tag = table.folder.tag_of(upsert.commit.number - 1)
+        last_tag = table.folder.tag_of(upsert.commit.previous)
         last_stream, last_batch = last_tag.rsplit("_", 1) if last_tag else (stream, -1)
         if last_stream != stream:
             raise ValueError(

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 from collections import Counter
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -39,9 +37,7 @@ def sql_result(sql: str, folder: str | Path) -> tuple[list[str], Counter]:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; once the frame has been collected, the one that ran."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue().partition("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def files_in(folder: str | Path) -> dict[Path, int]:

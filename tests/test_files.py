@@ -18,6 +18,7 @@ from cargomirror.scratch import shared_folder
 from cargomirror.sinks import ConcurrentWriteError, ParquetReplica, ParquetTable
 from cargomirror.sources import MissingColumnsError
 from cargomirror.sources.schemas import SCHEMAS
+from cargomirror.storage import Location
 from tests.helpers import bag, documents, files_in, values
 from tests.samples import write_tables
 
@@ -121,7 +122,26 @@ def test_leftovers_of_a_killed_run_are_ignored_and_kept(source_of, replica):
     assert files_in(leftover)
 
 
-def test_the_slower_of_two_writers_publishes_nothing(source_of, replica):
+def test_a_half_copied_commit_on_an_object_store_stays_hidden(source_of, replica, monkeypatch):
+    def copy_and_crash(staging, target):
+        shutil.copytree(staging.uri, target.uri)
+        raise ConnectionError("staged crash")
+
+    source = source_of(customs_approvals=approvals(1, 2))
+    monkeypatch.setattr(Location, "renames_atomically", False)
+    load_group(source, replica, CUSTOMS, batch_size=1)
+    with monkeypatch.context() as crashing, pytest.raises(ConnectionError):
+        crashing.setattr(Location, "rename_to", copy_and_crash)
+        load_group(source, replica, CUSTOMS)
+    assert values(replica.read(CUSTOMS.header), "trx_no") == [1]
+
+    load_group(source, replica, CUSTOMS)
+    assert bag(replica.history(CUSTOMS.header).select("trx_no", "commit_no")) == bag([(1, 1), (2, 3)])
+
+
+@pytest.mark.parametrize("atomic", [True, False])
+def test_the_slower_of_two_writers_publishes_nothing(source_of, replica, monkeypatch, atomic):
+    monkeypatch.setattr(Location, "renames_atomically", atomic)
     source = source_of(customs_approvals=approvals(1, 2))
     with pytest.raises(ConcurrentWriteError), replica.transaction(CUSTOMS.header) as slower:
         slower.append(CUSTOMS.header, CUSTOMS.header.cleanse(source.read(CUSTOMS.table)))
