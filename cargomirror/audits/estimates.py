@@ -1,4 +1,4 @@
-"""One-scan estimates for sizing a load. Only fixed-size sketches are shuffled, never keys."""
+"""Estimates for sizing a load. Map tasks send fixed-size sketches instead of their keys and values."""
 
 from __future__ import annotations
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cargomirror.frames import small_frame, union_all
 from cargomirror.operators.joins import children_of
 from cargomirror.plans.batches import next_batch
-from cargomirror.plans.groups import ALL_GROUPS, JOBS
+from cargomirror.plans.groups import ALL_GROUPS
 from cargomirror.plans.jobs import JOB_OFFSET, next_job_batch, skipped_jobs
 from cargomirror.plans.spec import Group
 from cargomirror.sinks import Replica, open_replica
@@ -88,20 +88,12 @@ def load_group(
     that is saved again in the source is appended again by a later run.
     """
     check_batch_size(batch_size)
-    if not group.has_cursor:
-        return load_jobs(source, replica, skipped_jobs(source, job_offset), batch_size, group)
-    with replica.transaction(group.header) as transaction:
-        written = stage(transaction, source, group, next_batch(source, group, transaction.resume_point, batch_size))
-    return reported(written)
-
-
-def load_jobs(
-    source: Source, replica: Replica, skipped: DataFrame, batch_size: int | None = None, group: Group = JOBS
-) -> RowsWritten:
-    """Append the jobs whose number is neither ``skipped`` nor stored, continuing the replica's ids."""
     with replica.transaction(group.header) as transaction:
-        excluded = skipped.unionByName(replica.read(group.header).select("job_no"))
-        batch = next_job_batch(source, excluded, transaction.resume_point, batch_size)
+        if group.has_cursor:
+            batch = next_batch(source, group, transaction.resume_point, batch_size)
+        else:
+            excluded = skipped_jobs(source, job_offset).unionByName(replica.read(group.header).select("job_no"))
+            batch = next_job_batch(source, excluded, transaction.resume_point, batch_size)
         written = stage(transaction, source, group, batch)
     return reported(written)
 

@@ -16,14 +16,14 @@ from cargomirror.loads.tables import headers_only_if_new
 from cargomirror.plans.groups import AIR_EXPORT, CUSTOMER_RECEIPT, JOBS
 from cargomirror.plans.periods import YEAR_START
 from cargomirror.plans.spec import Group
-from cargomirror.sinks import ParquetReplica, Table, open_replica
+from cargomirror.sinks import ParquetReplica, Table
 from cargomirror.sinks.commits import COMMIT_NO
 from cargomirror.sources import Source, open_source
 
 
 def load_in_stages(source: Source, replica: ParquetReplica, group: Group, closings: Sequence[date]) -> list[int]:
-    """Run the group once per closing date and once more; returns its last commit after each run."""
-    last_commits = []
+    """Run the group once per closing date and once more; returns its last commit before and after each."""
+    last_commits = [replica.last_commit(group.header)]
     for closing in [*sorted(closings), None]:
         load_group(source.posted(before=closing), replica, group)
         last_commits.append(replica.last_commit(group.header))
@@ -31,8 +31,8 @@ def load_in_stages(source: Source, replica: ParquetReplica, group: Group, closin
 
 
 def rows_by_run(replica: ParquetReplica, table: Table, last_commits: Sequence[int], name: str = "run_no") -> DataFrame:
-    """Stored rows, led by the number of the run that wrote them. A run with no rows made no commit."""
-    runs = " ".join(f"WHEN {COMMIT_NO} <= {last} THEN {run}" for run, last in enumerate(last_commits, 1))
+    """Stored rows, led by the run that wrote them, or 0 for older ones. A run without rows made no commit."""
+    runs = " ".join(f"WHEN {COMMIT_NO} <= {last} THEN {run}" for run, last in enumerate(last_commits))
     return replica.history(table).selectExpr(f"CASE {runs} END AS {name}", "*").drop(COMMIT_NO)
 
 
@@ -62,5 +62,5 @@ def job_ids_in_stages(
 def _table_in_stages(
     spark: SparkSession, source: Source | str, root: str | None, group: Group, table: Table, closings: Sequence[date]
 ) -> DataFrame:
-    replica = open_replica(spark, root)
+    replica = ParquetReplica(spark, root)
     return rows_by_run(replica, table, load_in_stages(open_source(spark, source), replica, group, closings))

@@ -14,7 +14,7 @@ from cargomirror.loads.incremental import load_group
 from cargomirror.plans.groups import ALL_GROUPS, CUSTOMS
 from cargomirror.plans.jobs import JOB_OFFSET
 from cargomirror.plans.spec import Group
-from cargomirror.sinks import Replica, open_replica
+from cargomirror.sinks import ParquetReplica, Replica, open_replica
 from cargomirror.sources import Source, open_source
 
 _TARGETS = {target.name: (group, target) for group in ALL_GROUPS for target in group.targets}
@@ -131,7 +131,7 @@ def rerun_approvals_load(
     spark: SparkSession, source: Source | str, root: str | None = None, runs: int = 2
 ) -> DataFrame:
     """Load customs approvals ``runs`` times, showing that a run without new rows adds no commit."""
-    source, replica = open_source(spark, source), open_replica(spark, root)
+    source, replica = open_source(spark, source), ParquetReplica(spark, root)
     report = [
         (run_no, load_group(source, replica, CUSTOMS)[CUSTOMS.header.name], replica.last_commit(CUSTOMS.header))
         for run_no in range(1, runs + 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargomirror.operators.filters import not_deleted, not_null
-from cargomirror.operators.joins import children_of, not_in, prefilter, unseen
+from cargomirror.operators.joins import children_of, not_in, unseen
 from cargomirror.operators.ordering import first_rows, number_rows
 from cargomirror.plans.batches import held_still, with_lookup_for
 from cargomirror.plans.documents import with_every_lookup, with_joined_row_count
@@ -33,22 +33,26 @@ def skipped_jobs(source: Source, offset: int = JOB_OFFSET) -> DataFrame:
     return first_rows(not_null(source.read(JOBS.table).select("job_no"), "job_no"), ["job_no"], offset)
 
 
-def next_job_batch(source: Source, excluded: DataFrame, last_id: int | None, size: int | None = None) -> DataFrame:
+def next_job_batch(
+    source: Source, excluded: DataFrame, last_id: int | None, size: int | None = None
+) -> DataFrame | None:
     """Job master rows of the live jobs whose number is not ``excluded``, with ids after ``last_id``.
 
-    ``size`` counts job numbers, not rows: a job that was stored in part would count as known, and
-    its other rows would never follow.
+    A resumed run that finds no such job gives None. ``size`` counts job numbers, not rows: a job that
+    was stored in part would count as known, and its other rows would never follow.
     """
     source = held_still(source, JOBS)
-    offered = not_deleted(source.read(JOBS.table))
-    if last_id is not None:
-        offered_rows = offered.count()
-        excluded = prefilter(excluded, offered, offered_rows, [F.rtrim("job_no")])
-        source = with_lookup_for(offered, offered_rows, source, JOBS)
-    jobs = unseen(offered, excluded, "job_no")
+    jobs = unseen(not_deleted(source.read(JOBS.table)), excluded, "job_no")
     if size is not None:
         numbers = jobs.groupBy(F.rtrim("job_no")).agg(F.min("job_no").alias("job_no"))
         jobs = children_of(jobs, first_rows(numbers, ["job_no"], size), "job_no", unique_parents=True)
+    if last_id is not None:
+        # Usually few jobs are new. Settling them first spares the totals their shuffle.
+        jobs = cut_lineage(jobs)
+        new_rows = jobs.count()
+        if not new_rows:
+            return None
+        source = with_lookup_for(jobs, new_rows, source, JOBS)
     rows = JOBS.header.cleanse(with_every_lookup(jobs, source, JOBS))
     return number_rows(rows, rows.columns, GENERATED_ID, first=(last_id or 0) + 1)
 

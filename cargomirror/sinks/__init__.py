@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from cargomirror.database import Database
-from cargomirror.scratch import new_location
 from cargomirror.sinks.base import ConcurrentWriteError, Replica, Table
 from cargomirror.sinks.jdbc import DatabaseReplica, DatabaseTable
 from cargomirror.sinks.keyed import KeyedTable
@@ -28,7 +27,6 @@ def open_replica(spark: SparkSession, location: Replica | str | None = None) ->
     """The replica at a folder or a ``jdbc:`` URL; without a location, a new one in the shared folder."""
     if isinstance(location, Replica):
         return location
-    location = new_location(spark, "replica") if location is None else str(location)
-    if location.startswith("jdbc:"):
+    if str(location).startswith("jdbc:"):
         return DatabaseReplica(Database(spark, location))
     return ParquetReplica(spark, location)

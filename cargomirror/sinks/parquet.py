@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cargomirror.frames import empty_frame
+from cargomirror.scratch import new_location
 from cargomirror.sinks.base import ExistingTable, Replica, Staged, Table, Transaction, by_position
 from cargomirror.sinks.commits import COMMIT_NO, Commit, CommitFolder
 from cargomirror.storage import Location
@@ -19,10 +20,10 @@ _MARK_UNCHANGED = "mark-unchanged"
 
 
 class ParquetReplica(Replica):
-    """Keeps each table at ``<root>/<group>/commit_no=*/<table>``."""
+    """Keeps each table at ``<root>/<group>/commit_no=*/<table>``; without ``root``, in the shared folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.root = Location(spark, root)
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.root = Location(spark, new_location(spark, "replica") if root is None else root)
 
     def read(self, table: Table) -> DataFrame:
         return self.history(table).drop(COMMIT_NO)

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargomirror.functions.amounts import as_total
-from cargomirror.loads.incremental import RowsWritten, load_group, load_jobs, reported, stage
+from cargomirror.loads.incremental import RowsWritten, load_group, reported, stage
 from cargomirror.operators.filters import cursor_range
-from cargomirror.operators.joins import join_on
+from cargomirror.operators.joins import join_on, prefilter
 from cargomirror.plans.documents import headers
 from cargomirror.plans.groups import JOBS, SALES_LEDGER
-from cargomirror.plans.jobs import JOB_OFFSET, skipped_jobs
+from cargomirror.plans.jobs import JOB_OFFSET, next_job_batch, skipped_jobs
 from cargomirror.plans.spec import Group
-from cargomirror.scratch import new_location
 from cargomirror.sinks import ParquetReplica, Replica
 from cargomirror.sources import ParquetSource, Source
 from cargomirror.sources.base import restrict
@@ -45,14 +44,26 @@ def load_batch(
     Documents with versions follow the high-water mark, so that an old version never follows a newer
     one. Jobs and ledger entries have no versions and are loaded however late they arrive.
     """
-    delivered = source.replacing(group.table, batch)
     if not group.has_cursor:
-        return load_jobs(delivered, replica, skipped_jobs(source, job_offset), group=group)
+        return _load_unseen_jobs(batch, source, replica, group, job_offset)
+    delivered = source.replacing(group.table, batch)
     if not group.version_keys:
         return _load_unstored(delivered, replica, group)
     return load_group(delivered, replica, group)
 
 
+def _load_unseen_jobs(batch: DataFrame, source: Source, replica: Replica, group: Group, offset: int) -> RowsWritten:
+    """Append the jobs that the replica lacks. The skipped ones are the lowest of the table, not of the batch."""
+    with replica.transaction(group.header) as transaction:
+        excluded, last_id = skipped_jobs(source, offset), transaction.resume_point
+        if last_id is not None:
+            stored = replica.read(group.header).select("job_no")
+            excluded = excluded.unionByName(prefilter(stored, batch, batch.count(), [F.rtrim("job_no")]))
+        rows = next_job_batch(source.replacing(group.table, batch), excluded, last_id)
+        written = stage(transaction, source, group, rows)
+    return reported(written)
+
+
 def _load_unstored(source: Source, replica: Replica, group: Group) -> RowsWritten:
     """Append the rows whose cursor is not stored; only the late ones have to be looked up."""
     with replica.transaction(group.header) as transaction:
@@ -72,10 +83,9 @@ def drain_into_replica(
     spark: SparkSession, folder: str, group: Group, root: str | None = None, files_per_batch: int | None = None
 ) -> ParquetReplica:
     """Stream the files now in ``folder`` into the replica at ``root``, which also keeps the progress."""
-    source, root = ParquetSource(spark, folder), root or new_location(spark, "replica")
-    replica = ParquetReplica(spark, root)
+    source, replica = ParquetSource(spark, folder), ParquetReplica(spark, root)
     arrivals = source.stream(group.table, files_per_batch)
-    stream_group(arrivals, source, replica, group, f"{root}/_progress/{group.name}").awaitTermination()
+    stream_group(arrivals, source, replica, group, f"{replica.root.uri}/_progress/{group.name}").awaitTermination()
     return replica
 
 

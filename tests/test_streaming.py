@@ -13,7 +13,7 @@ from cargomirror.definitions import definition
 from cargomirror.plans.groups import CREDIT_INVOICE, JOBS, SALES_LEDGER
 from cargomirror.sources import ParquetSource
 from cargomirror.storage import Location
-from cargomirror.streaming.loads import drain_into_replica, stream_jobs, stream_sales_ledger
+from cargomirror.streaming.loads import drain_into_replica, stream_group, stream_jobs, stream_sales_ledger
 from cargomirror.streaming.summaries import (
     LATEST_APPROVALS,
     stream_latest_approvals,
@@ -104,6 +104,23 @@ def test_ledger_takes_an_old_file_of_late_entries_and_keeps_its_mark(spark, tmp_
     assert load_group(ParquetSource(spark, str(tmp_path)), replica, SALES_LEDGER) == {"sales_ledger": 0}
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, replica):
+    (tmp_path / "finance_docs.parquet").mkdir()
+    source = ParquetSource(spark, str(tmp_path))
+    arrivals = source.stream("finance_docs")
+    stream = stream_group(arrivals, source, replica, SALES_LEDGER, str(tmp_path / "progress"), every="100 milliseconds")
+    try:
+        for cursor in (2, 1):
+            file = deliver(tmp_path / "upload", "finance_docs", cursor, documents("sales_ledger", "trx_no", (cursor,)))
+            file.rename(tmp_path / "finance_docs.parquet" / file.name)
+            # The first wait may end with a trigger that listed the folder just before the file came.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert values(replica.read(SALES_LEDGER.header), "trx_no") == [1, 2]
+
+
 def test_summary_refuses_a_stream_that_would_count_rows_again(spark, awkward, awkward_dir, tmp_path):
     path = str(tmp_path / "latest")
     stream_latest_approvals(spark, awkward_dir, path=path)
