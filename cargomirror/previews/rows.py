@@ -71,10 +71,10 @@ def cargo_with_bill_number(spark: SparkSession, source: Source | str) -> DataFra
 
 
 def waybills_with_cost_sheets(spark: SparkSession, source: Source | str) -> DataFrame:
-    """Every export waybill once per cost sheet of its number, or once with nulls if it has none."""
+    """Every current export waybill once per cost sheet of its number, or once with nulls if it has none."""
     source = open_source(spark, source)
     sheets = source.read("air_cost_sheets").select("awb_no", "flight_no", "k_net_amt")
-    return attach_all(headers(source, AIR_EXPORT).select(CURSOR, "awb_no"), sheets, "awb_no")
+    return attach_all(current_headers(source, AIR_EXPORT).select(CURSOR, "awb_no"), sheets, "awb_no")
 
 
 def lines_of_current_receipts(spark: SparkSession, source: Source | str) -> DataFrame:

@@ -22,17 +22,20 @@ def values(frame: DataFrame, column: str) -> list:
     return sorted((row[0] for row in frame.select(column).collect()), key=lambda value: (value is not None, value))
 
 
-def spark_result(frame: DataFrame) -> tuple[list[str], Counter]:
-    return frame.columns, bag(frame)
+def spark_result(frame: DataFrame) -> tuple[list[tuple[str, str]], Counter]:
+    """Column names with their types, and rows."""
+    return frame.dtypes, bag(frame)
 
 
-def sql_result(sql: str, folder: str | Path) -> tuple[list[str], Counter]:
-    """Column names and rows of a DuckDB statement over the source tables in ``folder``."""
+def sql_result(sql: str, folder: str | Path) -> tuple[list[tuple[str, str]], Counter]:
+    """The same for a DuckDB statement over the source tables in ``folder``."""
+    spark_names = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         result = database.sql(sql)
-        return result.columns, bag(result.fetchall())
+        types = [spark_names.get(name, name) for name in (str(sql_type).lower() for sql_type in result.types)]
+        return list(zip(result.columns, types, strict=True)), bag(result.fetchall())
 
 
 def plan_of(frame: DataFrame) -> str:
