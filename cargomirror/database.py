@@ -108,12 +108,11 @@ class Database:
         """Literals that divide the column's values: evenly spaced for integers, by rank otherwise."""
         filled = f"FROM ({sql}) q WHERE {column} IS NOT NULL"
         with self.statements() as statements:
-            rows = int(statements.value(f"SELECT COUNT(*) {filled}"))
-            parts = min(self.connections, rows // self.rows_per_connection)
+            rows, low, high = statements.row(f"SELECT COUNT(*), MIN({column}), MAX({column}) {filled}")
+            parts = min(self.connections, int(rows) // self.rows_per_connection)
             if parts < 2:
                 return []
             if is_integer:
-                low, high = (statements.value(f"SELECT {end}({column}) {filled}") for end in ("MIN", "MAX"))
                 return [str(low + (high - low) * part // parts) for part in range(1, parts)]
             in_order = f"SELECT {column} {filled} ORDER BY 1"
             offsets = [rows * part // parts for part in range(1, parts)]
@@ -131,10 +130,15 @@ class Statements:
         """Run a statement and return the number of rows it changed."""
         return self._statement.executeLargeUpdate(sql)
 
+    def row(self, sql: str) -> list | None:
+        """The first row of a query, or None."""
+        with closing(self._statement.executeQuery(sql)) as result:
+            width = result.getMetaData().getColumnCount()
+            return [result.getObject(column + 1) for column in range(width)] if result.next() else None
+
     def value(self, sql: str):
         """The first value of a query's first row, or None."""
-        with closing(self._statement.executeQuery(sql)) as result:
-            return result.getObject(1) if result.next() else None
+        return (self.row(sql) or [None])[0]
 
 
 def _literal(value: object) -> str:

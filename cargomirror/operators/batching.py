@@ -10,6 +10,11 @@ from cargomirror.operators.ordering import number_rows
 # How many rows, or blocks of the level below, one block holds.
 BLOCK_SIZE = 256
 
+# Slots that `item` uses when it starts at `slot`. A block lists them per amount of room, up to the
+# amount that lets it have all it asks for.
+_ROW_USES = "least(item.asked, {size} - slot % {size})"
+_BLOCK_USES = "coalesce(try_element_at(item.uses_by_room, try_cast({size} - slot % {size} AS INT)), item.asked)"
+
 
 def even_batches(rows: DataFrame, cursor: str, size: int) -> DataFrame:
     """Add ``batch_no``, counting from 1, for consecutive batches of ``size`` rows."""
@@ -40,15 +45,10 @@ def weighted_batches(
     )
 
 
-# Slots that `item` uses when it starts at `slot`. A block lists them per amount of room, up to the
-# amount that lets it have all it asks for.
-_ROW_USES = "least(item.asked, {size} - slot % {size})"
-_BLOCK_USES = "coalesce(try_element_at(item.uses_by_room, try_cast({size} - slot % {size} AS INT)), item.asked)"
-
-
 def _place(items: DataFrame, count: int, size: int, block_size: int, uses: str) -> DataFrame:
     """One row per item: the ``item`` and the ``slot``, counted over all batches, at which it starts."""
     next_slot = f"slot + {uses.format(size=size)}"
+    # Places are consecutive, so no list is longer than block_size.
     blocks = items.groupBy(F.expr(f"place DIV {block_size:d}").alias("block")).agg(
         F.expr(f"sort_array(collect_list(struct({', '.join(items.columns)})))").alias("items"),
         F.sum("asked").alias("asked"),
@@ -56,6 +56,7 @@ def _place(items: DataFrame, count: int, size: int, block_size: int, uses: str)
     if count <= block_size:
         started = blocks.selectExpr("items", "0L AS first_slot")
     else:
+        # Up: walk each block once per amount of room, then place the blocks as items of the next level.
         used = f"aggregate(items, {size}L - room, (slot, item) -> {next_slot}) - ({size}L - room)"
         summaries = blocks.selectExpr(
             "block AS place",
@@ -64,6 +65,7 @@ def _place(items: DataFrame, count: int, size: int, block_size: int, uses: str)
         )
         above = _place(summaries, -(-count // block_size), size, block_size, _BLOCK_USES)
         started = blocks.join(above.selectExpr("item.place AS block", "slot AS first_slot"), "block")
+    # Down: walk each block from its true first slot, noting where every item starts.
     extend = f"concat(slots, transform(slice(slots, -1, 1), slot -> {next_slot}))"
     slots = f"slice(aggregate(items, array(first_slot), (slots, item) -> {extend}), 1, size(items))"
     return started.selectExpr(f"inline(arrays_zip(items, {slots})) AS (item, slot)")

@@ -1,6 +1,6 @@
 """Following links between documents over any number of steps.
 
-Both algorithms need a number of passes that is logarithmic in the length of the longest path.
+Both algorithms need a number of passes that is logarithmic in the size of the graph.
 Every pass is written to the shared folder: that cuts the lineage, survives lost executors and
 gives the next pass true table sizes to plan with.
 """
@@ -64,8 +64,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is some member of the component; an edge from a node to itself is ignored. Each pass
     ranks the nodes by a fresh hash, merges every node into the best one within two steps, and keeps
-    only the edges between merged nodes. That shrinks the graph by a constant factor whatever its
-    shape (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions").
+    only the edges between merged nodes. Whatever its shape, the graph is expected to shrink by a
+    constant factor (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions").
     """
     merges = []
     with TemporaryFolder(shared_folder(edges.sparkSession), "components") as folder:
@@ -79,6 +79,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 moved = join_exact(edges, merges[-1].withColumnRenamed("node", end), [end])
                 edges = moved.drop(end).withColumnRenamed("leader", end)
 
+        # From the smallest graph back to the first, every node takes the label of its leader.
         components = edges.toDF("node", "component").where("false")
         for merge in reversed(merges):
             resolved = join_exact(merge, components.withColumnRenamed("node", "leader"), ["leader"], "left")

@@ -18,14 +18,16 @@ def shared_folder(spark: SparkSession) -> Location:
 
     Only a session on a single machine may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _SETUP:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not context.master.startswith("local"):
+        in_use = context.getCheckpointDir()
+        if configured and not (in_use and Location(spark, configured).holds(Location(spark, in_use))):
+            context.setCheckpointDir(configured)
+        elif not in_use:
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cargomirror-"))
-    return Location(spark, context.getCheckpointDir())
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="cargomirror-"))
+        return Location(spark, context.getCheckpointDir())
 
 
 def new_location(spark: SparkSession, purpose: str) -> str:

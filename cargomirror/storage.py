@@ -54,15 +54,16 @@ class Location:
 
     def rename_to(self, target: Location) -> None:
         """Rename; raises ``FileExistsError`` instead of replacing or entering ``target``."""
-        context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(self._fs.getUri(), self._conf)
-        rename_option = self._java("org.apache.hadoop.fs.Options$Rename")
-        no_overwrite = self.spark.sparkContext._gateway.new_array(rename_option, 0)
-        try:
-            context.rename(self._path, target._path, no_overwrite)
-        except Exception as error:
-            if target.exists():
-                raise FileExistsError(target.uri) from error
-            raise
+        if self.renames_atomically:
+            self._rename_if_free(target)
+        elif target.exists():
+            raise FileExistsError(target.uri)
+        elif not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.uri} to {target.uri}")
+
+    def holds(self, other: Location) -> bool:
+        """Whether ``other`` lies below this folder."""
+        return other._qualified.startswith(f"{self._qualified}/")
 
     def parquet_columns(self) -> set[str] | None:
         """Lower-case column names of the Parquet table here, or None while it has no data file.
@@ -79,6 +80,18 @@ class Location:
         partitioned_by = re.findall(r"/([^/=]+)=", status.getPath().toString().removeprefix(self._qualified))
         return {name.lower() for name in stored + partitioned_by}
 
+    def _rename_if_free(self, target: Location) -> None:
+        """Unlike ``FileSystem``, ``FileContext`` makes the check for an existing target part of the rename."""
+        context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(self._fs.getUri(), self._conf)
+        rename_option = self._java("org.apache.hadoop.fs.Options$Rename")
+        no_overwrite = self.spark.sparkContext._gateway.new_array(rename_option, 0)
+        try:
+            context.rename(self._path, target._path, no_overwrite)
+        except Exception as error:
+            if target.exists():
+                raise FileExistsError(target.uri) from error
+            raise
+
     def _first_data_file(self, path):
         entries = self._fs.listStatusIterator(path)
         while entries.hasNext():

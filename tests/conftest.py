@@ -16,7 +16,7 @@ pytest.register_assert_rewrite("tests.helpers")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose two time zones differ from each other and from UTC; no result may depend on them."""
-    work = tmp_path_factory.mktemp("spark")
+    work = tmp_path_factory.getbasetemp()
     session = build_session(
         "local[*]",
         {
