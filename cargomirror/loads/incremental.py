@@ -121,8 +121,8 @@ def lines_of(source: Source, group: Group, staged: Staged) -> DataFrame:
         in_range = source.read(table, group.kind, after=staged.lowest - 1, upto=staged.highest)
         lines = group.detail.cleanse(children_of(in_range, staged.rows, parent, unique_parents=True))
         return lines.sortWithinPartitions(CURSOR)
-    unique = parent in group.version_keys
-    return group.detail.cleanse(children_of(source.read(table, group.kind), staged.rows, parent, unique))
+    lines = source.narrowed(table, parent, staged.rows, staged.count).read(table, group.kind)
+    return group.detail.cleanse(children_of(lines, staged.rows, parent, unique_parents=parent in group.version_keys))
 
 
 def check_batch_size(size: int | None) -> None:

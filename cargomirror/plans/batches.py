@@ -9,7 +9,6 @@ from cargomirror.operators.joins import prefilter
 from cargomirror.operators.ordering import first_rows
 from cargomirror.plans.documents import headers, newest_versions, with_best_lookup, with_every_lookup
 from cargomirror.plans.spec import Group
-from cargomirror.scratch import cut_lineage
 from cargomirror.sources import Source
 from cargomirror.sources.schemas import CURSOR
 
@@ -24,8 +23,7 @@ def next_batch(source: Source, group: Group, after: int | None, size: int | None
         return _limited_batch(source, group, after, size)
     if after is None:
         return _whole_batch(headers(source, group), source, group)
-    source = held_still(source, group, after)
-    backlog = headers(source, group, after)
+    backlog = source.pinned(headers(source, group, after))
     waiting = backlog.count()
     return _whole_batch(backlog, with_lookup_for(backlog, waiting, source, group), group) if waiting else None
 
@@ -39,30 +37,17 @@ def _limited_batch(source: Source, group: Group, after: int | None, size: int) -
     upto = first_rows(headers(source, group, after).select(CURSOR), [CURSOR], size).agg(F.max(CURSOR)).first()[0]
     if upto is None:
         return None
-    source = held_still(source, group, after, upto)
-    rows, order = headers(source, group, after, upto), [CURSOR]
+    rows, order = source.pinned(headers(source, group, after, upto)), [CURSOR]
     if group.lookup:
         order += group.lookup.columns
         rows = first_rows(with_every_lookup(rows, with_lookup_for(rows, size, source, group), group), order, size)
     return group.header.cleanse(newest_versions(rows, group, order=order))
 
 
-def held_still(source: Source, group: Group, after: int | None = None, upto: int | None = None) -> Source:
-    """A source for plans that scan the group's headers or lookup twice and rely on both scans agreeing.
-
-    Files do agree. The rows of a live database are fetched once, into a checkpoint.
-    """
-    if source.repeatable:
-        return source
-    fetched = source.replacing(group.table, cut_lineage(source.read(group.table, group.kind, after, upto)))
-    if group.lookup:
-        return fetched.replacing(group.lookup.table, cut_lineage(source.read(group.lookup.table)))
-    return fetched
-
-
 def with_lookup_for(batch: DataFrame, batch_rows: int, source: Source, group: Group) -> Source:
     """The source with the group's lookup table cut down towards what ``batch`` needs."""
     if group.lookup is None:
         return source
-    table, key = group.lookup.table, F.rtrim(group.lookup.key)
-    return source.replacing(table, prefilter(source.read(table), batch, batch_rows, [key]))
+    table, key = group.lookup.table, group.lookup.key
+    rows = source.narrowed(table, key, batch, batch_rows).read(table)
+    return source.replacing(table, prefilter(rows, batch, batch_rows, [F.rtrim(key)]))

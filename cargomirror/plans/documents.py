@@ -58,7 +58,7 @@ def with_best_lookup(rows: DataFrame, source: Source, group: Group) -> DataFrame
 
 def with_every_lookup(rows: DataFrame, source: Source, group: Group) -> DataFrame:
     """Each header once per lookup row, or once with nulls if it has none."""
-    return attach_all(rows.drop(*group.lookup.columns), lookup_rows(source, group), group.lookup.key)
+    return attach_all(rows.drop(*group.lookup.columns), source.pinned(lookup_rows(source, group)), group.lookup.key)
 
 
 def with_joined_row_count(rows: DataFrame, source: Source, group: Group) -> DataFrame:

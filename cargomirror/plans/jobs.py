@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cargomirror.operators.filters import not_deleted, not_null
 from cargomirror.operators.joins import children_of, not_in, unseen
 from cargomirror.operators.ordering import first_rows, number_rows
-from cargomirror.plans.batches import held_still, with_lookup_for
+from cargomirror.plans.batches import with_lookup_for
 from cargomirror.plans.documents import with_every_lookup, with_joined_row_count
 from cargomirror.plans.groups import JOBS
 from cargomirror.plans.spec import GENERATED_ID
@@ -42,8 +42,7 @@ def next_job_batch(
     A resumed run that finds no such job gives None. ``size`` counts job numbers, not rows: a job that
     was stored in part would count as known, and its other rows would never follow.
     """
-    source = held_still(source, JOBS)
-    jobs = unseen(not_deleted(source.read(JOBS.table)), excluded, "job_no")
+    jobs = unseen(source.pinned(not_deleted(source.read(JOBS.table))), excluded, "job_no")
     if size is not None:
         numbers = jobs.groupBy(F.rtrim("job_no")).agg(F.min("job_no").alias("job_no"))
         jobs = children_of(jobs, first_rows(numbers, ["job_no"], size), "job_no", unique_parents=True)

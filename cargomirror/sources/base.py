@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cargomirror.functions.cleansing import strict_cast
 from cargomirror.functions.dates import moment
 from cargomirror.operators.filters import cursor_range
+from cargomirror.scratch import cut_lineage
 from cargomirror.sources.schemas import CURSOR, KIND, SCHEMAS, visibility_column
 
 
@@ -34,6 +35,17 @@ class Source(ABC):
     ) -> DataFrame:
         """Rows of ``table``; optionally only one document kind, and only ``after < trx_no <= upto``."""
 
+    def pinned(self, rows: DataFrame) -> DataFrame:
+        """``rows`` of this source for a plan that scans them twice and relies on both scans agreeing.
+
+        Files do agree. The rows of a live database are fetched once, into a checkpoint.
+        """
+        return rows if self.repeatable else cut_lineage(rows)
+
+    def narrowed(self, table: str, key: str, batch: DataFrame, batch_rows: int) -> Source:
+        """A view that may leave out the rows of ``table`` whose text ``key`` matches none in ``batch``."""
+        return self
+
     def posted(self, since: date | None = None, before: date | None = None) -> Source:
         """A view of the rows that appeared in a period; tables that record no time stay whole.
 
@@ -80,6 +92,9 @@ class _Period(Source):
             rows = rows.where(F.col(time) < moment(self._before))
         return rows
 
+    def narrowed(self, table, key, batch, batch_rows):
+        return self._whole.narrowed(table, key, batch, batch_rows).posted(self._since, self._before)
+
 
 class _Replaced(Source):
     def __init__(self, rest: Source, table: str, rows: DataFrame):
@@ -91,3 +106,6 @@ class _Replaced(Source):
         if table == self._table:
             return restrict(self._rows, kind, after, upto)
         return self._rest.read(table, kind, after, upto)
+
+    def narrowed(self, table, key, batch, batch_rows):
+        return self._rest.narrowed(table, key, batch, batch_rows).replacing(self._table, self._rows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -15,6 +17,12 @@ from cargomirror.sources.schemas import CURSOR, KIND, SCHEMAS
 # A read is split on the table's first column, except for the kinds that leave that column empty.
 _SPLIT_KEYS = {("cargo_lines", "air_export"): "awb_no", ("cargo_lines", "sea_export"): "bl_no"}
 
+# The largest batch whose keys are written into a query.
+LARGEST_LISTED_BATCH = 200
+
+# A column, and a SQL condition in which {0} stands for it.
+Condition = tuple[str, str]
+
 
 class DatabaseSource(Source):
     """Reads each table in parallel ranges, with the kind and cursor filters run by the database.
@@ -31,32 +39,53 @@ class DatabaseSource(Source):
         super().__init__(database.spark)
         self.database = database
         self.tables = dict(tables or {})
+        self._key_tests: dict[str, list[Condition]] = {}
 
     def read(self, table, kind=None, after=None, upto=None):
         own_kinds = [name.partition(".")[2] for name in self.tables if name.startswith(f"{table}.")]
         if own_kinds and kind is None:
             return union_all(self.read(table, own_kind, after, upto) for own_kind in own_kinds)
 
-        tests = [(CURSOR, f"{sign} {bound:d}") for sign, bound in ((">", after), ("<=", upto)) if bound is not None]
+        bounds = [(sign, bound) for sign, bound in ((">", after), ("<=", upto)) if bound is not None]
+        tests = [(CURSOR, f"{{0}} {sign} {bound:d}") for sign, bound in bounds] + self._key_tests.get(table, [])
         split_key = _SPLIT_KEYS.get((table, kind), SCHEMAS[table].names[0])
         if kind in own_kinds:
             return self._select(table, self.tables[f"{table}.{kind}"], tests, split_key).withColumn(KIND, F.lit(kind))
         if kind:
-            tests.append((KIND, f"= '{kind}'"))
+            tests.append((KIND, f"{{0}} = '{kind}'"))
         return self._select(table, self.tables.get(table, table), tests, split_key)
 
-    def _select(self, table: str, stored_as: str, tests: list[tuple[str, str]], split_key: str) -> DataFrame:
-        """The rows that pass each ``(column, test)``, under the declared column names and types."""
+    def narrowed(self, table, key, batch, batch_rows):
+        """Lists the keys of a small batch in the query, so that the database can use its index."""
+        if batch_rows > LARGEST_LISTED_BATCH:
+            return self
+        values = {row[0].rstrip(" ") for row in batch.select(key).collect() if row[0] is not None}
+        view = copy.copy(self)
+        view._key_tests = self._key_tests | {table: [(key, " OR ".join(map(_may_match, sorted(values))) or "1 = 0")]}
+        return view
+
+    def _select(self, table: str, stored_as: str, tests: list[Condition], split_key: str) -> DataFrame:
+        """The rows that pass all ``tests``, under the declared column names and types."""
         everything = f"SELECT * FROM {stored_as}"
         found = {_plain(name): name for name in self.database.schema(everything).names}
         spelled = {name: found[_plain(name)] for name in SCHEMAS[table].names if _plain(name) in found}
         if missing := {split_key, *dict(tests)} - spelled.keys():
             raise MissingColumnsError(f"source table {stored_as} lacks the columns {', '.join(sorted(missing))}")
 
-        conditions = " AND ".join(f"{self.database.quote(spelled[column])} {test}" for column, test in tests)
+        conditions = " AND ".join(f"({test.format(self.database.quote(spelled[name]))})" for name, test in tests)
         rows = self.database.query(f"{everything} WHERE {conditions}" if tests else everything, spelled[split_key])
         return with_declared_types(rows.selectExpr(*[f"`{own}` AS {name}" for name, own in spelled.items()]), table)
 
 
+def _may_match(value: str) -> str:
+    """A condition that holds for ``value`` with any trailing spaces, in any dialect and collation.
+
+    All but plain characters become wildcards, so nothing from the data needs escaping.
+    """
+    if not value:
+        return "{0} = '' OR {0} LIKE ' %'"
+    return "{0} LIKE '" + re.sub(r"[^A-Za-z0-9 /.-]+", "%", value) + "%'"
+
+
 def _plain(name: str) -> str:
     return name.replace("_", "").lower()

@@ -18,6 +18,7 @@ from cargomirror.plans.groups import AIR_EXPORT, CUSTOMER_RECEIPT, CUSTOMS, JOBS
 from cargomirror.sinks import ConcurrentWriteError, DatabaseReplica, DatabaseTable
 from cargomirror.sources import DatabaseSource
 from cargomirror.sources.extracts import approvals_since
+from cargomirror.sources.jdbc import LARGEST_LISTED_BATCH
 from tests.helpers import bag, documents, plan_of, values
 from tests.samples import PLACEHOLDER
 
@@ -102,6 +103,25 @@ def test_source_with_a_table_per_kind_and_its_own_spelling(awkward, database, re
     assert staging_tables(database) == 0
 
 
+def test_keys_of_a_small_batch_narrow_the_query_and_lose_no_match(spark, database):
+    # Deliberately hostile keys, made up for the test.
+    wanted = ["J1", "", "x' OR '1'='1", "a[b]_%\\", "{0}", "ท่าเรือ", " lead"]
+    stored = [key + spaces for key in wanted for spaces in ("", "  ")]
+    store(database, "job_totals", small_frame(spark, zip([*stored, None]), "job_no STRING"))
+    source = DatabaseSource(database).posted(before=PLACEHOLDER)
+
+    def fetched(keys, batch_rows=1):
+        batch = small_frame(spark, zip(keys), "job_no STRING")
+        return values(source.narrowed("job_totals", "job_no", batch, batch_rows).read("job_totals"), "job_no")
+
+    for key in wanted:
+        assert {key, f"{key}  "} <= set(fetched([f"{key} "]))
+    assert fetched(["J1", wanted[2]]) == ["J1", "J1  ", wanted[2], f"{wanted[2]}  "]
+    assert fetched([None]) == []
+    assert fetched([f"J{n}" for n in range(LARGEST_LISTED_BATCH)], LARGEST_LISTED_BATCH) == ["J1", "J1  "]
+    assert len(fetched(["J1"], LARGEST_LISTED_BATCH + 1)) == len(stored) + 1
+
+
 def test_a_planned_batch_does_not_follow_the_live_database(source_of, database):
     files = source_of(
         air_waybills=documents("air_export", "trx_no job_no awb_no", (5, "J5", "A")),
