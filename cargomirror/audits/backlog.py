@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from cargomirror.frames import union_all
 from cargomirror.functions.dates import moment
+from cargomirror.operators.joins import prefilter
 from cargomirror.operators.ordering import first_rows_per_key
 from cargomirror.plans.groups import CURSOR_GROUPS, JOBS
 from cargomirror.plans.jobs import JOB_OFFSET, job_page
 from cargomirror.plans.periods import YEAR_START
 from cargomirror.plans.spec import Group
 from cargomirror.plans.stacked import LOAD_GROUP, headers_of_groups
+from cargomirror.scratch import cut_lineage
 from cargomirror.sources import Source, open_source
 from cargomirror.sources.schemas import CURSOR, POSTED_AT
 
@@ -50,22 +52,19 @@ def next_batch_slots(
     sizes = {group.name: group.standard_batch for group in CURSOR_GROUPS} | dict(batch_sizes or {})
     rows = headers_of_groups(source, CURSOR_GROUPS, CURSOR, POSTED_AT, lookup_key=_lookup_key)
     backlog = _with_watermark(rows, as_of).where(f"watermark IS NULL OR {CURSOR} > watermark")
+    keys = [LOAD_GROUP, "lookup_key"]
     # Each header fills at least one slot, so no later one can be in the batch.
-    candidates = first_rows_per_key(backlog, LOAD_GROUP, [CURSOR], max(sizes.values()), "place")
-    match_counts = (
-        union_all(
-            source.read(group.lookup.table).select(
-                F.lit(group.name).alias(LOAD_GROUP), _lookup_key(group).alias("lookup_key")
-            )
-            for group in CURSOR_GROUPS
-            if group.lookup
-        )
-        .groupBy(LOAD_GROUP, "lookup_key")
-        .count()
+    largest = max(sizes.values())
+    candidates = cut_lineage(first_rows_per_key(backlog, LOAD_GROUP, [CURSOR], largest, "place"))
+    lookup_keys = union_all(
+        source.read(group.lookup.table).select(F.lit(group.name), _lookup_key(group)).toDF(*keys)
+        for group in CURSOR_GROUPS
+        if group.lookup
     )
+    match_counts = prefilter(lookup_keys, candidates, largest * len(sizes), keys).groupBy(*keys).count()
     size = F.create_map(*[F.lit(value) for entry in sizes.items() for value in entry])[F.col(LOAD_GROUP)]
     return (
-        candidates.join(match_counts, [LOAD_GROUP, "lookup_key"], "left")
+        candidates.join(match_counts, keys, "left")
         .withColumns({"slots": F.expr("coalesce(count, 1)"), "size": size})
         .withColumn("last_slot", F.sum("slots").over(Window.partitionBy(LOAD_GROUP).orderBy(CURSOR)))
         .where("last_slot - slots < size")

@@ -46,12 +46,12 @@ def with_nightly_mark(rows: DataFrame) -> DataFrame:
     """Add ``run_date``, the day a header was posted, and its group's ``watermark`` before that day."""
     dated = rows.withColumn("run_date", F.to_date(POSTED_AT))
     earlier_days = Window.partitionBy(LOAD_GROUP).orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
+    # The window and the broadcast see one row per group and calendar day, however many headers there are.
     marks = (
         dated.groupBy(LOAD_GROUP, "run_date")
         .agg(F.max(CURSOR).alias("highest"))
         .select(LOAD_GROUP, "run_date", F.max("highest").over(earlier_days).alias("watermark"))
     )
-    # One row per group and calendar day, however many headers there are.
     return dated.join(F.broadcast(marks), [LOAD_GROUP, "run_date"])
 
 
