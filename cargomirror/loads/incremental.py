@@ -42,7 +42,7 @@ def replicate(
     the others; its error is raised when they have finished, and a rerun picks up what is missing.
     """
     source, replica, sizes = open_source(spark, source), open_replica(spark, replica), batch_sizes or {}
-    if unknown := sizes.keys() - {group.name for group in ALL_GROUPS}:
+    if unknown := sizes.keys() - {group.name for group in (*ALL_GROUPS, *groups)}:
         raise ValueError(f"batch sizes for unknown groups: {', '.join(sorted(unknown))}")
 
     def load(group: Group) -> RowsWritten:

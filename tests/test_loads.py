@@ -28,6 +28,7 @@ from cargomirror.plans.groups import (
     SEA_IMPORT,
     VENDOR_INVOICE,
 )
+from cargomirror.plans.spec import Group, Layout
 from cargomirror.sinks import open_replica
 from tests.helpers import bag, documents, files_in, values
 from tests.samples import OVERSIZED, PLACEHOLDER
@@ -153,6 +154,15 @@ def test_bad_batch_sizes_are_refused(awkward, replica, sizes, message):
         replicate(awkward.spark, awkward, replica, sizes, groups=[CUSTOMS])
 
 
+def test_a_newly_declared_group_loads_like_the_others(spark, source_of, replica):
+    layout = Layout("refunds", ("trx_no", "cheque_no", "local_amt"))
+    refunds = Group("refund", "finance_docs", layout, version_keys=("cheque_no",))
+    source = source_of(finance_docs=documents("refund", "trx_no cheque_no", (1, " "), (2, None), (3, "C")))
+    report = replicate(spark, source, replica, {"refund": 2}, groups=[refunds])
+    assert bag(report) == bag([("refunds", 1, "loaded")])
+    assert bag(replica.read(refunds.header)) == bag([(2, None, 0)])
+
+
 def test_a_kept_replica_gets_lines_in_cursor_order_with_its_headers(awkward, replica):
     credit_invoice(awkward.spark, awkward, replica=replica)
     files = list(Path(replica.root.uri).glob("*/*/credit_invoice_detail/*.parquet"))
