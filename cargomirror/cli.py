@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import os
 import tomllib
@@ -47,6 +48,7 @@ _SHARED_OPTIONS = {
     "every": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "since": {"type": datetime.fromisoformat, "help": "see only rows posted from this time on"},
     "before": {"type": datetime.fromisoformat, "help": "see only rows posted before this time"},
+    "as-of": {"type": datetime.fromisoformat, "help": "the date that a backlog audit or forecast stands at"},
     "out": {"help": f"new Parquet folder for the result; without it the first {_ROWS_SHOWN} rows are shown"},
     "job-offset": {"type": int, "default": JOB_OFFSET, "help": "lowest job rows never to load (default %(default)s)"},
 }
@@ -135,7 +137,11 @@ def _drift(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """run an audit, report, forecast or preview"""
-    _deliver(READ_ONLY_JOBS[arguments.name](spark, _source(spark, arguments.source)), arguments.out)
+    job = READ_ONLY_JOBS[arguments.name]
+    dated = {"as_of": arguments.as_of} if arguments.as_of else {}
+    if dated and "as_of" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{arguments.name} takes no --as-of")
+    _deliver(job(spark, _source(spark, arguments.source).posted(before=arguments.before), **dated), arguments.out)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -172,7 +178,9 @@ def _parser() -> argparse.ArgumentParser:
     command("status", _status, "replica out", ALL_GROUPS)
     command("drift", _drift, "source replica out", CURSOR_GROUPS)
     listing = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in READ_ONLY_JOBS.items())
-    reporting = command("report", _report, "source out", epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
+    reporting = command(
+        "report", _report, "source before as-of out", epilog=listing, formatter_class=argparse.RawTextHelpFormatter
+    )
     reporting.add_argument("name", choices=READ_ONLY_JOBS, metavar="name", help="one of those listed below")
     return parser
 

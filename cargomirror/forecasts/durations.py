@@ -1,6 +1,6 @@
 """How long ships take to arrive and customers take to pay.
 
-Both jobs learn only from what was known before a cut-off date and predict the documents after it.
+Both jobs learn only from what was known before the date ``as_of`` and predict the documents after it.
 ``actual_days`` is returned beside the prediction, so every run is its own held-out evaluation.
 """
 
@@ -22,8 +22,8 @@ from cargomirror.sources import Source, open_source
 from cargomirror.sources.schemas import CURSOR, POSTED_AT
 
 
-def predict_sea_transit(spark: SparkSession, source: Source | str, cut_off: date = MID_YEAR) -> DataFrame:
-    """Transit days of the sea imports that sail from ``cut_off`` on, from origin, carrier and lane."""
+def predict_sea_transit(spark: SparkSession, source: Source | str, as_of: date = MID_YEAR) -> DataFrame:
+    """Transit days of the sea imports that sail from ``as_of`` on, from origin, carrier and lane."""
     bills = cut_lineage(
         import_bills_with_transit(open_source(spark, source)).selectExpr(
             CURSOR,
@@ -35,7 +35,7 @@ def predict_sea_transit(spark: SparkSession, source: Source | str, cut_off: date
             "nullif(trim(port_of_loading_name), '') || ' > ' || nullif(trim(port_of_discharge_name), '') AS lane",
         )
     )
-    sailed = F.col("etd_date") < moment(cut_off)
+    sailed = F.col("etd_date") < moment(as_of)
     model = MedianEffects.fit(
         bills.where(sailed & F.isnotnull("actual_days")),
         target="actual_days",
@@ -44,8 +44,8 @@ def predict_sea_transit(spark: SparkSession, source: Source | str, cut_off: date
     return model.predict(bills.where(~sailed), "predicted_days").drop("etd_date")
 
 
-def predict_days_to_pay(spark: SparkSession, source: Source | str, cut_off: date = MID_YEAR) -> DataFrame:
-    """Days from issue to first payment of the invoices issued from ``cut_off`` on, from the customer's habits."""
+def predict_days_to_pay(spark: SparkSession, source: Source | str, as_of: date = MID_YEAR) -> DataFrame:
+    """Days from issue to first payment of the invoices issued from ``as_of`` on, from the customer's habits."""
     source = open_source(spark, source)
     payments = (
         source.read("finance_lines", CUSTOMER_RECEIPT.kind)
@@ -68,9 +68,9 @@ def predict_days_to_pay(spark: SparkSession, source: Source | str, cut_off: date
         .drop("ref_no")
     )
     model = MedianEffects.fit(
-        invoices.where((F.col("paid_at") < moment(cut_off)) & F.isnotnull("actual_days")),
+        invoices.where((F.col("paid_at") < moment(as_of)) & F.isnotnull("actual_days")),
         target="actual_days",
         factors=[("billing_party_code", "customer_name")],
     )
-    newer = invoices.where(F.col("issued_at") >= moment(cut_off))
+    newer = invoices.where(F.col("issued_at") >= moment(as_of))
     return model.predict(newer, "predicted_days").drop("issued_at", "paid_at")

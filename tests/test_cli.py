@@ -70,6 +70,13 @@ def test_report_from_a_described_database(spark, awkward, tmp_path, monkeypatch)
     assert values(spark.read.parquet(f"{tmp_path}/out"), "trx_no") == values(expected, "trx_no")
 
 
+def test_report_takes_a_date_only_where_it_has_one(spark, folder, tmp_path):
+    main(f"report ledger_backlog --source {folder} --as-of 2023-01-01 --out {tmp_path}/backlog".split())
+    assert values(spark.read.parquet(f"{tmp_path}/backlog"), "trx_no") == [1, 2, 3]
+    with pytest.raises(SystemExit, match="takes no --as-of"):
+        main(f"report vat_by_month --source {folder} --as-of 2023-01-01".split())
+
+
 def test_help_says_what_each_report_does(capsys):
     with pytest.raises(SystemExit):
         main(["report", "--help"])
