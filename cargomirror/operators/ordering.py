@@ -38,6 +38,23 @@ def number_rows(rows: DataFrame, order: Sequence[Key], name: str, first: int = 1
     return sliced.withColumn(name, F.expr(f"{start_of_slice} + _row")).drop("_slice", "_row")
 
 
+def number_rows_per_key(rows: DataFrame, key: str, order: Sequence[Key], name: str, first: int = 1) -> DataFrame:
+    """Like ``number_rows``, starting anew for each value of ``key``, which must have few values."""
+    sliced = _sorted_slices(rows, [key, *order])
+    earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        sliced.groupBy(key, "_slice")
+        .agg(F.count("*").alias("_size"), F.min("_row").alias("_top"))
+        .select(key, "_slice", (F.zeroifnull(F.sum("_size").over(earlier_slices)) - F.col("_top")).alias("_shift"))
+    )
+    # The rows are sorted by key, so there are fewer shifts than keys and slices together.
+    return (
+        join_exact(sliced, F.broadcast(shifts), [key, "_slice"])
+        .withColumn(name, F.col("_row") + F.col("_shift") + first)
+        .drop("_slice", "_row", "_shift")
+    )
+
+
 def first_rows(rows: DataFrame, order: Sequence[Key], count: int) -> DataFrame:
     """The ``count`` lowest rows in ``order``."""
     if count <= LARGEST_MERGED_TOP:
