@@ -47,6 +47,11 @@ def write_table(frame: DataFrame, target: Location) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(target.pattern)
 
 
+def settle(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like ``cut_lineage``, as a compressed table of which later steps read only the columns they need."""
+    return write_table(frame, Location(frame.sparkSession, new_location(frame.sparkSession, purpose)))
+
+
 def write_and_measure(frame: DataFrame, target: Location, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like ``write_table``, and also return aggregates that are taken during the write."""
     observation = Observation()
