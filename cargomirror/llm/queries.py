@@ -12,19 +12,48 @@ from pyspark.sql import functions as F
 
 from cargomirror.llm.corpus import read_documents, read_table, whole_text
 from cargomirror.llm.decontamination import find_contamination
+from cargomirror.llm.expressions import spanned_length
+from cargomirror.llm.packing import pack_pieces
+from cargomirror.llm.phrase_dedup import remove_repeated_phrases
+from cargomirror.llm.pii import find_personal_data, fit_pii_model
+from cargomirror.llm.pii_examples import generated_examples
+from cargomirror.llm.pii_patterns import PATTERN_KINDS
+from cargomirror.llm.quality_classifier import KEEP_THRESHOLD, fit_quality_model, held_out, score_quality
 from cargomirror.llm.quality_rules import fit_references, judge_quality
 from cargomirror.llm.secret_scan import GENERIC_RULES, find_secrets
 from cargomirror.llm.sharding import assign_shards, rendezvous_shard
+from cargomirror.llm.simhash import near_duplicate_groups
+from cargomirror.llm.suffix_dedup import remove_repeated_bytes
+from cargomirror.llm.tokenizing import cut_documents, default_tokenizer
 
 SHARD_WEIGHTS = (1.0,) * 8
 
 
+def packing_plan(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """The training sequence and offset of every piece of every document."""
+    pieces = cut_documents(read_documents(spark, folder), tokenizer_path or default_tokenizer())
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to passages of earlier ones, and a digest of the rest."""
+    return remove_repeated_phrases(read_documents(spark, folder)).select(
+        "doc_id", "n_words", spanned_length("removed").alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of each document, and whether it resembles a language of the corpus."""
     docs = read_documents(spark, folder)
     return judge_quality(docs.select("doc_id", "text"), fit_references(docs)).drop("text")
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document, in hex, and the smallest id of its near-duplicate group."""
+    groups = near_duplicate_groups(read_documents(spark, folder))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of each document, and the shard it would have if one more were added."""
     content = whole_text().cast("binary")
@@ -38,6 +67,13 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(entries, SHARD_WEIGHTS).withColumn("grown_shard", grown)
 
 
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of the fixed-format personal data in each document, and the places of all that is found."""
+    found = find_personal_data(read_documents(spark, folder), fit_pii_model(generated_examples(spark)))
+    by_pattern = F.filter("personal_data", lambda span: span["by_pattern"])
+    return found.select("doc_id", *_span_report(by_pattern, PATTERN_KINDS, "personal_data"))
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of the secrets in each document."""
     kinds = [rule.kind for rule in GENERIC_RULES]
@@ -45,6 +81,18 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     return find_secrets(read_documents(spark, folder)).select("doc_id", *_span_report(generic, kinds, "secrets"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's score by a model that has seen no ``labels`` of the held-out documents."""
+    docs = read_documents(spark, folder)
+    model = fit_quality_model(docs, read_table(spark, folder, "labels").where(~held_out()))
+    return score_quality(docs, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= KEEP_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document stand in ``benchmark`` items, and in which."""
     return find_contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark")).select(
@@ -57,6 +105,17 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses to long strings that stand earlier, and a digest of the rest."""
+    return remove_repeated_bytes(read_documents(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        spanned_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _span_report(base: Column, kinds: Sequence[str], spans: str) -> list[Column]:
     """A count per kind and a digest of the ``base`` spans, and a listing of all ``spans``."""
 
