@@ -42,16 +42,31 @@ class LanguageReference:
     word_shares: tuple[float, ...]
 
 
+@dataclass(frozen=True)
+class DistanceLimit:
+    """How far, from 0 to 1, a histogram of n items may be from a reference.
+
+    Chance alone adds a squared distance that falls with 1 / n, for which ``noise`` / n is allowed.
+    A histogram of fewer than ``min_items`` is not judged at all.
+    """
+
+    distance: float
+    noise: float
+    min_items: int
+
+    def excess(self, distance: Column, items: Column) -> Column:
+        """``distance`` in units of what is allowed, or null if there are too few items."""
+        return F.when(items >= max(self.min_items, 1), distance / F.sqrt(self.distance**2 + self.noise / items))
+
+
 @dataclass(frozen=True)
 class QualityLimits:
-    """Distances run from 0 to 1. A histogram of too few characters or words is noise and is not judged."""
+    """What a document must meet to be kept."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_class_distance: float = 0.22
-    min_chars_to_compare: int = 100
-    max_word_distance: float = 0.32
-    min_words_to_compare: int = 60
+    classes: DistanceLimit = DistanceLimit(distance=0.15, noise=10.0, min_items=100)
+    words: DistanceLimit = DistanceLimit(distance=0.2, noise=6.0, min_items=50)
 
 
 def fit_references(docs: DataFrame, common_words: int = 16, own_references: int = 64) -> list[LanguageReference]:
@@ -98,8 +113,8 @@ def judge_quality(
       ``lang`` column is not read, so a missing or wrong label does no harm.
 
     Every row is judged by its own whole text, whether its id is null or repeated. A null or empty text
-    has no words and no distances, and fails. Without references only the base rules apply. Of equally near
-    references the first by name is reported. No documents give no rows.
+    has no words and no distances, and fails. Without references only the base rules apply. Of references at
+    equal distances the first by name is reported. No documents give no rows.
     """
     work = _with_classes(isolate(docs, text=whole_text()))
     work = computed_once(
@@ -200,9 +215,10 @@ def _with_nearest_reference(
         )
 
     def ranked(fit: Column) -> Column:
-        by_class = F.when(F.col("n_chars") >= limits.min_chars_to_compare, fit["class_distance"])
-        by_word = F.when(F.col("n_words") >= limits.min_words_to_compare, fit["word_distance"])
-        excess = F.greatest(by_class / limits.max_class_distance, by_word / limits.max_word_distance)
+        excess = F.greatest(
+            limits.classes.excess(fit["class_distance"], F.col("n_chars")),
+            limits.words.excess(fit["word_distance"], F.col("n_words")),
+        )
         return F.struct(excess.alias("excess"), fit.alias("fit"))
 
     known = [
