@@ -6,9 +6,9 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
 
 _CONNECTOR_OPTIONS = {
     # Rows per network message; most databases default to far fewer.
@@ -46,24 +46,40 @@ class Database:
         """
         schema = self.schema(sql)
         times = [c.name for c in schema if isinstance(c.dataType, TimestampType | TimestampNTZType)]
-        ranges = self._ranges(sql, schema[split_on]) if split_on else None
+        ranges = self._ranges(sql, split_on) if split_on else None
         rows = self._scan(sql, ranges, customSchema=", ".join(f"`{name}` STRING" for name in times))
         return rows.withColumns({name: F.expr(f"CAST(`{name}` AS TIMESTAMP_NTZ)") for name in times})
 
     def create_table(self, name: str, rows: DataFrame, column_types: str | None = None) -> None:
         """Write ``rows`` to a new table. Each task commits on its own, so this is not atomic."""
-        zone = self.spark._jvm.java.time.ZoneId.systemDefault().getId()
-        # The connector sends an instant as the JVM's local time, so this keeps the clock reading.
-        local_times = {
-            column.name: F.expr(f"CAST(concat(CAST(`{column.name}` AS STRING), ' {zone}') AS TIMESTAMP_LTZ)")
-            for column in rows.schema
-            if isinstance(column.dataType, TimestampNTZType)
-        }
-        writer = rows.withColumns(local_times).write.option("numPartitions", self.connections)
+        writer = self._writer(rows)
         if column_types:
             writer = writer.option("createTableColumnTypes", column_types)
         writer.jdbc(self.url, name, properties={**_CONNECTOR_OPTIONS, **self.options})
 
+    def create_table_like(self, name: str, model: str) -> None:
+        """Create an empty table with the column names and the database's own types of the table ``model``."""
+        statement = self.empty_copy_sql(name, model)
+        with self.statements() as statements:
+            statements.execute(statement)
+
+    def empty_copy_sql(self, name: str, model: str) -> str:
+        """The statement behind ``create_table_like``, in this database's dialect."""
+        if self._product in ("sqlserver", "jtds"):
+            return f"SELECT * INTO {name} FROM {model} WHERE 1 = 0"
+        if self._product in ("db2", "teradata"):
+            return f"CREATE TABLE {name} AS (SELECT * FROM {model}) WITH NO DATA"
+        if self._product == "derby":
+            # Spark can send Derby a null text only as a CLOB, which holds any text unchanged.
+            typed = {self.quote(column.name): column.dataType for column in self.schema(f"SELECT * FROM {model}")}
+            columns = [f"CAST({c} AS CLOB) AS {c}" if isinstance(kind, StringType) else c for c, kind in typed.items()]
+            return f"CREATE TABLE {name} AS SELECT {', '.join(columns)} FROM {model} WITH NO DATA"
+        return f"CREATE TABLE {name} AS SELECT * FROM {model} WHERE 1 = 0"
+
+    def insert(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to a table, by column name. Each task commits on its own, so this is not atomic."""
+        self._writer(rows).jdbc(self.url, name, "append", {**_CONNECTOR_OPTIONS, **self.options})
+
     def quote(self, column: str) -> str:
         """A column name as an identifier in this database's dialect."""
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
@@ -87,36 +103,47 @@ class Database:
                 connection.rollback()
                 raise
 
+    @property
+    def _product(self) -> str:
+        return self.url.split(":")[1].lower()
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        zone = self.spark._jvm.java.time.ZoneId.systemDefault().getId()
+        # The connector sends an instant as the JVM's local time, so this keeps the clock reading.
+        local_times = {
+            column.name: F.expr(f"CAST(concat(CAST(`{column.name}` AS STRING), ' {zone}') AS TIMESTAMP_LTZ)")
+            for column in rows.schema
+            if isinstance(column.dataType, TimestampNTZType)
+        }
+        return rows.withColumns(local_times).write.option("numPartitions", self.connections)
+
     def _scan(self, sql: str, ranges: list[str] | None = None, **options: str) -> DataFrame:
         properties = {**_CONNECTOR_OPTIONS, **self.options, **options}
         return self.spark.read.jdbc(self.url, f"({sql}) q", predicates=ranges, properties=properties)
 
-    def _ranges(self, sql: str, column: StructField) -> list[str] | None:
+    def _ranges(self, sql: str, column: str) -> list[str] | None:
         """Conditions that divide a result among connections, or None if one is enough.
 
         Each condition excludes all before it, so a row meets exactly one under any collation, and
         even if the table changes while the cuts are being looked up.
         """
-        name = self.quote(column.name)
+        name = self.quote(column)
         ranges, beyond = [], []
-        for cut in dict.fromkeys(self._cuts(sql, name, isinstance(column.dataType, IntegralType))):
+        for cut in dict.fromkeys(self._cuts(sql, name)):
             ranges.append(" AND ".join([*beyond, f"{name} < {cut}"]))
             beyond.append(f"{name} >= {cut}")
         return [*ranges, f"({' AND '.join(beyond)}) OR {name} IS NULL"] if ranges else None
 
-    def _cuts(self, sql: str, column: str, is_integer: bool) -> list[str]:
-        """Literals that divide the column's values: evenly spaced for integers, by rank otherwise."""
+    def _cuts(self, sql: str, column: str) -> list[str]:
+        """Literals that divide the column's values by rank, so that outlying keys cannot unbalance the ranges."""
         filled = f"FROM ({sql}) q WHERE {column} IS NOT NULL"
+        has_limit = self._product in ("mysql", "mariadb", "sqlite")
+        one_row = "LIMIT 1 OFFSET {}" if has_limit else "OFFSET {} ROWS FETCH NEXT 1 ROWS ONLY"
         with self.statements() as statements:
-            rows, low, high = statements.row(f"SELECT COUNT(*), MIN({column}), MAX({column}) {filled}")
-            parts = min(self.connections, int(rows) // self.rows_per_connection)
-            if parts < 2:
-                return []
-            if is_integer:
-                return [str(low + (high - low) * part // parts) for part in range(1, parts)]
-            in_order = f"SELECT {column} {filled} ORDER BY 1"
-            offsets = [rows * part // parts for part in range(1, parts)]
-            cuts = [statements.value(f"{in_order} OFFSET {offset} ROWS FETCH NEXT 1 ROWS ONLY") for offset in offsets]
+            rows = int(statements.value(f"SELECT COUNT(*) {filled}"))
+            parts = min(self.connections, rows // self.rows_per_connection)
+            clauses = [one_row.format(rows * part // parts) for part in range(1, parts)]
+            cuts = [statements.value(f"SELECT {column} {filled} ORDER BY 1 {clause}") for clause in clauses]
         return [_literal(cut) for cut in cuts if cut is not None]
 
 
