@@ -1,4 +1,4 @@
-"""Do the amounts agree between source and replica, and between headers and lines?"""
+"""Do the amounts agree between source and replica, between headers and lines, and with the ledger?"""
 
 from __future__ import annotations
 
@@ -8,22 +8,15 @@ from pyspark.sql import functions as F
 from cargomirror.frames import union_all
 from cargomirror.functions.amounts import TOTAL, as_total, in_cents, total
 from cargomirror.functions.dates import month_of
+from cargomirror.functions.keys import trimmed_or_null
 from cargomirror.operators.filters import not_null
-from cargomirror.plans.finance import current_finance_docs, line_amounts
-from cargomirror.plans.groups import INVOICES_AND_RECEIPTS, SALES_LEDGER
+from cargomirror.plans.finance import GROSS_AMOUNT, current_finance_docs, gross_amount, line_amounts
+from cargomirror.plans.groups import CREDIT_INVOICE, CUSTOMER_RECEIPT, INVOICES_AND_RECEIPTS, SALES_LEDGER
 from cargomirror.plans.jobs import live_jobs
 from cargomirror.plans.stacked import choose, of_kinds
 from cargomirror.sources import Source, open_source
 from cargomirror.sources.schemas import CURSOR, KIND, POSTED_AT
 
-# The column that holds the full amount of each kind of finance document.
-_GROSS_AMOUNT = {
-    "vendor_invoice": "invoice_and_vat_local_amt",
-    "credit_invoice": "invoice_and_vat_local_amt",
-    "customer_receipt": "receipt_local_amt",
-    "sales_ledger": "local_amt",
-}
-
 # The VAT that is part of that amount but not of the document's lines.
 _INCLUDED_VAT = {"vendor_invoice": "vat_amt", "credit_invoice": "total_local_vat_amt", "customer_receipt": "0"}
 
@@ -31,7 +24,7 @@ _INCLUDED_VAT = {"vendor_invoice": "vat_amt", "credit_invoice": "total_local_vat
 def finance_control_totals(spark: SparkSession, source: Source | str) -> DataFrame:
     """Source against loaded amounts per kind and month, the gap split into dropped versions and rounding."""
     source = open_source(spark, source)
-    amount = choose(KIND, {kind: F.zeroifnull(column) for kind, column in _GROSS_AMOUNT.items()})
+    amount = choose(KIND, {kind: F.zeroifnull(column) for kind, column in GROSS_AMOUNT.items()})
     columns = [KIND, month_of(POSTED_AT).alias("posted_month"), amount.alias("amount")]
     # Ledger entries are all loaded, so only the other kinds go through deduplication.
     all_rows = of_kinds(source.read("finance_docs"), [*INVOICES_AND_RECEIPTS, SALES_LEDGER]).select(
@@ -66,7 +59,7 @@ def finance_control_totals(spark: SparkSession, source: Source | str) -> DataFra
 def invoice_line_reconciliation(spark: SparkSession, source: Source | str) -> DataFrame:
     """Current invoices and payments whose lines do not add up to the header's amount net of VAT."""
     source = open_source(spark, source)
-    net = choose(KIND, {kind: in_cents(_GROSS_AMOUNT[kind]) - in_cents(vat) for kind, vat in _INCLUDED_VAT.items()})
+    net = choose(KIND, {kind: in_cents(GROSS_AMOUNT[kind]) - in_cents(vat) for kind, vat in _INCLUDED_VAT.items()})
     documents = current_finance_docs(source, INVOICES_AND_RECEIPTS).select(KIND, CURSOR, net.alias("net"))
     lines = line_amounts(source).groupBy(KIND, CURSOR).agg(F.count("*").alias("lines"), F.sum("amount").alias("summed"))
     return (
@@ -105,3 +98,30 @@ def job_cost_reconciliation(spark: SparkSession, source: Source | str) -> DataFr
         .withColumns({"line_count": F.zeroifnull("line_count"), "line_cost": as_total("line_cost")})
         .withColumn("difference", F.expr("recorded_cost - line_cost"))
     )
+
+
+def ledger_document_reconciliation(spark: SparkSession, source: Source | str) -> DataFrame:
+    """The sales ledger against the current customer invoices and payments, per reference.
+
+    The three load separately, so a document can lack its entry, or an entry its document. Payments count
+    negative, as in the ledger. All rows without a reference share one row.
+    """
+    source = open_source(spark, source)
+    signed = F.when(F.col(KIND) == CUSTOMER_RECEIPT.kind, -gross_amount()).otherwise(gross_amount())
+    is_entry = F.col(KIND) == SALES_LEDGER.kind
+    documents = current_finance_docs(source, [CREDIT_INVOICE, CUSTOMER_RECEIPT])
+    status = """CASE WHEN ref_no IS NULL THEN 'no_reference' WHEN entry_count = 0 THEN 'not_posted'
+        WHEN document_count = 0 THEN 'no_document' WHEN difference != 0 THEN 'differs' ELSE 'agrees' END"""
+    return (
+        union_all([documents, source.read("finance_docs", SALES_LEDGER.kind)])
+        .select(trimmed_or_null("ref_no").alias("ref_no"), is_entry.alias("is_entry"), signed.alias("amount"))
+        .groupBy("ref_no")
+        .agg(
+            F.expr("count_if(NOT is_entry) AS document_count"),
+            F.expr("count_if(is_entry) AS entry_count"),
+            total("amount", where="NOT is_entry").alias("document_amt"),
+            total("amount", where="is_entry").alias("ledger_amt"),
+        )
+        .withColumn("difference", as_total("ledger_amt - document_amt"))
+        .withColumn("status", F.expr(status))
+    )

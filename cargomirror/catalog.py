@@ -21,6 +21,7 @@ AUDITS = (
     reconciliation.finance_control_totals,
     reconciliation.invoice_line_reconciliation,
     reconciliation.job_cost_reconciliation,
+    reconciliation.ledger_document_reconciliation,
 )
 
 REPORTS = (

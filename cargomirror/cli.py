@@ -18,11 +18,13 @@ from cargomirror.audits.contents import table_sizes
 from cargomirror.audits.drift import replica_drift
 from cargomirror.catalog import READ_ONLY_JOBS
 from cargomirror.database import Database
-from cargomirror.loads.catch_up import backfill_nightly, catch_up
+from cargomirror.loads.catch_up import backfill_nightly, catch_up, catch_up_jobs
 from cargomirror.loads.copying import copy_group
 from cargomirror.loads.incremental import replicate
 from cargomirror.loads.merge import current_invoice_table, merge_invoices
 from cargomirror.loads.recovery import recover_missed
+from cargomirror.marts.history import finance_document_history
+from cargomirror.marts.sales import sales_star_schema
 from cargomirror.plans.groups import ALL_GROUPS, CURSOR_GROUPS, GROUP_BY_NAME
 from cargomirror.plans.jobs import JOB_OFFSET
 from cargomirror.plans.spec import Group
@@ -35,6 +37,7 @@ from cargomirror.streaming.summaries import LATEST_APPROVALS, MONTHLY_BALANCES,
 log = logging.getLogger(__name__)
 
 _SUMMARIES = {"latest_approvals": LATEST_APPROVALS, "monthly_balances": MONTHLY_BALANCES}
+_MARTS = {"sales": sales_star_schema, "document_history": finance_document_history}
 _ROWS_SHOWN = 40
 
 # Options that several commands take.
@@ -46,6 +49,7 @@ _SHARED_OPTIONS = {
     "inbox": {"required": True, "help": "folder in which files arrive under <table>.parquet/"},
     "progress": {"required": True, "help": "folder in which the stream keeps its position"},
     "every": {"help": "keep running and look for files this often, such as '5 minutes'"},
+    "files-per-batch": {"type": int, "help": "most files to take at once; default: all that have arrived"},
     "since": {"type": datetime.fromisoformat, "help": "see only rows posted from this time on"},
     "before": {"type": datetime.fromisoformat, "help": "see only rows posted before this time"},
     "as-of": {"type": datetime.fromisoformat, "help": "the date that a backlog audit or forecast stands at"},
@@ -78,6 +82,12 @@ def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
         catch_up(source, replica, group, arguments.batch_size)
 
 
+def _catch_up_jobs(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """the same for jobs; the rows of a job beyond the end of its run never load"""
+    source, replica = _source(spark, arguments.source), _replica(spark, arguments.replica)
+    catch_up_jobs(source, replica, arguments.batch_size, arguments.job_offset)
+
+
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """append in one job what a run at the end of every day would"""
     source, replica = _source(spark, arguments.source), _replica(spark, arguments.replica)
@@ -107,10 +117,15 @@ def _merge_invoices(spark: SparkSession, arguments: argparse.Namespace) -> None:
     log.info("nothing changed" if merge_no is None else f"published merge {merge_no}")
 
 
+def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """rebuild a reporting mart"""
+    _MARTS[arguments.mart](spark, _source(spark, arguments.source).posted(before=arguments.before), arguments.table)
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """load one group's header files as they arrive"""
     group = GROUP_BY_NAME[arguments.group]
-    arrivals = ParquetSource(spark, arguments.inbox).stream(group.table)
+    arrivals = ParquetSource(spark, arguments.inbox).stream(group.table, arguments.files_per_batch)
     source, replica = _source(spark, arguments.source), _replica(spark, arguments.replica)
     stream = stream_group(arrivals, source, replica, group, arguments.progress, arguments.every, arguments.job_offset)
     stream.awaitTermination()
@@ -119,7 +134,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _summarize(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """keep a summary table current as files arrive"""
     summary = _SUMMARIES[arguments.summary]
-    arrivals = ParquetSource(spark, arguments.inbox).stream(summary.source_table)
+    arrivals = ParquetSource(spark, arguments.inbox).stream(summary.source_table, arguments.files_per_batch)
     table = summary.table(spark, arguments.table)
     stream_summary(arrivals, summary, table, arguments.progress, arguments.every).awaitTermination()
 
@@ -166,15 +181,20 @@ def _parser() -> argparse.ArgumentParser:
         help="limit the run: a number, <group>=<number> or 'standard'; may be repeated",
     )
     replicating.add_argument("--concurrency", type=int, default=len(ALL_GROUPS), help="groups to load at a time")
-    catching_up = command("catch-up", _catch_up, "source replica", CURSOR_GROUPS)
-    catching_up.add_argument("--batch-size", type=int, help="rows per run; default: each group's standard")
+    for catching_up in (
+        command("catch-up", _catch_up, "source replica", CURSOR_GROUPS),
+        command("catch-up-jobs", _catch_up_jobs, "source replica job-offset"),
+    ):
+        catching_up.add_argument("--batch-size", type=int, help="rows per run; default: each group's standard")
     command("backfill", _backfill, "source replica", CURSOR_GROUPS)
     command("recover", _recover, "source replica", CURSOR_GROUPS)
     command("copy", _copy, "replica to", ALL_GROUPS)
     command("merge-invoices", _merge_invoices, "source table since before")
-    streaming = command("stream", _stream, "inbox source replica progress every job-offset")
+    command("build", _build, "source table before").add_argument("mart", choices=_MARTS)
+    streaming = command("stream", _stream, "inbox source replica progress every files-per-batch job-offset")
     streaming.add_argument("group", choices=GROUP_BY_NAME)
-    command("summarize", _summarize, "inbox table progress every").add_argument("summary", choices=_SUMMARIES)
+    summarizing = command("summarize", _summarize, "inbox table progress every files-per-batch")
+    summarizing.add_argument("summary", choices=_SUMMARIES)
     command("status", _status, "replica out", ALL_GROUPS)
     command("drift", _drift, "source replica out", CURSOR_GROUPS)
     listing = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in READ_ONLY_JOBS.items())

@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargomirror.loads.incremental import RowsWritten, check_batch_size, reported, require_cursor, stage
-from cargomirror.loads.tables import headers_only_if_new
 from cargomirror.operators.joins import join_on
+from cargomirror.plans import replays
+from cargomirror.plans.batches import with_lookup_for
 from cargomirror.plans.documents import headers, with_best_lookup
-from cargomirror.plans.groups import AIR_EXPORT, AIR_IMPORT, CREDIT_INVOICE, SEA_IMPORT
-from cargomirror.plans.replays import survivors_of_limited_runs, survivors_of_nightly_runs, with_last_lookup_read
+from cargomirror.plans.groups import AIR_EXPORT, AIR_IMPORT, CREDIT_INVOICE, JOBS, SEA_IMPORT
+from cargomirror.plans.jobs import JOB_OFFSET, excluded_jobs, new_job_rows
 from cargomirror.plans.spec import Group
 from cargomirror.scratch import cut_lineage
 from cargomirror.sinks import Replica, open_replica
-from cargomirror.sinks.base import Transaction
 from cargomirror.sources import Source, open_source
-from cargomirror.sources.schemas import CURSOR
+from cargomirror.sources.schemas import CURSOR, POSTED_AT
 
 
 @dataclass(frozen=True)
@@ -45,29 +45,55 @@ def catch_up(source: Source, replica: Replica, group: Group, batch_size: int | N
     check_batch_size(batch_size)
     size = batch_size or group.standard_batch
     with replica.transaction(group.header) as transaction:
-        survivors = cut_lineage(survivors_of_limited_runs(source, group, transaction.resume_point, size))
-        rows = _full_rows(source, group, transaction.resume_point, survivors)
+        mark = transaction.resume_point
+        if group.lookup and mark is not None:
+            backlog = source.pinned(headers(source, group, mark))
+            source = with_lookup_for(backlog, backlog.count(), source, group).replacing(group.table, backlog)
+        survivors = cut_lineage(replays.survivors_of_limited_runs(source, group, mark, size))
+        rows = _full_rows(source, group, mark, survivors)
         if group.lookup:
-            rows = with_last_lookup_read(rows, source, group, size)
-        written = _stage_runs(transaction, source, group, rows, survivors, "batch_no")
+            rows = replays.with_last_lookup_read(rows, source, group, size)
+        batch = group.header.cleanse(rows)
+        written = stage(transaction, source, group, batch, lambda lines: _per_run(lines, group, survivors, "batch_no"))
     return Replay(reported(written), survivors, "batch_no")
 
 
+def catch_up_jobs(
+    source: Source, replica: Replica, batch_size: int | None = None, job_offset: int = JOB_OFFSET
+) -> RowsWritten:
+    """Drain the new jobs as repeated runs of ``load_group`` without ``whole_jobs`` would."""
+    check_batch_size(batch_size)
+    with replica.transaction(JOBS.header) as transaction:
+        last_id = transaction.resume_point
+        rows = new_job_rows(source, excluded_jobs(source, replica.read(JOBS.header), job_offset), last_id is not None)
+        batch = None if rows is None else replays.jobs_of_limited_runs(rows, last_id, batch_size or JOBS.standard_batch)
+        written = stage(transaction, source, JOBS, batch)
+    return reported(written)
+
+
 def backfill_nightly(source: Source, replica: Replica, group: Group) -> Replay:
-    """Append what a run at the end of every day would have, including its loss of late headers."""
+    """Append what a run at the end of every day would have, including its loss of late headers and lines."""
     require_cursor(group)
+
+    def posted_in_time(lines: DataFrame) -> DataFrame:
+        return _per_run(lines, group, survivors, "run_date").where(f"CAST({POSTED_AT} AS DATE) <= run_date")
+
     with replica.transaction(group.header) as transaction:
-        survivors = cut_lineage(survivors_of_nightly_runs(source, group, transaction.resume_point))
+        survivors = cut_lineage(replays.survivors_of_nightly_runs(source, group, transaction.resume_point))
         rows = with_best_lookup(_full_rows(source, group, transaction.resume_point, survivors), source, group)
-        written = _stage_runs(transaction, source, group, rows, survivors, "run_date")
+        written = stage(transaction, source, group, group.header.cleanse(rows), posted_in_time)
     return Replay(reported(written), survivors, "run_date")
 
 
 def catch_up_invoices(
-    spark: SparkSession, source: Source | str, replica: Replica | str | None = None, batch_size: int | None = None
+    spark: SparkSession,
+    source: Source | str,
+    replica: Replica | str | None = None,
+    batch_size: int | None = None,
+    with_lines: bool = False,
 ) -> DataFrame:
     """Catch up customer invoices and return the new ones with their ``batch_no``."""
-    group, replica = headers_only_if_new(CREDIT_INVOICE, replica), open_replica(spark, replica)
+    group, replica = CREDIT_INVOICE if with_lines else CREDIT_INVOICE.without_lines(), open_replica(spark, replica)
     return catch_up(open_source(spark, source), replica, group, batch_size).label(replica.read(group.header))
 
 
@@ -81,10 +107,14 @@ def catch_up_import_cargo(
 
 
 def catch_up_export_waybills(
-    spark: SparkSession, source: Source | str, replica: Replica | str | None = None, batch_size: int | None = None
+    spark: SparkSession,
+    source: Source | str,
+    replica: Replica | str | None = None,
+    batch_size: int | None = None,
+    with_lines: bool = False,
 ) -> DataFrame:
     """Catch up export air waybills and return the batch of each, and the places its cost sheets took."""
-    group = headers_only_if_new(AIR_EXPORT, replica)
+    group = AIR_EXPORT if with_lines else AIR_EXPORT.without_lines()
     replay = catch_up(open_source(spark, source), open_replica(spark, replica), group, batch_size)
     return replay.survivors.select("batch_no", CURSOR, "job_no", "awb_no", "slots_used")
 
@@ -102,15 +132,10 @@ def _full_rows(source: Source, group: Group, after: int | None, survivors: DataF
     return headers(source, group, after).join(survivors.drop(*keys), CURSOR)
 
 
-def _stage_runs(
-    transaction: Transaction, source: Source, group: Group, rows: DataFrame, survivors: DataFrame, run: str
-) -> RowsWritten:
-    """Stage the headers of many runs. Lines linked by a number load once per run that has that number."""
-    batch = group.header.cleanse(rows)
-    if group.lines is None or group.lines.parent == CURSOR:
-        return stage(transaction, source, group, batch)
-    written = stage(transaction, source, group.without_lines(), batch)
+def _per_run(lines: DataFrame, group: Group, survivors: DataFrame, run: str) -> DataFrame:
+    """Each line with the ``run`` that loads it. One linked by a number loads once per run that has that number."""
     parent = group.lines.parent
+    if parent == CURSOR:
+        return join_on(lines, survivors.select(run, CURSOR), CURSOR)
     loads = survivors.select(run, F.rtrim(group.header.cleansed(parent)).alias(parent)).distinct()
-    lines = group.detail.cleanse(join_on(source.read(group.lines.table, group.kind), loads, parent))
-    return written | {group.detail.name: transaction.append(group.detail, lines).count}
+    return join_on(lines, loads, parent)

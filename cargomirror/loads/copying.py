@@ -9,6 +9,8 @@ from cargomirror.sinks import ConcurrentWriteError, Replica
 
 def copy_group(origin: Replica, copy: Replica, group: Group) -> RowsWritten:
     """Copy a group's tables unchanged into a replica that has none of its rows; loads can resume there."""
+    if origin.lacks_lines(group.header):
+        group = group.without_lines()
     with copy.transaction(group.header) as transaction:
         if transaction.resume_point is not None:
             raise ValueError(f"the copy already holds rows of {group.header.name}")

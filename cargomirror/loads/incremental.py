@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargomirror.frames import small_frame, union_all
-from cargomirror.operators.joins import children_of
+from cargomirror.operators.joins import children_of, prefilter
+from cargomirror.operators.ordering import sort_evenly
 from cargomirror.plans.batches import next_batch
 from cargomirror.plans.groups import ALL_GROUPS
-from cargomirror.plans.jobs import JOB_OFFSET, next_job_batch, skipped_jobs
+from cargomirror.plans.jobs import JOB_OFFSET, excluded_jobs, next_job_batch
 from cargomirror.plans.spec import Group
 from cargomirror.sinks import Replica, open_replica
 from cargomirror.sinks.base import Staged, Transaction
@@ -24,6 +25,7 @@ from cargomirror.sources.schemas import CURSOR
 log = logging.getLogger(__name__)
 
 RowsWritten = dict[str, int]
+LineSelection = Callable[[DataFrame], DataFrame]
 
 
 def replicate(
@@ -80,49 +82,70 @@ def replicate_repeatedly(
 
 
 def load_group(
-    source: Source, replica: Replica, group: Group, batch_size: int | None = None, job_offset: int = JOB_OFFSET
+    source: Source,
+    replica: Replica,
+    group: Group,
+    batch_size: int | None = None,
+    job_offset: int = JOB_OFFSET,
+    whole_jobs: bool = True,
 ) -> RowsWritten:
     """One run of one group; returns the number of new rows per replica table.
 
     The replica's content is the only state between runs. Stored rows never change, so a document
     that is saved again in the source is appended again by a later run.
+
+    ``batch_size`` counts rows after the lookup join, but job numbers if ``whole_jobs``. Without that, a job
+    that the limit cuts counts as stored, and its other rows never follow.
     """
     check_batch_size(batch_size)
     with replica.transaction(group.header) as transaction:
         if group.has_cursor:
             batch = next_batch(source, group, transaction.resume_point, batch_size)
         else:
-            excluded = skipped_jobs(source, job_offset).unionByName(replica.read(group.header).select("job_no"))
-            batch = next_job_batch(source, excluded, transaction.resume_point, batch_size)
+            excluded = excluded_jobs(source, replica.read(group.header), job_offset)
+            batch = next_job_batch(source, excluded, transaction.resume_point, batch_size, whole_jobs)
         written = stage(transaction, source, group, batch)
     return reported(written)
 
 
-def stage(transaction: Transaction, source: Source, group: Group, batch: DataFrame | None) -> RowsWritten:
-    """Add a header batch and exactly its lines to ``transaction``."""
+def stage(
+    transaction: Transaction,
+    source: Source,
+    group: Group,
+    batch: DataFrame | None,
+    select_lines: LineSelection | None = None,
+) -> RowsWritten:
+    """Add a header batch to ``transaction``, with exactly its lines or else those of ``select_lines``."""
     written = {target.name: 0 for target in group.targets}
     if batch is not None:
         staged = transaction.append(group.header, batch)
         written[group.header.name] = staged.count
         if staged.count and group.lines:
-            written[group.detail.name] = transaction.append(group.detail, lines_of(source, group, staged)).count
+            lines = lines_of(source, group, staged, transaction.resume_point is not None, select_lines)
+            written[group.detail.name] = transaction.append(group.detail, lines).count
     return written
 
 
-def lines_of(source: Source, group: Group, staged: Staged) -> DataFrame:
+def lines_of(
+    source: Source, group: Group, staged: Staged, resumed: bool = False, select: LineSelection | None = None
+) -> DataFrame:
     """The cleansed lines of staged headers.
 
     Joining against the headers as written, not as planned, keeps the two tables consistent even if
-    the source changes during the run. Lines that are linked by cursor are read for the batch's
-    range only, and every file holds them in ascending cursor order, which a merge join gives for free.
+    the source changes during the run. Lines that are linked by cursor are read for the batch's range
+    only, and come in ascending cursor order, so that readers can skip whole files. Other lines are
+    filtered before any shuffle in a ``resumed`` run, which wants few of them.
     """
     table, parent = group.lines.table, group.lines.parent
     if parent == CURSOR:
-        in_range = source.read(table, group.kind, after=staged.lowest - 1, upto=staged.highest)
-        lines = group.detail.cleanse(children_of(in_range, staged.rows, parent, unique_parents=True))
-        return lines.sortWithinPartitions(CURSOR)
-    lines = source.narrowed(table, parent, staged.rows, staged.count).read(table, group.kind)
-    return group.detail.cleanse(children_of(lines, staged.rows, parent, unique_parents=parent in group.version_keys))
+        lines = source.read(table, group.kind, after=staged.lowest - 1, upto=staged.highest)
+    else:
+        lines = source.narrowed(table, parent, staged.rows, staged.count).read(table, group.kind)
+        if resumed:
+            lines = prefilter(lines, staged.rows, staged.count, [F.rtrim(parent)])
+    unique = parent in (CURSOR, *group.version_keys)
+    lines = group.detail.cleanse(select(lines) if select else children_of(lines, staged.rows, parent, unique))
+    return sort_evenly(lines, [CURSOR]) if parent == CURSOR else lines
 
 
 def check_batch_size(size: int | None) -> None:

@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cargomirror.loads.incremental import load_group
-from cargomirror.loads.tables import headers_only_if_new
 from cargomirror.plans.groups import AIR_EXPORT, CUSTOMER_RECEIPT, JOBS
 from cargomirror.plans.periods import YEAR_START
 from cargomirror.plans.spec import Group
@@ -37,10 +36,14 @@ def rows_by_run(replica: ParquetReplica, table: Table, last_commits: Sequence[in
 
 
 def receipts_in_stages(
-    spark: SparkSession, source: Source | str, replica: str | None = None, closings: Sequence[date] = (YEAR_START,)
+    spark: SparkSession,
+    source: Source | str,
+    replica: str | None = None,
+    closings: Sequence[date] = (YEAR_START,),
+    with_lines: bool = False,
 ) -> DataFrame:
     """Customer payments by the run that appended them; one posted below the mark is never loaded."""
-    group = headers_only_if_new(CUSTOMER_RECEIPT, replica)
+    group = CUSTOMER_RECEIPT if with_lines else CUSTOMER_RECEIPT.without_lines()
     return _table_in_stages(spark, source, replica, group, group.header, closings)
 
 
@@ -52,10 +55,14 @@ def waybill_pieces_in_stages(
 
 
 def job_ids_in_stages(
-    spark: SparkSession, source: Source | str, replica: str | None = None, closings: Sequence[date] = (YEAR_START,)
+    spark: SparkSession,
+    source: Source | str,
+    replica: str | None = None,
+    closings: Sequence[date] = (YEAR_START,),
+    with_lines: bool = False,
 ) -> DataFrame:
     """The id and run of every job master row; each run adds unseen jobs and continues the ids."""
-    group = headers_only_if_new(JOBS, replica)
+    group = JOBS if with_lines else JOBS.without_lines()
     return _table_in_stages(spark, source, replica, group, group.header, closings).select("id", "run_no", "job_no")
 
 

@@ -1,8 +1,8 @@
 """One function per replica table: run its load once and return the rows stored in it.
 
 All of them take the options of ``load_table``: the ``replica`` to resume and append to, a
-``batch_size`` that limits the run, and the ``job_offset``. The number of new rows is logged;
-``load_group`` and ``replicate`` return it.
+``batch_size`` that limits the run, the ``job_offset`` and ``with_lines``. The number of new rows is
+logged; ``load_group`` and ``replicate`` return it.
 """
 
 from __future__ import annotations
@@ -27,21 +27,21 @@ def load_table(
     replica: Replica | str | None = None,
     batch_size: int | None = None,
     job_offset: int = JOB_OFFSET,
+    with_lines: bool = False,
 ) -> DataFrame:
-    """Bring one replica table up to date and return its rows; without ``replica``, in a new one."""
+    """Bring one replica table up to date and return its rows; without ``replica``, in a new one.
+
+    A line table is always loaded with its headers. A header table is loaded alone unless ``with_lines``;
+    the replica records which, and refuses later loads of the other kind.
+    """
     group, target = _TARGETS[table]
-    if target is group.header:
-        group = headers_only_if_new(group, replica)
+    if target is group.header and not with_lines:
+        group = group.without_lines()
     replica = open_replica(spark, replica)
     load_group(open_source(spark, source), replica, group, batch_size, job_offset)
     return replica.read(target)
 
 
-def headers_only_if_new(group: Group, replica: Replica | str | None) -> Group:
-    """Skip the lines for a replica made just to return headers; one that is kept always gets both."""
-    return group.without_lines() if replica is None else group
-
-
 def job_master(spark: SparkSession, source: Source | str, **options) -> DataFrame:
     """Live jobs, once per row of their sales, cost and profit totals, numbered without gaps."""
     return load_table(spark, source, "job_master", **options)

@@ -2,18 +2,34 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargomirror.operators.ordering import number_rows
 
-# How many rows, or blocks of the level below, one block holds.
+# The most rows, or blocks of the level below, that one block holds.
 BLOCK_SIZE = 256
 
-# Slots that `item` uses when it starts at `slot`. A block lists them per amount of room, up to the
-# amount that lets it have all it asks for.
-_ROW_USES = "least(item.asked, {size} - slot % {size})"
-_BLOCK_USES = "coalesce(try_element_at(item.uses_by_room, try_cast({size} - slot % {size} AS INT)), item.asked)"
+# A block of blocks holds about this many figures, but no fewer blocks than the second number.
+_FIGURES_PER_BLOCK, _FEWEST_BLOCKS = 65_536, 8
+
+
+class _Items(NamedTuple):
+    """SQL for the items that may use other than one slot, and for the slots that `item` uses from `slot` on."""
+
+    irregular: str
+    uses: str
+
+
+_ROWS = _Items(
+    "item.asked > 1 OR item.behind > 0",
+    "IF({slot} % {size} < item.behind, 0, least(item.asked, {size} - {slot} % {size}))",
+)
+# A block uses all that it asks for unless it starts near a batch boundary. For those starts it lists its uses,
+# counting backwards from `behind` slots after the boundary.
+_BLOCKS = _Items("true", "coalesce(get(item.uses, try_cast(pmod(item.behind - 1 - {slot}, {size}) AS INT)), item.asked)")
 
 
 def even_batches(rows: DataFrame, cursor: str, size: int) -> DataFrame:
@@ -23,49 +39,60 @@ def even_batches(rows: DataFrame, cursor: str, size: int) -> DataFrame:
 
 
 def weighted_batches(
-    rows: DataFrame, cursor: str, weight: str, size: int, block_size: int = BLOCK_SIZE
+    rows: DataFrame, cursor: str, weight: str, size: int, behind: str = "0", block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Add ``batch_no`` and ``slots_used`` where each row asks for ``weight`` of a batch's ``size`` slots.
 
-    A row that asks for more than is left gets the rest of its batch and no part of the next. Where
-    one batch ends thus depends on all rows before it. It is still computed in parallel, as a prefix
-    scan over a tree of blocks: going up, each block works out how many slots it would use for every
-    amount of room it might be entered with; going down, each block learns its true first slot.
+    A row that asks for more than is left gets the rest of its batch and no part of the next. A row that
+    continues something begun ``behind`` slots earlier gets none if a batch has ended since. Where one
+    batch ends thus depends on all rows before it. It is still computed in parallel, as a prefix scan over
+    a tree of blocks: going up, each block works out how many slots it would use for every amount of room
+    it might be entered with; going down, each block learns its true first slot. Rows that always use
+    exactly one slot cannot move a boundary, and are only counted.
     """
     items = number_rows(rows, [cursor], "_place", first=0).selectExpr(
         "_place AS place",
         f"CAST(least({weight}, {size:d}) AS BIGINT) AS asked",
+        f"CAST({behind} AS BIGINT) AS behind",
         f"struct({', '.join(rows.columns)}) AS payload",
     )
-    placed = _place(items, items.count(), size, block_size, _ROW_USES)
+    upper_size = min(block_size, max(_FEWEST_BLOCKS, _FIGURES_PER_BLOCK // size))
+    placed = _place(items, items.count(), size, _ROWS, block_size, upper_size)
     return placed.selectExpr(
         "item.payload.*",
         f"slot DIV {size:d} + 1 AS batch_no",
-        f"CAST({_ROW_USES.format(size=size)} AS INT) AS slots_used",
+        f"CAST({_ROWS.uses.format(slot='slot', size=size)} AS INT) AS slots_used",
     )
 
 
-def _place(items: DataFrame, count: int, size: int, block_size: int, uses: str) -> DataFrame:
+def _place(items: DataFrame, count: int, size: int, kind: _Items, block_size: int, upper_size: int) -> DataFrame:
     """One row per item: the ``item`` and the ``slot``, counted over all batches, at which it starts."""
-    next_slot = f"slot + {uses.format(size=size)}"
+    # An item starts at its place plus a shift, which only irregular items change.
+    next_shift = f"shift + {kind.uses.format(slot='(item.place + shift)', size=size)} - 1"
     # Places are consecutive, so no list is longer than block_size.
     blocks = items.groupBy(F.expr(f"place DIV {block_size:d}").alias("block")).agg(
         F.expr(f"sort_array(collect_list(struct({', '.join(items.columns)})))").alias("items"),
         F.sum("asked").alias("asked"),
+        F.max("behind").alias("behind"),
+        F.min("place").alias("origin"),
     )
+    # Through a generator, lest the optimizer repeat the filter inside each walk.
+    blocks = blocks.selectExpr("*", f"explode(array(filter(items, item -> {kind.irregular}))) AS irregular")
     if count <= block_size:
-        started = blocks.selectExpr("items", "0L AS first_slot")
+        started = blocks.withColumn("first_slot", F.expr("0L"))
     else:
-        # Up: walk each block once per amount of room, then place the blocks as items of the next level.
-        used = f"aggregate(items, {size}L - room, (slot, item) -> {next_slot}) - ({size}L - room)"
-        summaries = blocks.selectExpr(
-            "block AS place",
-            "asked",
-            f"transform(sequence(1L, least(asked, {size}L)), room -> {used}) AS uses_by_room",
-        )
-        above = _place(summaries, -(-count // block_size), size, block_size, _BLOCK_USES)
+        # Up: walk each block once per start near a boundary, then place the blocks as items of the next level.
+        entry = f"(pmod(behind - back, {size}L) - origin)"
+        used = f"aggregate(irregular, {entry}, (shift, item) -> {next_shift}) - {entry} + size(items)"
+        uses = f"transform(sequence(1L, least(asked + behind, {size}L)), back -> {used}) AS uses"
+        summaries = blocks.selectExpr("block AS place", "asked", "behind", uses)
+        above = _place(summaries, -(-count // block_size), size, _BLOCKS, upper_size, upper_size)
         started = blocks.join(above.selectExpr("item.place AS block", "slot AS first_slot"), "block")
-    # Down: walk each block from its true first slot, noting where every item starts.
-    extend = f"concat(slots, transform(slice(slots, -1, 1), slot -> {next_slot}))"
-    slots = f"slice(aggregate(items, array(first_slot), (slots, item) -> {extend}), 1, size(items))"
-    return started.selectExpr(f"inline(arrays_zip(items, {slots})) AS (item, slot)")
+    # Down: walk each block from its true first slot. A shift holds up to and including the next irregular item.
+    extend = f"concat(shifts, transform(slice(shifts, -1, 1), shift -> {next_shift}))"
+    shifts = f"aggregate(irregular, array(first_slot - origin), (shifts, item) -> {extend})"
+    ends = "concat(irregular.place, array(origin + size(items) - 1)), concat(array(origin - 1), irregular.place)"
+    spans = f"zip_with({ends}, (last, before) -> CAST(last - before AS INT))"
+    per_item = f"flatten(zip_with({shifts}, {spans}, (shift, span) -> array_repeat(shift, span)))"
+    shifted = started.selectExpr(f"inline(arrays_zip(items, {per_item})) AS (item, shift)")
+    return shifted.selectExpr("item", "item.place + shift AS slot")

@@ -6,10 +6,10 @@ local, and only one figure per slice has to travel to the slices after it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cargomirror.operators.joins import join_exact
@@ -30,7 +30,7 @@ def sort_evenly(rows: DataFrame, order: Sequence[Key]) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Sequence[Key], name: str, first: int = 1) -> DataFrame:
     """Add ``name`` as last column, counting from ``first`` in ``order`` without gaps."""
-    sliced = _sorted_slices(rows, order)
+    sliced = sorted_slices(rows, order)
     # One count per shuffle partition, however many rows there are.
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
@@ -40,7 +40,7 @@ def number_rows(rows: DataFrame, order: Sequence[Key], name: str, first: int = 1
 
 def number_rows_per_key(rows: DataFrame, key: str, order: Sequence[Key], name: str, first: int = 1) -> DataFrame:
     """Like ``number_rows``, starting anew for each value of ``key``, which must have few values."""
-    sliced = _sorted_slices(rows, [key, *order])
+    sliced = sorted_slices(rows, [key, *order])
     earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         sliced.groupBy(key, "_slice")
@@ -73,24 +73,37 @@ def first_rows_per_key(rows: DataFrame, key: str, order: Sequence[Key], count: i
 
 def running_total(rows: DataFrame, key: str, order: Sequence[Key], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the key's rows up to and including this one."""
-    sliced = _sorted_slices(rows, [key, *order])
-    earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(key, "_slice")
-        .agg(F.sum(value).alias("_part"))
-        .select(key, "_slice", F.sum("_part").over(earlier_slices).alias("_carried"))
-        .where("_carried IS NOT NULL")
-    )
-    so_far = Window.partitionBy(key, "_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-    # Only the first key of a slice can continue from an earlier one: at most one row per slice.
-    return (
-        join_exact(sliced, F.broadcast(carried), [key, "_slice"], "left")
-        .withColumn(name, F.zeroifnull(F.sum(value).over(so_far)) + F.zeroifnull("_carried"))
-        .drop("_slice", "_row", "_carried")
+    sliced = with_other_slices(
+        sorted_slices(rows, [key, *order]),
+        [key],
+        _carried=lambda slices: F.sum(F.sum(value)).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
     )
+    total = F.zeroifnull(F.sum(value).over(so_far_in_slice([key]))) + F.zeroifnull("_carried")
+    return sliced.withColumn(name, total).drop("_slice", "_row", "_carried")
+
+
+def in_slice(keys: Sequence[str]) -> WindowSpec:
+    """The window over the rows that one key has in one of the ``sorted_slices``."""
+    return Window.partitionBy(*keys, "_slice").orderBy("_row")
+
+
+def so_far_in_slice(keys: Sequence[str]) -> WindowSpec:
+    """``in_slice``, up to and including the current row."""
+    return in_slice(keys).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def with_other_slices(sliced: DataFrame, keys: Sequence[str], **figures: Callable[[WindowSpec], Column]) -> DataFrame:
+    """Add ``figures`` about the key's rows in other slices; the slices must be sorted by ``keys`` first.
+
+    A figure applies a window over the key's slices to an aggregate of each, and must be null for a key with
+    one slice. Only the first and the last key of a slice can have more, which bounds the broadcast.
+    """
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    carried = sliced.groupBy(*keys, "_slice").agg(*[figure(slices).alias(name) for name, figure in figures.items()])
+    return join_exact(sliced, F.broadcast(carried.dropna("all", subset=list(figures))), [*keys, "_slice"], "left")
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[Key]) -> DataFrame:
+def sorted_slices(rows: DataFrame, order: Sequence[Key]) -> DataFrame:
     """Sorted rows with their ``_slice`` and their ``_row`` in it.
 
     Range boundaries come from a sample and differ between executions, so the result is checkpointed

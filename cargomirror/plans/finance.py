@@ -13,10 +13,23 @@ from cargomirror.operators.versions import keep_last
 from cargomirror.plans.documents import current_headers, headers
 from cargomirror.plans.groups import CREDIT_INVOICE, CUSTOMER_RECEIPT, INVOICES_AND_RECEIPTS
 from cargomirror.plans.spec import Group
-from cargomirror.plans.stacked import of_kinds
+from cargomirror.plans.stacked import choose, of_kinds
 from cargomirror.sources import Source
 from cargomirror.sources.schemas import CURSOR, KIND, POSTED_AT
 
+# The column that holds the full amount of each kind of finance document.
+GROSS_AMOUNT = {
+    "vendor_invoice": "invoice_and_vat_local_amt",
+    "credit_invoice": "invoice_and_vat_local_amt",
+    "customer_receipt": "receipt_local_amt",
+    "sales_ledger": "local_amt",
+}
+
+
+def gross_amount() -> Column:
+    """The full amount of a finance document of any kind, in cents."""
+    return choose(KIND, {kind: in_cents(column) for kind, column in GROSS_AMOUNT.items()})
+
 
 def current_finance_docs(source: Source, groups: Sequence[Group]) -> DataFrame:
     """What ``current_headers`` gives for several kinds of invoice or receipt, in one scan."""

@@ -34,27 +34,40 @@ def skipped_jobs(source: Source, offset: int = JOB_OFFSET) -> DataFrame:
     return first_rows(not_null(source.read(JOBS.table).select("job_no"), "job_no"), ["job_no"], offset)
 
 
+def excluded_jobs(source: Source, stored: DataFrame, offset: int = JOB_OFFSET) -> DataFrame:
+    """The job numbers that a run leaves alone: the skipped ones, and those of the ``stored`` job master."""
+    return skipped_jobs(source, offset).unionByName(stored.select("job_no"))
+
+
 def next_job_batch(
-    source: Source, excluded: DataFrame, last_id: int | None, size: int | None = None
+    source: Source, excluded: DataFrame, last_id: int | None, size: int | None = None, whole_jobs: bool = True
 ) -> DataFrame | None:
     """Job master rows of the live jobs whose number is not ``excluded``, with ids after ``last_id``.
 
-    A resumed run that finds no such job gives None. ``size`` counts job numbers, not rows: a job that
-    was stored in part would count as known, and its other rows would never follow.
+    A resumed or limited run that finds none gives None. ``size`` counts job numbers if ``whole_jobs``, else rows.
     """
+    rows = new_job_rows(source, excluded, last_id is not None, size)
+    if rows is None:
+        return None
+    if size is not None and not whole_jobs:
+        rows = first_rows(rows, rows.columns, size)
+    return number_rows(rows, rows.columns, GENERATED_ID, first=(last_id or 0) + 1)
+
+
+def new_job_rows(source: Source, excluded: DataFrame, resumed: bool, most_jobs: int | None = None) -> DataFrame | None:
+    """The same rows without ids, of all such jobs or of the ``most_jobs`` lowest numbers."""
     jobs = unseen(source.pinned(not_deleted(source.read(JOBS.table))), excluded, "job_no")
-    if size is not None:
+    if most_jobs is not None:
         numbers = jobs.groupBy(F.rtrim("job_no")).agg(F.min("job_no").alias("job_no"))
-        jobs = children_of(jobs, first_rows(numbers, ["job_no"], size), "job_no", unique_parents=True)
-    if last_id is not None:
-        # Usually few jobs are new. Settling them first spares the totals their shuffle.
+        jobs = children_of(jobs, first_rows(numbers, ["job_no"], most_jobs), "job_no", unique_parents=True)
+    if resumed or most_jobs is not None:
+        # Few jobs are left. Settling them first spares the totals their shuffle.
         jobs = cut_lineage(jobs)
         new_rows = jobs.count()
         if not new_rows:
             return None
         source = with_lookup_for(jobs, new_rows, source, JOBS)
-    rows = JOBS.header.cleanse(with_every_lookup(jobs, source, JOBS))
-    return number_rows(rows, rows.columns, GENERATED_ID, first=(last_id or 0) + 1)
+    return JOBS.header.cleanse(with_every_lookup(jobs, source, JOBS))
 
 
 def job_page(source: Source, last_id: int, size: int, offset: int = JOB_OFFSET) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from cargomirror.operators.batching import even_batches, weighted_batches
 from cargomirror.operators.filters import not_null
-from cargomirror.operators.ordering import first_rows_per_key
+from cargomirror.operators.joins import join_exact
+from cargomirror.operators.ordering import first_rows_per_key, number_rows
 from cargomirror.plans.documents import headers, lookup_rows, newest_versions, with_joined_row_count
-from cargomirror.plans.spec import Group
+from cargomirror.plans.spec import GENERATED_ID, Group
 from cargomirror.plans.stacked import LOAD_GROUP
 from cargomirror.sources import Source
 from cargomirror.sources.schemas import CURSOR, POSTED_AT
@@ -42,6 +43,22 @@ def with_last_lookup_read(rows: DataFrame, source: Source, group: Group, size: i
     return rows.drop(*lookup.columns).join(ranked, chosen, "left").drop("_key", "_rank")
 
 
+def jobs_of_limited_runs(rows: DataFrame, last_id: int | None, size: int) -> DataFrame:
+    """The new job master ``rows`` that runs of ``size`` rows would append, with ids after ``last_id``.
+
+    A stored job is not read again, so a row loads only in the run that has the first row of its job.
+    """
+    placed = number_rows(rows, rows.columns, "_order").withColumn("_job", F.rtrim("job_no"))
+    repeated = placed.groupBy("_job").agg(F.min("_order").alias("_first"), F.count("*").alias("_rows"))
+    reachable = (
+        join_exact(placed, repeated.where("_rows > 1"), ["_job"], "left")
+        .select(*rows.columns, "_order", F.expr("coalesce(_order - _first, 0) AS _behind"))
+        .where(f"_behind < {size:d}")
+    )
+    loaded = weighted_batches(reachable, "_order", "1", size, behind="_behind").where("slots_used = 1")
+    return number_rows(loaded, ["_order"], GENERATED_ID, first=(last_id or 0) + 1).select(*rows.columns, GENERATED_ID)
+
+
 def with_nightly_mark(rows: DataFrame) -> DataFrame:
     """Add ``run_date``, the day a header was posted, and its group's ``watermark`` before that day."""
     dated = rows.withColumn("run_date", F.to_date(POSTED_AT))

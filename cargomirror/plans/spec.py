@@ -73,7 +73,7 @@ class Layout:
         rules = {name: rule for name, rule in by_type.items() if rule and name not in self.verbatim}
         rules.update(self.rules)
         fields = [StructField(name, MONEY if rules.get(name) is to_money else types[name]) for name in self.columns]
-        return Target(self.name, StructType(fields), group, cursor, rules)
+        return Target(self.name, StructType(fields), group, cursor, rules=rules)
 
 
 @dataclass(frozen=True)
@@ -111,6 +111,7 @@ class Group:
     lookup: Lookup | None = None
     lines: Lines | None = None
     standard_batch: int = 10
+    headers_only: bool = False
 
     @property
     def kind(self) -> str | None:
@@ -133,7 +134,8 @@ class Group:
     def header(self) -> Target:
         """The replica table of the headers."""
         types = {GENERATED_ID: LongType()} | _types(self.table) | (_types(self.lookup.table) if self.lookup else {})
-        return self.layout.resolve(self.name, types, CURSOR if self.has_cursor else GENERATED_ID)
+        target = self.layout.resolve(self.name, types, CURSOR if self.has_cursor else GENERATED_ID)
+        return replace(target, headers_only=self.headers_only)
 
     @cached_property
     def detail(self) -> Target | None:
@@ -146,8 +148,8 @@ class Group:
         return (self.header, self.detail) if self.detail else (self.header,)
 
     def without_lines(self) -> Group:
-        """The same headers on their own. Loading them moves the mark past their lines for good."""
-        return replace(self, lines=None)
+        """The same headers on their own. A replica records this choice, and refuses loads that differ in it."""
+        return replace(self, lines=None, headers_only=True) if self.lines else self
 
 
 def _types(table: str) -> dict[str, DataType]:

@@ -17,6 +17,7 @@ from cargomirror.operators.versions import keep_last
 from cargomirror.plans.documents import current_headers, headers, with_best_lookup
 from cargomirror.plans.groups import AIR_EXPORT, CUSTOMS, SEA_EXPORT, SEA_IMPORT, SHIPMENT_GROUPS
 from cargomirror.plans.shipments import import_bills_with_transit
+from cargomirror.scratch import cut_lineage
 from cargomirror.sources import Source, open_source
 from cargomirror.sources.schemas import CURSOR, KIND
 
@@ -140,7 +141,8 @@ def consolidation_groups(spark: SparkSession, source: Source | str) -> DataFrame
         .withColumns({name: real_number_or_null(name) for name in ("job_no", *columns)})
         .unpivot("job_no", list(columns), "number_column", "number")
         for table, columns in _NUMBER_COLUMNS.items()
-    ).where("job_no IS NOT NULL")
+    )
+    mentions = cut_lineage(mentions.where("job_no IS NOT NULL"))
     numbered = mentions.where("number IS NOT NULL")
     shared_numbers = (
         numbered.groupBy("number_column", "number")

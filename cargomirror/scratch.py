@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 
@@ -16,7 +15,8 @@ _SETUP = threading.Lock()
 def shared_folder(spark: SparkSession) -> Location:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it then gets Hadoop's scratch folder
+    on its default file system.
     """
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _SETUP:
@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> Location:
         elif not in_use:
             if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="cargomirror-"))
+            context.setCheckpointDir(f"{spark._jsc.hadoopConfiguration().get('hadoop.tmp.dir')}/cargomirror")
         return Location(spark, context.getCheckpointDir())
 
 

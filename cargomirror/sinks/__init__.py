@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from cargomirror.database import Database
-from cargomirror.sinks.base import ConcurrentWriteError, Replica, Table
+from cargomirror.sinks.base import ConcurrentWriteError, LinesMismatchError, Replica, Table
 from cargomirror.sinks.jdbc import DatabaseReplica, DatabaseTable
 from cargomirror.sinks.keyed import KeyedTable
 from cargomirror.sinks.parquet import ParquetReplica, ParquetTable
@@ -15,6 +15,7 @@ __all__ = [
     "DatabaseReplica",
     "DatabaseTable",
     "KeyedTable",
+    "LinesMismatchError",
     "ParquetReplica",
     "ParquetTable",
     "Replica",

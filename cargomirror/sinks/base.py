@@ -22,14 +22,22 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer published first. Nothing of this batch was stored, and a rerun is safe."""
 
 
+class LinesMismatchError(ValueError):
+    """A load would leave some headers of a replica with their lines and others without."""
+
+
 @dataclass(frozen=True)
 class Table:
-    """A replica table. Tables of one ``group`` are published together; loads resume from ``cursor``."""
+    """A replica table. Tables of one ``group`` are published together; loads resume from ``cursor``.
+
+    ``headers_only`` marks a header table that is loaded without the lines that its documents have.
+    """
 
     name: str
     schema: StructType
     group: str
     cursor: str | None = None
+    headers_only: bool = False
 
 
 @dataclass(frozen=True)
@@ -64,6 +72,10 @@ class Replica(ABC):
     def highest(self, table: Table) -> int | None:
         """The high-water mark: the highest published cursor, or None for an empty table."""
 
+    def lacks_lines(self, header: Table) -> bool:
+        """Whether the stored rows of ``header`` were loaded ``headers_only``."""
+        return False
+
     @abstractmethod
     def transaction(self, header: Table) -> AbstractContextManager[Transaction]:
         """Publish all that the ``with`` block appends to the group of ``header``, or nothing if it raises."""

@@ -3,8 +3,8 @@
 A batch is written to a hidden folder and then renamed to ``commit_no=<n>``. Its tables are plain
 Parquet folders in there, so any tool can read ``commit_no=*/<table>``.
 
-Object stores rename by copying file after file. There a flag hides the commit until the copy is
-complete, and for good if it never is.
+Object stores rename by copying file after file. There a batch is written straight to its folder,
+which counts only once it holds the empty file ``_published``.
 """
 
 from __future__ import annotations
@@ -19,18 +19,18 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from cargomirror.frames import empty_frame
 from cargomirror.scratch import write_and_measure
 from cargomirror.sinks.base import ConcurrentWriteError, Staged, batch_metrics
-from cargomirror.storage import Location, TemporaryFolder
+from cargomirror.storage import ClaimedFolder, Location, OwnFolder, TemporaryFolder
 
 COMMIT_NO = "commit_no"
 
 _TAG = "_tag-"
-_UNFINISHED = "_unfinished-"
+_PUBLISHED = "_published"
 
 
 class Commit:
     """The tables of one batch, before they are published after the commit ``previous``."""
 
-    def __init__(self, number: int, previous: int, staging: TemporaryFolder):
+    def __init__(self, number: int, previous: int, staging: OwnFolder):
         self.number = number
         self.previous = previous
         self.has_tables = False
@@ -45,9 +45,9 @@ class Commit:
             self._staging.discard(table)
         return Staged(written, **metrics)
 
-    def tag(self, label: str) -> None:
-        """Attach a label that is published together with the tables."""
-        (self._staging / f"{_TAG}{label}").touch()
+    def tag(self, **tags: object) -> None:
+        """Attach short values, as the name of an empty file that is published together with the tables."""
+        (self._staging / (_TAG + "+".join(f"{name}.{value}" for name, value in tags.items()))).touch()
 
 
 class CommitFolder:
@@ -58,17 +58,18 @@ class CommitFolder:
 
     def numbers(self, table: str | None = None) -> list[int]:
         """The published commits in ascending order; with ``table``, only those that hold it."""
-        present = self._numbers_in(f"{COMMIT_NO}=*/{table}" if table else f"{COMMIT_NO}=*")
-        return sorted(present - self._unfinished())
+        pattern = f"{COMMIT_NO}=*" if self.location.renames_atomically else f"{COMMIT_NO}=*/{_PUBLISHED}"
+        published = self._numbers_in(pattern)
+        return sorted(published & self._numbers_in(f"{COMMIT_NO}=*/{table}") if table and published else published)
 
     def last(self) -> int:
         """The newest published commit, or 0 before the first."""
         return max(self.numbers(), default=0)
 
-    def tag_of(self, number: int) -> str | None:
-        """The label of a commit, if it has one."""
-        tags = self.location.glob(f"{COMMIT_NO}={number}/{_TAG}*")
-        return tags[0].partition(_TAG)[2] if tags else None
+    def tags_of(self, number: int) -> dict[str, str]:
+        """The values that were attached to a commit; none for number 0."""
+        files = self.location.glob(f"{COMMIT_NO}={number}/{_TAG}*") if number else []
+        return {name: value for file in files for name, value in re.findall(r"(\w+)\.([^+]*)", file.split(_TAG)[1])}
 
     def table_in(self, number: int, table: str) -> Location:
         """Where one commit keeps ``table``."""
@@ -88,33 +89,42 @@ class CommitFolder:
     def next_commit(self) -> Iterator[Commit]:
         """Publish what the ``with`` block writes, unless it raises or writes no table.
 
-        The number is chosen before the block reads anything. If another writer publishes meanwhile,
-        that number is taken and this commit fails instead of repeating the other's rows.
+        The previous commit is noted before the block reads anything. If another writer publishes meanwhile,
+        this commit fails instead of repeating the other's rows.
         """
         previous = self.last()
-        with TemporaryFolder(self.location, "_staging") as staging:
-            commit = Commit(max({previous, *self._unfinished()}) + 1, previous, staging)
+        number, folder = self._reserve(previous)
+        with folder:
+            commit = Commit(number, previous, folder)
             yield commit
             if commit.has_tables:
-                try:
-                    self._publish(commit, staging)
-                except FileExistsError as error:
-                    raise ConcurrentWriteError(f"another writer has published to {self.location.uri}") from error
+                self._publish(commit, folder)
 
-    def _publish(self, commit: Commit, staging: TemporaryFolder) -> None:
-        target = self.location / f"{COMMIT_NO}={commit.number}"
+    def _reserve(self, previous: int) -> tuple[int, OwnFolder]:
         if self.location.renames_atomically:
-            staging.rename_to(target)
-            return
-        if target.exists() or self.last() != commit.previous:
-            raise FileExistsError(target.uri)
-        flag = TemporaryFolder(self.location, f"{_UNFINISHED}{commit.number}")
-        (flag / "flag").touch()
-        staging.rename_to(target)
-        flag.remove()
-
-    def _unfinished(self) -> set[int]:
-        return set() if self.location.renames_atomically else self._numbers_in(f"{_UNFINISHED}*")
+            return previous + 1, TemporaryFolder(self.location, "_staging")
+        number = max(self._numbers_in(f"{COMMIT_NO}=*"), default=0) + 1
+        with self._alone():
+            return number, ClaimedFolder(self.location, f"{COMMIT_NO}={number}")
+
+    def _publish(self, commit: Commit, folder: OwnFolder) -> None:
+        with self._alone():
+            if self.location.renames_atomically:
+                (folder / _PUBLISHED).touch()
+                folder.rename_to(self.location / f"{COMMIT_NO}={commit.number}")
+            elif self.last() == commit.previous:
+                # Kept first: the store may have created the marker even if the call fails.
+                folder.kept = True
+                (folder / _PUBLISHED).touch()
+            else:
+                raise FileExistsError(folder.uri)
+
+    @contextmanager
+    def _alone(self) -> Iterator[None]:
+        try:
+            yield
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"another writer has published to {self.location.uri}") from error
 
     def _numbers_in(self, pattern: str) -> set[int]:
         return {int(re.search(r"\d+", path)[0]) for path in self.location.glob(pattern)}

@@ -1,7 +1,8 @@
 """The replica as existing tables of a relational database.
 
 Spark commits a JDBC write task by task. So executors fill staging tables in parallel, and one
-database transaction then moves headers and lines into place.
+database transaction then moves headers and lines into place. A staging table has its target's column
+types, because Spark's default ones round times on some databases and reject early dates on others.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from cargomirror.scratch import cut_lineage
 from cargomirror.sinks.base import (
     ConcurrentWriteError,
     ExistingTable,
+    LinesMismatchError,
     Replica,
     Staged,
     Table,
@@ -54,6 +56,8 @@ class DatabaseReplica(Replica):
 
     @contextmanager
     def transaction(self, header: Table) -> Iterator[Transaction]:
+        if header.headers_only:
+            raise LinesMismatchError(f"a database cannot record that {header.name} lacks its lines; load it with them")
         with ExitStack() as cleanup:
             transaction = _DatabaseTransaction(self, self.highest(header), cleanup)
             yield transaction
@@ -110,15 +114,15 @@ class _DatabaseTransaction(Transaction):
         self._cleanup = cleanup
 
     def append(self, table: Table, rows: DataFrame) -> Staged:
-        self._replica.stored_columns(table)
+        target, columns = self._replica.stored_name(table), self._replica.stored_columns(table)
         rows = cut_lineage(by_position(rows, table.schema))
         metrics = [metric.alias(name) for name, metric in batch_metrics(table.cursor).items()]
         staged = Staged(rows, **rows.agg(*metrics).first().asDict())
         if staged.count:
-            self.moves.append((self._stage(staged), self._replica.stored_name(table)))
+            self.moves.append((self._stage(staged, target, columns), target))
         return staged
 
-    def _stage(self, staged: Staged) -> str:
+    def _stage(self, staged: Staged, target: str, columns: list[str]) -> str:
         """Fill a new staging table with exactly the staged rows and return its name.
 
         An executor that is lost just after it committed has its rows written again by the retry.
@@ -127,7 +131,8 @@ class _DatabaseTransaction(Transaction):
         for _ in range(STAGING_ATTEMPTS):
             name = f"staging_{uuid.uuid4().hex[:20]}"
             self._cleanup.callback(self._drop, name)
-            self._database.create_table(name, staged.rows)
+            self._database.create_table_like(name, target)
+            self._database.insert(name, staged.rows.toDF(*columns))
             with self._database.statements() as statements:
                 found = _integer(statements, f"SELECT COUNT(*) FROM {name}")
             if found == staged.count:

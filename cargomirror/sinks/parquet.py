@@ -11,13 +11,10 @@ from pyspark.sql.types import StructType
 
 from cargomirror.frames import empty_frame
 from cargomirror.scratch import new_location
-from cargomirror.sinks.base import ExistingTable, Replica, Staged, Table, Transaction, by_position
+from cargomirror.sinks.base import ExistingTable, LinesMismatchError, Replica, Staged, Table, Transaction, by_position
 from cargomirror.sinks.commits import COMMIT_NO, Commit, CommitFolder
 from cargomirror.storage import Location
 
-# Labels a commit that holds only rows from below the high-water mark.
-_MARK_UNCHANGED = "mark-unchanged"
-
 
 class ParquetReplica(Replica):
     """Keeps each table at ``<root>/<group>/commit_no=*/<table>``; without ``root``, in the shared folder."""
@@ -32,25 +29,38 @@ class ParquetReplica(Replica):
         """The published rows, each with the ``commit_no`` that added it."""
         return self._folder(table).read(table.name, table.schema)
 
+    def commits(self, table: Table) -> list[int]:
+        """The numbers of the commits that added to ``table``, ascending. Failed runs may leave gaps."""
+        return self._folder(table).numbers(table.name)
+
     def last_commit(self, table: Table) -> int:
         """The number of the newest commit of the table's group; 0 before the first."""
         return self._folder(table).last()
 
     def highest(self, table: Table) -> int | None:
-        """Reads only the newest commit that raised the mark, however long the history is."""
-        folder = self._folder(table)
-        for number in reversed(folder.numbers()):
-            if folder.tag_of(number) != _MARK_UNCHANGED:
-                return folder.read(table.name, table.schema, [number]).agg(F.max(table.cursor)).first()[0]
-        return None
+        """Reads no rows: every commit is tagged with the mark that it leaves."""
+        return self._mark(table, self.last_commit(table))
+
+    def lacks_lines(self, header: Table) -> bool:
+        return self._folder(header).tags_of(self.last_commit(header)).get("headers_only") == "True"
 
     @contextmanager
     def transaction(self, header: Table) -> Iterator[Transaction]:
         with self._folder(header).next_commit() as commit:
-            transaction = _ParquetTransaction(commit, self.highest(header))
+            if commit.previous and self.lacks_lines(header) != header.headers_only:
+                stored = "with" if header.headers_only else "without"
+                raise LinesMismatchError(f"{header.name} is stored {stored} lines; load it so again, or into a new replica")
+            transaction = _ParquetTransaction(commit, self._mark(header, commit.previous))
             yield transaction
-            if commit.has_tables and not transaction.raises_mark:
-                commit.tag(_MARK_UNCHANGED)
+            if commit.has_tables:
+                commit.tag(mark=transaction.mark, headers_only=header.headers_only)
+
+    def _mark(self, table: Table, commit_no: int) -> int | None:
+        if not commit_no:
+            return None
+        tagged = self._folder(table).tags_of(commit_no).get("mark")
+        # A copy that left the hidden files behind still resumes from its rows.
+        return int(tagged) if tagged else self.read(table).agg(F.max(table.cursor)).first()[0]
 
     def _folder(self, table: Table) -> CommitFolder:
         return CommitFolder(self.root / table.group)
@@ -59,13 +69,12 @@ class ParquetReplica(Replica):
 class _ParquetTransaction(Transaction):
     def __init__(self, commit: Commit, resume_point: int | None):
         self._commit = commit
-        self.resume_point = resume_point
-        self.raises_mark = False
+        self.resume_point = self.mark = resume_point
 
     def append(self, table: Table, rows: DataFrame) -> Staged:
         staged = self._commit.write(table.name, by_position(rows, table.schema), table.cursor)
-        if staged.highest is not None and (self.resume_point is None or staged.highest > self.resume_point):
-            self.raises_mark = True
+        if staged.highest is not None and (self.mark is None or staged.highest > self.mark):
+            self.mark = staged.highest
         return staged
 
 

@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from cargomirror.database import Database
-from cargomirror.sources.base import MissingColumnsError, Source
+from cargomirror.sources.base import Arrivals, MissingColumnsError, Source
 from cargomirror.sources.files import CatalogSource, ParquetSource
 from cargomirror.sources.jdbc import DatabaseSource
 
-__all__ = ["CatalogSource", "DatabaseSource", "MissingColumnsError", "ParquetSource", "Source", "open_source"]
+__all__ = [
+    "Arrivals",
+    "CatalogSource",
+    "DatabaseSource",
+    "MissingColumnsError",
+    "ParquetSource",
+    "Source",
+    "open_source",
+]
 
 
 def open_source(spark: SparkSession, location: Source | str) -> Source:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,18 @@ class MissingColumnsError(ValueError):
     """A source table lacks declared columns, which would otherwise be loaded as nulls."""
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """A stream of a table's ``rows``. ``verify`` runs before each batch and raises if it must not be loaded."""
+
+    rows: DataFrame
+    verify: Callable[[], object] = lambda: None
+
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Arrivals:
+        """The same stream with ``change`` applied to its rows."""
+        return replace(self, rows=change(self.rows))
+
+
 class Source(ABC):
     """The operational tables under their declared names, column names and types."""
 

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import json
+import threading
+from collections import defaultdict
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cargomirror.sources.base import Source, require_columns, restrict, with_declared_types
+from cargomirror.sources.base import Arrivals, Source, require_columns, restrict, with_declared_types
+from cargomirror.sources.footers import require_columns_in_every_file
 from cargomirror.sources.schemas import SCHEMAS
 from cargomirror.storage import Location
 
@@ -13,33 +19,48 @@ _ANY_FILE_AGE = "36500d"
 
 
 class ParquetSource(Source):
-    """A folder that holds each table as a file or folder named ``<table>.parquet``."""
+    """A folder that holds each table as a file or folder named ``<table>.parquet``.
+
+    Reading fails if any one file lacks a declared column. A source checks each file once.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark)
         self.root = Location(spark, root)
+        self._to_json = getattr(spark._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+        self._checked_files: set[str] = set()
+        self._checking: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
     def read(self, table, kind=None, after=None, upto=None):
-        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self._checked(table).pattern)
-        return restrict(rows, kind, after, upto)
+        return restrict(self._checked_scan(table), kind, after, upto)
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str, files_per_batch: int | None = None) -> Arrivals:
         """The table as a stream: the files it has now, and then those that arrive."""
-        self._checked(table)
+        self._checked_scan(table)
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_FILE_AGE)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A pattern matches a single file as well as a folder; a plain path must be a folder.
-        return reader.parquet(f"{self.root.pattern}/{{{table}.parquet}}")
+        return Arrivals(reader.parquet(f"{self.root.pattern}/{{{table}.parquet}}"), lambda: self._checked_scan(table))
 
-    def _checked(self, table: str) -> Location:
+    def _checked_scan(self, table: str) -> DataFrame:
         location = self.root / f"{table}.parquet"
         if not location.exists():
             raise FileNotFoundError(f"source table {table} is not at {location.uri}")
-        found = location.parquet_columns()
-        if found is not None:
-            require_columns(table, found)
-        return location
+        scan = self.spark.read.schema(SCHEMAS[table]).parquet(location.pattern)
+        # Fetched as one text, because a call per element is slow for long listings.
+        files = set(json.loads(self._to_json.writeValueAsString(scan._jdf.inputFiles())))
+        with self._checking[table]:
+            if new := files - self._checked_files:
+                require_columns(table, location.parquet_columns())
+                if len(files) > 1:
+                    require_columns_in_every_file(scan if new == files else self._scan_of(table, location, new), table)
+                self._checked_files |= new
+        return scan
+
+    def _scan_of(self, table: str, folder: Location, files: set[str]) -> DataFrame:
+        patterns = [Location(self.spark, unquote(file)).pattern for file in files]
+        return self.spark.read.schema(SCHEMAS[table]).option("basePath", folder.uri).parquet(*patterns)
 
 
 class CatalogSource(Source):

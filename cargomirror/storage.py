@@ -9,6 +9,7 @@ import re
 import uuid
 from contextlib import closing
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -66,10 +67,7 @@ class Location:
         return other._qualified.startswith(f"{self._qualified}/")
 
     def parquet_columns(self) -> set[str] | None:
-        """Lower-case column names of the Parquet table here, or None while it has no data file.
-
-        Reads one footer, so it needs neither a Spark job nor a full listing of a large table.
-        """
+        """Lower-case column names of the first Parquet file here, or None if there is none. Needs no Spark job."""
         status = self._first_data_file(self._path)
         if status is None:
             return None
@@ -122,25 +120,40 @@ class Location:
         return self._fs.makeQualified(self._path).toString()
 
 
-class TemporaryFolder(Location):
-    """A uniquely named folder of this run. A ``with`` block removes it afterwards unless it was renamed.
+class OwnFolder(Location):
+    """A folder that this run made. A ``with`` block removes it afterwards unless it was renamed or is ``kept``.
 
-    It comes into being with the first write to it. Nothing else in the library deletes files.
+    Nothing else in the library deletes files.
     """
 
-    def __init__(self, parent: Location, prefix: str):
-        super().__init__(parent.spark, f"{parent.uri}/{prefix}-{uuid.uuid4().hex}")
+    kept = False
 
-    def __enter__(self) -> TemporaryFolder:
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception) -> None:
-        self.remove()
-
-    def remove(self) -> None:
-        """Remove the folder with all that was written into it."""
-        self._fs.delete(self._path, True)
+        if not self.kept:
+            self._fs.delete(self._path, True)
 
     def discard(self, name: str) -> None:
         """Remove something that was written into this folder."""
         self._fs.delete((self / name)._path, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A uniquely named folder, which comes into being with the first write to it."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.uri}/{prefix}-{uuid.uuid4().hex}")
+
+
+class ClaimedFolder(OwnFolder):
+    """A new folder of a given name. Raises ``FileExistsError`` unless this run alone has created it."""
+
+    def __init__(self, parent: Location, name: str):
+        super().__init__(parent.spark, f"{parent.uri}/{name}")
+        claim = f"_claim-{uuid.uuid4().hex}"
+        if not self.exists():
+            (self / claim).touch()
+        if self.glob("*") != [claim]:
+            raise FileExistsError(self.uri)

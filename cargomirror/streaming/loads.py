@@ -8,21 +8,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cargomirror.functions.amounts import as_total
 from cargomirror.loads.incremental import RowsWritten, load_group, reported, stage
-from cargomirror.operators.filters import cursor_range
-from cargomirror.operators.joins import join_on, prefilter
+from cargomirror.operators.filters import cursor_range, not_null
+from cargomirror.operators.joins import children_of, join_on, prefilter
+from cargomirror.operators.ordering import first_rows
 from cargomirror.plans.documents import headers
 from cargomirror.plans.groups import JOBS, SALES_LEDGER
 from cargomirror.plans.jobs import JOB_OFFSET, next_job_batch, skipped_jobs
 from cargomirror.plans.spec import Group
+from cargomirror.scratch import cut_lineage
 from cargomirror.sinks import ParquetReplica, Replica
-from cargomirror.sources import ParquetSource, Source
+from cargomirror.sinks.commits import COMMIT_NO, CommitFolder
+from cargomirror.sources import Arrivals, ParquetSource, Source
 from cargomirror.sources.base import restrict
 from cargomirror.sources.schemas import CURSOR
+from cargomirror.storage import Location
 from cargomirror.streaming.runner import start
 
 
 def stream_group(
-    arrivals: DataFrame,
+    arrivals: Arrivals,
     source: Source,
     replica: Replica,
     group: Group,
@@ -30,36 +34,57 @@ def stream_group(
     every: str | None = None,
     job_offset: int = JOB_OFFSET,
 ) -> StreamingQuery:
-    """Start loading ``arrivals``, a stream of the group's header table, into the replica."""
-    # Only what is asked of the stream itself reaches its files; a batch is opaque to the optimizer.
-    needed = restrict(arrivals, group.kind).selectExpr(*group.source_columns)
-    return start(needed, lambda batch, _: load_batch(batch, source, replica, group, job_offset), progress, every)
+    """Start loading ``arrivals``, a stream of the group's header table, into the replica.
 
+    Loading a batch again changes nothing. Documents with versions follow the high-water mark, so that an old
+    version never follows a newer one. Jobs and ledger entries have no versions and load in any order.
+    """
 
-def load_batch(
-    batch: DataFrame, source: Source, replica: Replica, group: Group, job_offset: int = JOB_OFFSET
-) -> RowsWritten:
-    """Load one whole batch of headers. Loading it again changes nothing.
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not group.has_cursor:
+            held = CommitFolder(Location(source.spark, progress) / "held_jobs")
+            offered, skipped = _hold_back_lowest(batch, batch_id, source, held, job_offset)
+            _load_unseen_jobs(offered, skipped, source, replica, group)
+        elif group.version_keys:
+            load_group(source.replacing(group.table, batch), replica, group)
+        else:
+            _load_unstored(source.replacing(group.table, batch), replica, group)
+
+    # Only what is asked of the stream itself reaches its files; a batch is opaque to the optimizer.
+    needed = arrivals.transform(lambda rows: restrict(rows, group.kind).selectExpr(*group.source_columns))
+    return start(needed, handle, progress, every)
 
-    Documents with versions follow the high-water mark, so that an old version never follows a newer
-    one. Jobs and ledger entries have no versions and are loaded however late they arrive.
-    """
-    if not group.has_cursor:
-        return _load_unseen_jobs(batch, source, replica, group, job_offset)
-    delivered = source.replacing(group.table, batch)
-    if not group.version_keys:
-        return _load_unstored(delivered, replica, group)
-    return load_group(delivered, replica, group)
 
+def _hold_back_lowest(
+    batch: DataFrame, batch_id: int, source: Source, held: CommitFolder, offset: int
+) -> tuple[DataFrame, DataFrame]:
+    """The job rows to offer, and the numbers of the ``offset`` lowest rows known so far, which must not load.
 
-def _load_unseen_jobs(batch: DataFrame, source: Source, replica: Replica, group: Group, offset: int) -> RowsWritten:
-    """Append the jobs that the replica lacks. The skipped ones are the lowest of the table, not of the batch."""
+    Lower numbers may yet arrive. So the rows of skipped jobs are kept in ``held``, beside the stream's
+    progress, and are offered again with every later batch.
+    """
+    with held.next_commit() as commit:
+        replayed = held.tags_of(commit.previous).get("batch") == str(batch_id)
+        earlier = held.read("rows", batch.schema, held.numbers()[: -1 if replayed else None])
+        offered = batch.unionByName(earlier.drop(COMMIT_NO))
+        # The source may or may not hold the rows that have arrived; those that it does must count once.
+        arrived = first_rows(not_null(offered, "job_no").select("job_no"), ["job_no"], offset)
+        stored = skipped_jobs(source, offset)
+        skipped = cut_lineage(first_rows(stored.union(arrived.exceptAll(stored)), ["job_no"], offset))
+        if not replayed:
+            commit.write("rows", children_of(batch, skipped, "job_no"))
+            commit.tag(batch=batch_id)
+    return offered, skipped
+
+
+def _load_unseen_jobs(jobs: DataFrame, excluded: DataFrame, source: Source, replica: Replica, group: Group) -> RowsWritten:
+    """Append the ``jobs`` that the replica lacks, unless their number is ``excluded``."""
     with replica.transaction(group.header) as transaction:
-        excluded, last_id = skipped_jobs(source, offset), transaction.resume_point
+        last_id = transaction.resume_point
         if last_id is not None:
             stored = replica.read(group.header).select("job_no")
-            excluded = excluded.unionByName(prefilter(stored, batch, batch.count(), [F.rtrim("job_no")]))
-        rows = next_job_batch(source.replacing(group.table, batch), excluded, last_id)
+            excluded = excluded.unionByName(prefilter(stored, jobs, jobs.count(), [F.rtrim("job_no")]))
+        rows = next_job_batch(source.replacing(group.table, jobs), excluded, last_id)
         written = stage(transaction, source, group, rows)
     return reported(written)
 
@@ -71,10 +96,10 @@ def _load_unstored(source: Source, replica: Replica, group: Group) -> RowsWritte
         rows = headers(source, group, after=mark)
         if mark is not None:
             late = headers(source, group, upto=mark)
-            lowest = late.agg(F.min(CURSOR)).first()[0]
-            if lowest is not None:
-                stored = cursor_range(replica.read(group.header).select(CURSOR), CURSOR, after=lowest - 1)
-                rows = rows.unionByName(join_on(late, stored, CURSOR, "left_anti"))
+            count, lowest, highest = late.agg(F.count("*"), F.min(CURSOR), F.max(CURSOR)).first()
+            if count:
+                stored = cursor_range(replica.read(group.header).select(CURSOR), CURSOR, lowest - 1, highest)
+                rows = rows.unionByName(join_on(late, prefilter(stored, late, count, [CURSOR]), CURSOR, "left_anti"))
         written = stage(transaction, source, group, group.header.cleanse(rows))
     return reported(written)
 

@@ -7,17 +7,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cargomirror.sources import Arrivals
+
 
 def start(
-    arrivals: DataFrame, handle: Callable[[DataFrame, int], object], progress: str, every: str | None = None
+    arrivals: Arrivals, handle: Callable[[DataFrame, int], object], progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Pass each batch of ``arrivals`` and its id to ``handle``, keeping progress in the folder ``progress``.
 
     With ``every``, such as ``"5 minutes"``, the stream keeps running. Without, it stops when it has
     handled the files that are there now; starting it again continues with the next ones.
     """
+
+    def handle_verified(batch: DataFrame, batch_id: int) -> None:
+        arrivals.verify()
+        handle(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return arrivals.writeStream.foreachBatch(handle).option("checkpointLocation", progress).trigger(**trigger).start()
+    writer = arrivals.rows.writeStream.foreachBatch(handle_verified).option("checkpointLocation", progress)
+    return writer.trigger(**trigger).start()
 
 
 def stream_id(batch: DataFrame) -> str:

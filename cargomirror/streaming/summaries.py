@@ -24,7 +24,7 @@ from cargomirror.plans.groups import CUSTOMS, SALES_LEDGER
 from cargomirror.plans.stacked import of_kinds
 from cargomirror.scratch import new_location
 from cargomirror.sinks import KeyedTable
-from cargomirror.sources import ParquetSource
+from cargomirror.sources import Arrivals, ParquetSource
 from cargomirror.sources.schemas import CURSOR, POSTED_AT, SCHEMAS
 from cargomirror.streaming.runner import start, stream_id
 
@@ -84,32 +84,31 @@ MONTHLY_BALANCES = Summary(SALES_LEDGER.table, ["customer_name", "posted_month"]
 
 
 def stream_summary(
-    arrivals: DataFrame, summary: Summary, table: KeyedTable, progress: str, every: str | None = None
+    arrivals: Arrivals, summary: Summary, table: KeyedTable, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Start keeping ``table`` current from ``arrivals``, a stream of the summary's source table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         add_batch(batch, summary, table, stream_id(batch), batch_id)
 
-    return start(summary.of_each_row(arrivals), handle, progress, every)
+    return start(arrivals.transform(summary.of_each_row), handle, progress, every)
 
 
 def add_batch(rows: DataFrame, summary: Summary, table: KeyedTable, stream: str, batch_id: int) -> None:
     """Add one batch of single-row summaries to the stored summary, unless it is in there already."""
     with table.upsert() as upsert:
-        last_tag = table.folder.tag_of(upsert.commit.previous)
-        last_stream, last_batch = last_tag.rsplit("_", 1) if last_tag else (stream, -1)
-        if last_stream != stream:
+        last = {"stream": stream, "batch": -1} | table.folder.tags_of(upsert.commit.previous)
+        if last["stream"] != stream:
             raise ValueError(
                 f"{table.folder.location.uri} was built by another stream, whose rows would be counted "
                 "twice; use its progress folder or a new table"
             )
-        if batch_id <= int(last_batch):
+        if batch_id <= int(last["batch"]):
             return
         keys = rows.select(*summary.keys)
         stored = join_exact(table.read(near=keys), keys.distinct(), summary.keys, "left_semi")
         upsert.put(summary.combine(stored.unionByName(rows)))
-        upsert.commit.tag(f"{stream}_{batch_id}")
+        upsert.commit.tag(stream=stream, batch=batch_id)
 
 
 def drain_into_summary(

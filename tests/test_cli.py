@@ -7,7 +7,7 @@ import pytest
 from cargomirror.cli import main
 from cargomirror.database import Database
 from cargomirror.loads.merge import current_invoice_table
-from cargomirror.plans.groups import CUSTOMS, SALES_LEDGER
+from cargomirror.plans.groups import CUSTOMS, JOBS, SALES_LEDGER
 from cargomirror.streaming.summaries import LATEST_APPROVALS
 from tests.helpers import bag, documents, values
 from tests.samples import write_tables
@@ -50,7 +50,7 @@ def test_copy_and_status(spark, folder, replica, tmp_path):
 
 def test_streams_and_merge(spark, folder, replica, tmp_path):
     inbox = f"--inbox {folder} --progress {tmp_path}/progress"
-    main(f"stream sales_ledger {inbox}/ledger --source {folder} --replica {replica.root.uri}".split())
+    main(f"stream sales_ledger {inbox}/ledger --files-per-batch 1 --source {folder} --replica {replica.root.uri}".split())
     main(f"summarize latest_approvals {inbox}/latest --table {tmp_path}/latest".split())
     main(f"merge-invoices --source {folder} --table {tmp_path}/current --before 2024-01-01".split())
     assert values(replica.read(SALES_LEDGER.header), "trx_no") == [1, 2, 3]
@@ -58,6 +58,13 @@ def test_streams_and_merge(spark, folder, replica, tmp_path):
     assert values(current_invoice_table(spark, f"{tmp_path}/current").read(), "trx_no") == [4]
 
 
+def test_building_a_mart_and_catching_up_jobs(spark, awkward_dir, replica, tmp_path):
+    main(f"build document_history --source {awkward_dir} --table {tmp_path}/mart".split())
+    main(f"catch-up-jobs --source {awkward_dir} --replica {replica.root.uri} --batch-size 4".split())
+    assert not spark.read.parquet(f"{tmp_path}/mart/commit_no=1/document_history").isEmpty()
+    assert replica.highest(JOBS.header) == replica.read(JOBS.header).count() > 4
+
+
 def test_report_from_a_described_database(spark, awkward, tmp_path, monkeypatch):
     # The account is made up for the test. Derby keeps each user's tables in a schema of that name.
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from cargomirror import load_group
 from cargomirror.database import Database
@@ -15,7 +16,7 @@ from cargomirror.frames import empty_frame, small_frame
 from cargomirror.loads.copying import copy_group
 from cargomirror.plans.batches import next_batch
 from cargomirror.plans.groups import AIR_EXPORT, CUSTOMER_RECEIPT, CUSTOMS, JOBS
-from cargomirror.sinks import ConcurrentWriteError, DatabaseReplica, DatabaseTable
+from cargomirror.sinks import ConcurrentWriteError, DatabaseReplica, DatabaseTable, LinesMismatchError, Table
 from cargomirror.sources import DatabaseSource
 from cargomirror.sources.extracts import approvals_since
 from cargomirror.sources.jdbc import LARGEST_LISTED_BATCH
@@ -67,6 +68,52 @@ def test_parallel_read_returns_every_row_once(awkward, database, column):
     assert bag(found) == bag(lines)
 
 
+def test_an_outlying_key_does_not_unbalance_the_connections(spark, database):
+    database.create_table("t", spark.range(400).selectExpr("IF(id = 0, 9000000000000, id) AS n"))
+    shares = values(database.query("SELECT * FROM t", split_on="n").groupBy(F.spark_partition_id()).count(), "count")
+    assert shares == [100] * database.connections
+
+
+def test_staging_tables_have_the_column_types_of_their_target(spark, database, monkeypatch):
+    def column_types(table):
+        listing = f"""SELECT columnname, CAST(columndatatype AS VARCHAR(99)) AS kind FROM sys.syscolumns
+            JOIN sys.systables ON referenceid = tableid WHERE tablename = '{table.upper()}'"""
+        return bag(database.query(listing))
+
+    def note_types(self, name, rows):
+        staged.append(column_types(name))
+        insert(self, name, rows)
+
+    with database.statements() as statements:
+        statements.execute("CREATE TABLE book (entry SMALLINT, amount NUMERIC(9,3), received TIMESTAMP, note CLOB)")
+    staged, insert = [], Database.insert
+    monkeypatch.setattr(Database, "insert", note_types)
+    rows = [(1, 5, datetime(2024, 12, 31, 23, 59, 59, 999999), None), (2, None, PLACEHOLDER, "x")]
+    batch = small_frame(spark, rows, "a BIGINT, b DECIMAL(19,4), c TIMESTAMP_NTZ, d STRING")
+    table, replica = Table("book", batch.schema, "book"), DatabaseReplica(database)
+    with replica.transaction(table) as transaction:
+        transaction.append(table, batch)
+    assert staged == [column_types("book")] and len(staged[0]) == 4
+    assert bag(replica.read(table)) == bag(rows)
+
+
+@pytest.mark.parametrize(
+    ("product", "statement"),
+    [
+        ("sqlserver", "SELECT * INTO s FROM t WHERE 1 = 0"),
+        ("mysql", "CREATE TABLE s AS SELECT * FROM t WHERE 1 = 0"),
+        ("db2", "CREATE TABLE s AS (SELECT * FROM t) WITH NO DATA"),
+    ],
+)
+def test_other_databases_derive_the_staging_types_themselves(spark, product, statement):
+    assert Database(spark, f"jdbc:{product}://db.example.com").empty_copy_sql("s", "t") == statement
+
+
+def test_a_database_refuses_headers_without_their_lines(awkward, database):
+    with pytest.raises(LinesMismatchError):
+        load_group(awkward, DatabaseReplica(database), CUSTOMER_RECEIPT.without_lines())
+
+
 def test_database_evaluates_an_extract(source_of, database):
     old, new = datetime(2023, 12, 31, 23, 59), datetime(2024, 1, 1)
     rows = [(1, new, "late"), (2, old, "B"), (3, new, ""), (4, old, None), (5, new, "B ")]
@@ -184,13 +231,13 @@ def test_stand_alone_table_takes_whole_batches_by_position(spark, database):
 
 
 def test_rows_repeated_by_a_retried_task_are_not_published(awkward, database, monkeypatch):
-    replica, create_table, attempts = replica_in(database, CUSTOMS), Database.create_table, []
+    replica, insert, attempts = replica_in(database, CUSTOMS), Database.insert, []
 
     def repeat_rows_once(self, name, rows):
         attempts.append(name)
-        create_table(self, name, rows.union(rows.limit(3)) if len(attempts) == 1 else rows)
+        insert(self, name, rows.union(rows.limit(3)) if len(attempts) == 1 else rows)
 
-    monkeypatch.setattr(Database, "create_table", repeat_rows_once)
+    monkeypatch.setattr(Database, "insert", repeat_rows_once)
     written = load_group(awkward, replica, CUSTOMS)["customs_privilege"]
     cursors = values(replica.read(CUSTOMS.header), "trx_no")
     assert len(attempts) == 2

@@ -11,8 +11,11 @@ import pytest
 import cargomirror
 from cargomirror.catalog import AUDITS, PREVIEWS, REPORTS
 from cargomirror.definitions import definition
-from cargomirror.loads import catch_up, exports, incremental, merge, staged, tables
+from cargomirror.loads import catch_up, exports, incremental, limited, merge, staged, tables
+from cargomirror.marts import history, sales
 from cargomirror.plans.groups import ALL_GROUPS
+from cargomirror.sinks import ParquetTable
+from cargomirror.sinks.commits import Commit
 from cargomirror.streaming import loads, summaries
 from tests.helpers import plan_of, spark_result, sql_result
 
@@ -27,6 +30,10 @@ JOBS = (
     catch_up.catch_up_import_cargo,
     catch_up.catch_up_export_waybills,
     catch_up.backfill_import_waybills,
+    limited.drain_export_bills,
+    limited.drain_jobs,
+    sales.sales_star_schema,
+    history.finance_document_history,
     merge.merge_invoice_deliveries,
     exports.export_cash_book,
     loads.stream_jobs,
@@ -44,8 +51,32 @@ def folders(data_dir, awkward_dir, empty_dir):
     return {"realistic": str(data_dir / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
 
 
+def assert_scalable(plan: str) -> None:
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow", plan)
+
+
+@pytest.fixture(scope="module")
+def checked_writes(spark):
+    """Makes a job fail if a frame that it commits or checkpoints does not pass ``assert_scalable``."""
+    frame_class = type(spark.range(0))
+    write, checkpoint = Commit.write, frame_class.checkpoint
+
+    def checked_write(commit, table, rows, *arguments, **options):
+        assert_scalable(plan_of(rows))
+        return write(commit, table, rows, *arguments, **options)
+
+    def checked_checkpoint(rows):
+        assert_scalable(plan_of(rows))
+        return checkpoint(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Commit, "write", checked_write)
+        patch.setattr(frame_class, "checkpoint", checked_checkpoint)
+        yield
+
+
 @pytest.fixture(scope="module")
-def running(request, spark, folders):
+def running(request, spark, folders, checked_writes):
     """All selected cases, started up front: small Spark jobs mostly wait, so they overlap well."""
     selected = [item.callspec.params for item in request.session.items if "running" in item.fixturenames]
 
@@ -64,9 +95,16 @@ def test_job_matches_its_definition(running, folders, job, data):
     sql = definition(job.__module__.rpartition(".")[0], job.__name__)
     result, plan = running[job, data].result()
     assert result == sql_result(sql, folders[data])
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", plan)
+    assert_scalable(plan)
+
+
+def test_the_plan_check_sees_what_is_written(spark, tmp_path, checked_writes):
+    table = ParquetTable.create(spark, str(tmp_path / "pairs"), "a BIGINT, b BIGINT")
+    with pytest.raises(AssertionError):
+        table.append(spark.range(2).crossJoin(spark.range(2)))
 
 
 def test_no_definition_goes_untested():
-    defined = {path.stem for path in Path(cargomirror.__file__).parent.rglob("*.sql")}
+    """The corpus operators have tests of their own."""
+    defined = {path.stem for path in Path(cargomirror.__file__).parent.rglob("*.sql") if path.parts[-3] != "llm"}
     assert defined == {job.__name__ for job in JOBS}

@@ -12,9 +12,11 @@ from statistics import mean
 import pyarrow.parquet as pq
 import pytest
 
+from cargomirror import open_source
 from cargomirror.audits.estimates import approx_cost_quantiles, approx_heavy_keys, approx_key_counts
 from cargomirror.forecasts.durations import predict_days_to_pay, predict_sea_transit
-from tests.helpers import bag, documents
+from cargomirror.plans.shipments import import_bills_with_transit
+from tests.helpers import bag, documents, values
 from tests.samples import write_tables
 
 BUSINESS_KEYS = {
@@ -87,10 +89,23 @@ def test_heavy_keys_are_all_found_and_none_is_light(spark, folder):
             assert row.total_lines == lines
 
 
-@pytest.mark.parametrize(("forecast", "bound"), [(predict_sea_transit, 0.5), (predict_days_to_pay, 0.8)])
-def test_forecast_beats_a_constant_on_held_out_documents(spark, data_dir, forecast, bound):
+def known_transit_days(spark, folder) -> list[int]:
+    bills = import_bills_with_transit(open_source(spark, folder)).select("etd_date", "transit_days").dropna()
+    return [days for sailed, days in bills.collect() if sailed < AFTER]
+
+
+def known_days_to_pay(spark, folder) -> list[int]:
+    known = open_source(spark, folder).posted(before=AFTER)
+    return values(predict_days_to_pay(spark, known, as_of=datetime(2000, 1, 1)).dropna(subset="actual_days"), "actual_days")
+
+
+@pytest.mark.parametrize(
+    ("forecast", "training_days", "bound"),
+    [(predict_sea_transit, known_transit_days, 0.5), (predict_days_to_pay, known_days_to_pay, 0.8)],
+)
+def test_forecast_beats_the_training_mean_on_held_out_documents(spark, data_dir, forecast, training_days, bound):
     rows = [row for row in forecast(spark, str(data_dir / "sf0.1")).collect() if row.actual_days is not None]
-    constant = mean(row.actual_days for row in rows)
+    constant = mean(training_days(spark, str(data_dir / "sf0.1")))
     error = mean(abs(row.actual_days - row.predicted_days) for row in rows)
     assert len(rows) >= 500
     assert error <= bound * mean(abs(row.actual_days - constant) for row in rows)

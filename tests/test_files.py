@@ -13,14 +13,15 @@ from py4j.protocol import Py4JJavaError
 
 from cargomirror import load_group, open_source
 from cargomirror.loads.exports import offer_batches
-from cargomirror.plans.groups import CUSTOMS
+from cargomirror.plans.groups import CUSTOMS, SALES_LEDGER
 from cargomirror.scratch import shared_folder
 from cargomirror.sinks import ConcurrentWriteError, ParquetReplica, ParquetTable
+from cargomirror.sinks.commits import CommitFolder
 from cargomirror.sources import MissingColumnsError
 from cargomirror.sources.schemas import SCHEMAS
 from cargomirror.storage import Location
 from tests.helpers import bag, documents, files_in, values
-from tests.samples import write_tables
+from tests.samples import write_table, write_tables
 
 
 def approvals(*cursors):
@@ -46,6 +47,35 @@ def test_missing_unreadable_and_incomplete_sources_fail(spark, awkward_dir, tmp_
         source.read("sea_bookings")
 
 
+@pytest.mark.parametrize("column", ["local_amt", "doc_kind", "posted_at"])
+@pytest.mark.parametrize("incomplete", ["a", "b", "c"])
+def test_any_one_file_without_a_column_fails_the_load(spark, tmp_path, replica, incomplete, column):
+    for cursor, name in enumerate("abc"):
+        file = tmp_path / "finance_docs.parquet" / f"{name}.parquet"
+        write_table(file, "finance_docs", documents("sales_ledger", "trx_no local_amt", (cursor, 5)))
+        if name == incomplete:
+            pq.write_table(pq.read_table(file).drop_columns(column), file)
+    with pytest.raises(MissingColumnsError, match=column):
+        load_group(open_source(spark, tmp_path), replica, SALES_LEDGER)
+    assert files_in(replica.root.uri) == {}
+
+
+def test_the_column_check_reads_only_footers_and_also_covers_later_files(spark, tmp_path):
+    files = [tmp_path / "in [1]" / "customs_approvals.parquet" / f"{name} 1%.parquet" for name in "abc"]
+    source = open_source(spark, tmp_path / "in [1]")
+    for file in files[:2]:
+        write_table(file, CUSTOMS.table, approvals(1, 2))
+        # The data pages are deliberately corrupted for the test.
+        content, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
+        file.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+    source.read(CUSTOMS.table)
+
+    write_table(files[2], CUSTOMS.table, approvals(3))
+    pq.write_table(pq.ParquetFile(files[2]).read().drop_columns("approve_by"), files[2])
+    with pytest.raises(MissingColumnsError, match="approve_by"):
+        source.read(CUSTOMS.table)
+
+
 def test_source_partitioned_by_kind(spark, awkward, tmp_path):
     awkward.read("cargo_lines").write.partitionBy("doc_kind").parquet(str(tmp_path / "cargo_lines.parquet"))
     found = open_source(spark, tmp_path).read("cargo_lines", "sea_import").select(*SCHEMAS["cargo_lines"].names)
@@ -124,23 +154,37 @@ def test_leftovers_of_a_killed_run_are_ignored_and_kept(source_of, replica):
     assert files_in(leftover)
 
 
-def test_a_half_copied_commit_on_an_object_store_stays_hidden(source_of, replica, monkeypatch):
-    def copy_and_crash(staging, target):
-        shutil.copytree(staging.uri, target.uri)
-        raise ConnectionError("staged crash")
+def test_a_half_written_commit_on_an_object_store_stays_hidden(source_of, replica, monkeypatch):
+    def crash_before_publishing(file):
+        if file.uri.endswith("_published"):
+            raise ConnectionError("staged crash")
+        touch(file)
 
-    source = source_of(customs_approvals=approvals(1, 2))
+    source, touch = source_of(customs_approvals=approvals(1, 2)), Location.touch
     monkeypatch.setattr(Location, "renames_atomically", False)
+    # Publishing must not rename, which on such a store copies every file.
+    monkeypatch.delattr(Location, "rename_to")
     load_group(source, replica, CUSTOMS, batch_size=1)
     with monkeypatch.context() as crashing, pytest.raises(ConnectionError):
-        crashing.setattr(Location, "rename_to", copy_and_crash)
+        crashing.setattr(Location, "touch", crash_before_publishing)
         load_group(source, replica, CUSTOMS)
+    assert files_in(f"{replica.root.uri}/customs/commit_no=2/customs_privilege")
     assert values(replica.read(CUSTOMS.header), "trx_no") == [1]
 
     load_group(source, replica, CUSTOMS)
     assert bag(replica.history(CUSTOMS.header).select("trx_no", "commit_no")) == bag([(1, 1), (2, 3)])
 
 
+def test_the_mark_comes_from_a_tag_and_only_else_from_stored_rows(source_of, replica, monkeypatch):
+    source = source_of(customs_approvals=approvals(-5, -2))
+    load_group(source, replica, CUSTOMS)
+    with monkeypatch.context() as unreadable:
+        unreadable.delattr(CommitFolder, "read")
+        assert load_group(source, replica, CUSTOMS) == {"customs_privilege": 0}
+    copy = shutil.copytree(replica.root.uri, f"{replica.root.uri}-copy", ignore=shutil.ignore_patterns("_*"))
+    assert ParquetReplica(source.spark, copy).highest(CUSTOMS.header) == replica.highest(CUSTOMS.header) == -2
+
+
 @pytest.mark.parametrize("atomic", [True, False])
 def test_the_slower_of_two_writers_publishes_nothing(source_of, replica, monkeypatch, atomic):
     monkeypatch.setattr(Location, "renames_atomically", atomic)
@@ -149,7 +193,9 @@ def test_the_slower_of_two_writers_publishes_nothing(source_of, replica, monkeyp
         slower.append(CUSTOMS.header, CUSTOMS.header.cleanse(source.read(CUSTOMS.table)))
         load_group(source, replica, CUSTOMS)
     assert values(replica.read(CUSTOMS.header), "trx_no") == [1, 2]
-    assert [path.name for path in (Path(replica.root.uri) / "customs").iterdir()] == ["commit_no=1"]
+    # Without renaming, the slower writer had claimed the first number for its folder.
+    faster = 1 if atomic else 2
+    assert [path.name for path in (Path(replica.root.uri) / "customs").iterdir()] == [f"commit_no={faster}"]
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

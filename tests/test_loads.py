@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,9 @@ from pyspark.errors import PySparkException
 from cargomirror import load_group, replicate
 from cargomirror.audits.contents import group_totals, headers_with_line_totals
 from cargomirror.audits.drift import replica_drift
-from cargomirror.loads.catch_up import backfill_nightly, catch_up
+from cargomirror.loads.catch_up import backfill_nightly, catch_up, catch_up_jobs
+from cargomirror.loads.copying import copy_group
+from cargomirror.loads.limited import drain_export_bills, drain_jobs
 from cargomirror.loads.merge import current_invoice_table, merge_invoices
 from cargomirror.loads.recovery import recover_missed
 from cargomirror.loads.tables import credit_invoice
@@ -21,6 +24,7 @@ from cargomirror.plans.groups import (
     AIR_EXPORT,
     ALL_GROUPS,
     CREDIT_INVOICE,
+    CUSTOMER_RECEIPT,
     CUSTOMS,
     JOBS,
     SALES_LEDGER,
@@ -29,9 +33,10 @@ from cargomirror.plans.groups import (
     VENDOR_INVOICE,
 )
 from cargomirror.plans.spec import Group, Layout
-from cargomirror.sinks import open_replica
+from cargomirror.sinks import LinesMismatchError, open_replica
+from cargomirror.sources import ParquetSource
 from tests.helpers import bag, documents, files_in, values
-from tests.samples import OVERSIZED, PLACEHOLDER
+from tests.samples import OVERSIZED, PLACEHOLDER, write_table
 
 
 def invoices(*rows):
@@ -71,7 +76,7 @@ def test_rerun_touches_no_file(awkward, replica):
 
 def test_headers_without_lines_leave_the_line_table_alone(source_of, replica):
     load_group(source_of(finance_docs=invoices((1, "A"))), replica, CREDIT_INVOICE)
-    assert [path.name for path in Path(replica.root.uri).glob("*/*/*")] == ["credit_invoice"]
+    assert [path.name for path in Path(replica.root.uri).glob("*/*/*") if path.is_dir()] == ["credit_invoice"]
 
 
 def test_deduplication_is_local_to_a_batch(source_of, replica):
@@ -163,13 +168,71 @@ def test_a_newly_declared_group_loads_like_the_others(spark, source_of, replica)
     assert bag(replica.read(refunds.header)) == bag([(2, None, 0)])
 
 
-def test_a_kept_replica_gets_lines_in_cursor_order_with_its_headers(awkward, replica):
-    credit_invoice(awkward.spark, awkward, replica=replica)
-    files = list(Path(replica.root.uri).glob("*/*/credit_invoice_detail/*.parquet"))
-    assert files
-    for file in files:
-        cursors = pq.ParquetFile(file).read()["trx_no"].to_pylist()
-        assert len(cursors) > 1 and cursors == sorted(cursors)
+@pytest.mark.parametrize("with_lines", [False, True])
+def test_a_replica_refuses_to_mix_headers_with_and_without_lines(spark, awkward, replica, with_lines):
+    for _ in range(2):
+        credit_invoice(spark, awkward, replica=replica, batch_size=30, with_lines=with_lines)
+    assert replica.read(CREDIT_INVOICE.detail).isEmpty() != with_lines
+    copy, before = open_replica(spark), files_in(replica.root.uri)
+    copy_group(replica, copy, CREDIT_INVOICE)
+    for stored in (replica, copy):
+        with pytest.raises(LinesMismatchError):
+            load_group(awkward, stored, CREDIT_INVOICE.without_lines() if with_lines else CREDIT_INVOICE)
+    assert files_in(replica.root.uri) == before
+
+
+@pytest.mark.parametrize("group", [SEA_IMPORT, VENDOR_INVOICE, CREDIT_INVOICE, CUSTOMER_RECEIPT], ids=lambda g: g.name)
+def test_lines_ascend_across_files_and_a_hot_header_spans_several(spark, source_of, replica, tmp_path, set_conf, group):
+    set_conf(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.files.maxPartitionBytes": "1m",
+        }
+    )
+    lines = documents(group.kind, "trx_no", *[(cursor,) for cursor in [*range(100), *[40] * 100]])
+    for part in range(8):
+        write_table(tmp_path / f"{group.lines.table}.parquet" / f"{part}.parquet", group.lines.table, lines)
+    headers = documents(group.kind, f"trx_no {group.version_keys[0]}", *[(n, str(n)) for n in range(100)])
+    stored_lines = ParquetSource(spark, str(tmp_path)).read(group.lines.table)
+    load_group(source_of(**{group.table: headers}).replacing(group.lines.table, stored_lines), replica, group)
+
+    files = sorted(Path(replica.root.uri).glob(f"*/*/{group.detail.name}/*.parquet"))
+    cursors = [pq.ParquetFile(file).read()["trx_no"].to_pylist() for file in files]
+    assert all(a <= b for a, b in pairwise(sum(cursors, []))) and sum(map(len, cursors)) == 1_600
+    assert sum(40 in own for own in cursors) > 2
+
+
+@pytest.mark.parametrize("single_runs", [0, 1, 4])
+def test_a_limit_that_cuts_a_bill_keeps_its_last_booking_inside_the_batch(spark, source_of, single_runs):
+    bills = [(1, "J1", "A", None), (2, "J2", "B", "K"), (3, "J3", "A ", "K"), (4, "J4", "C", None)]
+    source = source_of(
+        sea_bills=documents("sea_export", "trx_no job_no bl_no booking_no", *bills),
+        sea_bookings=documents(None, "booking_no booking_seq_no", ("K", "3"), ("K ", "1"), ("K", "2")),
+        cargo_lines=documents("sea_export", "bl_no", ("A",), ("A",), ("B ",)),
+    )
+    drained = drain_export_bills(spark, source, batch_size=3, single_runs=single_runs)
+    assert bag(drained.select("batch_no", "trx_no", "booking_seq_no", "line_count")) == bag(
+        [(1, 1, None, 2), (1, 2, "2", 1), (2, 3, "3", 2), (3, 4, None, 0)]
+    )
+
+
+@pytest.mark.parametrize("single_runs", [0, 4])
+def test_a_limit_that_cuts_a_job_drops_its_other_rows(spark, source_of, replica, single_runs):
+    # A tab sorts before a space, so another job stands between the two spellings of C, and of D.
+    numbers = ["A", "B", "C", "C\t", "C ", "D", "D\t", "D "]
+    source = source_of(
+        freight_jobs=documents(None, "job_no status_code", *[(number, "USE") for number in numbers]),
+        job_totals=documents(None, "job_no total_cbm", ("B", 3), ("B ", 1), ("B", 2), ("D\t", 1), ("D\t", 2)),
+        job_cost_lines=documents(None, "job_no", ("B",), ("B ",), ("C",)),
+    )
+    drained = drain_jobs(spark, source, replica, batch_size=3, job_offset=0, single_runs=single_runs)
+    runs = [[("A", 0, 0), ("B", 1, 2), ("B", 2, 2)], [("C", 0, 1), ("C\t", 0, 0), ("C ", 0, 1)]]
+    runs.append([("D", 0, 0), ("D\t", 1, 0), ("D\t", 2, 0)])
+    assert bag(drained.select("batch_no", "id", "job_no", "total_cbm", "line_count")) == bag(
+        (run + 1, 3 * run + place + 1, *row) for run, rows in enumerate(runs) for place, row in enumerate(rows)
+    )
+    assert catch_up_jobs(source, replica, 3, job_offset=0) == {"job_master": 0, "job_costing": 0}
 
 
 @pytest.mark.parametrize("group", [AIR_EXPORT, SEA_EXPORT, SEA_IMPORT, VENDOR_INVOICE], ids=lambda group: group.name)
@@ -201,6 +264,23 @@ def test_backfill_equals_nightly_runs(spark, source_of, replica):
     assert not any(backfill_nightly(source, replica, AIR_EXPORT).written.values())
 
 
+@pytest.mark.parametrize("group", [AIR_EXPORT, CREDIT_INVOICE], ids=lambda group: group.name)
+def test_backfill_misses_the_late_lines_that_nightly_runs_miss(spark, source_of, replica, group):
+    def posted(columns, *rows):
+        return documents(group.kind, f"posted_at {columns}", *[(datetime(2024, 3, day, 23), *rest) for day, *rest in rows])
+
+    key, parent = group.version_keys[-1], group.lines.parent
+    lines = [(day, cursor if parent == "trx_no" else "A") for day in (1, 2, 3) for cursor in (1, 2)]
+    source = source_of(
+        **{group.table: posted(f"trx_no {key}", (1, 1, "A"), (2, 2, "A")), group.lines.table: posted(parent, *lines)}
+    )
+    nightly = open_replica(spark)
+    for day in (2, 3, 4):
+        load_group(source.posted(before=date(2024, 3, day)), nightly, group)
+    assert backfill_nightly(source, replica, group).written[group.detail.name] == (3 if parent == "trx_no" else 6)
+    assert contents(replica, group) == contents(nightly, group)
+
+
 def test_recovery_loads_late_current_documents_and_leaves_the_mark(source_of, replica):
     lines = invoice_lines(*[(cursor, 1) for cursor in range(1, 8)])
     source = source_of(

@@ -125,6 +125,25 @@ def test_weighted_batches_match_filling_one_by_one(spark, many_slices, size):
     assert bag(weighted_batches(frame, "n", "weight", size, block_size=7)) == bag(expected)
 
 
+@pytest.mark.parametrize("size", [1, 3, 10, 10**12])
+def test_rows_that_continue_something_get_no_slot_in_a_later_batch(spark, many_slices, size):
+    lengths = random.Random(size).choices([1, 1, 1, 2, 3, 12], k=60)
+    rows = list(enumerate(behind for length in lengths for behind in range(length)))
+    used, expected = 0, []
+    for cursor, behind in rows:
+        if used % size >= behind:
+            expected.append((cursor, behind, used // size + 1, 1))
+            used += 1
+    batched = weighted_batches(small_frame(spark, rows, "n BIGINT, behind BIGINT"), "n", "1", size, "behind", 7)
+    assert bag(batched.where("slots_used > 0")) == bag(expected)
+
+
+def test_numbering_per_key_starts_anew_across_slices(spark, many_slices):
+    rows = spark.range(300).selectExpr("id", "nullif(id % 3, 0) AS key")
+    numbered = ordering.number_rows_per_key(rows, "key", ["id"], "place")
+    assert bag(numbered) == bag((n, n % 3 or None, n // 3 + 1) for n in range(300))
+
+
 @pytest.mark.parametrize("depth", [1, 3, 4, 15, 16, 300])
 def test_roots_of_chains_beside_cycles(spark, depth):
     chain = [(node, node - 1) for node in range(1, depth + 1)]

@@ -7,10 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cargomirror.loads.incremental import lines_of
 from cargomirror.operators import joins, ordering
 from cargomirror.plans.batches import next_batch
-from cargomirror.plans.groups import AIR_EXPORT, CUSTOMER_RECEIPT
+from cargomirror.plans.groups import AIR_EXPORT, CUSTOMER_RECEIPT, JOBS
 from cargomirror.reports.payables import vat_by_month
+from cargomirror.sinks.base import Staged
 from tests.helpers import plan_of
 
 ROWS = 120_000
@@ -74,6 +76,12 @@ def test_small_backlog_cuts_the_lookup_down_before_its_shuffle(awkward):
     assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(?:.*Filter.*\n)?.*FileScan parquet \[awb_no#\d+,awb_code", plan)
 
 
+def test_a_resumed_run_cuts_lines_with_a_text_parent_down_before_their_shuffle(awkward, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(lines_of(awkward, JOBS, Staged(awkward.read(JOBS.table), 100), resumed=True))
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(?:.*Filter.*\n)?.*FileScan parquet \[job_no#\d+,line_item_no", plan)
+
+
 def test_versions_are_reduced_before_every_shuffle(awkward):
     plan = plan_of(next_batch(awkward, AIR_EXPORT, after=None))
     assert len(re.findall(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)) == 3

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cargomirror import load_group
+from cargomirror import load_group, open_replica
 from cargomirror.definitions import definition
 from cargomirror.plans.groups import CREDIT_INVOICE, JOBS, SALES_LEDGER
 from cargomirror.sources import ParquetSource
@@ -46,7 +47,7 @@ def crash_after_second_commit(monkeypatch):
 
     def rename_and_crash(self, target):
         rename_to(self, target)
-        if target.uri.endswith("commit_no=2"):
+        if target.uri.endswith("commit_no=2") and "held_jobs" not in target.uri:
             raise RuntimeError("staged crash")
 
     monkeypatch.setattr(Location, "rename_to", rename_and_crash)
@@ -80,6 +81,45 @@ def test_streamed_jobs_get_gapless_ids_and_each_line_once(
     assert ids == list(range(1, len(ids) + 1))
 
 
+@pytest.mark.parametrize("separate_source", [False, True])
+def test_jobs_that_were_held_back_load_once_lower_numbers_arrive(
+    spark, source_of, tmp_path, replica, crash_after_second_commit, separate_source
+):
+    def jobs(numbers):
+        return documents(None, "job_no status_code", *[(f"J{n:03}", "USE" if n % 7 else "DEL") for n in numbers])
+
+    def arrive(delivery, numbers):
+        deliver(tmp_path, "freight_jobs", delivery, jobs(numbers))
+        stream_group(inbox.stream(JOBS.table), source, replica, JOBS, str(tmp_path / "progress")).awaitTermination()
+
+    lines = documents(None, "job_no", *[(f"J{n % 60:03}",) for n in range(100)])
+    deliver(tmp_path, "job_cost_lines", 0, lines)
+    deliver(tmp_path, "job_totals", 0, [])
+    inbox = ParquetSource(spark, str(tmp_path))
+    source = source_of(job_cost_lines=lines) if separate_source else inbox
+    arrive(1, range(30, 60))
+    with pytest.raises(StreamingQueryException, match="staged crash"):
+        arrive(2, range(10))
+    arrive(3, range(10, 30))
+
+    at_once = open_replica(spark)
+    assert load_group(inbox, at_once, JOBS)["job_master"] == 37
+    for target in JOBS.targets:
+        assert bag(replica.read(target).drop("id")) == bag(at_once.read(target).drop("id"))
+    assert values(replica.read(JOBS.header), "id") == list(range(1, 38))
+
+
+def test_a_file_without_a_column_stops_a_stream_that_has_begun(spark, tmp_path, replica):
+    deliver(tmp_path, "finance_docs", 1, documents("sales_ledger", "trx_no local_amt", (1, 5)))
+    source = ParquetSource(spark, str(tmp_path))
+    arrivals = source.stream("finance_docs")
+    file = deliver(tmp_path, "finance_docs", 2, documents("sales_ledger", "trx_no local_amt", (2, 5)))
+    pq.write_table(pq.read_table(file).drop_columns("local_amt"), file)
+    with pytest.raises(StreamingQueryException, match="lacks the columns? local_amt"):
+        stream_group(arrivals, source, replica, SALES_LEDGER, str(tmp_path / "progress")).awaitTermination()
+    assert files_in(replica.root.uri) == {}
+
+
 def test_invoices_follow_the_mark_across_deliveries(spark, tmp_path, replica, crash_after_second_commit):
     def arrive(number, *rows):
         deliver(tmp_path, "finance_docs", number, documents("credit_invoice", "trx_no ref_no", *rows))
