@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from cargomirror.frames import union_all
 from cargomirror.llm.arrays import by_portions, list_array, offsets_of, ranges, split_words
 from cargomirror.llm.corpus import document_key, isolate, restore, whole_text
-from cargomirror.llm.expressions import computed_once
 from cargomirror.llm.hamming_index import component_roots
 from cargomirror.operators.graphs import connected_components
 from cargomirror.operators.joins import join_exact
@@ -92,7 +91,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, largest_index:
         return pa.table({"a": values[values != roots], "b": roots[values != roots]})
 
     distinct = cut_lineage(fingerprints.select("fingerprint").distinct())
-    entries = _split(distinct.withColumns({"bucket": F.lit(0), "varying": F.lit(-1).cast("long")}), max_distance)
+    first_masks = distinct.sparkSession.range(1).select(_part_masks(F.lit(-1).cast("long"), max_distance)).first()[0]
+    entries = _split(distinct.withColumns({"bucket": F.lit(0), "masks": F.lit(first_masks).cast("array<long>")}))
     indexable, total = [], 0
     while True:
         sizes = entries.groupBy("bucket").agg(
@@ -102,26 +102,32 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, largest_index:
         total += count
         if largest <= largest_index:
             break
-        marked = cut_lineage(join_exact(entries, sizes.where(F.col("size") > largest_index), ["bucket"], "left"))
-        indexable.append(marked.where("size IS NULL").select("fingerprint", "bucket"))
-        entries = _split(marked.where("size IS NOT NULL"), max_distance)
+        masks = _part_masks(F.col("varying"), max_distance).alias("masks")
+        oversized = sizes.where(F.col("size") > largest_index).select("bucket", masks)
+        marked = cut_lineage(join_exact(entries, oversized, ["bucket"], "left"))
+        indexable.append(marked.where("masks IS NULL").drop("masks"))
+        entries = _split(marked)
 
     cells = max(total // largest_index + 1, fingerprints.sparkSession.sparkContext.defaultParallelism)
     dealt = union_all([*indexable, entries]).withColumn("cell", F.pmod("bucket", F.lit(cells)))
     return dealt.groupBy("cell").applyInArrow(spanning_forest, "a long, b long")
 
 
-def _split(entries: DataFrame, max_distance: int) -> DataFrame:
-    """Deal the ``varying`` bits into more parts than may differ: near fingerprints agree on a whole part."""
-    parts = max_distance + 1
+def _part_masks(varying: Column, max_distance: int) -> Column:
+    """The ``varying`` bits dealt into more parts than may differ, so that near fingerprints agree on a whole part."""
+    single_bits = F.array(*[F.shiftleft(F.lit(1).cast("long"), place) for place in range(64)])
+    bits = F.filter(single_bits, lambda bit: varying.bitwiseAND(bit) != 0)
 
     def mask(part: Column) -> Column:
-        own = F.filter("bits", lambda _, place: place % parts == part)
-        return F.aggregate(own, F.lit(0).cast("long"), lambda mask, bit: mask.bitwiseOR(bit))
+        own = F.filter(bits, lambda _, place: place % (max_distance + 1) == part)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda united, bit: united.bitwiseOR(bit))
 
-    single_bits = F.array(*[F.shiftleft(F.lit(1).cast("long"), place) for place in range(64)])
-    entries = computed_once(entries, bits=F.filter(single_bits, lambda bit: F.col("varying").bitwiseAND(bit) != 0))
-    masked = entries.withColumn("mask", F.explode(F.transform(F.sequence(F.lit(0), F.lit(max_distance)), mask)))
+    return F.transform(F.sequence(F.lit(0), F.lit(max_distance)), mask)
+
+
+def _split(entries: DataFrame) -> DataFrame:
+    """Each fingerprint once for each of its ``masks``, in the new bucket that its bits under that mask select."""
+    masked = entries.withColumn("mask", F.explode("masks"))
     return masked.select(
         "fingerprint", F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
     )
