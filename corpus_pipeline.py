@@ -4,10 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folde
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given, extra
 ones included. Null and repeated ids, repeated rows and null texts are treated as each operator states, and no
 documents give no rows.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <corpus folder> <output folder>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,7 @@ from cargomirror.llm.quality_classifier import drop_low_quality, fit_quality_mod
 from cargomirror.llm.simhash import drop_near_duplicates
 from cargomirror.llm.tokenizing import cut_documents, default_tokenizer
 from cargomirror.scratch import new_location, write_table
+from cargomirror.session import build_session
 from cargomirror.storage import Location
 
 
@@ -71,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), folder / name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the table of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus, arguments.output)
