@@ -31,14 +31,19 @@ from cargomirror.llm.arrays import (
     word_hashes,
 )
 from cargomirror.llm.recurrence import (
+    NO_SHARD,
+    SPANS,
     Layout,
     Stretches,
     Units,
     Windows,
     column,
+    cut_spans,
     deal_blocks,
     map_stretches,
-    merge_spans,
+    rank_range,
+    received,
+    with_each_block,
 )
 
 WINDOW_WORDS = 13
@@ -63,22 +68,17 @@ def remove_repeated_phrases(docs: DataFrame, width: int = WINDOW_WORDS, layout:
     if width < 1:
         raise ValueError("a window needs at least one word")
 
-    def confirm(stretches: pa.Table) -> pa.Table:
-        return _recurring_passages(stretches, width)
+    def confirm(packets: pa.Table) -> pa.Table:
+        return _recurring_passages(received(packets), width)
 
     blocks, count = deal_blocks(docs, layout)
     windows = Windows(width, max(1, width // 2), _word_units)
-    schema = "shard int, block long, first_rank long, last_rank long, text binary"
     passages = (
-        map_stretches(blocks, count, windows, layout, _addressed, schema)
+        map_stretches(blocks, count, windows, layout, _addressed, "first_rank long, last_rank long, text binary")
         .groupBy("shard")
-        .applyInArrow(confirm, "block long, first_rank long, n_words long, passage binary")
-    )
-    return (
-        blocks.groupBy("block")
-        .cogroup(passages.groupBy("block"))
-        .applyInArrow(_cut, "doc_id long, n_words long, removed array<struct<start: int, end: int>>, kept_text string")
+        .applyInArrow(confirm, "block int, first_rank long, n_words long, passage binary")
     )
+    return with_each_block(blocks, passages, _cut, f"doc_id long, n_words long, removed {SPANS}, kept_text string")
 
 
 def _shortened(words: pa.Array) -> pa.Array:
@@ -103,19 +103,11 @@ def _word_units(texts: pa.Array) -> Units:
 
 def _addressed(block: pa.Table, stretches: Stretches) -> pa.Table:
     """A row per distinct stretch, with the first and the last document of the block that has it."""
-    order = np.argsort(stretches.text, kind="stable")
-    copies = run_offsets(run_heads(stretches.text[order]))
-    first, last = order[copies[:-1]], order[copies[1:] - 1]
-    rank = column(block, "rank")[stretches.row]
-    return pa.table(
-        {
-            "shard": stretches.shard[first],
-            "block": pa.repeat(block["block"][0], len(first)),
-            "first_rank": rank[first],
-            "last_rank": rank[last],
-            "text": stretches.texts,
-        }
-    )
+    row, _, shard, text = (values[stretches.shard != NO_SHARD] for values in stretches[:4])
+    distinct, example = np.unique(text, return_index=True)
+    first, last = rank_range(text, column(block, "rank")[row])[:, distinct]
+    texts = stretches.texts.take(distinct)
+    return pa.table({"shard": shard[example], "first_rank": first, "last_rank": last, "text": texts})
 
 
 def _recurring_passages(stretches: pa.Table, width: int) -> pa.Table:
@@ -126,9 +118,7 @@ def _recurring_passages(stretches: pa.Table, width: int) -> pa.Table:
     spelled = sliding_window_view(words.dictionary_encode().indices.to_numpy(), width)[start]
     spelled = pa.Array.from_buffers(pa.binary(spelled.strides[0]), len(start), [None, pa.py_buffer(spelled)])
     window = spelled.dictionary_encode().indices.to_numpy()
-    first_rank = np.full(len(window), np.iinfo(np.int64).max)
-    np.minimum.at(first_rank, window, column(stretches, "first_rank")[stretch])
-    first_rank = first_rank[window]
+    first_rank = rank_range(window, column(stretches, "first_rank")[stretch])[0, window]
 
     runs = run_offsets(run_heads(stretch, first_rank, (start - offsets[stretch]) // _PASSAGE_WINDOWS))
     recurs = first_rank[runs[:-1]] < column(stretches, "last_rank")[stretch[runs[:-1]]]
@@ -167,6 +157,6 @@ def _cut(block: pa.Table, passages: pa.Table) -> pa.Table:
     row, byte_end, n_words = _occurrences(passages, _joined(matched, offsets), column(block, "rank"))
     starts = offsets_of(pc.binary_length(matched).to_numpy() + 1)
     end = np.searchsorted(starts, starts[offsets[row]] + byte_end) - offsets[row]
-    removed, outside = merge_spans(offsets, row, end - n_words, end)
+    removed, outside = cut_spans(offsets, row, end - n_words, end)
     kept = _joined(words.filter(outside), offsets_of(outside)[offsets])
     return pa.table({"doc_id": block["doc_id"], "n_words": np.diff(offsets), "removed": removed, "kept_text": kept})

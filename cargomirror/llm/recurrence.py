@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from cargomirror.llm.arrays import list_array, offsets_of, owners_of, ranges, run_heads, run_offsets, scramble
 from cargomirror.llm.corpus import document_rank, whole_text
 
+NO_SHARD = -1
+SPANS = "array<struct<start: int, end: int>>"
+
 _CACHED_UNITS = 1 << 15
 _MULTIPLIER = 0x9E3779B97F4A7C15
 # Anchors are a small part of the text, so one task can count those of this many blocks.
@@ -47,7 +50,10 @@ class Units(NamedTuple):
 
 
 class Stretches(NamedTuple):
-    """Stretch ``i`` stands in block row ``row[i]`` from unit ``start[i]`` on, and reads ``texts[text[i]]``."""
+    """Stretch ``i`` stands in block row ``row[i]`` from unit ``start[i]`` on, and reads ``texts[text[i]]``.
+
+    One with ``NO_SHARD`` need not travel: an earlier and a later document of the block send the same windows.
+    """
 
     row: np.ndarray
     start: np.ndarray
@@ -85,7 +91,8 @@ def deal_blocks(docs: DataFrame, layout: Layout) -> tuple[DataFrame, int]:
     )
     size = rows.agg(F.sum(F.length("text").cast("long") + 64)).first()[0] or 0
     count = max(size // layout.block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
-    return rows.select(F.pmod(F.xxhash64("rank", "text"), F.lit(count)).alias("block"), "*"), count
+    block = F.pmod(F.xxhash64("rank", "text"), F.lit(count)).cast("int")
+    return _by_block(rows.withColumn("block", block)), count
 
 
 def in_corpus_order(block: pa.Table) -> pa.Table:
@@ -105,51 +112,89 @@ def map_stretches(
     windows: Windows,
     layout: Layout,
     describe: Callable[[pa.Table, Stretches], pa.Table],
-    schema: str,
+    fields: str,
 ) -> DataFrame:
-    """The rows that ``describe(ordered block, its stretches)`` makes of every block."""
+    """``(shard, stretches, block)``: what each block has for each shard.
+
+    ``describe(ordered block, its stretches)`` says that in rows of a ``shard`` and the given ``fields``.
+    """
     buckets = count // _BLOCKS_PER_BUCKET + 1
 
     def report(block: pa.Table) -> pa.Table:
         units = windows.split(block["text"].combine_chunks())
         anchors, uses = np.unique(_anchored_runs(units, windows)[2], return_counts=True)
         bucket = ((anchors >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
-        packets = _packets("bucket", bucket, anchors=anchors.view(np.int64), uses=uses.astype(np.int32))
-        return packets.append_column("block", pa.repeat(block["block"][0], len(packets)))
+        return _signed(_packets("bucket", bucket, anchors=anchors.view(np.int64), uses=uses.astype(np.int32)), block)
 
     def answer(reports: pa.Table) -> pa.Table:
         return _recurring_anchors(reports, count, layout)
 
     def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
         block = in_corpus_order(block)
-        return describe(block, _stretches(windows.split(block["text"].combine_chunks()), windows, answers, count))
+        units = windows.split(block["text"].combine_chunks())
+        rows = describe(block, _stretches(units, column(block, "rank"), windows, answers, count)).sort_by("shard")
+        details = rows.drop_columns("shard")
+        stretches = pa.StructArray.from_arrays([part.combine_chunks() for part in details], details.column_names)
+        return _signed(_packets("shard", column(rows, "shard"), stretches=stretches), block)
 
     reports = blocks.groupBy("block").applyInArrow(
-        report, "bucket long, anchors array<long>, uses array<int>, block long"
+        report, "bucket long, anchors array<long>, uses array<int>, block int"
     )
-    answers = reports.groupBy("bucket").applyInArrow(answer, "block long, anchors array<long>, shards array<int>")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(cut, schema)
-
-
-def merge_spans(
-    offsets: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray
-) -> tuple[pa.Array, np.ndarray]:
-    """The maximal runs that spans cover in each row, and a mask of all units outside them."""
-    # One spare place between rows keeps their spans from touching.
-    order = np.argsort(offsets[row] + row + start)
-    row, start, end = row[order], start[order], end[order]
-    origin = offsets[row] + row
-    reach = np.maximum.accumulate(origin + end)
+    answers = reports.groupBy("bucket").applyInArrow(answer, "block int, anchors array<long>, shards array<int>")
+    return with_each_block(blocks, answers, cut, f"shard int, stretches array<struct<{fields}>>, block int")
+
+
+def received(packets: pa.Table) -> pa.Table:
+    """The described stretches in one shard's rows of ``map_stretches``, each with its ``block``."""
+    lists = packets["stretches"].combine_chunks()
+    blocks = np.repeat(column(packets, "block"), lists.value_lengths())
+    return pa.Table.from_struct_array(lists.flatten()).append_column("block", pa.array(blocks))
+
+
+def with_each_block(
+    blocks: DataFrame, news: DataFrame, compute: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """The rows of ``compute(block, the rows of news that name it)`` for every block."""
+    return blocks.groupBy("block").cogroup(_by_block(news).groupBy("block")).applyInArrow(compute, schema)
+
+
+def rank_range(groups: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Two rows: the lowest and the highest rank in each of the numbered groups."""
+    bounds = np.zeros((2, groups.max(initial=-1) + 1), np.int64)
+    bounds[:, groups] = ranks
+    np.minimum.at(bounds[0], groups, ranks)
+    np.maximum.at(bounds[1], groups, ranks)
+    return bounds
+
+
+def merge_spans(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal runs that spans cover, by row and start."""
+    origin = row.astype(np.int64) << 32
+    order = np.argsort(origin + start)
+    starts, reach = (origin + start)[order], np.maximum.accumulate((origin + end)[order])
     heads = np.ones(len(row), bool)
-    heads[1:] = (origin + start)[1:] > reach[:-1]
-    row, start, end = row[heads], start[heads], reach[run_offsets(heads)[1:] - 1] - origin[heads]
+    heads[1:] = starts[1:] > reach[:-1]
+    return starts[heads] >> 32, starts[heads] & 0xFFFFFFFF, reach[run_offsets(heads)[1:] - 1] & 0xFFFFFFFF
+
 
+def cut_spans(offsets: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The merged spans of each row as ``SPANS``, and a mask of all units outside them."""
+    row, start, end = merge_spans(row, start, end)
     edges = np.concatenate([[0], np.column_stack([offsets[row] + start, offsets[row] + end]).ravel(), offsets[-1:]])
     outside = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     spans = pa.StructArray.from_arrays([start.astype(np.int32), end.astype(np.int32)], ["start", "end"])
     return list_array(np.searchsorted(row, np.arange(len(offsets))), spans), outside
 
 
+def _by_block(rows: DataFrame) -> DataFrame:
+    """Deal blocks to partitions in turn. Hashing would give some partitions several times their share."""
+    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
+
+
+def _signed(packets: pa.Table, block: pa.Table) -> pa.Table:
+    return packets.append_column("block", pa.repeat(block["block"][0], len(packets)))
+
+
 def _packets(name: str, sorted_keys: np.ndarray, **values: np.ndarray) -> pa.Table:
     """One row per key with its values as lists, which is far cheaper to shuffle than a row per value."""
     offsets = run_offsets(run_heads(sorted_keys))
@@ -194,16 +239,16 @@ def _anchored_runs(units: Units, windows: Windows) -> tuple[np.ndarray, np.ndarr
 
 
 def _recurring_anchors(reports: pa.Table, shards: int, layout: Layout) -> pa.Table:
-    """Tell each block the shards of its recurring anchors; -1 stands for a hot anchor."""
+    """Tell each block the shards of its recurring anchors. A hot anchor has none of its own."""
     anchors = column(reports, "anchors")
     order = np.argsort(anchors)
     blocks = np.repeat(column(reports, "block"), reports["anchors"].combine_chunks().value_lengths())
     anchors, blocks, uses = anchors[order], blocks[order], column(reports, "uses")[order].astype(np.int64)
     offsets = run_offsets(run_heads(anchors))
     totals = np.add.reduceat(uses, offsets[:-1])
-    places = np.add.reduceat(scramble(blocks << 32 | uses), offsets[:-1])
+    places = np.add.reduceat(scramble(uses << 32 | blocks), offsets[:-1])
     homes = np.where(totals <= layout.rare_anchor, places, anchors[offsets[:-1]].view(np.uint64))
-    shard = np.where(totals > layout.hot_anchor, -1, (scramble(homes) % np.uint64(shards)).astype(np.int32))
+    shard = np.where(totals > layout.hot_anchor, NO_SHARD, (scramble(homes) % np.uint64(shards)).astype(np.int32))
 
     run = owners_of(np.diff(offsets))
     recurring = np.flatnonzero(totals[run] > 1)
@@ -211,7 +256,7 @@ def _recurring_anchors(reports: pa.Table, shards: int, layout: Layout) -> pa.Tab
     return _packets("block", blocks[recurring], anchors=anchors[recurring], shards=shard[run[recurring]])
 
 
-def _stretches(units: Units, windows: Windows, answers: pa.Table, shards: int) -> Stretches:
+def _stretches(units: Units, ranks: np.ndarray, windows: Windows, answers: pa.Table, shards: int) -> Stretches:
     first, size, anchors = _anchored_runs(units, windows)
     recurring = column(answers, "anchors").view(np.uint64)
     order = np.argsort(recurring)
@@ -220,21 +265,28 @@ def _stretches(units: Units, windows: Windows, answers: pa.Table, shards: int) -
     known = known[recurring[order[place[known]]] == anchors[known]]
     first, size, shard = first[known], size[known], column(answers, "shards")[order[place[known]]]
 
-    if (hot := shard < 0).any():
-        parts = np.where(hot, size, 1)
-        first, size, shard = ranges(first, parts), np.repeat(size // parts, parts), np.repeat(shard, parts)
-        hot = shard < 0
-        content = np.zeros(hot.sum(), np.uint64)
-        for step in range(windows.width):
-            content = content * np.uint64(_MULTIPLIER) + units.hashes[first[hot] + step]
-        shard[hot] = scramble(content) % np.uint64(shards)
-
+    # Neighbouring runs for one shard become one stretch.
     row = np.searchsorted(units.offsets, first, "right") - 1
-    heads = run_heads(row, shard, first - offsets_of(size)[:-1])
-    end = (first + size)[run_offsets(heads)[1:] - 1] + windows.width - 1
-    row, first, shard = row[heads], first[heads], shard[heads]
-
+    heads = np.flatnonzero(run_heads(row, shard, first - offsets_of(size)[:-1]) | (shard == NO_SHARD))
+    row, first, shard, size = row[heads], first[heads], shard[heads], np.add.reduceat(size, heads)
+
+    # Of equal stretches with a hot anchor, those in the first and the last document are cut into windows.
+    hot, split = np.flatnonzero(shard == NO_SHARD), np.zeros(len(row), bool)
+    text = _spelled(units, first[hot], size[hot] + windows.width - 1)[0]
+    split[hot] = (ranks[row[hot]] == rank_range(text, ranks[row[hot]])[:, text]).any(axis=0)
+    parts = np.where(split, size, 1)
+    row, size, shard, split = (np.repeat(values, parts) for values in (row, size // parts, shard, split))
+    first = ranges(first, parts)
+    content, single = np.zeros(split.sum(), np.uint64), first[split]
+    for step in range(windows.width):
+        content = content * np.uint64(_MULTIPLIER) + units.hashes[single + step]
+    shard[split] = scramble(content) % np.uint64(shards)
+    return Stretches(row, first - units.offsets[row], shard, *_spelled(units, first, size + windows.width - 1))
+
+
+def _spelled(units: Units, first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The number of each run of units among the distinct ones, and the bytes of those."""
     data, numbers = units.data.tobytes(), {}
-    spelled = map(data.__getitem__, map(slice, *(edge.tolist() for edge in units.byte_ranges(first, end))))
-    text = np.fromiter((numbers.setdefault(stretch, len(numbers)) for stretch in spelled), np.int64, len(row))
-    return Stretches(row, first - units.offsets[row], shard, text, pa.array(list(numbers), pa.binary()))
+    spelled = map(data.__getitem__, map(slice, *(edge.tolist() for edge in units.byte_ranges(first, first + length))))
+    text = np.fromiter((numbers.setdefault(stretch, len(numbers)) for stretch in spelled), np.int64, len(first))
+    return text, pa.array(list(numbers), pa.binary())

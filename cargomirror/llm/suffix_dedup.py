@@ -11,21 +11,24 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cargomirror.llm.arrays import binary_array, flat_bytes, offsets_of, owners_of, ranges, run_heads, run_offsets
 from cargomirror.llm.recurrence import (
+    NO_SHARD,
+    SPANS,
     Layout,
     Stretches,
     Units,
     Windows,
     column,
+    cut_spans,
     deal_blocks,
     in_corpus_order,
     map_stretches,
     merge_spans,
+    received,
+    with_each_block,
 )
-from cargomirror.scratch import settle
 
 MIN_LENGTH = 100
 _DIGIT_BYTES = 8
@@ -45,22 +48,19 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = MIN_LENGTH, layout:
     if min_length < 1:
         raise ValueError("a repeat needs at least one byte")
 
-    def sort_shard(stretches: pa.Table) -> pa.Table:
-        return _later_windows(stretches, min_length)
+    def sort_shard(packets: pa.Table) -> pa.Table:
+        stretches = received(packets)
+        later = _later_windows(stretches.drop_null(), min_length)
+        return pa.concat_tables([later, stretches.filter(stretches["text"].is_null()).select(later.column_names)])
 
     blocks, count = deal_blocks(docs, layout)
     windows = Windows(min_length, max(1, min_length // 3), _byte_units)
-    schema = "shard int, block long, row int, rank long, start int, end int, text binary"
-    stretches = settle(map_stretches(blocks, count, windows, layout, _addressed, schema), "stretches")
-
-    span_columns = "block long, row int, start int, end int"
-    sorted_out = stretches.where(F.col("shard").isNotNull()).groupBy("shard").applyInArrow(sort_shard, span_columns)
-    spans = sorted_out.unionByName(stretches.where(F.col("shard").isNull()).select(*sorted_out.columns))
-    return (
-        blocks.groupBy("block")
-        .cogroup(spans.groupBy("block"))
-        .applyInArrow(_cut, "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary")
+    spans = (
+        map_stretches(blocks, count, windows, layout, _addressed, "row int, rank long, start int, end int, text binary")
+        .groupBy("shard")
+        .applyInArrow(sort_shard, "block int, row int, start int, end int")
     )
+    return with_each_block(blocks, spans, _cut, f"doc_id long, n_bytes long, removed {SPANS}, kept binary")
 
 
 def sort_suffixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,20 +96,22 @@ def _byte_units(texts: pa.Array) -> Units:
 
 
 def _addressed(block: pa.Table, stretches: Stretches) -> pa.Table:
-    """A row per stretch. One that repeats an earlier one of its block is all repeats, and needs no shard."""
-    rank = column(block, "rank")[stretches.row]
-    order = np.lexsort((stretches.start, rank, stretches.text))
-    earliest = order[run_heads(stretches.text[order])][stretches.text]
-    later = (rank != rank[earliest]) | (stretches.start != stretches.start[earliest])
+    """The stretches to sort. Those that repeat an earlier one of the block are settled, and travel without text."""
+    row, start, shard, text, texts = stretches
+    ranks, end = column(block, "rank"), start + np.diff(flat_bytes(texts)[1])[text]
+    order = np.lexsort((start, ranks[row], text))
+    earliest = order[run_heads(text[order])][text]
+    unsettled = (ranks[row] == ranks[row[earliest]]) & (start == start[earliest]) & (shard != NO_SHARD)
+    settled = merge_spans(row[~unsettled], start[~unsettled], end[~unsettled])
+    row, start, end = (np.append(own[unsettled], more).astype(np.int32) for own, more in zip((row, start, end), settled))
     return pa.table(
         {
-            "shard": pa.array(stretches.shard, pa.int32(), mask=later),
-            "block": pa.repeat(block["block"][0], len(rank)),
-            "row": stretches.row.astype(np.int32),
-            "rank": rank,
-            "start": stretches.start.astype(np.int32),
-            "end": (stretches.start + np.diff(flat_bytes(stretches.texts)[1])[stretches.text]).astype(np.int32),
-            "text": stretches.texts.take(pa.array(stretches.text, mask=later)),
+            "shard": np.append(shard[unsettled], column(block, "block")[settled[0]]),
+            "row": row,
+            "rank": ranks[row],
+            "start": start,
+            "end": end,
+            "text": pa.concat_arrays([texts.take(text[unsettled]), pa.nulls(len(settled[0]), pa.binary())]),
         }
     )
 
@@ -138,7 +140,7 @@ def _later_windows(stretches: pa.Table, depth: int) -> pa.Table:
 def _cut(block: pa.Table, spans: pa.Table) -> pa.Table:
     block = in_corpus_order(block)
     data, offsets = flat_bytes(block["text"].combine_chunks())
-    removed, outside = merge_spans(offsets, *(column(spans, name) for name in ("row", "start", "end")))
+    removed, outside = cut_spans(offsets, *(column(spans, name) for name in ("row", "start", "end")))
     starts, ends = (edge.to_numpy() for edge in removed.flatten().flatten())
     kept = binary_array(data[outside], offsets - offsets_of(ends - starts)[removed.offsets.to_numpy()])
     return pa.table({"doc_id": block["doc_id"], "n_bytes": np.diff(offsets), "removed": removed, "kept": kept})

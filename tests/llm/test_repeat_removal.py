@@ -17,7 +17,7 @@ from cargomirror.llm import phrase_dedup, queries
 from cargomirror.llm.phrase_dedup import remove_repeated_phrases
 from cargomirror.llm.recurrence import Layout, Windows, deal_blocks, map_stretches
 from cargomirror.llm.suffix_dedup import remove_repeated_bytes, sort_suffixes
-from tests.helpers import bag
+from tests.helpers import bag, plan_of
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows
 
@@ -74,12 +74,21 @@ def test_a_passage_in_every_document_does_not_fill_one_shard(spark):
     layout = Layout(block_bytes=20_000, hot_anchor=100)
     blocks, count = deal_blocks(documents(spark, rows), layout)
     windows = Windows(13, 6, phrase_dedup._word_units)
-    schema = "shard int, block long, first_rank long, last_rank long, text binary"
-    sizes = map_stretches(blocks, count, windows, layout, phrase_dedup._addressed, schema).groupBy("shard").count()
+    fields = "first_rank long, last_rank long, text binary"
+    packets = map_stretches(blocks, count, windows, layout, phrase_dedup._addressed, fields)
+    sizes = packets.select("shard", F.explode("stretches")).groupBy("shard").count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     assert count > 20 and largest < 2 * total / count
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_whole_texts_are_read_and_shuffled_once(spark, data_dir, name):
+    result = OPERATORS[name][0](spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet")))
+    result.collect()
+    plan = plan_of(result)
+    assert plan.count("FileScan") == 1 and "hashpartitioning(block" not in plan
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([0, 0, 0, 1, 255]), min_size=20, max_size=120), st.integers(1, 20))
 def test_radix_sort_orders_suffixes_through_the_depth(data, depth):
