@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cargomirror.frames import small_frame, union_all
 from cargomirror.operators.joins import children_of, prefilter
-from cargomirror.operators.ordering import sort_evenly
 from cargomirror.plans.batches import next_batch
 from cargomirror.plans.groups import ALL_GROUPS
 from cargomirror.plans.jobs import JOB_OFFSET, excluded_jobs, next_job_batch
@@ -137,15 +137,17 @@ def lines_of(
     filtered before any shuffle in a ``resumed`` run, which wants few of them.
     """
     table, parent = group.lines.table, group.lines.parent
+    unique = parent in (CURSOR, *group.version_keys)
+    select = select or partial(children_of, parents=staged.rows, key=parent, unique_parents=unique)
     if parent == CURSOR:
         lines = source.read(table, group.kind, after=staged.lowest - 1, upto=staged.highest)
-    else:
-        lines = source.narrowed(table, parent, staged.rows, staged.count).read(table, group.kind)
-        if resumed:
-            lines = prefilter(lines, staged.rows, staged.count, [F.rtrim(parent)])
-    unique = parent in (CURSOR, *group.version_keys)
-    lines = group.detail.cleanse(select(lines) if select else children_of(lines, staged.rows, parent, unique))
-    return sort_evenly(lines, [CURSOR]) if parent == CURSOR else lines
+        # The join gathers the lines of a hot header. Where they were read from lets the sort spread them again.
+        lines = group.detail.cleanse(select(lines.withColumn("_read_by", F.spark_partition_id())), "_read_by")
+        return lines.orderBy(CURSOR, "_read_by").drop("_read_by")
+    lines = source.narrowed(table, parent, staged.rows, staged.count).read(table, group.kind)
+    if resumed:
+        lines = prefilter(lines, staged.rows, staged.count, [F.rtrim(parent)])
+    return group.detail.cleanse(select(lines))
 
 
 def check_batch_size(size: int | None) -> None:

@@ -82,6 +82,13 @@ def test_a_resumed_run_cuts_lines_with_a_text_parent_down_before_their_shuffle(a
     assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(?:.*Filter.*\n)?.*FileScan parquet \[job_no#\d+,line_item_no", plan)
 
 
+def test_sorted_lines_are_still_read_narrowly_and_for_the_batch_only(awkward, set_conf):
+    set_conf({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = plan_of(lines_of(awkward, CUSTOMER_RECEIPT, Staged(awkward.read("finance_docs"), 100, lowest=3, highest=9)))
+    assert "GreaterThan(trx_no,2)" in plan and "LessThanOrEqual(trx_no,9)" in plan
+    assert "item_code" not in plan
+
+
 def test_versions_are_reduced_before_every_shuffle(awkward):
     plan = plan_of(next_batch(awkward, AIR_EXPORT, after=None))
     assert len(re.findall(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)) == 3
