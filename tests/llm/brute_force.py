@@ -114,7 +114,7 @@ def contamination(text: str | None, items, width: int = 10) -> tuple:
 
 
 def _spans(text: str | None, rules) -> list[tuple[str, int, int]]:
-    found = [(kind, *m.span()) for kind, pattern, passes in rules for m in re.finditer(pattern, text or "") if passes(m)]
+    found = [(kind, *m.span()) for kind, regex, passes in rules for m in re.finditer(regex, text or "") if passes(m)]
     return sorted(found, key=lambda span: span[1])
 
 

@@ -111,8 +111,8 @@ def test_redaction_covers_more_than_the_patterns_and_leaves_the_rest(spark, mode
         "paid 4111 1111 1111 1111 at 12 Maple Street with 000-12-3456": "paid [CARD] at [ADDRESS] with [SSN]",
     }
     harmless = ["Version 2.0. of 2021-03-04 cost $1,200.50 at 10:30, order 4111111111111112", "", None]
-    docs = documents(spark, list(enumerate([*cases, *harmless])))
-    assert [row.text for row in redact_personal_data(docs, model).sort("doc_id").collect()] == [*cases.values(), *harmless]
+    redacted = redact_personal_data(documents(spark, list(enumerate([*cases, *harmless]))), model)
+    assert [row.text for row in redacted.sort("doc_id").collect()] == [*cases.values(), *harmless]
 
 
 def test_odd_rows(spark, odd_docs, no_docs, model):

@@ -49,7 +49,7 @@ def test_queries_name_the_mandatory_trigrams():
 
 
 def test_a_stored_index_prunes_documents_and_gives_the_same_spans(spark):
-    docs = documents(spark, [(1, "Token=abcdefghijklm"), (2, "a token gesture"), (3, "toke ken"[:5]), (4, "ab")])
+    docs = documents(spark, [(1, "Token=abcdefghijklm"), (2, "a token gesture"), (3, "toke "), (4, "ab")])
     postings = trigram_postings(docs)
     assert postings.where("key.rank = 3").count() == 3
     candidates = candidate_documents(postings, {"assign": trigram_query("token")})
