@@ -13,7 +13,6 @@ from cargomirror.frames import small_frame
 from cargomirror.loads.incremental import load_group
 from cargomirror.plans.groups import ALL_GROUPS, CUSTOMS
 from cargomirror.plans.jobs import JOB_OFFSET
-from cargomirror.plans.spec import Group
 from cargomirror.sinks import ParquetReplica, Replica, open_replica
 from cargomirror.sources import Source, open_source
 

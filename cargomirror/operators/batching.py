@@ -29,7 +29,10 @@ _ROWS = _Items(
 )
 # A block uses all that it asks for unless it starts near a batch boundary. For those starts it lists its uses,
 # counting backwards from `behind` slots after the boundary.
-_BLOCKS = _Items("true", "coalesce(get(item.uses, try_cast(pmod(item.behind - 1 - {slot}, {size}) AS INT)), item.asked)")
+_BLOCKS = _Items(
+    "true",
+    "coalesce(get(item.uses, try_cast(pmod(item.behind - 1 - {slot}, {size}) AS INT)), item.asked)",
+)
 
 
 def even_batches(rows: DataFrame, cursor: str, size: int) -> DataFrame:
@@ -46,8 +49,8 @@ def weighted_batches(
     A row that asks for more than is left gets the rest of its batch and no part of the next. A row that
     continues something begun ``behind`` slots earlier gets none if a batch has ended since. Where one
     batch ends thus depends on all rows before it. It is still computed in parallel, as a prefix scan over
-    a tree of blocks: going up, each block works out how many slots it would use for every amount of room
-    it might be entered with; going down, each block learns its true first slot. Rows that always use
+    a tree of blocks: going up, each block works out how many slots it would use wherever in a batch
+    it might start; going down, each block learns its true first slot. Rows that always use
     exactly one slot cannot move a boundary, and are only counted.
     """
     items = number_rows(rows, [cursor], "_place", first=0).selectExpr(

@@ -49,7 +49,7 @@ class ParquetReplica(Replica):
         with self._folder(header).next_commit() as commit:
             if commit.previous and self.lacks_lines(header) != header.headers_only:
                 stored = "with" if header.headers_only else "without"
-                raise LinesMismatchError(f"{header.name} is stored {stored} lines; load it so again, or into a new replica")
+                raise LinesMismatchError(f"{header.name} is stored {stored} lines; keep to that or start anew")
             transaction = _ParquetTransaction(commit, self._mark(header, commit.previous))
             yield transaction
             if commit.has_tables:

@@ -12,6 +12,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cargomirror.sources.base import MissingColumnsError
 
+_MISSING = re.compile(r"reading file (\S+?)\.\s.*?Required column is missing.*?\[(\w+)\]", re.DOTALL)
+
 
 def require_columns_in_every_file(scan: DataFrame, table: str) -> None:
     """Raise if any file of ``scan``, a plain Parquet read, lacks one of its columns.
@@ -41,6 +43,6 @@ def require_columns_in_every_file(scan: DataFrame, table: str) -> None:
     try:
         no_rows.write.format("noop").mode("append").save()
     except (Py4JJavaError, PySparkException) as error:
-        if found := re.search(r"reading file (\S+?)\.\s.*?Required column is missing.*?\[(\w+)\]", str(error), re.DOTALL):
+        if found := _MISSING.search(str(error)):
             raise MissingColumnsError(f"source table {table} lacks the column {found[2]} in {found[1]}") from error
         raise

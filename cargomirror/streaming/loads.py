@@ -77,7 +77,9 @@ def _hold_back_lowest(
     return offered, skipped
 
 
-def _load_unseen_jobs(jobs: DataFrame, excluded: DataFrame, source: Source, replica: Replica, group: Group) -> RowsWritten:
+def _load_unseen_jobs(
+    jobs: DataFrame, excluded: DataFrame, source: Source, replica: Replica, group: Group
+) -> RowsWritten:
     """Append the ``jobs`` that the replica lacks, unless their number is ``excluded``."""
     with replica.transaction(group.header) as transaction:
         last_id = transaction.resume_point

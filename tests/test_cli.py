@@ -49,8 +49,8 @@ def test_copy_and_status(spark, folder, replica, tmp_path):
 
 
 def test_streams_and_merge(spark, folder, replica, tmp_path):
-    inbox = f"--inbox {folder} --progress {tmp_path}/progress"
-    main(f"stream sales_ledger {inbox}/ledger --files-per-batch 1 --source {folder} --replica {replica.root.uri}".split())
+    inbox = f"--inbox {folder} --files-per-batch 1 --progress {tmp_path}/progress"
+    main(f"stream sales_ledger {inbox}/ledger --source {folder} --replica {replica.root.uri}".split())
     main(f"summarize latest_approvals {inbox}/latest --table {tmp_path}/latest".split())
     main(f"merge-invoices --source {folder} --table {tmp_path}/current --before 2024-01-01".split())
     assert values(replica.read(SALES_LEDGER.header), "trx_no") == [1, 2, 3]

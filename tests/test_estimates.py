@@ -96,7 +96,8 @@ def known_transit_days(spark, folder) -> list[int]:
 
 def known_days_to_pay(spark, folder) -> list[int]:
     known = open_source(spark, folder).posted(before=AFTER)
-    return values(predict_days_to_pay(spark, known, as_of=datetime(2000, 1, 1)).dropna(subset="actual_days"), "actual_days")
+    invoices = predict_days_to_pay(spark, known, as_of=datetime(2000, 1, 1))
+    return values(invoices.dropna(subset="actual_days"), "actual_days")
 
 
 @pytest.mark.parametrize(

@@ -267,7 +267,8 @@ def test_backfill_equals_nightly_runs(spark, source_of, replica):
 @pytest.mark.parametrize("group", [AIR_EXPORT, CREDIT_INVOICE], ids=lambda group: group.name)
 def test_backfill_misses_the_late_lines_that_nightly_runs_miss(spark, source_of, replica, group):
     def posted(columns, *rows):
-        return documents(group.kind, f"posted_at {columns}", *[(datetime(2024, 3, day, 23), *rest) for day, *rest in rows])
+        timed = [(datetime(2024, 3, day, 23), *rest) for day, *rest in rows]
+        return documents(group.kind, f"posted_at {columns}", *timed)
 
     key, parent = group.version_keys[-1], group.lines.parent
     lines = [(day, cursor if parent == "trx_no" else "A") for day in (1, 2, 3) for cursor in (1, 2)]

@@ -30,7 +30,8 @@ def test_facts_hold_keys_and_readers_get_the_newest_build(spark, source_of, tmp_
         build_sales_mart(built, mart)
     facts, customers, jobs, items = newest_build(mart, FACTS, "customers", "jobs", "items")
     assert not [name for name, kind in facts.dtypes if kind == "string"]
-    assert bag(facts.select("trx_no", "customer_key", "job_key", "item_key")) == bag([(2, 1, 1, 1)] * 2 + [(3, 0, 1, 2)])
+    keys = facts.select("trx_no", "customer_key", "job_key", "item_key")
+    assert bag(keys) == bag([(2, 1, 1, 1)] * 2 + [(3, 0, 1, 2)])
     assert bag(customers) == bag([(0, None), (1, "Acme")])
     assert bag(jobs) == bag([(1, "J", "SE")])
     assert bag(items) == bag([(1, "FRT"), (2, "THC")])
@@ -39,14 +40,16 @@ def test_facts_hold_keys_and_readers_get_the_newest_build(spark, source_of, tmp_
 def test_history_of_a_reference_that_spans_many_partitions(spark, source_of, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance, start = random.Random(1), datetime(2024, 1, 1)
-    rows = [(n, chance.choice([None] * 5 + ["A"]), start + timedelta(n // 3 + chance.randrange(4)), n) for n in range(300)]
+    times = [start + timedelta(n // 3 + chance.randrange(4)) for n in range(300)]
+    rows = [(n, chance.choice([None] * 5 + ["A"]), time, n) for n, time in enumerate(times)]
     # This version comes so early that whole partitions hold none that was ever current.
     rows[200] = (200, None, start + timedelta(20), 7)
     source = source_of(
         finance_docs=documents("credit_invoice", "trx_no ref_no posted_at invoice_and_vat_local_amt", *rows)
     )
     history = finance_document_history(spark, source)
-    assert spark_result(history) == sql_result(definition("cargomirror.marts", "finance_document_history"), source.root.uri)
+    sql = definition("cargomirror.marts", "finance_document_history")
+    assert spark_result(history) == sql_result(sql, source.root.uri)
     then = start + timedelta(80)
     known = source.posted(before=then + timedelta(seconds=1))
     assert values(books_at(history, then), "trx_no") == values(current_headers(known, CREDIT_INVOICE), "trx_no")

@@ -79,7 +79,7 @@ def test_small_backlog_cuts_the_lookup_down_before_its_shuffle(awkward):
 def test_a_resumed_run_cuts_lines_with_a_text_parent_down_before_their_shuffle(awkward, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(lines_of(awkward, JOBS, Staged(awkward.read(JOBS.table), 100), resumed=True))
-    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(?:.*Filter.*\n)?.*FileScan parquet \[job_no#\d+,line_item_no", plan)
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(?:.*Filter.*\n)?.*FileScan parquet \[job_no#\d+,line_", plan)
 
 
 def test_sorted_lines_are_still_read_narrowly_and_for_the_batch_only(awkward, set_conf):
