@@ -7,7 +7,7 @@ disguised addresses. What the patterns find is always kept, so no model can lowe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -69,12 +69,13 @@ def find_personal_data(docs: DataFrame, model: np.ndarray) -> DataFrame:
 def redact_personal_data(docs: DataFrame, model: np.ndarray) -> DataFrame:
     """Replace what ``find_personal_data`` finds in ``text`` by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans become one marker, that of the first. Everything else stays as it is, null texts too.
+    Overlapping spans become one marker, that of the first. A marker can set free a number that a neighbour hid
+    from its pattern, so the patterns run again until none matches. All else stays as it is, null texts too.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
         found = zip(texts, find_spans(texts, model))
-        return pa.array(["".join(_parts(text.as_py(), spans)) if spans else None for text, spans in found], pa.string())
+        return pa.array([_marked(text.as_py(), spans) if spans else None for text, spans in found], pa.string())
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
@@ -111,13 +112,16 @@ def _combined(by_pattern: list[Span], by_model: list[Span]) -> list[Span]:
     return sorted(kept, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def _parts(text: str, spans: list[Span]) -> Iterator[str]:
-    done = 0
-    for kind, start, end, _ in spans:
-        if start >= done:
-            yield f"{text[done:start]}[{kind.upper()}]"
-        done = max(done, end)
-    yield text[done:]
+def _marked(text: str, spans: Sequence[tuple]) -> str:
+    while spans:
+        parts, done = [], 0
+        for kind, start, end, *_ in sorted(spans, key=lambda span: span[1]):
+            if start >= done:
+                parts.append(f"{text[done:start]}[{kind.upper()}]")
+            done = max(done, end)
+        text = "".join(parts) + text[done:]
+        spans = pattern_spans(text)
+    return text
 
 
 def _descend(group: pa.Table, weights: np.ndarray) -> np.ndarray:

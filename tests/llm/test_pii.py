@@ -115,6 +115,13 @@ def test_redaction_covers_more_than_the_patterns_and_leaves_the_rest(spark, mode
     assert [row.text for row in redacted.sort("doc_id").collect()] == [*cases.values(), *harmless]
 
 
+def test_no_pattern_matches_after_redaction_even_if_the_model_finds_nothing(spark, model):
+    blind = np.zeros_like(model)
+    blind[:, PLAIN] = 1
+    docs = documents(spark, [(1, "4111111111111111 192.0.2.44")])
+    assert redact_personal_data(docs, blind).first().text == "[CARD] [IP]"
+
+
 def test_odd_rows(spark, odd_docs, no_docs, model):
     found = find_personal_data(odd_docs, model)
     assert bag(found.where("size(personal_data) = 0").select("doc_id", "text")) == bag(odd_rows())
