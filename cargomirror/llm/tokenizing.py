@@ -46,12 +46,16 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE
     if capacity < 1:
         raise ValueError("a piece needs room for at least one token")
     # A vocabulary file, whose size does not depend on the corpus.
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A worker keeps its copy of a broadcast from task to task, and so its one encoder. The library never
+        # frees the cache that each of its threads has for each tokenizer, and a task has one core anyway.
+        if "encoder" not in shared.value:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            shared.value["encoder"] = ChunkEncoder(shared.value["definition"])
         for batch in batches:
-            encoder, done = encoder or ChunkEncoder(definition.value), 0
+            encoder, done = shared.value["encoder"], 0
             for texts in portions(batch["text"], _PORTION_BYTES):
                 ids, offsets = encoder.encode(texts)
                 ended = np.insert(ids, offsets[1:], end_id)
@@ -116,7 +120,9 @@ class ChunkEncoder:
 
     def _entries(self, chunks: pa.Array) -> np.ndarray:
         """The places of distinct chunks among the known ones, after encoding those that are new."""
-        entries = pc.index_in(chunks, self._known).fill_null(-1).to_numpy().astype(np.int64)
+        # The hash table is built of the smaller side.
+        places, entries = pc.index_in(self._known, chunks), np.full(len(chunks), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         new = chunks.filter(entries < 0)
         entries[entries < 0] = len(self._known) + np.arange(len(new))
         ids, sizes = [], []
