@@ -2,7 +2,8 @@
 
 Pieces are dealt at random into groups of bounded size, so that each group has the corpus's mix of lengths.
 A group is packed by best-fit decreasing (Ding et al., "Fewer Truncations Improve Language Modeling") and
-then improved by a local search that raises the sum of squared fills until bins run empty.
+then improved by a local search: underfull bins pass on or swap one or two pieces whenever that raises the
+sum of squared fills, until some run empty.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import heapq
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -26,6 +27,7 @@ from cargomirror.scratch import settle
 GROUP_PIECES = 25_000
 
 Bin = list[int]
+Offer = tuple[int, ...]
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
@@ -109,61 +111,61 @@ def _sweep(bins: list[Bin], capacity: int) -> bool:
             heapq.heappush(queue, (-sum(receiver), index))
             continue
         donors.withdraw(index)
-        while receiver and (exchange := _best_exchange(receiver, capacity - sum(receiver), donors.lengths)):
-            given, taken = exchange
-            donors.trade(taken, given)
-            for length in given:
-                receiver.remove(length)
-            receiver.append(taken)
+        while receiver and (exchange := _best_exchange(receiver, capacity - sum(receiver), donors.amounts)):
+            given, amount = exchange
+            _swap(receiver, given, donors.trade(amount, given))
             moved = True
     return moved
 
 
-def _best_exchange(receiver: Bin, room: int, available: int) -> tuple[tuple[int, ...], int] | None:
-    """The pieces to give and the length to take for them that fill the most of ``room``."""
+def _best_exchange(receiver: Bin, room: int, available: int) -> tuple[Offer, int] | None:
+    """The pieces to give, and the tokens to take for them, that fill the most of ``room``."""
     best, best_gain, fitting = None, 0, (1 << room) - 1
-    for given in _offers(receiver):
-        if best_gain == room:
-            break
-        gain = (available >> (sum(given) + 1) & fitting).bit_length()
+    for amount, given in ({0: ()} | _offers(receiver)).items():
+        gain = (available >> (amount + 1) & fitting).bit_length()
         if gain > best_gain:
-            best, best_gain = (given, sum(given) + gain), gain
+            best, best_gain = (given, amount + gain), gain
     return best
 
 
-def _offers(receiver: Bin) -> Iterator[tuple[int, ...]]:
-    """What a bin can give for one piece: nothing (a move), two pieces, or one."""
-    held = Counter(receiver)
-    yield ()
-    yield from ((a, b) for a, b in combinations_with_replacement(held, 2) if a != b or held[a] > 1)
-    yield from ((length,) for length in held)
+def _offers(held: Bin) -> dict[int, Offer]:
+    """One or two of a bin's pieces for every amount that it can give that way."""
+    counts = Counter(held)
+    pairs = {a + b: (a, b) for a, b in combinations_with_replacement(counts, 2) if a != b or counts[a] > 1}
+    return pairs | {length: (length,) for length in counts}
+
+
+def _swap(held: Bin, given: Offer, taken: Offer) -> None:
+    for length in given:
+        held.remove(length)
+    held += taken
 
 
 class _Donors:
-    """The bins that may still give pieces. Bit ``n`` of ``lengths`` says that one holds a piece of length ``n``."""
+    """The bins that may still give pieces. Bit ``n`` of ``amounts`` says that one of them offers ``n`` tokens."""
 
     def __init__(self, bins: list[Bin]):
-        self.lengths = 0
+        self.amounts = 0
         self._bins = bins
-        self._holders: dict[int, dict[int, None]] = defaultdict(dict)
+        self._offers: dict[int, dict[int, Offer]] = defaultdict(dict)
         for index in sorted(range(len(bins)), key=lambda index: -sum(bins[index])):
             self._enter(index)
 
     def withdraw(self, index: int) -> None:
-        for length in set(self._bins[index]):
-            del self._holders[length][index]
-            if not self._holders[length]:
-                self.lengths ^= 1 << length
-
-    def trade(self, taken: int, given: Sequence[int]) -> None:
-        """Swap with the holder that entered last: the emptiest, or the one that is being drained already."""
-        index = next(reversed(self._holders[taken]))
+        for amount in _offers(self._bins[index]):
+            del self._offers[amount][index]
+            if not self._offers[amount]:
+                self.amounts ^= 1 << amount
+
+    def trade(self, amount: int, given: Offer) -> Offer:
+        """Take ``amount`` for ``given`` from the bin that entered last: the emptiest, or one being drained already."""
+        index, taken = next(reversed(self._offers[amount].items()))
         self.withdraw(index)
-        self._bins[index].remove(taken)
-        self._bins[index] += given
+        _swap(self._bins[index], taken, given)
         self._enter(index)
+        return taken
 
     def _enter(self, index: int) -> None:
-        for length in self._bins[index]:
-            self._holders[length][index] = None
-            self.lengths |= 1 << length
+        for amount, pieces in _offers(self._bins[index]).items():
+            self._offers[amount][index] = pieces
+            self.amounts |= 1 << amount
