@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 
 
 def mix_parameters(
-    examples: DataFrame, weights: np.ndarray, train: Callable[[pa.Table, np.ndarray], np.ndarray], rounds: int
+    examples: DataFrame, weights: np.ndarray, train: Callable[[pa.Table, np.ndarray], np.ndarray], passes: int
 ) -> np.ndarray:
-    """In each round, ``train`` a copy of the weights on each ``group`` of examples, and average the copies.
+    """In each of ``passes``, ``train`` a copy of the weights on each ``group`` of examples, and average the copies.
 
     One copy per group comes back, so the caller must bound the number of groups. Without examples the
     weights stay as they are.
     """
-    for _ in range(rounds):
+    for _ in range(passes):
         copies = sorted(_trained_copies(examples, weights, train).collect())
         if copies:
             stacked = [np.frombuffer(copy.weights, weights.dtype).reshape(weights.shape) for copy in copies]

@@ -33,10 +33,10 @@ _TRAINING_BATCH = 50
 Span = tuple[str, int, int, bool]
 
 
-def fit_pii_model(examples: DataFrame, max_examples: int = 50_000, rounds: int = 1) -> np.ndarray:
+def fit_pii_model(examples: DataFrame, max_examples: int = 50_000, passes: int = 1) -> np.ndarray:
     """The weights that fit sentence-sized ``(text, spans)`` rows, such as ``generated_examples``.
 
-    Training sees the ``max_examples`` rows that hash lowest, and passes over them ``rounds`` times. Null texts
+    Training sees the ``max_examples`` rows that hash lowest, in as many ``passes`` as given. Null texts
     are skipped. A span that the model cannot express, by its kind, length or lack of a trigger, counts as plain.
     """
     sample = (
@@ -47,7 +47,7 @@ def fit_pii_model(examples: DataFrame, max_examples: int = 50_000, rounds: int =
         .withColumn("group", F.pmod("draw", F.lit(_TRAINING_GROUPS)))
     )
     weights = np.zeros(((1 << FEATURE_BITS) + len(_LABELS), len(_LABELS)), np.float32)
-    return mix_parameters(sample, weights, _descend, rounds)
+    return mix_parameters(sample, weights, _descend, passes)
 
 
 def find_personal_data(docs: DataFrame, model: np.ndarray) -> DataFrame:

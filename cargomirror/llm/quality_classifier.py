@@ -53,7 +53,7 @@ class Training:
     max_examples: int = 40_000
     group_examples: int = 2_500
     factors: int = 8
-    rounds: int = 2
+    passes: int = 2
     steps: int = 120
     batch: int = 32
     rate: float = 0.2
@@ -112,7 +112,7 @@ def fit_quality_model(
     )
     weights[:-1, 1:] = np.random.default_rng(training.seed).normal(0, 0.01, (_FEATURES, training.factors))
     weights = mix_parameters(
-        cut_lineage(examples), weights, lambda group, start: _descend(group, start, training), training.rounds
+        cut_lineage(examples), weights, lambda group, start: _descend(group, start, training), training.passes
     )
     return QualityModel(weights, tuple(metadata))
 
