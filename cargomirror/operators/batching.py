@@ -17,21 +17,28 @@ _FIGURES_PER_BLOCK, _FEWEST_BLOCKS = 65_536, 8
 
 
 class _Items(NamedTuple):
-    """SQL for the items that may use other than one slot, and for the slots that `item` uses from `slot` on."""
+    """SQL about an ``item`` of a block.
+
+    ``irregular`` says whether it may use other than one slot, ``uses`` how many it uses if it starts at
+    ``slot``, and ``losses`` how many it goes without if a batch ends after 1, 2, ... of those it asks for.
+    """
 
     irregular: str
     uses: str
+    losses: str
 
 
 _ROWS = _Items(
     "item.asked > 1 OR item.behind > 0",
     "IF({slot} % {size} < item.behind, 0, least(item.asked, {size} - {slot} % {size}))",
+    "sequence(item.asked - 1, 0L, -1L)",
 )
-# A block uses all that it asks for unless it starts near a batch boundary. For those starts it lists its uses,
-# counting backwards from `behind` slots after the boundary.
+# A block gets all that it asks for unless it starts near a batch boundary. For those starts it lists what it
+# loses, counting backwards from `behind` slots after the boundary.
 _BLOCKS = _Items(
     "true",
-    "coalesce(get(item.uses, try_cast(pmod(item.behind - 1 - {slot}, {size}) AS INT)), item.asked)",
+    "item.asked - nvl(get(item.losses, try_cast(pmod(item.behind - 1 - {slot}, {size}) AS INT)), 0)",
+    "item.losses",
 )
 
 
@@ -85,10 +92,12 @@ def _place(items: DataFrame, count: int, size: int, kind: _Items, block_size: in
         started = blocks.withColumn("first_slot", F.expr("0L"))
     else:
         # Up: walk each block once per start near a boundary, then place the blocks as items of the next level.
+        # One that fits a batch holds at most one boundary, so its losses are just those of its items.
         entry = f"(pmod(behind - back, {size}L) - origin)"
         used = f"aggregate(irregular, {entry}, (shift, item) -> {next_shift}) - {entry} + size(items)"
-        uses = f"transform(sequence(1L, least(asked + behind, {size}L)), back -> {used}) AS uses"
-        summaries = blocks.selectExpr("block AS place", "asked", "behind", uses)
+        walked = f"transform(sequence(1L, least(asked + behind, {size}L)), back -> asked - ({used}))"
+        losses = f"IF(asked <= {size} AND behind = 0, flatten(transform(items, item -> {kind.losses})), {walked})"
+        summaries = blocks.selectExpr("block AS place", "asked", "behind", f"{losses} AS losses")
         above = _place(summaries, -(-count // block_size), size, _BLOCKS, upper_size, upper_size)
         started = blocks.join(above.selectExpr("item.place AS block", "slot AS first_slot"), "block")
     # Down: walk each block from its true first slot. A shift holds up to and including the next irregular item.
