@@ -6,8 +6,10 @@ rejected when its own histograms are far from those of every language, by Jensen
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +21,17 @@ from cargomirror.operators.ordering import first_rows_per_key
 OTHER_LANGUAGES = "und"
 REPEAT_WINDOW = 5
 
-_BLANKS = r"\x20\x09-\x0D"
-_WORD = f"[^{_BLANKS}]+"
+# In Java, this is a run of anything but the space and the characters 9 to 13.
+_WORD = r"\S+"
 # Lower-case letters, letters of scripts without case, and their marks.
-_PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_PLAIN_LETTER = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
 # A character histogram has the bins: plain letters, blanks, these classes, and everything else.
 _RARE_CLASSES = {"symbol": "#*$%&|<>", "upper": r"\p{Lu}\p{Lt}", "digit": r"\p{N}", "stop": ".,;:"}
 _BLANK_BIN, _SYMBOL_BIN, _CLASS_BINS = 1, 2, len(_RARE_CLASSES) + 3
 # Shares are rounded to this many steps, which bounds the memory of an exact median.
 _SHARE_STEPS = 2_000
+# A window's hash carries the window's place in these bits.
+_PLACE_BITS = 2**31 - 1
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -86,7 +90,7 @@ def fit_references(docs: DataFrame, common_words: int = 16, own_references: int
 
     counts = worded.select("lang", F.explode(matches("text", _WORD)).alias("word")).groupBy("lang", "word").count()
     # Each count also goes into its language's total, under a null word, which outranks every word.
-    entries = F.array(F.lit(None), F.when(F.col("word").rlike(rf"\A[{_PLAIN_LETTERS}]+\z"), F.col("word")))
+    entries = F.array(F.lit(None), F.when(F.col("word").rlike(rf"\A{_PLAIN_LETTER}+\z"), F.col("word")))
     counts = counts.select("lang", F.explode(F.array_distinct(entries)).alias("word"), "count")
     counts = counts.groupBy("lang", "word").agg(F.sum("count").alias("uses"))
     top = first_rows_per_key(counts, "lang", [F.desc("uses"), "word"], common_words + 1, "place").collect()
@@ -154,12 +158,14 @@ def _shares(counts: Sequence[float]) -> tuple[float, ...]:
 
 def _with_classes(work: DataFrame) -> DataFrame:
     """Add ``n_chars`` and the histogram ``classes``. The bulk of a text is stripped once, before counting."""
-    work = computed_once(work, n_chars=F.length("text"), rest=F.regexp_replace("text", f"[ {_PLAIN_LETTERS}]+", ""))
+    # Java looks spelled-out characters up in a table, but tests ranges and categories one by one.
+    beyond_ascii = F.regexp_replace("text", f"[ {ascii_lowercase}]+", "")
+    work = computed_once(work, n_chars=F.length("text"), rest=F.regexp_replace(beyond_ascii, f"{_PLAIN_LETTER}+", ""))
     counts = [F.length(F.regexp_replace("rest", f"[^{members}]+", "")) for members in _RARE_CLASSES.values()]
     work = computed_once(
         work,
         spaces=F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "))),
-        breaks=F.length(F.regexp_replace("rest", f"[^{_BLANKS}]+", "")),
+        breaks=F.length(F.regexp_replace("rest", _WORD, "")),
         rare=F.array(*counts),
     )
     letters = F.col("n_chars") - F.col("spaces") - F.length("rest")
@@ -170,22 +176,32 @@ def _with_classes(work: DataFrame) -> DataFrame:
 
 
 def _with_repeats(work: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``. Windows are spelled out and sorted only in texts where two of them hash alike."""
-
-    def window(start: Column) -> list[Column]:
-        return [F.col("words")[start + step] for step in range(REPEAT_WINDOW)]
-
-    def has_twin(entry: Column, place: Column) -> Column:
-        before, after = (F.get("windows", place + step)["words"] for step in (-1, 1))
-        return (entry["words"] == before) | (entry["words"] == after)
+    """Add ``n_repeat_words``. Only the windows of a text that hash alike are spelled out and compared."""
+
+    def with_twin(entries: str, key: Callable[[Column], Column]) -> Column:
+        """The entries of a sorted array whose key equals that of a neighbour."""
+        return F.filter(
+            entries,
+            lambda entry, place: (key(entry) == key(F.get(entries, place - 1)))
+            | (key(entry) == key(F.get(entries, place + 1))),
+        )
 
-    starts = indices(F.size("words") - REPEAT_WINDOW + 1)
-    distinct_hashes = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(start)))))
-    spelled = F.transform(
-        starts, lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
-    )
-    work = computed_once(work, windows=F.when(distinct_hashes < F.size(starts), F.sort_array(spelled)))
-    work = computed_once(work, repeated=F.sort_array(F.filter("windows", has_twin)["start"]))
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(_PLACE_BITS).cast("int")
+        return F.struct(F.array_join(F.slice("words", start + 1, REPEAT_WINDOW), " ").alias("words"), start.alias("at"))
+
+    # Hashes of 2, 4 and then 5 words, each made of two shorter ones.
+    work = computed_once(work, hashes_of_1=F.transform("words", lambda word: F.xxhash64(word)))
+    for known, wanted in pairwise((1, 2, 4, REPEAT_WINDOW)):
+        count = F.greatest(F.size("words") - wanted + 1, F.lit(0))
+        halves = [F.slice(f"hashes_of_{known}", first, count) for first in (1, wanted - known + 1)]
+        work = computed_once(work, **{f"hashes_of_{wanted}": F.zip_with(*halves, lambda a, b: F.xxhash64(a, b))})
+    hashes = F.col(f"hashes_of_{REPEAT_WINDOW}")
+    placed = F.transform(hashes, lambda value, place: value.bitwiseAND(~_PLACE_BITS).bitwiseOR(place))
+    work = computed_once(work, by_hash=F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(placed)))
+    suspects = with_twin("by_hash", lambda entry: entry.bitwiseOR(_PLACE_BITS))
+    work = computed_once(work, windows=F.sort_array(F.transform(suspects, spelled)))
+    work = computed_once(work, repeated=F.sort_array(with_twin("windows", lambda window: window["words"])["at"]))
     newly_covered = F.transform(
         "repeated", lambda start, place: F.least(start - F.get("repeated", place - 1), F.lit(REPEAT_WINDOW))
     )
