@@ -8,6 +8,8 @@ The removal rule is that of Lee et al., "Deduplicating Training Data Makes Langu
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,31 +65,33 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = MIN_LENGTH, layout:
     return with_each_block(blocks, spans, _cut, f"doc_id long, n_bytes long, removed {SPANS}, kept binary")
 
 
-def sort_suffixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order the suffixes of ``data`` that start at ``suffixes`` by their first ``depth`` bytes.
+def sort_suffixes(data: np.ndarray, wanted: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Order the suffixes of ``data`` that start where ``wanted`` is true by their first ``depth`` bytes.
 
-    Returns the order, and a mask of the places in it where a group of equal ones begins. Each pass reads
-    the next digit of the suffixes that still share a bucket, and rearranges the buckets in which it differs.
+    The first pass deals them by their first byte, and one such bucket is sorted and yielded at a time: as the
+    starts in order, and a mask of the places where a group of equal ones begins. Each further pass reads the
+    next digit of every suffix and rearranges the groups in which it differs.
     """
     padded = np.concatenate([data, np.zeros(_DIGIT_BYTES, np.uint8)])
-    digit_at = np.ndarray(len(data), ">u8", padded, strides=(1,))
-    order, heads = np.arange(len(suffixes)), np.arange(len(suffixes)) == 0
-    shared = np.arange(len(suffixes))
-    for done in range(0, depth, _DIGIT_BYTES):
-        shared = shared[~(heads[shared] & np.append(heads[shared[1:]], True))]
-        if not len(shared):
-            break
-        beyond_depth = 8 * max(0, done + _DIGIT_BYTES - depth)
-        digits = digit_at[suffixes[order[shared]] + done].astype(np.uint64) >> np.uint64(beyond_depth)
-        differs = run_heads(digits) & ~heads[shared]
-        if differs.any():
-            bucket = np.cumsum(heads[shared])
-            splitting = np.flatnonzero(np.bincount(bucket[differs], minlength=bucket[-1] + 1)[bucket])
-            by_digit = splitting[np.argsort(digits[splitting])]
-            moved = by_digit[np.sort(bucket[by_digit] << 32 | np.arange(len(by_digit))) & 0xFFFFFFFF]
-            order[shared[splitting]] = order[shared[moved]]
-            heads[shared[splitting]] |= run_heads(digits[moved])
-    return order, heads
+    digit_at = np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
+    for first_byte in np.flatnonzero(np.bincount(data[wanted])).tolist():
+        starts = np.flatnonzero(wanted & (data == first_byte))
+        heads = np.arange(len(starts)) == 0
+        for done in range(1, depth, _DIGIT_BYTES):
+            if heads.all():
+                break
+            digits = digit_at[done:].take(starts) >> np.uint64(8 * max(0, done + _DIGIT_BYTES - depth))
+            differs = run_heads(digits) & ~heads
+            if differs.any():
+                groups = run_offsets(heads)
+                splitting = np.flatnonzero(np.logical_or.reduceat(differs, groups[:-1]))
+                sizes = np.diff(groups)[splitting]
+                members = ranges(groups[splitting], sizes)
+                by_digit = np.argsort(digits[members])
+                moved = members[by_digit[np.sort(owners_of(sizes)[by_digit] << 32 | np.arange(len(members))) % 2**32]]
+                starts[members] = starts[moved]
+                heads[members] |= run_heads(digits[moved])
+        yield starts, heads
 
 
 def _byte_units(texts: pa.Array) -> Units:
@@ -103,7 +107,7 @@ def _addressed(block: pa.Table, stretches: Stretches) -> pa.Table:
     earliest = order[run_heads(text[order])][text]
     unsettled = (ranks[row] == ranks[row[earliest]]) & (start == start[earliest]) & (shard != NO_SHARD)
     settled = merge_spans(row[~unsettled], start[~unsettled], end[~unsettled])
-    row, start, end = (np.append(own[unsettled], more).astype(np.int32) for own, more in zip((row, start, end), settled))
+    row, start, end = np.hstack([np.stack([row, start, end])[:, unsettled], settled]).astype(np.int32)
     return pa.table(
         {
             "shard": np.append(shard[unsettled], column(block, "block")[settled[0]]),
@@ -120,20 +124,22 @@ def _later_windows(stretches: pa.Table, depth: int) -> pa.Table:
     """The runs of windows in a shard that are not the earliest of their equal group."""
     stretches = stretches.sort_by([("rank", "ascending"), ("start", "ascending")])
     data, offsets = flat_bytes(stretches["text"].combine_chunks())
-    sizes = np.diff(offsets) - depth + 1
-    stretch, start = owners_of(sizes), ranges(column(stretches, "start"), sizes)
-    order, heads = sort_suffixes(data, ranges(offsets[:-1], sizes), depth)
-
-    place = (np.cumsum(run_heads(column(stretches, "rank")))[stretch] << 32 | start)[order]
-    groups = run_offsets(heads)
-    later = np.sort(order[place > np.repeat(np.minimum.reduceat(place, groups[:-1]), np.diff(groups))])
-    runs = run_offsets(run_heads(stretch[later], later - np.arange(len(later))))
-    first, last = later[runs[:-1]], later[runs[1:] - 1]
+    lengths = np.diff(offsets)
+    wanted, later = np.ones(len(data), bool), np.zeros(len(data), bool)
+    wanted[ranges(offsets[1:] - depth + 1, np.full(len(lengths), depth - 1))] = False
+    place = ranges(np.cumsum(run_heads(column(stretches, "rank"))) << 32 | column(stretches, "start"), lengths)
+    for starts, heads in sort_suffixes(data, wanted, depth):
+        groups, own = run_offsets(heads), place[starts]
+        later[starts[own > np.repeat(np.minimum.reduceat(own, groups[:-1]), np.diff(groups))]] = True
+
+    runs = np.union1d(np.flatnonzero(run_heads(later)), offsets)
+    first, end = runs[:-1][later[runs[:-1]]], runs[1:][later[runs[:-1]]]
+    start = (place[first] % 2**32).astype(np.int32)
     return (
         stretches.select(["block", "row"])
-        .take(stretch[first])
-        .append_column("start", pa.array(start[first], pa.int32()))
-        .append_column("end", pa.array(start[last] + depth, pa.int32()))
+        .take(np.searchsorted(offsets, first, "right") - 1)
+        .append_column("start", pa.array(start))
+        .append_column("end", pa.array(start + end - first + depth - 1, pa.int32()))
     )
 
 

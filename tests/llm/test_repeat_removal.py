@@ -93,7 +93,8 @@ def test_whole_texts_are_read_and_shuffled_once(spark, data_dir, name):
 @given(st.lists(st.sampled_from([0, 0, 0, 1, 255]), min_size=20, max_size=120), st.integers(1, 20))
 def test_radix_sort_orders_suffixes_through_the_depth(data, depth):
     prefixes = brute_force.windows(bytes(data), depth)
-    order, heads = sort_suffixes(np.array(data, np.uint8), np.arange(len(prefixes)), depth)
+    buckets = sort_suffixes(np.array(data, np.uint8), np.arange(len(data)) < len(prefixes), depth)
+    order, heads = map(np.concatenate, zip(*buckets))
     in_order = [prefixes[start] for start in order]
     assert sorted(order) == list(range(len(prefixes))) and in_order == sorted(prefixes)
     assert heads.tolist() == [prefix != before for before, prefix in zip([None, *in_order], in_order)]
