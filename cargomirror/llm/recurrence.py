@@ -68,6 +68,8 @@ class Layout:
 
     Anchors that occur up to ``rare_anchor`` times travel with those that occur in the same places, which
     keeps a copied text in one stretch. The windows of anchors beyond ``hot_anchor`` travel one by one.
+    A passage that is everywhere sends one entry per block to one task, so raise ``block_bytes`` for a corpus
+    that would have more than a few million blocks.
     """
 
     block_bytes: int = 4 << 20
@@ -121,7 +123,8 @@ def map_stretches(
     buckets = count // _BLOCKS_PER_BUCKET + 1
 
     def report(block: pa.Table) -> pa.Table:
-        units = windows.split(block["text"].combine_chunks())
+        # The counts choose the shards, so a task that is run again must count exactly as before.
+        units = windows.split(in_corpus_order(block)["text"].combine_chunks())
         anchors, uses = np.unique(_anchored_runs(units, windows)[2], return_counts=True)
         bucket = ((anchors >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
         return _signed(_packets("bucket", bucket, anchors=anchors.view(np.int64), uses=uses.astype(np.int32)), block)

@@ -86,6 +86,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, largest_index:
         raise ValueError("max_distance must be from 0 to 63, and largest_index at least 2 to its power")
 
     def spanning_forest(cell: pa.Table) -> pa.Table:
+        # A task that is run again must choose the same edges, as some of the first run's may be in use.
+        cell = cell.sort_by("fingerprint")
         values = cell["fingerprint"].to_numpy()
         roots = values[component_roots(values.view(np.uint64), cell["bucket"].to_numpy(), max_distance)]
         return pa.table({"a": values[values != roots], "b": roots[values != roots]})

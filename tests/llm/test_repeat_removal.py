@@ -69,14 +69,25 @@ def test_a_phrase_that_repeats_within_one_document_stays(spark):
     assert remove_repeated_phrases(documents(spark, [(1, twice)])).first().removed == []
 
 
-def test_a_passage_in_every_document_does_not_fill_one_shard(spark):
-    rows = [(n, f"{prose(n, 15)} {prose(-1, 14)} {prose(-n - 2, 15)}") for n in range(1_500)]
-    layout = Layout(block_bytes=20_000, hot_anchor=100)
-    blocks, count = deal_blocks(documents(spark, rows), layout)
+def addressed_stretches(docs, layout: Layout):
+    blocks, count = deal_blocks(docs, layout)
     windows = Windows(13, 6, phrase_dedup._word_units)
     fields = "first_rank long, last_rank long, text binary"
     packets = map_stretches(blocks, count, windows, layout, phrase_dedup._addressed, fields)
-    sizes = packets.select("shard", F.explode("stretches")).groupBy("shard").count()
+    return packets.select("shard", F.explode("stretches")), count
+
+
+def test_shards_do_not_depend_on_the_order_in_which_rows_arrive(spark):
+    """Otherwise blocks that are computed before and after the loss of an executor would miss each other."""
+    docs = documents(spark, [(n, prose(n, 12_000 + 99 * n)) for n in range(40)]).coalesce(1)
+    forwards, backwards = (docs.sortWithinPartitions("doc_id", ascending=up).checkpoint() for up in (True, False))
+    assert bag(addressed_stretches(forwards, Layout())[0]) == bag(addressed_stretches(backwards, Layout())[0])
+
+
+def test_a_passage_in_every_document_does_not_fill_one_shard(spark):
+    rows = [(n, f"{prose(n, 15)} {prose(-1, 14)} {prose(-n - 2, 15)}") for n in range(1_500)]
+    stretches, count = addressed_stretches(documents(spark, rows), Layout(block_bytes=20_000, hot_anchor=100))
+    sizes = stretches.groupBy("shard").count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     assert count > 20 and largest < 2 * total / count
 

@@ -57,6 +57,12 @@ def test_links_connect_the_right_fingerprints_however_often_buckets_are_split(sp
     assert set(groups.values()) == set(map(frozenset, brute_force.components(values, 4)))
 
 
+def test_edges_do_not_depend_on_the_order_in_which_rows_arrive(spark):
+    rows = [(value - 2**63,) for value in clustered_fingerprints(2, 100)]
+    forwards, backwards = (documents(spark, ordered, "fingerprint long") for ordered in (rows, rows[::-1]))
+    assert bag(link_fingerprints(forwards, 4)) == bag(link_fingerprints(backwards, 4))
+
+
 def test_odd_rows(spark, odd_docs):
     overflowing = [(30, "same word " * 40_000)]
     docs = odd_docs.unionByName(documents(spark, overflowing), allowMissingColumns=True)
