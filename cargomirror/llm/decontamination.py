@@ -18,8 +18,9 @@ WINDOW_WORDS = 10
 # Up to this many windows are broadcast, as fixed-size hashes. A larger benchmark is joined by a shuffle.
 LARGEST_BROADCAST = 4_000_000
 
-# Words are separated by the ASCII characters that are neither letters nor digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Words are separated by the ASCII characters that are neither letters nor digits. Java looks spelled-out
+# characters up in a table, but would test ranges one by one.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
