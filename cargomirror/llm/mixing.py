@@ -7,32 +7,41 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def mix_parameters(
-    examples: DataFrame, weights: np.ndarray, train: Callable[[pa.Table, np.ndarray], np.ndarray], passes: int
+    examples: DataFrame,
+    groups: int,
+    weights: np.ndarray,
+    train: Callable[[pa.Table, np.ndarray], np.ndarray],
+    passes: int,
 ) -> np.ndarray:
-    """In each of ``passes``, ``train`` a copy of the weights on each ``group`` of examples, and average the copies.
+    """In each of ``passes``, ``train`` a copy of the weights on each group of examples, and average the copies.
 
-    One copy per group comes back, so the caller must bound the number of groups. Without examples the
-    weights stay as they are.
+    The hash in the column ``draw`` deals the examples into ``groups``, one for each task. The caller must bound
+    the number of both. Without examples the weights stay as they are.
     """
+    # Groups are small but slow; with numbered partitions no two are hashed or merged into one task.
+    dealt = examples.withColumn("group", F.pmod("draw", F.lit(groups)).cast("int")).repartitionById(groups, "group")
     for _ in range(passes):
-        copies = sorted(_trained_copies(examples, weights, train).collect())
-        if copies:
-            stacked = [np.frombuffer(copy.weights, weights.dtype).reshape(weights.shape) for copy in copies]
-            weights = np.average(stacked, axis=0, weights=[copy.examples for copy in copies]).astype(weights.dtype)
+        weights = _mixed_once(dealt, weights, train)
     return weights
 
 
-def _trained_copies(examples: DataFrame, weights: np.ndarray, train: Callable) -> DataFrame:
+def _mixed_once(examples: DataFrame, weights: np.ndarray, train: Callable) -> np.ndarray:
     def train_group(group: pa.Table) -> pa.Table:
-        trained = train(group, weights.copy())
+        trained = train(group.sort_by("draw"), weights.copy())
         return pa.table({"group": group["group"][:1], "examples": [len(group)], "weights": [trained.tobytes()]})
 
-    # Groups are small but slow, so the partition count is stated lest adaptive execution merge them into one task.
-    apart = examples.repartition(4 * examples.sparkSession.sparkContext.defaultParallelism, "group")
-    return apart.groupBy("group").applyInArrow(train_group, "group long, examples long, weights binary")
+    def average(copies: pa.Table) -> pa.Table:
+        copies = copies.sort_by("group").to_pydict()
+        stacked = [np.frombuffer(copy, weights.dtype) for copy in copies["weights"]]
+        return pa.table({"weights": [np.average(stacked, 0, copies["examples"]).astype(weights.dtype).tobytes()]})
+
+    copies = examples.groupBy("group").applyInArrow(train_group, "group int, examples long, weights binary")
+    mixed = copies.groupBy().applyInArrow(average, "weights binary").collect()
+    return np.frombuffer(mixed[0].weights, weights.dtype).reshape(weights.shape) if mixed else weights
 
 
 class Adagrad:

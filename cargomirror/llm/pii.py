@@ -44,10 +44,9 @@ def fit_pii_model(examples: DataFrame, max_examples: int = 50_000, passes: int =
         .select("text", "spans", F.xxhash64("text", "spans").alias("draw"))
         .orderBy("draw")
         .limit(max_examples)
-        .withColumn("group", F.pmod("draw", F.lit(_TRAINING_GROUPS)))
     )
     weights = np.zeros(((1 << FEATURE_BITS) + len(_LABELS), len(_LABELS)), np.float32)
-    return mix_parameters(sample, weights, _descend, passes)
+    return mix_parameters(sample, _TRAINING_GROUPS, weights, _descend, passes)
 
 
 def find_personal_data(docs: DataFrame, model: np.ndarray) -> DataFrame:
@@ -127,7 +126,7 @@ def _marked(text: str, spans: Sequence[tuple]) -> str:
 def _descend(group: pa.Table, weights: np.ndarray) -> np.ndarray:
     """One pass of gradient descent over a group's examples."""
     optimizer = Adagrad(weights, rate=1.0, penalty=1e-3, damping=1.0)
-    for batch in group.sort_by("draw").to_batches(_TRAINING_BATCH):
+    for batch in group.to_batches(_TRAINING_BATCH):
         runs = TokenRuns([(text, token_bounds(text)) for text in batch["text"].to_pylist()])
         optimizer.step(*loss_gradient(runs, annotated_segments(runs, batch["spans"].to_pylist()), weights))
     return weights

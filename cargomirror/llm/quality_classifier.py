@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -107,13 +108,11 @@ def fit_quality_model(
         inputs.join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.min("input").alias("input"))
-        .select("doc_id", "label", featurize("input.text", "input.tags").alias("features"))
-        .withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(-(-count // training.group_examples))))
+        .select(F.xxhash64("doc_id").alias("draw"), "label", featurize("input.text", "input.tags").alias("features"))
     )
     weights[:-1, 1:] = np.random.default_rng(training.seed).normal(0, 0.01, (_FEATURES, training.factors))
-    weights = mix_parameters(
-        cut_lineage(examples), weights, lambda group, start: _descend(group, start, training), training.passes
-    )
+    groups, train = -(-count // training.group_examples), partial(_descend, training=training)
+    weights = mix_parameters(cut_lineage(examples), groups, weights, train, training.passes)
     return QualityModel(weights, tuple(metadata))
 
 
@@ -235,7 +234,6 @@ def _score(model: QualityModel) -> Column:
 
 def _descend(group: pa.Table, weights: np.ndarray, training: Training) -> np.ndarray:
     """Lower the logistic loss on random batches of one group's examples."""
-    group = group.sort_by("doc_id")
     lists, labels = group["features"].combine_chunks(), group["label"].to_numpy()
     sizes = lists.value_lengths().to_numpy()
     starts, index, value = offsets_of(sizes), *(part.to_numpy() for part in lists.flatten().flatten())
