@@ -25,6 +25,7 @@ from cargomirror.llm.sharding import assign_shards, rendezvous_shard
 from cargomirror.llm.simhash import near_duplicate_groups
 from cargomirror.llm.suffix_dedup import remove_repeated_bytes
 from cargomirror.llm.tokenizing import cut_documents, default_tokenizer
+from cargomirror.scratch import cut_lineage
 
 SHARD_WEIGHTS = (1.0,) * 8
 
@@ -64,7 +65,8 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown = rendezvous_shard("doc_id", (*SHARD_WEIGHTS, 1.0))
-    return assign_shards(entries, SHARD_WEIGHTS).withColumn("grown_shard", grown)
+    # Sorting evaluates its input twice, which should not mean reading all texts twice.
+    return assign_shards(cut_lineage(entries), SHARD_WEIGHTS).withColumn("grown_shard", grown)
 
 
 def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
