@@ -45,9 +45,16 @@ GENERIC_RULES = (
     SecretRule("hex", "[0-9a-f]{16,}"),
 )
 
+# A PEM block up to its last line, which may be indented or have escaped line breaks. If that line is missing,
+# the block ends with the Base64 lines that follow directly.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:[A-Za-z0-9+/=:,\\\s-]{0,16000}?-----END [A-Z ]{0,20}PRIVATE KEY-----|[A-Za-z0-9+/=\\\r\n]*)"
+)
+
 # Publicly documented formats of keys and tokens.
 FORMAT_RULES = (
-    SecretRule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    SecretRule("private_key", _PRIVATE_KEY),
     SecretRule("github_token", "gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack_token", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
@@ -65,12 +72,36 @@ def find_secrets(
     Spans of different rules may overlap. Every row is judged by its own whole text, whether its id is null
     or repeated. A null or empty text has no secrets, and no documents give no rows.
     """
+    return restore(_with_secrets(docs, rules, postings), docs, "secrets")
+
+
+def redact_secrets(
+    docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, postings: DataFrame | None = None
+) -> DataFrame:
+    """Add ``redacted_text``: the text with what ``find_secrets`` finds replaced by its kind, as in ``[ACCESS]``.
+
+    Overlapping spans become one marker, that of the first. A null text stays null, and all rows stay.
+    """
+    work = computed_once(_with_secrets(docs, rules, postings), reach=F.array_prepend(F.sort_array("secrets.end"), 0))
+
+    def text_before_and_marker(span: Column, place: Column) -> Column:
+        # A span stands clear of all earlier ones exactly if as many have ended before it as have started.
+        done, marker = F.col("reach")[place], F.format_string("[%s]", F.upper(span["kind"]))
+        return F.when(span["start"] >= done, F.concat(F.substr("text", done + 1, span["start"] - done), marker))
+
+    marked = F.array_join(F.transform("secrets", text_before_and_marker), "")
+    redacted = F.when(F.col("has_text"), F.concat(marked, F.substr("text", F.array_max("reach") + 1)))
+    return restore(work.withColumn("redacted_text", redacted), docs, "redacted_text")
+
+
+def _with_secrets(docs: DataFrame, rules: Sequence[SecretRule], postings: DataFrame | None) -> DataFrame:
+    """The isolated ``docs`` with their ``text``, ``has_text`` and ``secrets``."""
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     if not rules or len(queries) < len(rules):
         raise ValueError("give at least one rule, and each its own kind")
     indexed = {kind: query for kind, query in queries.items() if query != ANY_TEXT}
 
-    work = isolate(docs, key=document_key(), text=whole_text())
+    work = isolate(docs, key=document_key(), text=whole_text(), has_text=F.col("text").isNotNull())
     if indexed:
         if postings is None:
             postings = trigram_postings(docs, set().union(*(query.trigrams() for query in indexed.values())))
@@ -84,7 +115,7 @@ def find_secrets(
     work = computed_once(work, ends=F.transform("scans", _match_ends))
     in_order = F.sort_array(F.flatten(F.transform("scans", _spans)))
     secrets = F.transform(in_order, lambda span: F.struct(*[span[n].alias(n) for n in ("kind", "start", "end")]))
-    return restore(work.withColumn("secrets", secrets), docs, "secrets")
+    return work.withColumn("secrets", secrets)
 
 
 def _scan(rule: SecretRule) -> Column:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cargomirror.llm import queries
-from cargomirror.llm.secret_scan import DEFAULT_RULES, GENERIC_RULES, SecretRule, find_secrets
+from cargomirror.llm.secret_scan import DEFAULT_RULES, GENERIC_RULES, SecretRule, find_secrets, redact_secrets
 from cargomirror.llm.trigrams import ANY_TEXT, candidate_documents, trigram_postings, trigram_query
 from tests.helpers import bag, plan_of
 from tests.llm import brute_force
@@ -80,6 +80,26 @@ def test_known_formats(spark):
     assert spans(found) == Counter((n, ((kind, 4, 4 + len(text)),)) for n, (kind, text) in enumerate(samples.items()))
 
 
+def test_redaction_merges_overlaps_and_covers_whole_keys(spark):
+    begin, end = (f"-----{edge} MADE UP PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+    cases = {
+        f"😀 token=Z{'a' * 16}Z{'b' * 16}Z, AKIA{'X' * 16}{'f' * 16}é": "😀 [ASSIGN], [ACCESS][HEX]é",
+        f"{begin}\nTWFk\nZQ==\n{end} and {begin}\\nTWFk\\n{end}.": "[PRIVATE_KEY] and [PRIVATE_KEY].",
+        f"key:\n  {begin}\n  Proc-Type: 4,ENCRYPTED\n\n  TWFk\n  {end}\n": "key:\n  [PRIVATE_KEY]\n",
+        f"{begin}\nTWFk\nTWFk (cut off)": "[PRIVATE_KEY] (cut off)",
+        "token=short": "token=short",
+    }
+    redacted = redact_secrets(documents(spark, list(enumerate(cases))))
+    assert dict(redacted.select("text", "redacted_text").collect()) == cases
+
+
+def test_redaction_leaves_odd_rows_without_secrets_alone(odd_docs, no_docs):
+    redacted = redact_secrets(odd_docs)
+    assert bag(redacted.select("doc_id", "redacted_text")) == bag(odd_rows())
+    assert_extra_columns_survive(redacted)
+    assert redact_secrets(no_docs).count() == 0
+
+
 def test_no_documents_and_unusable_rules(no_docs):
     assert find_secrets(no_docs).count() == find_secrets(no_docs, GENERIC_RULES[2:]).count() == 0
     with pytest.raises(ValueError):
