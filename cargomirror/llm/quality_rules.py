@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargomirror.llm.corpus import isolate, restore, whole_text
-from cargomirror.llm.expressions import array_sum, computed_once, indices, matches
+from cargomirror.llm.expressions import array_sum, computed_once, matches
 from cargomirror.operators.ordering import first_rows_per_key
 
 OTHER_LANGUAGES = "und"
@@ -30,6 +29,8 @@ _RARE_CLASSES = {"symbol": "#*$%&|<>", "upper": r"\p{Lu}\p{Lt}", "digit": r"\p{N
 _BLANK_BIN, _SYMBOL_BIN, _CLASS_BINS = 1, 2, len(_RARE_CLASSES) + 3
 # Shares are rounded to this many steps, which bounds the memory of an exact median.
 _SHARE_STEPS = 2_000
+# With a window's first two words, the word pairs that start at these places cover it.
+_LATER_PAIRS = (*range(2, REPEAT_WINDOW - 2, 2), REPEAT_WINDOW - 2)
 # A window's hash carries the window's place in these bits.
 _PLACE_BITS = 2**31 - 1
 
@@ -124,16 +125,15 @@ def judge_quality(
     work = computed_once(
         work, words=matches("text", _WORD), lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
     )
-    vocabulary = sorted({word for reference in references for word in reference.common_words})
     work = computed_once(
         _with_repeats(work),
         n_words=F.size("words").cast("long"),
         word_chars=(F.col("n_chars") - F.col("classes")[_BLANK_BIN]).cast("long"),
         n_symbols=F.col("classes")[_SYMBOL_BIN].cast("long"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        common=F.filter("words", lambda word: word.isin(vocabulary)),
     )
-    work = _with_nearest_reference(work, references, limits)
+    vocabulary = sorted({word for reference in references for word in reference.common_words})
+    work = _with_nearest_reference(_with_uses(work, vocabulary), references, limits)
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     work = work.withColumn("base_failed", (F.col("n_words") < limits.min_words) | repetitive)
     work = work.withColumn("kept", ~F.col("base_failed") & (F.zeroifnull("excess") <= 1))
@@ -188,15 +188,19 @@ def _with_repeats(work: DataFrame) -> DataFrame:
 
     def spelled(entry: Column) -> Column:
         start = entry.bitwiseAND(_PLACE_BITS).cast("int")
-        return F.struct(F.array_join(F.slice("words", start + 1, REPEAT_WINDOW), " ").alias("words"), start.alias("at"))
-
-    # Hashes of 2, 4 and then 5 words, each made of two shorter ones.
-    work = computed_once(work, hashes_of_1=F.transform("words", lambda word: F.xxhash64(word)))
-    for known, wanted in pairwise((1, 2, 4, REPEAT_WINDOW)):
-        count = F.greatest(F.size("words") - wanted + 1, F.lit(0))
-        halves = [F.slice(f"hashes_of_{known}", first, count) for first in (1, wanted - known + 1)]
-        work = computed_once(work, **{f"hashes_of_{wanted}": F.zip_with(*halves, lambda a, b: F.xxhash64(a, b))})
-    hashes = F.col(f"hashes_of_{REPEAT_WINDOW}")
+        words = [F.get("words", start + step) for step in range(REPEAT_WINDOW)]
+        return F.struct(F.concat_ws(" ", *words).alias("words"), start.alias("at"))
+
+    def pair_hash(word: Column, place: Column) -> Column:
+        return F.xxhash64(word, F.get("words", place + 1))
+
+    def window_hash(pair: Column, place: Column) -> Column:
+        return F.xxhash64(pair, *[F.get("pairs", place + step) for step in _LATER_PAIRS])
+
+    n_windows = F.greatest(F.size("words") - REPEAT_WINDOW + 1, F.lit(0))
+    work = computed_once(work, pairs=F.transform("words", pair_hash))
+    work = computed_once(work, hashes=F.slice(F.transform("pairs", window_hash), 1, n_windows))
+    hashes = F.col("hashes")
     placed = F.transform(hashes, lambda value, place: value.bitwiseAND(~_PLACE_BITS).bitwiseOR(place))
     work = computed_once(work, by_hash=F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(placed)))
     suspects = with_twin("by_hash", lambda entry: entry.bitwiseOR(_PLACE_BITS))
@@ -208,17 +212,27 @@ def _with_repeats(work: DataFrame) -> DataFrame:
     return computed_once(work, n_repeat_words=F.coalesce(array_sum(newly_covered), F.lit(0)))
 
 
+def _with_uses(work: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Add the map ``uses``. Only the vocabulary words that a text has are counted, so other languages cost little."""
+    work = computed_once(work, common=F.filter("words", lambda word: word.isin(vocabulary)))
+    counted = F.transform(
+        F.array_distinct("common"),
+        lambda word: F.struct(word, F.size("common") - F.size(F.array_remove("common", word))),
+    )
+    return computed_once(work, uses=F.map_from_entries(counted))
+
+
 def _with_nearest_reference(
     work: DataFrame, references: Sequence[LanguageReference], limits: QualityLimits
 ) -> DataFrame:
     """Add the distances to the best reference, and ``excess``: the larger judged one, in units of its limit."""
 
     def distances(reference: Column) -> Column:
-        uses = F.transform(reference["words"], lambda word: F.size("common") - F.size(F.array_remove("common", word)))
+        uses = F.transform(reference["words"], lambda word: F.coalesce(F.col("uses")[word], F.lit(0)))
         word_distance = F.transform(
             F.array(uses),
             lambda counts: jensen_shannon_distance(
-                F.array_append(counts, F.size("words") - array_sum(counts, "int")),
+                F.array_append(counts, F.col("n_words").cast("int") - array_sum(counts, "int")),
                 F.col("n_words"),
                 reference["word_shares"],
             ),

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,15 @@ def test_odd_rows(odd_docs):
     assert_extra_columns_survive(judged, "n_words", "kept")
 
 
+def test_repeats_in_texts_of_few_distinct_words(spark):
+    """Windows that differ in a single word, at any place, must not count as repeats."""
+    random = Random(0)
+    rows = [(n, " ".join(random.choices("abc", k=n % 60))) for n in range(300)]
+    rows.append((300, "so on and " * 30_000))
+    judged = judge_quality(documents(spark, rows), []).select("doc_id", *MEASURES, "base_failed")
+    assert bag(judged) == bag((doc_id, *brute_force.quality_measures(text)) for doc_id, text in rows)
+
+
 def test_without_references_only_the_base_rules_apply(spark, no_docs):
     assert fit_references(no_docs) == [] and judge_quality(no_docs, []).count() == 0
     judged = judge_quality(documents(spark, [(1, junk(1, 100)), (2, "short")]), [])
