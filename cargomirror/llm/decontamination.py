@@ -17,6 +17,8 @@ WINDOW_WORDS = 10
 
 # Up to this many windows are broadcast, as fixed-size hashes. A larger benchmark is joined by a shuffle.
 LARGEST_BROADCAST = 4_000_000
+# The same for the keys of contaminated documents, which are two longs each.
+LARGEST_BROADCAST_KEYS = 500_000
 
 # Words are separated by the ASCII characters that are neither letters nor digits. Java looks spelled-out
 # characters up in a table, but would test ranges one by one.
@@ -50,11 +52,20 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, largest_broadcast: int = LARGEST_BROADCAST
+    docs: DataFrame,
+    benchmark: DataFrame,
+    width: int = WINDOW_WORDS,
+    largest_broadcast: int = LARGEST_BROADCAST,
+    largest_broadcast_keys: int = LARGEST_BROADCAST_KEYS,
 ) -> DataFrame:
-    """The rows that ``find_contamination`` finds clean, unchanged."""
-    hits = _hits(docs, benchmark, width, largest_broadcast)
-    return restore(isolate(docs, key=document_key()).join(hits, "key", "left_anti"), docs)
+    """The rows that ``find_contamination`` finds clean, unchanged.
+
+    The contaminated documents are counted first. Up to ``largest_broadcast_keys`` of them, no text is shuffled.
+    """
+    keys = cut_lineage(_occurrences(docs, benchmark, width, largest_broadcast).select("key").distinct())
+    if keys.count() <= largest_broadcast_keys:
+        keys = F.broadcast(keys)
+    return restore(isolate(docs, key=document_key()).join(keys, "key", "left_anti"), docs)
 
 
 def cut_contaminated_spans(
@@ -93,10 +104,15 @@ def _words() -> Column:
     return matches(lower_ascii(whole_text()), _WORD)
 
 
+def _occurrences(docs: DataFrame, benchmark: DataFrame, width: int, largest_broadcast: int) -> DataFrame:
+    """``(window, key, start, item_ids)`` for every place where a document has a benchmark window, word for word."""
+    windows = cut_lineage(benchmark_windows(benchmark, width))
+    return _candidates(docs, windows, largest_broadcast).join(windows, "window")
+
+
 def _hits(docs: DataFrame, benchmark: DataFrame, width: int, largest_broadcast: int) -> DataFrame:
     """``(key, hit_spans, item_ids)`` of the contaminated documents."""
-    windows = cut_lineage(benchmark_windows(benchmark, width))
-    verified = _candidates(docs, windows, largest_broadcast).join(windows, "window")
+    verified = _occurrences(docs, benchmark, width, largest_broadcast)
     per_document = verified.groupBy("key").agg(
         F.collect_set(F.struct("start", (F.col("start") + F.size("window") - 1).alias("last"))).alias("found"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),

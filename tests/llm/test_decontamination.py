@@ -40,8 +40,11 @@ def test_odd_rows(spark, odd_docs, largest_broadcast):
     assert_extra_columns_survive(found, "n_words")
 
 
-def test_only_contaminated_rows_are_dropped(spark, odd_docs):
-    clean = drop_contaminated(odd_docs, benchmark(spark, ITEMS))
+@pytest.mark.parametrize("largest_broadcast_keys", [0, 100], ids=["shuffled", "broadcast"])
+def test_only_contaminated_rows_are_dropped(spark, odd_docs, set_conf, largest_broadcast_keys):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    clean = drop_contaminated(odd_docs, benchmark(spark, ITEMS), largest_broadcast_keys=largest_broadcast_keys)
+    assert ("Exchange hashpartitioning" in plan_of(clean)) == (largest_broadcast_keys == 0)
     expected = [row for row in odd_rows() if not brute_force.contamination(row[1], ITEMS)[-1]]
     assert bag(clean.select("doc_id", "text")) == bag(expected)
     assert clean.columns == odd_docs.columns
