@@ -60,9 +60,10 @@ def new_job_rows(source: Source, excluded: DataFrame, resumed: bool, most_jobs:
     if most_jobs is not None:
         numbers = jobs.groupBy(F.rtrim("job_no")).agg(F.min("job_no").alias("job_no"))
         jobs = children_of(jobs, first_rows(numbers, ["job_no"], most_jobs), "job_no", unique_parents=True)
+    # The join with the totals reads the jobs twice, so they are selected once beforehand.
+    jobs = cut_lineage(jobs)
     if resumed or most_jobs is not None:
-        # Few jobs are left. Settling them first spares the totals their shuffle.
-        jobs = cut_lineage(jobs)
+        # Few jobs are left, which spares the totals their shuffle.
         new_rows = jobs.count()
         if not new_rows:
             return None
