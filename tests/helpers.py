@@ -1,4 +1,4 @@
-"""Ways of looking at results, plans and stored files."""
+"""Ways of looking at results, plans and stored files, and of losing an executor."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cargomirror.sources.schemas import SCHEMAS
 
@@ -51,3 +51,32 @@ def files_in(folder: str | Path) -> dict[Path, int]:
 def documents(kind: str | None, columns: str, *rows: tuple) -> list[dict]:
     """Source rows of one kind from tuples, such as ``documents("sales_ledger", "trx_no ref_no", (1, "A"))``."""
     return [dict(zip(columns.split(), row, strict=True)) | ({"doc_kind": kind} if kind else {}) for row in rows]
+
+
+def lose_executor(spark: SparkSession) -> None:
+    """Report the only executor as lost. ``restore_executor`` must follow before other tests use the session."""
+    context = spark._jsc.sc()
+    killed = getattr(getattr(spark._jvm, "org.apache.spark.scheduler.ExecutorKilled$"), "MODULE$")
+    context.dagScheduler().executorLost(context.env().executorId(), killed)
+
+
+def restore_executor(spark: SparkSession) -> None:
+    """Register the lost executor's storage again.
+
+    A local session never does so itself: it loses every task result over 1 MB from then on, and exits
+    after sixty failed heartbeats.
+    """
+    # Losses and jobs share one queue, so no loss is pending once this job has run.
+    spark.range(1).collect()
+    env = spark._jsc.sc().env()
+    blocks, memory = env.blockManager(), env.memoryManager()
+    endpoint = blocks.getClass().getDeclaredField("storageEndpoint")
+    endpoint.setAccessible(True)
+    blocks.master().registerBlockManager(
+        blocks.blockManagerId(),
+        blocks.diskBlockManager().localDirsString(),
+        memory.maxOnHeapStorageMemory(),
+        memory.maxOffHeapStorageMemory(),
+        endpoint.get(blocks),
+        False,
+    )

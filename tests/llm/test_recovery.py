@@ -8,21 +8,19 @@ from contextlib import contextmanager
 import pytest
 
 from cargomirror.llm import queries
-from tests.helpers import bag
+from tests.helpers import bag, lose_executor, restore_executor
 
 
 @contextmanager
 def losing_the_executor(spark):
     """Reports the only executor as lost after every third Spark job; yields the list of those jobs."""
-    context, done, losses = spark._jsc.sc(), threading.Event(), []
-    scheduler = context.dagScheduler()
-    killed = getattr(getattr(spark._jvm, "org.apache.spark.scheduler.ExecutorKilled$"), "MODULE$")
+    scheduler, done, losses = spark._jsc.sc().dagScheduler(), threading.Event(), []
 
     def lose():
         last = scheduler.numTotalJobs()
         while not done.wait(0.02):
             if (started := scheduler.numTotalJobs()) >= last + 3:
-                scheduler.executorLost(context.env().executorId(), killed)
+                lose_executor(spark)
                 losses.append(last := started)
 
     thread = threading.Thread(target=lose)
@@ -32,6 +30,7 @@ def losing_the_executor(spark):
     finally:
         done.set()
         thread.join()
+        restore_executor(spark)
 
 
 @pytest.mark.parametrize("job", [queries.packing_plan, queries.repeated_bytes, queries.near_duplicates])

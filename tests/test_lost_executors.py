@@ -8,25 +8,23 @@ from cargomirror.definitions import definition
 from cargomirror.loads.catch_up import catch_up_export_waybills
 from cargomirror.loads.tables import job_master
 from cargomirror.reports.receivables import invoice_adjustment_chains, ledger_running_balance
-from tests.helpers import spark_result, sql_result
+from tests.helpers import lose_executor, restore_executor, spark_result, sql_result
 
 
 @pytest.fixture
 def losses(spark, monkeypatch):
-    """Reports the only executor as lost after every checkpoint; returns the list of those moments."""
-    scheduler = spark._jsc.sc().dagScheduler()
-    killed = getattr(getattr(spark._jvm, "org.apache.spark.scheduler.ExecutorKilled$"), "MODULE$")
-    executor = spark._jsc.sc().env().executorId()
+    """Reports the only executor as lost after every checkpoint; yields the list of those moments."""
     frame_class = type(spark.range(0))
     checkpoint, moments = frame_class.checkpoint, []
 
     def checkpoint_and_lose(frame):
         moments.append(checkpoint(frame))
-        scheduler.executorLost(executor, killed)
+        lose_executor(spark)
         return moments[-1]
 
     monkeypatch.setattr(frame_class, "checkpoint", checkpoint_and_lose)
-    return moments
+    yield moments
+    restore_executor(spark)
 
 
 @pytest.mark.parametrize(
@@ -37,3 +35,10 @@ def test_job_survives(spark, awkward_dir, set_conf, losses, job):
     sql = definition(job.__module__.rpartition(".")[0], job.__name__)
     assert spark_result(job(spark, awkward_dir)) == sql_result(sql, awkward_dir)
     assert losses
+
+
+def test_a_restored_executor_delivers_large_results(spark):
+    lose_executor(spark)
+    restore_executor(spark)
+    digests = spark.range(40_000, numPartitions=1).selectExpr("sha2(string(id), 256)")
+    assert len(digests.collect()) == 40_000
